@@ -1,0 +1,28 @@
+"""A data folder: the typed ``shop_<table>.parquet`` and the delivered ``raw_<table>.parquet``.
+
+Schemas are declared, so opening a table starts no Spark job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from tillbook.model import TABLES, Shop
+
+
+def read_shop(spark: SparkSession, data_dir: str) -> Shop:
+    """The shop's typed tables."""
+    return Shop(
+        lambda name: spark.read.schema(TABLES[name].schema).parquet(
+            f"{data_dir}/shop_{name}.parquet"
+        )
+    )
+
+
+def read_delivery(spark: SparkSession, data_dir: str) -> Shop:
+    """The next delivery: numbered records of unchecked text."""
+    return Shop(
+        lambda name: spark.read.schema(TABLES[name].delivery_schema).parquet(
+            f"{data_dir}/raw_{name}.parquet"
+        )
+    )
