@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,7 @@ LOCAL_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
 
@@ -48,6 +51,13 @@ def tuples_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in rows_of(frame)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on the frame, the one that adaptive execution chose."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Equal in any row order. Only floating-point values have a tolerance."""
     found, expected = (rows_of(r) if isinstance(r, DataFrame) else r for r in (found, expected))

@@ -15,6 +15,12 @@ def utc_today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+def month_start(day: date, months_later: int = 0) -> date:
+    """The first day of the month of ``day``, or of a month some way before or after it."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))
 

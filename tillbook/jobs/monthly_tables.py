@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.dates import day_literal, utc_midnight, utc_month
+from tillbook.functions.dates import day_literal, month_start, utc_midnight, utc_month
 from tillbook.functions.money import CENTS, EXACT
 from tillbook.model import ORDER_ITEMS, ORDERS, Shop
 from tillbook.operators.changes import touched_months, upsert
@@ -37,7 +37,7 @@ class SalesMart:
 
     def rebuild_month(self, shop: Shop, month: date) -> None:
         """Replace one month, also if it has no sales any more, and leave the others alone."""
-        month = month.replace(day=1)
+        month = month_start(month)
         rows = self._rows(shop).where(F.col("month") == day_literal(month)).drop("month")
         rows.write.parquet(f"{self.path}/month={month}", mode="overwrite")
 

@@ -14,11 +14,10 @@ from datetime import date
 from pathlib import Path
 
 # The default dates of the named queries: the close of the 2025 business year, and the starts of
-# its second half, last quarter and last month, at which the models are backtested.
+# its second half and last quarter, at which the models are backtested.
 YEAR_CLOSE = date(2026, 1, 1)
 SECOND_HALF = date(2025, 7, 1)
 LAST_QUARTER = date(2025, 10, 1)
-LAST_MONTH = date(2025, 12, 1)
 
 
 def plain_sql(name: str) -> str:

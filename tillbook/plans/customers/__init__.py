@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.dates import month_start
 from tillbook.operators import cohorts, customers, fulfilment, rfm
-from tillbook.plans import SECOND_HALF, YEAR_CLOSE
+from tillbook.plans import YEAR_CLOSE
 from tillbook.plans.sales import order_revenue
 from tillbook.session import materialize, scratch_folder
 from tillbook.sources.csv_files import write_csv
@@ -64,11 +65,9 @@ def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = YEAR_CLOSE) ->
     return rfm.rfm_scores(order_revenue(spark, data_dir), as_of)
 
 
-def rfm_migration(
-    spark: SparkSession, data_dir: str, since: date = SECOND_HALF, as_of: date = YEAR_CLOSE
-) -> DataFrame:
-    """Where each segment's customers went between two dates."""
-    return rfm.rfm_migration(order_revenue(spark, data_dir), since, as_of)
+def rfm_migration(spark: SparkSession, data_dir: str, as_of: date = YEAR_CLOSE) -> DataFrame:
+    """Where each segment's customers have gone since the month that began half a year earlier."""
+    return rfm.rfm_migration(order_revenue(spark, data_dir), month_start(as_of, -6), as_of)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.dates import month_start
 from tillbook.learning import (
     clusters,
     customers,
@@ -16,7 +17,7 @@ from tillbook.learning import (
     uplift,
 )
 from tillbook.operators.sales import category_days
-from tillbook.plans import LAST_MONTH, LAST_QUARTER, SECOND_HALF, YEAR_CLOSE
+from tillbook.plans import LAST_QUARTER, SECOND_HALF, YEAR_CLOSE
 from tillbook.plans.sales import order_revenue
 from tillbook.sources.parquet import read_shop
 
@@ -38,13 +39,11 @@ def customer_clusters(spark: SparkSession, data_dir: str, as_of: date = YEAR_CLO
     return clusters.cluster_customers(order_revenue(spark, data_dir), as_of)
 
 
-def return_risk(
-    spark: SparkSession, data_dir: str, cutoff: date = SECOND_HALF, until: date = LAST_MONTH
-) -> DataFrame:
-    """Each sold line's chance of coming back within 30 days."""
+def return_risk(spark: SparkSession, data_dir: str, cutoff: date = SECOND_HALF) -> DataFrame:
+    """The chance of coming back within 30 days, for each line sold in the next five months."""
     shop = read_shop(spark, data_dir)
     return returns.predict_returns(
-        shop.orders, shop.order_items, shop.products, shop.returns, cutoff, until
+        shop.orders, shop.order_items, shop.products, shop.returns, cutoff, month_start(cutoff, 5)
     )
 
 

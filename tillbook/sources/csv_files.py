@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ LOSSLESS = {
     "timeZone": "UTC",
 }
 HEADER_THREADS = 32
+# Spark reads a path as a pattern, so these need a backslash to stand for themselves.
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class MissingColumns(ValueError):
@@ -70,10 +73,11 @@ def read_csv(
             layouts[tuple(header)].append(file)
 
     def read_layout(header: tuple[str, ...]) -> DataFrame:
+        inputs = layouts[header] if len(layouts) > 1 else [path]
         return (
             spark.read.schema(", ".join(f"field_{n} string" for n in range(len(header))))
             .options(**DIALECT, multiLine=multiline, mode="FAILFAST")
-            .csv(layouts[header] if len(layouts) > 1 else path)
+            .csv([GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in inputs])
             .selectExpr(*(f"field_{header.index(name)} AS `{name}`" for name in columns))
         )
 

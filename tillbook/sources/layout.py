@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_literal, utc_midnight, utc_month
+from tillbook.functions.dates import day_literal, month_start, utc_midnight, utc_month
 from tillbook.model import ORDERS, TABLES, Shop
 from tillbook.operators.sales import is_completed
 from tillbook.session import concurrently, using_settings
@@ -60,7 +60,7 @@ def completed_orders_between(spark: SparkSession, folder: str, start: date, end:
     """Completed orders from ``start`` until before ``end``. Other months are not opened."""
     return read_sales_layout(spark, folder).orders.where(
         F.col("completed")
-        & (F.col("month") >= day_literal(start.replace(day=1)))
+        & (F.col("month") >= day_literal(month_start(start)))
         & (F.col("month") < day_literal(end))
         & (F.col("ordered_at") >= utc_midnight(start))
         & (F.col("ordered_at") < utc_midnight(end))

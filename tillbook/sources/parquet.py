@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tillbook.model import TABLES, Shop
+from tillbook.sources.store import Store
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """The shop's typed tables."""
+    """The shop's typed tables. If the folder is a store, they are its current version."""
+    if (stored := Store(spark, data_dir).latest()) is not None:
+        return stored
     return Shop(
         lambda name: spark.read.schema(TABLES[name].schema).parquet(
             f"{data_dir}/shop_{name}.parquet"
