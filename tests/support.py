@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 from tillbook.model import TABLES
 from tillbook.plans import with_includes
 
-# A local session that spends as little time as possible around tiny jobs.
+# A local session that spends as little time and memory as possible around tiny jobs.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.icu.caseMappings.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -Xms1g -XX:MetaspaceSize=300m",
 }
 
 

@@ -54,7 +54,7 @@ def pagerank(orders, steps: int) -> list[dict]:
 
 @pytest.mark.parametrize(("limit", "min_orders"), [(500, 3), (6, 3), (6, 1), (2, 2)])
 def test_pair_counts(spark, orders, limit, min_orders):
-    baskets = Baskets.of(lines_of(spark, orders), limit)
+    baskets = Baskets.of(lines_of(spark, orders), limit=limit)
     expected = [(*pair, n) for pair, n in count_sets(orders, 2).items() if n >= min_orders]
     assert sorted(tuples_of(baskets.pairs(min_orders))) == sorted(expected)
     assert baskets.count() == len(orders)
@@ -70,13 +70,13 @@ def test_frequent_sets(spark, orders, limit):
         if n >= 3
     ]
     assert 3 < max(row["set_size"] for row in expected) < 8
-    found = frequent_baskets(lines_of(spark, orders), 2, Fraction(1, 40), limit)
+    found = frequent_baskets(Baskets.of(lines_of(spark, orders), limit=limit), 2, Fraction(1, 40))
     assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("limit", [500, 6])
 def test_centrality(spark, orders, limit):
-    found = product_centrality(Baskets.of(lines_of(spark, orders), limit), steps=6)
+    found = product_centrality(Baskets.of(lines_of(spark, orders), limit=limit), steps=6)
     assert_same_rows(found, pagerank(orders, 6))
 
 

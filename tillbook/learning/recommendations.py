@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import utc_midnight
 from tillbook.operators.baskets import Baskets, both_ways
 from tillbook.operators.ordering import ranked, top_per_group
-from tillbook.operators.sales import sales_lines, sums
+from tillbook.operators.sales import completed, sales_lines, sums
 from tillbook.session import materialize
 
 # A rule needs this many shared baskets and this confidence to be more than coincidence.
@@ -33,16 +33,12 @@ def recommend_products(
     orders: DataFrame, items: DataFrame, cutoff: date, picks: int = 10
 ) -> DataFrame:
     """The ``picks`` best products that each buyer did not yet own at ``cutoff``, and others did."""
-    history = materialize(
-        sales_lines(orders.where(F.col("ordered_at") < utc_midnight(cutoff)), items).select(
-            "order_id", "customer_id", "product_id"
-        )
-    )
-    owned = materialize(history.select("customer_id", "product_id").distinct())
+    history = orders.where(F.col("ordered_at") < utc_midnight(cutoff))
+    owned = materialize(sales_lines(history, items).select("customer_id", "product_id").distinct())
     owners = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
     chart = _popularity_chart(owned, owners.count())
 
-    rules = _rules(Baskets.of(history.drop("customer_id"))).join(
+    rules = _rules(Baskets.of(items, completed(history))).join(
         chart.selectExpr("product_id AS partner_id", "popularity"), "partner_id"
     )
     by_rule = owned.join(rules, "product_id").selectExpr(

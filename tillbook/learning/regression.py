@@ -16,43 +16,47 @@ from tillbook.session import materialize
 EVENTS_PER_FEATURE = 5
 # Just enough ridge penalty to keep collinear features solvable.
 RIDGE = 1e-4
+# No example of a count weighs more than this many events, or one reseller would decide the fit.
+MAX_EVENTS = 50
 
 
 def fit_probability(examples: DataFrame, label: Column, features: Sequence[str]) -> Column:
     """Logistic regression of a boolean ``label`` on SQL ``features``."""
-    return 1 / (1 + F.exp(-_fit(examples, label, features, "binomial", F.lit(0.0))))
+    roles = {"label": label.cast("double"), "offset": F.lit(0.0), "weight": F.lit(1.0)}
+    return 1 / (1 + F.exp(-_fit(examples.withColumns(roles), features, "binomial")))
 
 
 def fit_count(examples: DataFrame, label: Column, features: Sequence[str], guess: Column) -> Column:
-    """Poisson regression of a count: the features correct a positive first ``guess`` by a factor."""
-    return guess * F.exp(_fit(examples, label, features, "poisson", F.log(guess)))
+    """Poisson regression of a count, as a factor on a positive first ``guess``."""
+    weight = MAX_EVENTS / F.greatest(label, guess, F.lit(MAX_EVENTS))
+    roles = {"label": label.cast("double"), "offset": F.log(guess), "weight": weight}
+    return guess * F.exp(_fit(examples.withColumns(roles), features, "poisson"))
 
 
-def _fit(
-    examples: DataFrame, label: Column, features: Sequence[str], family: str, offset: Column
-) -> Column:
+def _fit(examples: DataFrame, features: Sequence[str], family: str) -> Column:
     """The fitted linear predictor, without the offset."""
     inputs = [F.expr(f"double({feature})") for feature in features]
-    training = materialize(
-        examples.select(
-            label.cast("double").alias("label"),
-            offset.alias("offset"),
-            array_to_vector(F.array(*inputs)).alias("features"),
-        )
-    )
+    vector = array_to_vector(F.array(*inputs)).alias("features")
+    training = materialize(examples.select("label", "offset", "weight", vector))
     seen = training.selectExpr(
         "count_if(label > 0) AS events",
         "count_if(label = 0) AS others",
-        "coalesce(sum(label), 0) AS observed",
-        "coalesce(sum(exp(offset)), 0) AS guessed",
+        "coalesce(sum(weight * label), 0) AS observed",
+        "coalesce(sum(weight * exp(offset)), 0) AS guessed",
     ).first()
     if min(seen.events, seen.others) < EVENTS_PER_FEATURE * len(features):
         against = seen.others if family == "binomial" else seen.guessed
-        return F.lit(math.log((seen.observed + 1) / (against + 1)))
-
-    model = GeneralizedLinearRegression(
-        family=family, offsetCol="offset", regParam=RIDGE, tol=1e-4, aggregationDepth=3
-    ).fit(training)
+        intercept, slopes = math.log((seen.observed + 1) / (against + 1)), []
+    else:
+        model = GeneralizedLinearRegression(
+            family=family,
+            offsetCol="offset",
+            weightCol="weight",
+            regParam=RIDGE,
+            tol=1e-3,
+            aggregationDepth=3,
+        ).fit(training)
+        intercept, slopes = model.intercept, model.coefficients.tolist()
     # Tasks finish in any order, which moves the last bits of a sum. Rounding makes reruns agree.
-    terms = (round(float(weight), 8) * value for weight, value in zip(model.coefficients, inputs))
-    return sum(terms, F.lit(round(model.intercept, 8)))
+    terms = (round(slope, 8) * value for slope, value in zip(slopes, inputs))
+    return sum(terms, F.lit(round(intercept, 8)))

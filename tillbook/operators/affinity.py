@@ -9,14 +9,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.baskets import BULK_LINES, PAIR, Baskets, on_both_sides
+from tillbook.operators.baskets import PAIR, Baskets, on_both_sides
+from tillbook.operators.lookups import key_list
 from tillbook.session import materialize
 
 
 def basket_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """Pairs bought together at least ``min_orders`` times, with confidence both ways and lift."""
     counts = materialize(baskets.per_product())
-    return on_both_sides(baskets.pairs(min_orders), counts, "baskets", "inner").selectExpr(
+    return on_both_sides(baskets.pairs(min_orders), counts, "baskets").selectExpr(
         *PAIR,
         "pair_orders",
         "pair_orders / baskets_a AS confidence_ab",
@@ -26,34 +27,31 @@ def basket_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
 
 
 def frequent_baskets(
-    lines: DataFrame,
-    min_baskets: int = 5,
-    min_support: Fraction = Fraction(1, 10_000),
-    bulk_lines: int = BULK_LINES,
+    baskets: Baskets, min_baskets: int = 5, min_support: Fraction = Fraction(1, 10_000)
 ) -> DataFrame:
     """Every set of two or more products that enough baskets hold, with its exact count.
 
-    ``lines`` has ``order_id`` and ``product_id``. Rare products are dropped before anything is
-    paired. Sets then grow by one product per pass, and only into sets whose parts are frequent,
-    so the work on a huge basket follows the size of the answer rather than that of the basket.
+    Rare products are dropped before anything is paired. Sets then grow by one product per pass,
+    and only into sets whose parts are frequent, so the work on a huge basket follows the size of
+    the answer rather than that of the basket.
     """
-    members = materialize(lines.distinct())
-    total = members.select("order_id").distinct().count()
+    total = baskets.count()
     threshold = max(min_baskets, math.ceil(total * min_support))
-    singles = materialize(members.groupBy("product_id").count().where(F.col("count") >= threshold))
-    members = materialize(members.join(singles, "product_id", "left_semi").select(lines.columns))
-
+    singles = materialize(baskets.per_product().where(F.col("baskets") >= threshold))
+    members = materialize(
+        baskets.members().join(key_list(singles, ["product_id"]), "product_id", "left_semi")
+    )
     # A set lists its products rarest first, so a bestseller ends sets instead of starting many.
+    unordered = Baskets.of(members, limit=baskets.limit).pairs(threshold)
     pairs = materialize(
-        on_both_sides(Baskets.of(members, bulk_lines).pairs(threshold), singles, "count", "inner")
-        .selectExpr(
-            "array(IF(count_a <= count_b, product_a, product_b)) AS stem",
-            "IF(count_a <= count_b, product_b, product_a) AS product_id",
+        on_both_sides(unordered, singles, "baskets").selectExpr(
+            "array(IF(baskets_a <= baskets_b, product_a, product_b)) AS stem",
+            "IF(baskets_a <= baskets_b, product_b, product_a) AS product_id",
             "pair_orders AS basket_count",
         )
     )
     levels = [pairs]
-    holders = _holders(members.select("order_id", F.array("product_id").alias("stem")), pairs, members)
+    holders = _holders(members.selectExpr("order_id", "array(product_id) AS stem"), pairs, members)
     while not (candidates := materialize(_extensions(levels[-1], pairs))).isEmpty():
         stems = holders.select("order_id", F.expr("array_append(stem, product_id) AS stem"))
         holders = materialize(_holders(stems, candidates, members))

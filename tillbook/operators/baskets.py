@@ -13,19 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.lookups import key_list
 from tillbook.operators.ordering import top_per_group
-from tillbook.operators.sales import completed, sums
+from tillbook.operators.sales import sums
 from tillbook.session import materialize
 
 BULK_LINES = 500
 PAIR = ["product_a", "product_b"]
 
 
-def sold_products(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``order_id`` and ``product_id`` of every line of a completed order."""
-    return items.join(completed(orders), "order_id", "left_semi").select("order_id", "product_id")
-
-
 def both_ways(pairs: DataFrame, *extra: str) -> DataFrame:
     """Each pair once from either side, as ``product_id`` and ``partner_id``."""
     return pairs.selectExpr(
@@ -33,11 +29,12 @@ def both_ways(pairs: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def on_both_sides(pairs: DataFrame, per_product: DataFrame, column: str, how: str) -> DataFrame:
-    """Look ``column`` up for both products of a pair, as ``<column>_a`` and ``<column>_b``."""
+def on_both_sides(pairs: DataFrame, per_product: DataFrame, *columns: str) -> DataFrame:
+    """Look ``columns`` up for both products of a pair, as ``<column>_a`` and ``<column>_b``."""
     for side in "ab":
-        lookup = per_product.selectExpr(f"product_id AS product_{side}", f"{column} AS {column}_{side}")
-        pairs = pairs.join(lookup, f"product_{side}", how)
+        renamed = (f"{column} AS {column}_{side}" for column in columns)
+        lookup = per_product.selectExpr(f"product_id AS product_{side}", *renamed)
+        pairs = pairs.join(lookup, f"product_{side}")
     return pairs
 
 
@@ -53,26 +50,37 @@ class Baskets:
     limit: int
 
     @classmethod
-    def of(cls, lines: DataFrame, limit: int = BULK_LINES) -> Baskets:
-        """Group rows of ``order_id`` and ``product_id``; above ``limit`` rows an order is bulk."""
-        bulk_orders = materialize(lines.groupBy("order_id").count().where(F.col("count") > limit))
+    def of(cls, lines: DataFrame, orders: DataFrame | None = None, limit: int = BULK_LINES) -> Baskets:
+        """The baskets of ``lines``, or only those of ``orders``. Above ``limit`` lines one is bulk.
+
+        Lines are grouped before they meet their order, so no join sees a huge order's lines.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return materialize(rows if orders is None else rows.join(orders, "order_id", "left_semi"))
+
+        lines = lines.select("order_id", "product_id")
+        oversized = materialize(lines.groupBy("order_id").count().where(F.col("count") > limit))
         bulk = None
-        if not bulk_orders.isEmpty():
+        if not oversized.isEmpty():
+            bulk_orders = key_list(wanted(oversized), ["order_id"])
             bulk = materialize(lines.join(bulk_orders, "order_id", "left_semi").distinct())
-            lines = lines.join(bulk_orders, "order_id", "left_anti")
+            lines = lines.join(key_list(oversized, ["order_id"]), "order_id", "left_anti")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        return cls(materialize(lines.groupBy("order_id").agg(products)), bulk, limit)
+        return cls(wanted(lines.groupBy("order_id").agg(products)), bulk, limit)
 
     def count(self) -> int:
         bulk = 0 if self.bulk is None else self.bulk.select("order_id").distinct().count()
         return self.regular.count() + bulk
 
+    def members(self) -> DataFrame:
+        """One row per ``order_id`` and ``product_id``."""
+        regular = self.regular.select("order_id", F.explode("products").alias("product_id"))
+        return regular if self.bulk is None else regular.unionByName(self.bulk)
+
     def per_product(self) -> DataFrame:
         """The number of ``baskets`` that hold each product."""
-        members = self.regular.select(F.explode("products").alias("product_id"))
-        if self.bulk is not None:
-            members = members.union(self.bulk.select("product_id"))
-        return members.groupBy("product_id").agg(F.count("*").alias("baskets"))
+        return self.members().groupBy("product_id").agg(F.count("*").alias("baskets"))
 
     def regular_pairs(self) -> DataFrame:
         """For each pair of products, the number of regular baskets that hold both."""
@@ -106,7 +114,7 @@ class Baskets:
         """
         counts = materialize(self.bulk.groupBy("product_id").agg(F.count("*").alias("bulk")))
         probes = (
-            on_both_sides(pairs, counts, "bulk", "inner")
+            on_both_sides(pairs, counts, "bulk")
             .where(F.least("bulk_a", "bulk_b") >= needed)
             .selectExpr(
                 *PAIR,

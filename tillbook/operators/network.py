@@ -11,6 +11,8 @@ from tillbook.session import materialize
 
 # This many PageRank steps run as one query, which shuffles the ties once for all of them.
 STEPS_PER_CHECKPOINT = 5
+# A product's ties are salted into groups of about this many, so a hub is spread over tasks.
+TIES_PER_GROUP = 10_000
 
 
 def product_families(
@@ -23,7 +25,7 @@ def product_families(
     """
     known = materialize(baskets.per_product().join(products, "product_id", "left_semi"))
     links = materialize(
-        on_both_sides(baskets.pairs(min_orders), known, "baskets", "inner")
+        on_both_sides(baskets.pairs(min_orders), known, "baskets")
         .where(f"100 * pair_orders >= {min_overlap_pct} * (baskets_a + baskets_b - pair_orders)")
         .select(*PAIR)
     )
@@ -60,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         winner = F.min(F.least(own, partner))["id"].alias("component")
         merges.append(materialize(both_ways(links).groupBy("product_id").agg(winner)))
         links = materialize(
-            on_both_sides(links, merges[-1], "component", "inner")
+            on_both_sides(links, merges[-1], "component")
             .where("component_a != component_b")
             .select(F.least("component_a", "component_b"), F.greatest("component_a", "component_b"))
             .toDF(*PAIR)
@@ -68,12 +70,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = materialize(
-            earlier.join(labels.toDF("component", "merged_into"), "component", "left").select(
-                "product_id", F.coalesce("merged_into", "component").alias("component")
-            )
+        labels = earlier.join(labels.toDF("component", "merged_into"), "component", "left").select(
+            "product_id", F.coalesce("merged_into", "component").alias("component")
         )
-    return labels
+    return materialize(labels)
 
 
 def product_centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -83,25 +83,48 @@ def product_centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85)
     what the others paid in, which moves the same score as all of the basket's pairs would.
     """
     pairs = materialize(baskets.regular_pairs())
-    ties = both_ways(pairs, "pair_orders")
-    nodes = materialize(_degrees(baskets, pairs))
-    size = max(nodes.count(), 1)
+    nodes = materialize(
+        _degrees(baskets, pairs).withColumn("salts", F.ceil(F.col("partners") / TIES_PER_GROUP))
+    )
+    ties = materialize(
+        on_both_sides(pairs, nodes, "total_weight", "salts")
+        .selectExpr(
+            """stack(2, product_a, salts_a, product_b, salts_b, pair_orders / total_weight_a,
+                        product_b, salts_b, product_a, salts_a, pair_orders / total_weight_b)
+               AS (source, source_salts, product_id, salts, share)"""
+        )
+        .withColumn("salt", F.expr("pmod(xxhash64(product_id), source_salts)"))
+        .drop("source_salts")
+    )
+    pooled = None if baskets.bulk is None else materialize(baskets.bulk.join(nodes, "product_id"))
 
+    size = max(nodes.count(), 1)
+    next_score = ((1 - damping) / size + damping * F.sum("inflow")).alias("score")
     scores = nodes.withColumn("score", F.lit(1 / size))
     for step in range(1, steps + 1):
-        offers = scores.selectExpr("product_id", "score / total_weight AS offer")
-        inflow = ties.join(offers, "product_id").selectExpr(
-            "partner_id AS product_id", "offer * pair_orders AS inflow"
-        )
-        if baskets.bulk is not None:
-            paid_in = baskets.bulk.join(offers, "product_id")
-            pools = materialize(paid_in.groupBy("order_id").agg(F.sum("offer").alias("pool")))
-            inflow = inflow.union(paid_in.join(pools, "order_id").selectExpr("product_id", "pool - offer"))
-        score = (1 - damping) / size + damping * F.sum("inflow")
-        scores = nodes.join(inflow.groupBy("product_id").agg(score.alias("score")), "product_id")
-        if baskets.bulk is not None or step % STEPS_PER_CHECKPOINT == 0:
+        scores = _inflows(scores, ties, pooled).groupBy("product_id", "salts").agg(next_score)
+        if pooled is not None or step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores
+    return nodes.join(scores.select("product_id", "score"), "product_id").drop("salts")
+
+
+def _inflows(scores: DataFrame, ties: DataFrame, pooled: DataFrame | None) -> DataFrame:
+    """The score that each product receives along each tie and from each bulk basket's pool."""
+    offers = scores.selectExpr(
+        "product_id AS source", "explode(sequence(0, salts - 1)) AS salt", "score"
+    )
+    # Hashing the scores, which are one row per product, saves sorting the ties in every step.
+    direct = ties.join(offers.hint("shuffle_hash"), ["source", "salt"]).selectExpr(
+        "product_id", "salts", "score * share AS inflow"
+    )
+    if pooled is None:
+        return direct
+    paid_in = pooled.join(scores.select("product_id", "score"), "product_id").selectExpr(
+        "order_id", "product_id", "salts", "score / total_weight AS paid"
+    )
+    pools = materialize(paid_in.groupBy("order_id").agg(F.sum("paid").alias("pool")))
+    drawn = paid_in.join(pools, "order_id").selectExpr("product_id", "salts", "pool - paid")
+    return direct.union(drawn)
 
 
 def _degrees(baskets: Baskets, regular_pairs: DataFrame) -> DataFrame:

@@ -161,13 +161,14 @@ def _windowed(
 def _crowded(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
     """A filter for the rows in crowded buckets, or None if there are none. Reads only the keys."""
     bucket = f"pmod(xxhash64({', '.join(keys)}), {BUCKETS})"
-    sizes = rows.groupBy(F.expr(bucket).alias("bucket")).count()
-    fair_share = F.sum("count").over(Window.partitionBy()) / BUCKETS
-    crowded = (
-        sizes.withColumn("room", F.greatest(fair_share * CROWDED_FACTOR, F.lit(min_rows)))
-        .where("count > room")
+    # Buckets too small to matter are pooled under null, where they only add to the total.
+    sizes = dict(
+        rows.groupBy(F.expr(bucket).alias("bucket"))
+        .count()
+        .groupBy(F.when(F.col("count") > min_rows, F.col("bucket")))
+        .sum("count")
         .collect()
     )
-    if not crowded:
-        return None
-    return F.expr(f"{bucket} IN ({', '.join(str(row['bucket']) for row in crowded)})")
+    room = CROWDED_FACTOR * sum(sizes.values()) / BUCKETS
+    crowded = [str(number) for number, size in sizes.items() if number is not None and size > room]
+    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.model import Shop
 from tillbook.operators import affinity, catalogue, fulfilment, network
-from tillbook.operators.baskets import Baskets, sold_products
+from tillbook.operators.baskets import Baskets
+from tillbook.operators.sales import completed
 from tillbook.sources.parquet import read_shop
 
 
@@ -37,24 +39,24 @@ def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products to cross-sell, with confidence and lift."""
-    shop = read_shop(spark, data_dir)
-    return affinity.basket_pairs(Baskets.of(sold_products(shop.orders, shop.order_items)))
+    return affinity.basket_pairs(_sold_baskets(read_shop(spark, data_dir)))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products that are bought together often enough to bundle."""
-    shop = read_shop(spark, data_dir)
-    return affinity.frequent_baskets(sold_products(shop.orders, shop.order_items))
+    return affinity.frequent_baskets(_sold_baskets(read_shop(spark, data_dir)))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue grouped by chains of strong co-purchase links."""
     shop = read_shop(spark, data_dir)
-    baskets = Baskets.of(sold_products(shop.orders, shop.order_items))
-    return network.product_families(baskets, shop.products)
+    return network.product_families(_sold_baskets(shop), shop.products)
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that anchor baskets, by PageRank in the co-purchase network."""
-    shop = read_shop(spark, data_dir)
-    return network.product_centrality(Baskets.of(sold_products(shop.orders, shop.order_items)))
+    return network.product_centrality(_sold_baskets(read_shop(spark, data_dir)))
+
+
+def _sold_baskets(shop: Shop) -> Baskets:
+    return Baskets.of(shop.order_items, completed(shop.orders))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.lookups import key_list
 from tillbook.session import using_settings
 from tillbook.sources.store import Draft, Snapshot, Store
 
@@ -66,15 +67,11 @@ class Batch:
 
     def earlier(self, output: Output, keys: DataFrame) -> DataFrame:
         """What the table held for ``keys`` before this batch. Only those rows are folded."""
-        stored = self._base[output.name]
-        return output.fold(stored.join(keys.select(*output.keys), list(output.keys), "left_semi"))
+        wanted = key_list(keys, output.keys)
+        return output.fold(self._base[output.name].join(wanted, list(output.keys), "left_semi"))
 
     def append(self, output: Output, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, once per batch.
-
-        Returns them as stored. Spark then knows their size, and broadcasts them in a lookup if
-        they are small enough.
-        """
+        """Add rows to a table, once per batch, and return them as stored."""
         schema = self._base.schemas[output.name]
 
         def write(part: DataFrame) -> DataFrame:
