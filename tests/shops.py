@@ -188,7 +188,9 @@ def awkward_shop(seed: int = 1) -> Rows:
         return Decimal(pick(choices))
 
     def moment() -> datetime:
-        day = pick([rng.randrange(100), rng.randrange(400, 800), pick([486, 576, 577, 578, 670, 762])])
+        day = pick(
+            [rng.randrange(100), rng.randrange(400, 800), pick([486, 576, 577, 578, 670, 762])]
+        )
         clock = pick([0, 0, 86_399.999999, 9_000, rng.randrange(86_400)])
         return instant("2023-12-01") + timedelta(days=day, seconds=clock)
 
@@ -248,7 +250,9 @@ def awkward_shop(seed: int = 1) -> Rows:
             (
                 key,
                 line := skewed(lines),
-                placed[order_of.get(line, "unknown")] + timedelta(days=pick([-1, 0, 3, 30, 30.001])),
+                placed[order_of.get(line, "unknown")] + timedelta(
+                    days=pick([-1, 0, 3, 30, 30.001])
+                ),
                 pick([*RETURN_REASONS, "Damaged"]),
                 amount("0", "4.80", "9.60", "5.05", "500", "-2"),
             )

@@ -72,7 +72,9 @@ def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[d
         return [(v is None, v) for c, v in row.items() if c not in inexact]
 
     for left, right in zip(sorted(found, key=exact_part), sorted(expected, key=exact_part)):
-        same = exact_part(left) == exact_part(right) and all(_close(left[c], right[c]) for c in inexact)
+        same = exact_part(left) == exact_part(right) and all(
+            _close(left[c], right[c]) for c in inexact
+        )
         assert same, f"{left} instead of {right}"
 
 

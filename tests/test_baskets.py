@@ -19,7 +19,7 @@ from tillbook.plans import products
 
 @pytest.fixture(scope="module")
 def orders() -> list[list[str]]:
-    """Random baskets with repeated lines, a few large ones, and a product that is only sold alone."""
+    """Random baskets with repeated lines, a few large ones, and a product only sold alone."""
     rng = random.Random(3)
     catalogue = [f"p{n}" for n in range(30)] + ["", "\N{BASKET}", "\N{FULLWIDTH TILDE}"]
     sizes = [rng.randint(1, 5) for _ in range(80)] + [9, 10, 12, 14, 20, 25, 25]
@@ -27,7 +27,9 @@ def orders() -> list[list[str]]:
 
 
 def lines_of(spark, orders):
-    rows = [{"order_id": f"o{n}", "product_id": p} for n, basket in enumerate(orders) for p in basket]
+    rows = [
+        {"order_id": f"o{n}", "product_id": p} for n, basket in enumerate(orders) for p in basket
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -43,7 +45,9 @@ def pagerank(orders, steps: int) -> list[dict]:
     scores = dict.fromkeys(ties, 1 / len(ties))
     for _ in range(steps):
         scores = {
-            product: 0.15 / len(ties) + 0.85 * sum(scores[p] * w / totals[p] for p, w in near.items())
+            product: 0.15 / len(ties) + 0.85 * sum(
+                scores[p] * w / totals[p] for p, w in near.items()
+            )
             for product, near in ties.items()
         }
     return [
@@ -64,7 +68,12 @@ def test_pair_counts(spark, orders, limit, min_orders):
 @pytest.mark.parametrize("limit", [500, 6])
 def test_frequent_sets(spark, orders, limit):
     expected = [
-        {"product_ids": ",".join(found), "set_size": size, "basket_count": n, "support": n / len(orders)}
+        {
+            "product_ids": ",".join(found),
+            "set_size": size,
+            "basket_count": n,
+            "support": n / len(orders),
+        }
         for size in range(2, 9)
         for found, n in count_sets(orders, size).items()
         if n >= 3
@@ -82,7 +91,9 @@ def test_centrality(spark, orders, limit):
 
 def test_centrality_of_a_whole_shop(spark):
     folder = data_folder("sf0.001")
-    baskets = sql_rows(folder, "SELECT list(product_id) AS held FROM ({{sold_lines}}) GROUP BY order_id")
+    baskets = sql_rows(
+        folder, "SELECT list(product_id) AS held FROM ({{sold_lines}}) GROUP BY order_id"
+    )
     assert_same_rows(
         products.product_centrality(spark, folder), pagerank([row["held"] for row in baskets], 20)
     )

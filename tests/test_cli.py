@@ -20,7 +20,9 @@ def write_inputs(folder, shop) -> str:
     return str(folder)
 
 
-def test_a_run_loads_and_reports_and_a_bad_run_leaves_both_alone(spark, worked_dir, tmp_path, capsys):
+def test_a_run_loads_and_reports_and_a_bad_run_leaves_both_alone(
+    spark, worked_dir, tmp_path, capsys
+):
     shop, output = shops.worked_example(), tmp_path / "out"
 
     def run(name: str, tables: dict) -> int:
@@ -38,7 +40,9 @@ def test_a_run_loads_and_reports_and_a_bad_run_leaves_both_alone(spark, worked_d
     assert set(output.rglob("*")) == files
 
     saved = str(tmp_path / "saved")
-    assert cli.main(["query", "category_profit", str(output / "store"), "--save", saved], spark) == 0
+    assert cli.main(
+        ["query", "category_profit", str(output / "store"), "--save", saved], spark
+    ) == 0
     assert_same_rows(spark.read.parquet(saved), reports.category_profit(spark, worked_dir))
 
 

@@ -18,13 +18,18 @@ CATEGORY_LINES = "({{sold_lines}}) JOIN shop_products USING (product_id)"
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def folder(request, awkward_dir, empty_dir) -> str:
-    return {"large": data_folder("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    return {
+        "large": data_folder("sf0.1"),
+        "awkward": awkward_dir,
+        "empty": empty_dir,
+    }[request.param]
 
 
 def test_buyers_rollup(spark, folder):
     exact = sql_rows(
         folder,
-        f"""SELECT category, kind, date_trunc(kind, day)::DATE, count(*), count(DISTINCT customer_id)
+        f"""SELECT category, kind, date_trunc(kind, day)::DATE,
+                   count(*), count(DISTINCT customer_id)
             FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS kind FROM {CATEGORY_LINES})
             GROUP BY ALL ORDER BY ALL""",
     )
@@ -36,7 +41,9 @@ def test_buyers_rollup(spark, folder):
 
 
 def test_category_overlap(spark, folder):
-    listed = sql_rows(folder, f"SELECT category, list(customer_id) AS ids FROM {CATEGORY_LINES} GROUP BY 1")
+    listed = sql_rows(
+        folder, f"SELECT category, list(customer_id) AS ids FROM {CATEGORY_LINES} GROUP BY 1"
+    )
     buyers = {row["category"]: set(row["ids"]) for row in listed}
     found = sorted(tuples_of(estimates.approx_category_overlap(spark, folder)))
     assert [row[:2] for row in found] == list(combinations(sorted(buyers), 2))
@@ -50,12 +57,15 @@ def test_category_overlap(spark, folder):
 def test_order_value_quantiles(spark, folder):
     listed = sql_rows(
         folder,
-        """SELECT date_trunc('month', ordered_at)::DATE AS month, list(revenue ORDER BY revenue) AS sold
+        """SELECT date_trunc('month', ordered_at)::DATE AS month,
+                  list(revenue ORDER BY revenue) AS sold
            FROM ({{order_revenue}}) GROUP BY 1""",
     )
     values = {row["month"]: [float(value) for value in row["sold"]] for row in listed}
     found = sorted(tuples_of(estimates.approx_order_value_quantiles(spark, folder)))
-    assert [row[:2] for row in found] == [(m, p) for m in sorted(values) for p in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in found] == [
+        (m, p) for m in sorted(values) for p in (25, 50, 75, 90, 99)
+    ]
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
     for month, pct, n, estimate in found:
         assert n == len(values[month])
@@ -69,14 +79,20 @@ def test_scores_by_boundary(spark, folder):
     measures = "customer_id, recency_days, frequency, monetary"
     exact = sql_rows(folder, f"SELECT {measures} FROM " + "({{rfm_scores}})")
     assert_same_rows(scores.select(measures.split(", ")), exact)
-    for measure, tile in (("recency_days", "6 - r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
+    for measure, tile in (
+        ("recency_days", "6 - r_score"),
+        ("frequency", "f_score"),
+        ("monetary", "m_score"),
+    ):
         pairs = sorted(tuples_of(scores.selectExpr(measure, tile)))
         values = [value for value, _ in pairs]
         assert len(set(pairs)) == len(set(values))
         assert pairs == sorted(pairs, key=lambda pair: pair[1])
         for value, found in set(pairs):
             below, slack = bisect_left(values, value) / len(values), 0.01 + 1 / len(values)
-            assert 1 + int(5 * max(below - slack, 0)) <= found <= min(1 + int(5 * (below + slack)), 5)
+            assert 1 + int(5 * max(below - slack, 0)) <= found <= min(
+                1 + int(5 * (below + slack)), 5
+            )
 
 
 def assert_heavy(found: list[dict], lines: Counter) -> None:
@@ -91,7 +107,9 @@ def assert_heavy(found: list[dict], lines: Counter) -> None:
 
 
 def test_heavy_products(spark, folder):
-    lines = Counter(row["product_id"] for row in sql_rows(folder, "SELECT product_id FROM shop_order_items"))
+    lines = Counter(
+        row["product_id"] for row in sql_rows(folder, "SELECT product_id FROM shop_order_items")
+    )
     assert_heavy(rows_of(estimates.approx_heavy_products(spark, folder)), lines)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.shops import instant
 from tests.support import tuples_of
-from tillbook.functions import dates, text
+from tillbook.functions import dates, parsing
 from tillbook.functions.money import ratio
 
 AMOUNTS = st.decimals(-(10**18), 10**18, places=6) | st.decimals(-20, 20, places=2)
@@ -111,5 +111,5 @@ def test_month_start_crosses_years():
     ],
 )
 def test_reading_delivered_text(spark, data_type, readable, unreadable):
-    expected = readable | dict.fromkeys([*unreadable, *text.MISSING_MARKERS, None])
-    assert evaluate(spark, list(expected), text.as_type("value", data_type)) == expected
+    expected = readable | dict.fromkeys([*unreadable, *parsing.MISSING_MARKERS, None])
+    assert evaluate(spark, list(expected), F.expr(parsing.as_type("value", data_type))) == expected

@@ -33,7 +33,8 @@ MODELS = {
         "predicted_revenue",
         ["customer_id"],
         """SELECT customer_id, sum(if(age BETWEEN 1 AND 180, revenue, 0)) AS previous_revenue,
-                  sum(if(age BETWEEN -179 AND 0, revenue, 0)) AS actual_revenue, previous_revenue AS simple
+                  sum(if(age BETWEEN -179 AND 0, revenue, 0)) AS actual_revenue,
+                  previous_revenue AS simple
            FROM (SELECT *, DATE '2025-07-01' - day AS age FROM ({{sold_lines}}))
            GROUP BY customer_id HAVING max(age) > 0""",
     ),
@@ -42,11 +43,12 @@ MODELS = {
         ["order_item_id"],
         f"""WITH lines AS (
                 SELECT order_item_id, category, day,
-                       count(*) FILTER (back BETWEEN placed AND placed + INTERVAL 720 HOUR) > 0 AS soon,
+                       count(*) FILTER (epoch(back - placed) BETWEEN 0 AND 720 * 3600) > 0 AS soon,
                        count(*) FILTER (back < '2025-07-01') > 0 AS seen
                 FROM {KNOWN_LINES}
-                LEFT JOIN (SELECT order_item_id, timezone('UTC', returned_at) AS back FROM shop_returns)
-                USING (order_item_id) GROUP BY ALL)
+                LEFT JOIN (SELECT order_item_id, timezone('UTC', returned_at) AS back
+                           FROM shop_returns) USING (order_item_id)
+                GROUP BY ALL)
             SELECT order_item_id, soon AS was_returned,
                    avg(seen::INT) FILTER (day < '2025-07-01') OVER (PARTITION BY category) AS simple
             FROM lines QUALIFY day BETWEEN '2025-07-01' AND '2025-11-30'""",
@@ -54,7 +56,8 @@ MODELS = {
     "category_demand_forecast": (
         "forecast_units",
         ["category", "sales_date"],
-        f"""WITH sold AS (SELECT category, day - DATE '2025-10-01' AS n, quantity FROM {KNOWN_LINES})
+        f"""WITH sold AS (SELECT category, day - DATE '2025-10-01' AS n, quantity
+                          FROM {KNOWN_LINES})
             SELECT category, DATE '2025-10-01' + ahead::INT AS sales_date,
                    sum(if(n = ahead, quantity, 0)) AS actual_units,
                    sum(if(n = ahead % 7 - 7, quantity, 0)) AS simple
@@ -93,28 +96,34 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 def test_lapse_prediction(spark, folder):
     rows = backtest(spark, folder, "lapse_prediction")
-    assert area_under_curve(rows.lapsed, rows.lapse_probability) > area_under_curve(rows.lapsed, rows.simple)
+    to_beat = area_under_curve(rows.lapsed, rows.simple)
+    assert area_under_curve(rows.lapsed, rows.lapse_probability) > to_beat
     assert ((rows.lapse_probability - rows.lapsed) ** 2).mean() < rows.lapsed.var(ddof=0)
 
 
 def test_customer_value_forecast(spark, folder):
     rows = backtest(spark, folder, "customer_value_forecast")
     actual = rows.actual_revenue.astype(float)
-    assert (rows.predicted_revenue - actual).abs().sum() < (rows.simple.astype(float) - actual).abs().sum()
+    assert (rows.predicted_revenue - actual).abs().sum() < (
+        rows.simple.astype(float) - actual
+    ).abs().sum()
     assert 0.6 <= rows.predicted_revenue.sum() / actual.sum() <= 1.4
 
 
 def test_return_risk(spark, folder):
     rows = backtest(spark, folder, "return_risk")
     returned = rows.was_returned
-    assert area_under_curve(returned, rows.return_probability) > area_under_curve(returned, rows.simple)
+    to_beat = area_under_curve(returned, rows.simple)
+    assert area_under_curve(returned, rows.return_probability) > to_beat
     assert 0.6 <= rows.return_probability.mean() / returned.mean() <= 1.5
 
 
 def test_demand_forecast(spark, folder):
     rows = backtest(spark, folder, "category_demand_forecast")
     actual = rows.actual_units
-    assert (rows.forecast_units - actual).abs().sum() < (rows.simple.astype(float) - actual).abs().sum()
+    assert (rows.forecast_units - actual).abs().sum() < (
+        rows.simple.astype(float) - actual
+    ).abs().sum()
 
 
 def test_clusters_are_tight_and_ordered_by_spending(spark, folder):
@@ -130,10 +139,12 @@ def test_clusters_are_tight_and_ordered_by_spending(spark, folder):
 
 def check_recommendations(spark, folder: str) -> tuple[int, int]:
     """Check the shape of every customer's list; return its hits, and those of the bestsellers."""
-    lines = pd.DataFrame(
-        sql_rows(folder, "SELECT DISTINCT customer_id, product_id, day < '2025-10-01' AS past FROM ({{sold_lines}})")
+    sql = "SELECT DISTINCT customer_id, product_id, day < '2025-10-01' past FROM ({{sold_lines}})"
+    lines = pd.DataFrame(sql_rows(folder, sql))
+    owned, later = (
+        lines[lines.past == side].groupby("customer_id").product_id.agg(set)
+        for side in (True, False)
     )
-    owned, later = (lines[lines.past == side].groupby("customer_id").product_id.agg(set) for side in (True, False))
     buyers = lines[lines.past].product_id.value_counts().to_dict()
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
     lists = {customer: [] for customer in owned.index}
@@ -144,7 +155,9 @@ def check_recommendations(spark, folder: str) -> tuple[int, int]:
     for customer, has in owned.items():
         picks = lists[customer]
         products, scores = {row["product_id"] for row in picks}, [row["score"] for row in picks]
-        assert [row["pick_rank"] for row in picks] == list(range(1, min(10, len(chart) - len(has)) + 1))
+        assert [row["pick_rank"] for row in picks] == list(
+            range(1, min(10, len(chart) - len(has)) + 1)
+        )
         assert len(products) == len(picks) and products <= buyers.keys() and not products & has
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
         bestsellers = [product for product in chart[: len(has) + 10] if product not in has][:10]
@@ -179,7 +192,11 @@ def test_models_manage_with_one_buyer(spark, tmp_path, name):
         "orders": "order_id,customer_id,ordered_at\na,c,2025-06-30\nb,c,2025-07-01",
         "order_items": "order_id,product_id\na,p\nb,p",
     }
-    backtest(spark, shops.write_folder(tmp_path, {n: shops.from_csv(n, t) for n, t in tables.items()}), name)
+    backtest(
+        spark,
+        shops.write_folder(tmp_path, {n: shops.from_csv(n, t) for n, t in tables.items()}),
+        name,
+    )
 
 
 @pytest.mark.parametrize(
@@ -192,7 +209,9 @@ def test_models_manage_with_one_buyer(spark, tmp_path, name):
         ("return_risk", "2025-07-01", "returns", "was_returned"),
     ],
 )
-def test_erasing_the_future_changes_no_prediction(spark, awkward_dir, tmp_path, name, cutoff, erased, outcome):
+def test_erasing_the_future_changes_no_prediction(
+    spark, awkward_dir, tmp_path, name, cutoff, erased, outcome
+):
     shop = shops.awkward_shop()
     shop[erased] = [row for row in shop[erased] if row[2] < shops.instant(cutoff)]
     blind = QUERIES[name](spark, shops.write_folder(tmp_path, shop))
@@ -208,7 +227,9 @@ def test_uplift_recovers_a_planted_effect_that_the_plain_difference_misses(spark
         channel, coded, loyal = rng.choice([("email", 0.8, 0.7), ("social", 0.2, 0.2)])
         promo = rng.random() < coded
         shop["customers"].append((f"c{n}", start, "Avon", channel))
-        shop["orders"].append((f"o{n}", f"c{n}", start, "completed", 1, "MOSS" if promo else rng.choice([None, " "])))
+        shop["orders"].append(
+            (f"o{n}", f"c{n}", start, "completed", 1, "MOSS" if promo else rng.choice([None, " "]))
+        )
         shop["order_items"].append((f"l{n}", f"o{n}", "p", 1, Decimal(30), Decimal("0.5") * promo))
         wait = 89 if rng.random() < loyal + 0.1 * promo else 90
         shop["orders"].append((f"again{n}", f"c{n}", start + timedelta(wait), "completed", 1, None))

@@ -37,7 +37,13 @@ def test_each_of_the_64_rules_fires_on_its_own(deliver):
     """Check number n is broken by exactly n rows, which break nothing else."""
     records = shops.as_delivery(shops.worked_example())
     # Corrupted on purpose.
-    offending = {"type": "9" * 20, "not_null": "NA", "allowed_values": "x", "range": "-1", "foreign_key": "x"}
+    offending = {
+        "type": "9" * 20,
+        "not_null": "NA",
+        "allowed_values": "x",
+        "range": "-1",
+        "foreign_key": "x",
+    }
     for count, check in enumerate(CHECKS, 1):
         rows = records[check.table]
         for _ in range(count):
@@ -61,7 +67,7 @@ def test_csv_load_is_lossless_and_repeatable(spark, store, tmp_path):
     joined = shops.instant("2024-11-03T09:30:00.000001")
     rows["customers"] += [(text, joined, text, "email") for text in shops.TRICKY_TEXT]
     shop = read_shop(spark, shops.write_folder(tmp_path, rows))
-    export_tables(spark, shop, str(tmp_path / "csv"))
+    export_tables(shop, str(tmp_path / "csv"))
     for _ in range(2):
         loading.load_csv(store, str(tmp_path / "csv"))
     assert_same_shop(read_shop(spark, store.root), shop)
@@ -95,7 +101,9 @@ def test_a_failed_load_is_invisible_and_resumes_with_its_finished_tables(
     old, new = read_shop(spark, worked_dir), dict(read_shop(spark, awkward_dir))
 
     def failing(name: str) -> dict:
-        return new | {name: new[name].withColumn(TABLES[name].key, F.raise_error("lost").cast("string"))}
+        return new | {
+            name: new[name].withColumn(TABLES[name].key, F.raise_error("lost").cast("string"))
+        }
 
     running_report = store.replace(old)
     with pytest.raises(Exception, match="lost"):

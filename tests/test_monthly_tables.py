@@ -26,7 +26,9 @@ def test_rebuilding_a_month_of_the_mart_leaves_the_others(spark, worked_dir, tmp
     rows, files = rows_of(mart.read()), files_by_folder(mart.path)
 
     corrected = shops.worked_example()
-    corrected["orders"] = [order for order in corrected["orders"] if order[0] not in ("O03", "O10", "O11")]
+    corrected["orders"] = [
+        order for order in corrected["orders"] if order[0] not in ("O03", "O10", "O11")
+    ]
     shop = read_shop(spark, shops.write_folder(tmp_path, corrected))
     mart.rebuild_month(shop, date(2024, 6, 15))
     mart.rebuild_month(shop, date(2024, 7, 1))
@@ -47,13 +49,19 @@ def test_restating_follows_moved_orders_and_lines_and_is_repeatable(spark, tmp_p
     files = files_by_folder(saved.path)
 
     changed = saved.restate(shop, delivery).where("restated")
-    assert sorted(tuples_of(changed.selectExpr("month(month)", "previous_revenue", "gross_revenue"))) == [
+    moves = changed.selectExpr("month(month)", "previous_revenue", "gross_revenue")
+    assert sorted(tuples_of(moves)) == [
         (4, 0, 95),
         (7, 600, 0),
         (8, 995, 900),
         (10, 0, 600),
     ]
-    assert rewritten(files, files_by_folder(saved.path)) == ["2024-04", "2024-07", "2024-08", "2024-10"]
+    assert rewritten(files, files_by_folder(saved.path)) == [
+        "2024-04",
+        "2024-07",
+        "2024-08",
+        "2024-10",
+    ]
 
     once = rows_of(saved.read())
     assert saved.restate(shop, delivery).where("restated").isEmpty()

@@ -54,7 +54,12 @@ def test_ranked_equals_a_plain_window(rows, keys):
 @pytest.mark.parametrize("crowded_rows", [1, 50, 1_000])
 def test_sequenced_equals_a_plain_window_whichever_groups_are_sliced(rows, crowded_rows):
     found = sequenced(
-        rows, ["key"], ["tick", "id"], sums=["amount"], previous=["amount"], crowded_rows=crowded_rows
+        rows,
+        ["key"],
+        ["tick", "id"],
+        sums=["amount"],
+        previous=["amount"],
+        crowded_rows=crowded_rows,
     )
     assert_same_rows(found, plain_window(rows, ["key"]).drop("group_size", "total_amount"))
 
@@ -68,7 +73,9 @@ def test_a_crowded_group_is_spread_over_tasks(rows):
 @pytest.mark.parametrize("size", [0, 1, 4, 5, 7, 503])
 def test_tiles_equal_ntile(spark, size):
     rows = spark.range(size).selectExpr(
-        "string(id) AS id", "pmod(hash(id), 4) AS few", "nullif(pmod(hash(id), 50), 3) * 0.1 AS many"
+        "string(id) AS id",
+        "pmod(hash(id), 4) AS few",
+        "nullif(pmod(hash(id), 50), 3) * 0.1 AS many",
     )
 
     def ntile(measure: str):

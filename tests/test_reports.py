@@ -163,7 +163,9 @@ def test_invoices_and_refunds_round_each_line_first(spark, shop_of):
             c,other,19.21,0.5""",
     )
     assert printed(billing.order_billing(shop.orders, shop.order_items)) == ["o,19.20"]
-    requests = spark.sql("VALUES ('c', 0.5), ('c', 1.0), ('x', 1.0) AS t(order_item_id, refund_fraction)")
+    requests = spark.sql(
+        "VALUES ('c', 0.5), ('c', 1.0), ('x', 1.0) AS t(order_item_id, refund_fraction)"
+    )
     assert_same_rows(
         billing.price_refunds(shop.order_items, requests).select("refunded_amount"),
         [{"refunded_amount": Decimal("4.81")}, {"refunded_amount": Decimal("9.61")}],

@@ -31,19 +31,19 @@ def records_in(folder) -> list[dict]:
 
 
 def test_tricky_text_survives_csv_for_us_and_for_other_readers(spark, tmp_path):
-    rows = spark.range(1).select(F.explode(F.lit(TRICKY_TEXT)).alias("a")).withColumn("b", F.col("a"))
+    rows = spark.range(1).select(F.explode(F.lit(TRICKY_TEXT)).alias("a")).selectExpr("a", "a b")
     write_csv(rows.repartition(3), str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), ["a", "b"]), rows)
     assert_same_rows(records_in(tmp_path / "out"), rows)
 
 
 def test_export_formats_values_and_replaces_earlier_files(spark, worked_dir, shop_of, tmp_path):
-    export_tables(spark, read_shop(spark, worked_dir), str(tmp_path))
+    export_tables(read_shop(spark, worked_dir), str(tmp_path))
     shop = shop_of(
         orders="order_id,ordered_at,delivery_days\n007,2024-03-10T02:30:00.000001,",
         order_items="unit_price,discount_pct\n10000000,0",
     )
-    export_tables(spark, shop, str(tmp_path))
+    export_tables(shop, str(tmp_path))
     (order,), (line,) = records_in(tmp_path / "orders"), records_in(tmp_path / "order_items")
     assert list(order) == TABLES["orders"].columns
     assert (order["ordered_at"], order["delivery_days"]) == ("2024-03-10T02:30:00.000001+00:00", "")
@@ -70,7 +70,9 @@ def test_a_missing_input_column_or_field_fails(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["a", "b"]).collect()
 
 
-def test_registering_again_replaces_tables_and_spares_other_names(spark, worked_dir, awkward_dir, tmp_path):
+def test_registering_again_replaces_tables_and_spares_other_names(
+    spark, worked_dir, awkward_dir, tmp_path
+):
     spark.range(3).createOrReplaceTempView("orders")
     for folder in (awkward_dir, worked_dir):
         register_tables(spark, read_shop(spark, folder), "analysts", str(tmp_path / "it's here"))
@@ -101,7 +103,11 @@ def test_layouts_keep_values_and_let_reads_skip(spark, awkward_dir, tmp_path):
     for name, arranged in layout.read_sales_layout(spark, folder).items():
         assert_same_rows(arranged.select(TABLES[name].columns), shop[name])
 
-    keyed = {"order_items": "order_id", "returns": "order_item_id", "orders_by_customer": "customer_id"}
+    keyed = {
+        "order_items": "order_id",
+        "returns": "order_item_id",
+        "orders_by_customer": "customer_id",
+    }
     for name, key in keyed.items():
         ranges = key_ranges(tmp_path / name, key)
         assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
@@ -133,13 +139,17 @@ def assert_holds(database: Database, shop) -> None:
     assert {name for (name,) in tuples_of(listed)} == set(TABLES)
 
 
-def test_a_second_export_replaces_the_first_and_changes_no_value(spark, database, worked_dir, awkward_dir):
+def test_a_second_export_replaces_the_first_and_changes_no_value(
+    spark, database, worked_dir, awkward_dir
+):
     for folder in (worked_dir, awkward_dir):
         database.replace_tables(read_shop(spark, folder))
         assert_holds(database, read_shop(spark, folder))
 
 
-def test_an_export_respects_foreign_keys_and_a_failed_one_changes_nothing(spark, database, worked_dir):
+def test_an_export_respects_foreign_keys_and_a_failed_one_changes_nothing(
+    spark, database, worked_dir
+):
     def definition(table) -> str:
         columns = (
             f'"{field.name}" {"varchar(99)" if field.type == "string" else field.type}'

@@ -36,7 +36,9 @@ def feed(spark, tmp_path):
         streams = [
             read_feed(spark, f"{folder.parent}/*/shop_{name}.parquet", TABLES[name].schema)
             if name in typed
-            else read_feed(spark, f"{folder.parent}/*/raw_{name}.parquet", TABLES[name].delivery_schema)
+            else read_feed(
+                spark, f"{folder.parent}/*/raw_{name}.parquet", TABLES[name].delivery_schema
+            )
             for name in tables
         ]
         job = job_class(spark, str(tmp_path / "job"))
@@ -77,7 +79,9 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, monkeypatch, pub
         patch.setattr(Draft, "publish", crash)
         feed(OrderIngest, orders=[order(2, "completed"), order(3, "lost")])
 
-    found = feed(OrderIngest, orders=[order(1, "completed"), order(2, "completed"), order(4, "cancelled")])
+    found = feed(
+        OrderIngest, orders=[order(1, "completed"), order(2, "completed"), order(4, "cancelled")]
+    )
     assert [(row[0], *row[3:]) for row in found] == [
         (1, "accepted", None),
         (2, "accepted", None),
@@ -86,7 +90,9 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, monkeypatch, pub
     ]
 
 
-def test_neither_an_older_record_nor_a_second_start_undoes_an_upsert(spark, feed, worked_dir, tmp_path):
+def test_neither_an_older_record_nor_a_second_start_undoes_an_upsert(
+    spark, feed, worked_dir, tmp_path
+):
     stored = read_shop(spark, worked_dir).orders
     for record in (order(7, "cancelled"), order(3, "completed", "LATE")):
         OrderUpsert(spark, str(tmp_path / "job")).begin_with(stored)
@@ -116,7 +122,8 @@ def test_a_late_order_joins_two_spells(feed):
 
 def test_a_late_payment_record_clears_an_overdue_order(feed):
     placed, charges = datetime(2024, 1, 1), "order_id,paid_at\n"
-    assert feed(PaymentMatching, orders="order_id\no", payments=charges + "o,2024-01-01T00:12:00.000001") == [
+    too_late = charges + "o,2024-01-01T00:12:00.000001"
+    assert feed(PaymentMatching, orders="order_id\no", payments=too_late) == [
         ("o", placed, 0, 0, None, True)
     ]
     assert feed(PaymentMatching, orders="order_id", payments=charges + "o,2024-01-01T00:12:00") == [

@@ -65,7 +65,7 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Write the six tables as CSV."""
-    export_tables(spark, read_shop(spark, args.data), args.output)
+    export_tables(read_shop(spark, args.data), args.output)
 
 
 def export_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:

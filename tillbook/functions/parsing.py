@@ -1,14 +1,15 @@
 """Reading delivered text: missing-value markers, times and numbers.
 
 Nothing is trimmed and case matters. Spark's casts accept far more than a delivery may hold (outer
-spaces, exponents, ``2024-1``), so each one is guarded by a pattern. The functions take the name of
-a text column and give null for text that they cannot read.
+spaces, exponents, ``2024-1``), so each one is guarded by a pattern, and gives null for other text.
+
+The functions take the name of a text column and return SQL, for ``selectExpr`` or ``expr``. A load
+applies them to 31 columns, which as Column objects would take thousands of calls into the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 # What spreadsheets and dataframe exports write in place of a missing value.
 MISSING_MARKERS = (
@@ -40,49 +41,45 @@ _CLOCK = r"[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 _OFFSET = r"(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 
 
-def is_missing(column: str) -> Column:
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"{column} IS NULL OR {column} IN ({markers})")
+def is_one_of(column: str, values: Iterable[str]) -> str:
+    return f"({column} IN ({', '.join(map(repr, values))}))"
+
+
+def is_missing(column: str) -> str:
+    return f"({column} IS NULL OR {is_one_of(column, MISSING_MARKERS)})"
 
 
-def is_number(column: str) -> Column:
+def is_number(column: str) -> str:
     """An optional sign and ASCII digits, optionally followed by a point and more digits."""
-    return F.expr(f"{column} RLIKE r'{_NUMBER}'")
+    return f"({column} RLIKE r'{_NUMBER}')"
 
 
-def as_text(column: str) -> Column:
+def as_text(column: str) -> str:
     """The text itself, unless it stands for a missing value."""
-    return F.when(~is_missing(column), F.expr(column))
+    return f"IF({is_missing(column)}, NULL, {column})"
 
 
-def as_timestamp(column: str) -> Column:
+def as_timestamp(column: str) -> str:
     """An ISO-8601 date or time, to the microsecond. Without an offset it is UTC."""
-    return F.expr(
-        rf"""try_cast(CASE
-            WHEN {column} RLIKE r'\A{_DATE}{_CLOCK}{_OFFSET}\z' THEN {column}
-            WHEN {column} RLIKE r'\A{_DATE}{_CLOCK}\z' THEN {column} || 'Z'
-            WHEN {column} RLIKE r'\A{_DATE}\z' THEN {column} || 'T00:00:00Z'
-        END AS timestamp)"""
-    )
+    return rf"""try_cast(CASE
+        WHEN {column} RLIKE r'\A{_DATE}{_CLOCK}{_OFFSET}\z' THEN {column}
+        WHEN {column} RLIKE r'\A{_DATE}{_CLOCK}\z' THEN {column} || 'Z'
+        WHEN {column} RLIKE r'\A{_DATE}\z' THEN {column} || 'T00:00:00Z'
+    END AS timestamp)"""
 
 
-def as_integer(column: str) -> Column:
+def as_integer(column: str) -> str:
     """A whole number that fits 32 bits: ``3.0`` is 3, while ``3.5`` is never rounded."""
-    return F.expr(f"try_cast(regexp_extract({column}, r'{_WHOLE_NUMBER}', 1) AS int)")
+    return f"try_cast(regexp_extract({column}, r'{_WHOLE_NUMBER}', 1) AS int)"
 
 
-def as_decimal(column: str, decimal_type: str) -> Column:
+def as_decimal(column: str, decimal_type: str) -> str:
     """A number rounded to the type's scale, if it then fits the type's precision."""
-    return F.when(is_number(column), F.expr(f"try_cast({column} AS {decimal_type})"))
+    return f"IF({is_number(column)}, try_cast({column} AS {decimal_type}), NULL)"
 
 
-def as_type(column: str, data_type: str) -> Column:
+def as_type(column: str, data_type: str) -> str:
     """Read the text as one of the store's column types."""
     if data_type.startswith("decimal"):
         return as_decimal(column, data_type)
     return {"string": as_text, "timestamp": as_timestamp, "int": as_integer}[data_type](column)
-
-
-def without_outer_spaces(column: str) -> Column:
-    """Strip the spaces and no-break spaces that pasting leaves around a label."""
-    return F.btrim(column, F.lit(" \N{NO-BREAK SPACE}"))

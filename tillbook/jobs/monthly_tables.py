@@ -17,7 +17,7 @@ from tillbook.operators.cleaning import current_records
 from tillbook.operators.reports import monthly_sales
 from tillbook.operators.revenue import wide_sales
 from tillbook.operators.sales import order_revenue
-from tillbook.session import concurrently, materialize
+from tillbook.session import materialize, materialize_all
 
 
 class SalesMart:
@@ -47,7 +47,9 @@ class SalesMart:
 
     @staticmethod
     def _rows(shop: Shop) -> DataFrame:
-        return wide_sales(shop.customers, shop.products, shop.orders, shop.order_items, shop.returns)
+        return wide_sales(
+            shop.customers, shop.products, shop.orders, shop.order_items, shop.returns
+        )
 
 
 class MonthlySales:
@@ -61,7 +63,9 @@ class MonthlySales:
         self.path = f"{output}/monthly_sales"
 
     def build(self, shop: Shop) -> None:
-        _write_months(monthly_sales(order_revenue(shop.orders, shop.order_items)), self.path, "static")
+        _write_months(
+            monthly_sales(order_revenue(shop.orders, shop.order_items)), self.path, "static"
+        )
 
     def restate(self, shop: Shop, delivery: Mapping[str, DataFrame]) -> DataFrame:
         """Recompute the months that a delivery's orders and lines touch, and only those.
@@ -73,9 +77,7 @@ class MonthlySales:
             "orders": current_records(delivery["orders"], ORDERS),
             "items": current_records(delivery["order_items"], ORDER_ITEMS),
         }
-        before, new_orders, new_items = concurrently(
-            self.spark, lambda name: materialize(inputs[name]), inputs
-        ).values()
+        before, new_orders, new_items = materialize_all(inputs).values()
         months = materialize(touched_months(shop.orders, shop.order_items, new_orders, new_items))
         if earliest := months.agg(F.min("month")).first()[0]:
             orders = (
@@ -108,7 +110,7 @@ class MonthlySales:
 
 
 def _write_months(rows: DataFrame, path: str, overwrite: str) -> None:
-    """A ``static`` overwrite replaces the whole table, a ``dynamic`` one only the months in ``rows``."""
+    """A ``static`` overwrite replaces all months, a ``dynamic`` one only those in ``rows``."""
     writer = rows.write.partitionBy("month").option("partitionOverwriteMode", overwrite)
     writer.parquet(path, mode="overwrite")
 

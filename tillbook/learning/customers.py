@@ -40,12 +40,15 @@ def predict_lapses(orders: DataFrame, cutoff: date, days: int = LAPSE_DAYS) -> D
     features = (*HABIT_FEATURES, f"log({PACE})")
     probability = fit_probability(buyers.where("rewound > 0"), lapsed, features)
     return buyers.where("rewound = 0").select(
-        "customer_id", "recency_days", lapsed.alias("lapsed"), probability.alias("lapse_probability")
+        "customer_id",
+        "recency_days",
+        lapsed.alias("lapsed"),
+        probability.alias("lapse_probability"),
     )
 
 
 def forecast_customer_value(order_revenue: DataFrame, cutoff: date, days: int = 180) -> DataFrame:
-    """Each buyer's expected revenue in the ``days`` from ``cutoff`` on: orders times their value."""
+    """Each buyer's expected revenue in the ``days`` from ``cutoff`` on: orders times value."""
     buyers = _snapshots(
         order_revenue,
         cutoff,
@@ -55,7 +58,9 @@ def forecast_customer_value(order_revenue: DataFrame, cutoff: date, days: int =
         "sum(IF(age <= 0, revenue, 0)) AS actual_revenue",
     )
     first_guess = F.expr(f"(recent_orders + {days} * {PACE}) / 2")
-    orders = fit_count(buyers.where("rewound > 0"), F.col("future_orders"), HABIT_FEATURES, first_guess)
+    orders = fit_count(
+        buyers.where("rewound > 0"), F.col("future_orders"), HABIT_FEATURES, first_guess
+    )
     current = buyers.where("rewound = 0")
     shop_value = current.selectExpr("double(sum(monetary)) / sum(frequency)").scalar()
     value = (F.col("monetary") + shop_value * PRIOR_ORDERS) / (F.col("frequency") + PRIOR_ORDERS)

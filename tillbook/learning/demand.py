@@ -4,85 +4,66 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_literal
+from tillbook.functions.money import fraction
 from tillbook.session import materialize
 
-YEAR_DAYS = 364
-# A category's level is its mean over this many days. Whole weeks keep weekdays out of it.
-LEVEL_DAYS = 28
-SEASON_YEARS = 2
-# A category's own seasonal change is blended with the shop's, as if by this many more units.
-PRIOR_UNITS = 500
-# A day on which the shop sold more than this times its recent median counts only up to that.
+# The days over which a category's level and the shop's weekday pattern are taken. Whole weeks keep
+# weekdays out of the level, and give each weekday the same say in the pattern.
+LEVEL_DAYS = 4 * 7
+PATTERN_DAYS = 52 * 7
+# A day counts only up to this many times the median of its weekday in a stretch of five weeks.
 SALE_DAY_FACTOR = 1.25
+STRETCH_DAYS = 5 * 7
 
 
 def forecast_demand(category_days: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Forecast each category's units on the ``days`` from ``cutoff`` on.
 
-    A forecast is the category's recent level, times the change that the same weeks brought in
-    earlier years, times the shop's pattern of weekdays. Past sale days are damped first.
+    A forecast is the category's recent level times the whole shop's pattern of weekdays, which is
+    far less noisy than a small category's own. Past sale days are damped first, so that they do
+    not inflate either. The level does not follow seasons, so this suits weeks rather than months.
     """
-    if not 0 < days <= YEAR_DAYS:
-        raise ValueError(f"A forecast covers 1 to {YEAR_DAYS} days, not {days}.")
-    daily = materialize(
-        category_days.select("category", "units", F.datediff("sales_date", day_literal(cutoff)).alias("day"))
-    )
+    day = F.datediff("sales_date", day_literal(cutoff)).alias("day")
+    daily = materialize(category_days.select("category", day, "units"))
     history = _without_sale_peaks(daily.where("day < 0"))
 
-    def in_past_years(start: int, length: int) -> str:
-        """Units in a stretch of each earlier year whose level the history covers."""
-        years = range(YEAR_DAYS, (SEASON_YEARS + 1) * YEAR_DAYS, YEAR_DAYS)
-        stretches = (
-            f"day + {back} BETWEEN {start} AND {start + length - 1} AND opened + {back} <= -{LEVEL_DAYS}"
-            for back in years
-        )
-        return f"sum(IF({' OR '.join(stretches)}, units, 0)) * {LEVEL_DAYS} / {length}"
-
-    levels = history.groupBy("category").agg(
-        F.expr(f"double(sum(IF(day >= -{LEVEL_DAYS}, units, 0))) / {LEVEL_DAYS} AS level"),
-        F.expr(f"double({in_past_years(-LEVEL_DAYS, LEVEL_DAYS)}) AS before"),
-        F.expr(f"double({in_past_years(0, days)}) AS after"),
-        *(
-            F.expr(f"sum(IF(day >= -{YEAR_DAYS} AND pmod(day, 7) = {n}, units, 0)) AS weekday_{n}")
-            for n in range(7)
-        ),
+    weekdays = history.where(F.col("day") >= -PATTERN_DAYS).agg(
+        F.array(
+            *(F.expr(f"sum(IF(pmod(day, 7) = {n}, units, 0))") for n in range(7))
+        ).alias("units"),
+        F.sum("units").alias("week"),
     )
-    levels = materialize(levels)
-    shop_change, *weekdays = levels.selectExpr(
-        "round((sum(after) + 1) / (sum(before) + 1), 8)", *(f"sum(weekday_{n})" for n in range(7))
-    ).first()
-    weekdays = [float(units or 0) + 1 for units in weekdays]
-    weekday_factor = F.lit([7 * units / sum(weekdays) for units in weekdays])[F.col("day") % 7]
-    change = (F.col("after") + F.lit(shop_change) * PRIOR_UNITS) / (F.col("before") + PRIOR_UNITS)
+    shares = weekdays.select(F.transform("units", lambda units: fraction(units, F.col("week"))))
+    weekly_level = F.expr(f"double(sum(IF(day >= -{LEVEL_DAYS}, units, 0))) * 7 / {LEVEL_DAYS}")
     return (
-        levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        history.groupBy("category")
+        .agg(weekly_level.alias("level"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily, ["category", "day"], "left")
         .select(
             "category",
             F.date_add(day_literal(cutoff), "day").alias("sales_date"),
             F.zeroifnull("units").alias("actual_units"),
-            (F.col("level") * change * weekday_factor).alias("forecast_units"),
+            F.zeroifnull(
+                F.col("level") * shares.scalar()[F.col("day") % 7]
+            ).alias("forecast_units"),
         )
     )
 
 
 def _without_sale_peaks(history: DataFrame) -> DataFrame:
-    """Scale down days that stand out from the same weekday in the weeks around them.
-
-    Also adds ``opened``, the shop's first day. The windows see one row per day.
-    """
-    usual = "median(sold) OVER (PARTITION BY pmod(day, 7), floor(day / 35))"
-    shop_days = (
+    """Scale down the days on which the whole shop sold unusually much for the weekday."""
+    units = F.greatest("units", F.lit(0))
+    alike = Window.partitionBy(F.pmod("day", F.lit(7)), F.floor(F.col("day") / STRETCH_DAYS))
+    allowed = F.try_divide(F.median("sold").over(alike) * SALE_DAY_FACTOR, "sold")
+    # The factor is a decimal, so that the sums that follow do not depend on row order.
+    factors = (
         history.groupBy("day")
-        .agg(F.expr("sum(greatest(units, 0)) AS sold"))
-        .selectExpr(
-            "day",
-            "min(day) OVER () AS opened",
-            f"CAST(least(1, try_divide({SALE_DAY_FACTOR} * {usual}, sold)) AS decimal(7,6)) AS kept",
-        )
+        .agg(F.sum(units).alias("sold"))
+        .select("day", F.least(allowed, F.lit(1)).cast("decimal(7,6)").alias("factor"))
     )
-    return history.join(shop_days, "day").withColumn("units", F.expr("greatest(units, 0) * kept"))
+    return history.join(factors, "day").withColumn("units", units * F.col("factor"))

@@ -19,7 +19,9 @@ def discount_response(orders: DataFrame, items: DataFrame, products: DataFrame)
     moments = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
     return (
         items.join(completed(orders), "order_id", "left_semi")
-        .selectExpr("product_id", f"bigint(discount_pct * {BASIS_POINTS}) AS x", "bigint(quantity) AS y")
+        .selectExpr(
+            "product_id", f"bigint(discount_pct * {BASIS_POINTS}) AS x", "bigint(quantity) AS y"
+        )
         .groupBy("product_id")
         .agg(*(F.expr(f"sum(CAST({term} AS decimal(19,0))) AS {n}") for n, term in moments.items()))
         .join(categories(products), "product_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import utc_midnight
 from tillbook.operators.baskets import Baskets, both_ways
 from tillbook.operators.ordering import ranked, top_per_group
-from tillbook.operators.sales import completed, sales_lines, sums
+from tillbook.operators.sales import completed, sales_lines
 from tillbook.session import materialize
 
 # A rule needs this many shared baskets and this confidence to be more than coincidence.
@@ -25,7 +25,7 @@ MIN_CONFIDENCE = 0.02
 # Confidence is damped as if a product had been in this many more baskets.
 DAMPING_BASKETS = 5
 POPULARITY_WEIGHT = 0.3
-# A long stretch of the chart is listed in pages, so that no row holds all of it.
+# What belongs to one customer is handled in pages of this many products.
 PAGE = 1_000
 
 
@@ -41,27 +41,30 @@ def recommend_products(
     rules = _rules(Baskets.of(items, completed(history))).join(
         chart.selectExpr("product_id AS partner_id", "popularity"), "partner_id"
     )
-    by_rule = owned.join(rules, "product_id").selectExpr(
-        "customer_id", "partner_id AS product_id", "popularity", "confidence"
-    )
-    # However many of them a customer owns, that many chart places more leave enough to pick from.
-    by_popularity = (
-        owners.selectExpr("customer_id", f"owned + {picks} AS places")
-        .selectExpr("*", f"explode(sequence(1, places, {PAGE})) AS page")
-        .repartition("customer_id", "page")
-        .selectExpr("customer_id", f"explode(sequence(page, least(page + {PAGE - 1}, places))) AS position")
-        .join(chart, "position")
-        .selectExpr("customer_id", "product_id", "popularity", "0 AS confidence")
+    shelves = owned.join(owners, "customer_id")
+    by_rule = shelves.join(rules, "product_id").selectExpr(
+        "customer_id", "owned", "partner_id AS product_id", "popularity", "confidence"
     )
+    # A customer's candidates meet in one task per page of products owned. That spreads a reseller
+    # out, and lets each task pass on only its best few.
     scored = (
-        by_rule.union(by_popularity)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("popularity").alias("popularity"), *sums("confidence"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .join(owners, "customer_id")
-        .withColumn("score", F.expr(f"double(confidence) / owned + {POPULARITY_WEIGHT} * popularity"))
+        by_rule.unionByName(_chart_toppers(owners, chart, picks), allowMissingColumns=True)
+        .unionByName(shelves.withColumn("has_it", F.lit(True)), allowMissingColumns=True)
+        .withColumn("salt", F.expr(f"pmod(xxhash64(product_id), owned div {PAGE} + 1)"))
+        .repartition("customer_id", "salt")
+        .groupBy("customer_id", "salt", "owned", "product_id")
+        .agg(
+            F.bool_or("has_it").alias("has_it"),
+            F.max("popularity").alias("popularity"),
+            F.zeroifnull(F.sum("confidence")).cast("double").alias("confidence"),
+        )
+        .where("has_it IS NULL")
+        .withColumn("score", F.expr(f"confidence / owned + {POPULARITY_WEIGHT} * popularity"))
+        .select("customer_id", "product_id", "score")
+    )
+    best = top_per_group(
+        scored, ["customer_id"], [F.desc("score"), "product_id"], picks, "pick_rank"
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], picks, "pick_rank")
     return best.select("customer_id", "pick_rank", "product_id", "score")
 
 
@@ -75,6 +78,18 @@ def _popularity_chart(owned: DataFrame, customers: int) -> DataFrame:
     )
 
 
+def _chart_toppers(owners: DataFrame, chart: DataFrame, picks: int) -> DataFrame:
+    """For each customer, enough of the chart's top to leave ``picks`` that they do not own."""
+    return (
+        owners.withColumn("last", F.col("owned") + picks)
+        .withColumn("page", F.expr(f"explode(sequence(1, last, {PAGE}))"))
+        .repartition("customer_id", "page")
+        .withColumn("position", F.expr(f"explode(sequence(page, least(page + {PAGE - 1}, last)))"))
+        .join(chart, "position")
+        .select("customer_id", "owned", "product_id", "popularity")
+    )
+
+
 def _rules(baskets: Baskets) -> DataFrame:
     """The ``confidence`` that a basket with a product also holds ``partner_id``.
 

@@ -18,29 +18,30 @@ EVENTS_PER_FEATURE = 5
 RIDGE = 1e-4
 # No example of a count weighs more than this many events, or one reseller would decide the fit.
 MAX_EVENTS = 50
+# Examples are tallied on a grid with this many steps per unit of a feature. The passes of the fit
+# then run over the grid's cells, whose number stops growing long before the data does.
+GRID_STEPS = 20
 
 
 def fit_probability(examples: DataFrame, label: Column, features: Sequence[str]) -> Column:
-    """Logistic regression of a boolean ``label`` on SQL ``features``."""
-    roles = {"label": label.cast("double"), "offset": F.lit(0.0), "weight": F.lit(1.0)}
-    return 1 / (1 + F.exp(-_fit(examples.withColumns(roles), features, "binomial")))
+    """Logistic regression of a boolean ``label`` on SQL ``features``, which are logs or shares."""
+    return 1 / (1 + F.exp(-_fit(examples, label, features, "binomial", F.lit(0.0))))
 
 
 def fit_count(examples: DataFrame, label: Column, features: Sequence[str], guess: Column) -> Column:
     """Poisson regression of a count, as a factor on a positive first ``guess``."""
-    weight = MAX_EVENTS / F.greatest(label, guess, F.lit(MAX_EVENTS))
-    roles = {"label": label.cast("double"), "offset": F.log(guess), "weight": weight}
-    return guess * F.exp(_fit(examples.withColumns(roles), features, "poisson"))
+    return guess * F.exp(_fit(examples, label, features, "poisson", F.log(guess)))
 
 
-def _fit(examples: DataFrame, features: Sequence[str], family: str) -> Column:
+def _fit(
+    examples: DataFrame, label: Column, features: Sequence[str], family: str, offset: Column
+) -> Column:
     """The fitted linear predictor, without the offset."""
     inputs = [F.expr(f"double({feature})") for feature in features]
-    vector = array_to_vector(F.array(*inputs)).alias("features")
-    training = materialize(examples.select("label", "offset", "weight", vector))
-    seen = training.selectExpr(
-        "count_if(label > 0) AS events",
-        "count_if(label = 0) AS others",
+    cells = materialize(_tally(examples, label, inputs, offset))
+    seen = cells.selectExpr(
+        "coalesce(sum(IF(label > 0, count, 0)), 0) AS events",
+        "coalesce(sum(IF(label = 0, count, 0)), 0) AS others",
         "coalesce(sum(weight * label), 0) AS observed",
         "coalesce(sum(weight * exp(offset)), 0) AS guessed",
     ).first()
@@ -55,8 +56,32 @@ def _fit(examples: DataFrame, features: Sequence[str], family: str) -> Column:
             regParam=RIDGE,
             tol=1e-3,
             aggregationDepth=3,
-        ).fit(training)
+        ).fit(cells)
         intercept, slopes = model.intercept, model.coefficients.tolist()
     # Tasks finish in any order, which moves the last bits of a sum. Rounding makes reruns agree.
     terms = (round(slope, 8) * value for slope, value in zip(slopes, inputs))
     return sum(terms, F.lit(round(intercept, 8)))
+
+
+def _tally(examples: DataFrame, label: Column, inputs: list[Column], offset: Column) -> DataFrame:
+    """One weighted row per label and occupied cell of the grid."""
+
+    def on_grid(value: Column) -> Column:
+        return F.rint(value * GRID_STEPS) / GRID_STEPS
+
+    return (
+        examples.groupBy(
+            label.cast("double").alias("label"),
+            on_grid(offset).alias("offset"),
+            F.array(*map(on_grid, inputs)).alias("features"),
+        )
+        .count()
+        .withColumns(
+            {
+                "features": array_to_vector("features"),
+                "weight": F.expr(
+                    f"count * {MAX_EVENTS} / greatest(label, exp(offset), {MAX_EVENTS})"
+                ),
+            }
+        )
+    )

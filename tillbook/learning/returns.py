@@ -47,12 +47,10 @@ def predict_returns(
     lines = materialize(
         items.join(_returned_within(sales, items, returns, days), "order_item_id", "left")
         .join(sales, "order_id")
-        .join(categories(products), "product_id")
         .select(
             "order_item_id",
             "customer_id",
             "product_id",
-            "category",
             "unit_price",
             "discount_pct",
             F.col("was_returned").isNotNull().alias("was_returned"),
@@ -60,20 +58,24 @@ def predict_returns(
             (F.col("ordered_at") >= utc_midnight(cutoff)).alias("scored"),
         )
     )
-    described = _with_track_records(lines)
+    described = _with_track_records(lines, products)
     probability = fit_probability(described.where("settled"), F.col("was_returned"), FEATURES)
     return described.where("scored").select(
         "order_item_id", "was_returned", probability.alias("return_probability")
     )
 
 
-def _returned_within(sales: DataFrame, items: DataFrame, returns: DataFrame, days: int) -> DataFrame:
+def _returned_within(
+    sales: DataFrame, items: DataFrame, returns: DataFrame, days: int
+) -> DataFrame:
     """The lines with a return from their order's instant to ``days`` later.
 
     That span is at least a day long, so if it holds any return it holds some day's first or last.
     """
     span = days * DAY_SECONDS * 1_000_000
-    first, last = (microseconds_apart(at, "ordered_at").between(0, span) for at in ("first", "last"))
+    first, last = (
+        microseconds_apart(at, "ordered_at").between(0, span) for at in ("first", "last")
+    )
     return (
         returns.groupBy("order_item_id", utc_date("returned_at"))
         .agg(F.min("returned_at").alias("first"), F.max("returned_at").alias("last"))
@@ -85,19 +87,31 @@ def _returned_within(sales: DataFrame, items: DataFrame, returns: DataFrame, day
     )
 
 
-def _with_track_records(lines: DataFrame) -> DataFrame:
+def _with_track_records(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add how often the settled lines of each line's category, product and customer came back."""
     lines = lines.withColumn("returned", F.expr("int(settled AND was_returned)"))
-    by_category = materialize(
-        lines.groupBy("category").agg(F.count_if("settled").alias("sold"), *sums("returned"))
+    by_product = materialize(
+        lines.groupBy("product_id")
+        .agg(F.count_if("settled").alias("sold"), *sums("returned"))
+        .join(categories(products), "product_id")
     )
-    shop_rate = by_category.selectExpr("(sum(returned) + 1) / (sum(sold) + 2)").scalar()
+    shop_rate = by_product.selectExpr("(sum(returned) + 1) / (sum(sold) + 2)").scalar()
     rate = (F.col("returned") + shop_rate * PRIOR_LINES) / (F.col("sold") + PRIOR_LINES)
-    lines = lines.join(by_category.select("category", rate.alias("category_rate")), "category")
-    described = lines = lines.withColumn("expected", F.expr("IF(settled, category_rate, 0)"))
-    for who in PADDING:
-        record = lines.groupBy(f"{who}_id").agg(
-            F.sum("returned").alias(f"{who}_returned"), F.sum("expected").alias(f"{who}_expected")
-        )
-        described = described.join(materialize(record), f"{who}_id")
-    return described
+    by_category = by_product.groupBy("category").agg(*sums("sold", "returned"))
+    product_records = by_product.join(
+        by_category.select("category", rate.alias("category_rate")), "category"
+    ).selectExpr(
+        "product_id",
+        "category_rate",
+        "returned AS product_returned",
+        "sold * category_rate AS product_expected",
+    )
+    lines = materialize(
+        lines.join(product_records, "product_id")
+        .withColumn("expected", F.expr("IF(settled, category_rate, 0)"))
+        .drop("product_id")
+    )
+    customer_records = lines.groupBy("customer_id").agg(
+        F.sum("returned").alias("customer_returned"), F.sum("expected").alias("customer_expected")
+    )
+    return lines.join(materialize(customer_records), "customer_id")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_date
+from tillbook.functions.labels import promo_code
 from tillbook.operators.cohorts import LAPSE_DAYS, buying_days
-from tillbook.operators.revenue import promo_code
 from tillbook.operators.sales import channels, completed
 
 

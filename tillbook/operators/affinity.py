@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import PAIR, Baskets, on_both_sides
-from tillbook.operators.lookups import key_list
+from tillbook.operators.lookups import with_keys
 from tillbook.session import materialize
 
 
@@ -38,9 +38,7 @@ def frequent_baskets(
     total = baskets.count()
     threshold = max(min_baskets, math.ceil(total * min_support))
     singles = materialize(baskets.per_product().where(F.col("baskets") >= threshold))
-    members = materialize(
-        baskets.members().join(key_list(singles, ["product_id"]), "product_id", "left_semi")
-    )
+    members = materialize(with_keys(baskets.members(), singles, "product_id"))
     # A set lists its products rarest first, so a bestseller ends sets instead of starting many.
     unordered = Baskets.of(members, limit=baskets.limit).pairs(threshold)
     pairs = materialize(

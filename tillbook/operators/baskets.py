@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.lookups import key_list
+from tillbook.operators.lookups import with_keys, without_keys
 from tillbook.operators.ordering import top_per_group
 from tillbook.operators.sales import sums
 from tillbook.session import materialize
@@ -50,22 +50,25 @@ class Baskets:
     limit: int
 
     @classmethod
-    def of(cls, lines: DataFrame, orders: DataFrame | None = None, limit: int = BULK_LINES) -> Baskets:
+    def of(
+        cls, lines: DataFrame, orders: DataFrame | None = None, limit: int = BULK_LINES
+    ) -> Baskets:
         """The baskets of ``lines``, or only those of ``orders``. Above ``limit`` lines one is bulk.
 
         Lines are grouped before they meet their order, so no join sees a huge order's lines.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return materialize(rows if orders is None else rows.join(orders, "order_id", "left_semi"))
+            return materialize(
+                rows if orders is None else rows.join(orders, "order_id", "left_semi")
+            )
 
         lines = lines.select("order_id", "product_id")
         oversized = materialize(lines.groupBy("order_id").count().where(F.col("count") > limit))
         bulk = None
         if not oversized.isEmpty():
-            bulk_orders = key_list(wanted(oversized), ["order_id"])
-            bulk = materialize(lines.join(bulk_orders, "order_id", "left_semi").distinct())
-            lines = lines.join(key_list(oversized, ["order_id"]), "order_id", "left_anti")
+            bulk = materialize(with_keys(lines, wanted(oversized), "order_id").distinct())
+            lines = without_keys(lines, oversized, "order_id")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
         return cls(wanted(lines.groupBy("order_id").agg(products)), bulk, limit)
 

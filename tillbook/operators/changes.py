@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_month
 from tillbook.model import TABLES, Table
-from tillbook.operators.cleaning import broken_rules, current_records, inspect
+from tillbook.operators.cleaning import current_records, inspect
+from tillbook.operators.lookups import with_keys, without_keys
+from tillbook.session import concurrently, materialize, materialize_all
+
+
+def all_current_records(delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The current records of each delivered table, computed once."""
+    return materialize_all(
+        {name: current_records(delivery[name], TABLES[name]) for name in delivery}
+    )
 
 
 def compare(records: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -36,14 +45,18 @@ def compare(records: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
 
 
 def delivery_diff(store: Mapping[str, DataFrame], delivery: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys whose current record is new to the store or differs from it, and in which columns."""
-    differences = (
-        compare(current_records(delivery[name], table), store[name], table).selectExpr(
+    """The keys whose current record is new to the store or differs from it, and where."""
+    records = all_current_records(delivery)
+
+    def differences(name: str) -> DataFrame:
+        table = TABLES[name]
+        stored = with_keys(store[name], records[name], table.key)
+        return compare(records[name], stored, table).selectExpr(
             f"'{name}' AS table_name", f"{table.key} AS row_key", "change_kind", "changed_columns"
         )
-        for name, table in TABLES.items()
-    )
-    return reduce(DataFrame.union, differences).where("change_kind != 'unchanged'")
+
+    found = concurrently(differences, TABLES).values()
+    return reduce(DataFrame.union, found).where("change_kind != 'unchanged'")
 
 
 def flag_orphans(records: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,21 +83,20 @@ def rejected_records(raw: DataFrame, current: DataFrame, table: Table) -> DataFr
         .where("orphan IS NOT FALSE")
         .distinct()
     )
-    faults = broken_rules(table)
-    outcome = F.when(faults.isNotNull(), "invalid").when(F.col("orphan"), "orphan")
+    outcome = F.when(F.col("broken_rules").isNotNull(), "invalid").when(F.col("orphan"), "orphan")
     return inspect(left_out, table).select(
         F.lit(table.name).alias("table_name"),
         "record_no",
         F.col(table.key).alias("row_key"),
         outcome.otherwise("superseded").alias("outcome"),
-        faults.alias("broken_rules"),
+        "broken_rules",
         F.map_from_arrays(F.lit(table.columns), F.array("original.*")).alias("original"),
     )
 
 
 def upsert(stored: DataFrame, records: DataFrame, table: Table) -> DataFrame:
     """The stored rows, with ``records`` replacing or adding to them by key."""
-    kept = stored.join(records, table.key, "left_anti")
+    kept = without_keys(stored, records, table.key)
     return kept.select(table.columns).union(records.select(table.columns))
 
 
@@ -96,15 +108,11 @@ def touched_months(
     A corrected order can leave one month for another, and a corrected line one order for another,
     so both the old and the new place of every record count.
     """
-    replaced_items = items.join(new_items, "order_item_id", "left_semi")
-    touched_orders = reduce(
-        DataFrame.union, (rows.select("order_id") for rows in (new_orders, new_items, replaced_items))
-    ).distinct()
-    placed = ["order_id", "ordered_at"]
-    return (
-        orders.select(placed)
-        .union(new_orders.select(placed))
-        .join(touched_orders, "order_id", "left_semi")
-        .select(utc_month("ordered_at").alias("month"))
-        .distinct()
+    changed = (new_orders, new_items, with_keys(items, new_items, "order_item_id"))
+    touched = materialize(
+        reduce(DataFrame.union, (r.select("order_id") for r in changed)).distinct()
+    )
+    times = with_keys(orders, touched, "order_id").select("ordered_at").union(
+        new_orders.select("ordered_at")
     )
+    return times.select(utc_month("ordered_at").alias("month")).distinct()

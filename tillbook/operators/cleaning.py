@@ -7,45 +7,44 @@ streams as well as on tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import text
-from tillbook.model import Field, Table
+from tillbook.functions import parsing
+from tillbook.model import ROW_RULES, Field, Table
 
 
-def inspect(raw: DataFrame, table: Table) -> DataFrame:
-    """Give the table's columns their types, and say what is wrong with each.
+def inspect(raw: DataFrame, table: Table, rules: Collection[str] = ROW_RULES) -> DataFrame:
+    """Give the table's columns their types, and say which of ``rules`` each record breaks.
 
-    A missing or malformed value becomes null. Two structs with one field per column are added:
-    ``original`` holds the delivered text and ``faults`` the name of the broken rule, if any.
-    Other columns pass through.
+    A missing or malformed value becomes null. The struct ``original`` keeps the delivered text,
+    and ``broken_rules`` lists the faults as ``column:rule,...``, or is null without any. Other
+    columns pass through.
     """
-    typed = raw.select(
-        *(name for name in raw.columns if name not in table.columns),
-        *(text.as_type(field.name, field.type).alias(field.name) for field in table.fields),
-        F.expr(f"struct({', '.join(table.columns)}) AS original"),
+    typed = raw.selectExpr(
+        *(f"`{name}`" for name in raw.columns if name not in table.columns),
+        *(f"{parsing.as_type(field.name, field.type)} AS {field.name}" for field in table.fields),
+        f"struct({', '.join(table.columns)}) AS original",
     )
-    return typed.withColumn("faults", F.struct(*(_fault(f).alias(f.name) for f in table.fields)))
-
-
-def is_sound(table: Table) -> Column:
-    """Whether an inspected record is free of faults."""
-    return F.expr(" AND ".join(f"faults.{name} IS NULL" for name in table.columns))
-
-
-def broken_rules(table: Table) -> Column:
-    """An inspected record's faults as ``column:rule,...``; null if it has none."""
-    labels = ", ".join(f"'{name}:' || faults.{name}" for name in table.columns)
-    return F.expr(f"nullif(concat_ws(',', {labels}), '')")
+    faults = [
+        f"IF({_breaks(field, rule)}, '{field.name}:{rule}', NULL)"
+        for field in table.fields
+        for rule in ROW_RULES
+        if rule in rules and rule in field.rules
+    ]
+    listed = f"concat_ws(',', {', '.join(faults) or 'NULL'})"
+    return typed.withColumn("broken_rules", F.expr(f"nullif({listed}, '')"))
 
 
 def typed_records(raw: DataFrame, table: Table) -> DataFrame:
     """Every delivered row with its types, and whether it held a ``malformed`` time or number."""
-    malformed = F.expr(" OR ".join(f"faults.{name} <=> 'type'" for name in table.columns))
-    return inspect(raw, table).withColumn("malformed", malformed).drop("original", "faults")
+    return (
+        inspect(raw, table, ["type"])
+        .withColumn("malformed", F.col("broken_rules").isNotNull())
+        .drop("original", "broken_rules")
+    )
 
 
 def current_records(raw: DataFrame, table: Table) -> DataFrame:
@@ -54,11 +53,11 @@ def current_records(raw: DataFrame, table: Table) -> DataFrame:
     This is an aggregate rather than a window, so a key that recurs millions of times is thinned
     out in every task before the shuffle.
     """
-    values = [*table.columns[1:], "record_no"]
+    if_sound = F.when(F.col("broken_rules").isNull(), F.col("record_no"))
     return (
         inspect(raw, table)
         .groupBy(table.key)
-        .agg(F.max_by(F.struct(*values), F.when(is_sound(table), F.col("record_no"))).alias("latest"))
+        .agg(F.max_by(F.struct(*table.columns[1:], "record_no"), if_sound).alias("latest"))
         .where("latest IS NOT NULL")
         .select(table.key, "latest.*")
     )
@@ -66,21 +65,20 @@ def current_records(raw: DataFrame, table: Table) -> DataFrame:
 
 def normalize_nulls(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn missing-value markers into null, and count the fields so changed in each row."""
-    changed = [(F.col(name).isNotNull() & text.is_missing(name)).cast("int") for name in columns]
-    return raw.withColumns(
-        {name: text.as_text(name) for name in columns} | {"nulled_fields": sum(changed, F.lit(0))}
-    )
+    changed = (f"int({name} IS NOT NULL AND {parsing.is_missing(name)})" for name in columns)
+    cleaned = {name: F.expr(parsing.as_text(name)) for name in columns}
+    return raw.withColumns(cleaned | {"nulled_fields": F.expr(" + ".join(changed))})
 
 
 def parse_timestamps(raw: DataFrame, column: str) -> DataFrame:
     """Show how each record's time was read: ``parsed``, ``missing`` or ``malformed``."""
     outcome = (
         F.when(F.col("parsed_at").isNotNull(), "parsed")
-        .when(text.is_missing("raw_text"), "missing")
+        .when(F.expr(parsing.is_missing("raw_text")), "missing")
         .otherwise("malformed")
     )
-    return raw.select(
-        "record_no", F.col(column).alias("raw_text"), text.as_timestamp(column).alias("parsed_at")
+    return raw.selectExpr(
+        "record_no", f"{column} AS raw_text", f"{parsing.as_timestamp(column)} AS parsed_at"
     ).withColumn("outcome", outcome)
 
 
@@ -88,26 +86,23 @@ def coerce_integers(raw: DataFrame, column: str) -> DataFrame:
     """Show how each record's integer was read. ``malformed`` is a number that is no 32-bit int."""
     outcome = (
         F.when(F.col(column).isNotNull(), "parsed")
-        .when(text.is_missing("raw_text"), "missing")
-        .when(text.is_number("raw_text"), "malformed")
+        .when(F.expr(parsing.is_missing("raw_text")), "missing")
+        .when(F.expr(parsing.is_number("raw_text")), "malformed")
         .otherwise("not_numeric")
     )
-    return raw.select(
-        "record_no", F.col(column).alias("raw_text"), text.as_integer(column).alias(column)
+    return raw.selectExpr(
+        "record_no", f"{column} AS raw_text", f"{parsing.as_integer(column)} AS {column}"
     ).withColumn("outcome", outcome)
 
 
-def _fault(field: Field) -> Column:
-    """The one rule that a value breaks. Only a value that could be read can be out of bounds."""
-    delivered = f"original.{field.name}"
-    unreadable = F.when(text.is_missing(delivered), "not_null" if field.required else None)
-    if field.lenient:
-        unreadable = unreadable.when(text.is_number(delivered), "type")
-    else:
-        unreadable = unreadable.otherwise("type")
-    fault = F.when(F.expr(f"{field.name} IS NULL"), unreadable)
-    if field.allowed:
-        fault = fault.when(~F.col(field.name).isin(*field.allowed), "allowed_values")
-    if field.bounds:
-        fault = fault.when(F.expr(f"NOT ({field.name} {field.bounds})"), "range")
-    return fault
+def _breaks(field: Field, rule: str) -> str:
+    """SQL for whether a value breaks a rule. No value can break more than one."""
+    value, delivered = field.name, f"original.{field.name}"
+    missing = parsing.is_missing(delivered)
+    must_parse = parsing.is_number(delivered) if field.lenient else f"NOT {missing}"
+    return {
+        "type": f"{value} IS NULL AND {must_parse}",
+        "not_null": missing,
+        "allowed_values": f"NOT {parsing.is_one_of(value, field.allowed)}",
+        "range": f"NOT ({value} {field.bounds})",
+    }[rule]

@@ -213,7 +213,8 @@ def second_purchase_survival(customers: DataFrame, orders: DataFrame) -> DataFra
     recent buyers are not mistaken for lost ones.
     """
     history = Window.partitionBy("customer_id").orderBy("day")
-    second_day = F.when(F.col("order_count") > 1, F.col("day")).otherwise(F.lead("day").over(history))
+    next_day = F.lead("day").over(history)
+    second_day = F.when(F.col("order_count") > 1, F.col("day")).otherwise(next_day)
     starts = materialize(
         buying_days(orders)
         .join(channels(customers), "customer_id")

@@ -29,7 +29,11 @@ def order_history(orders: DataFrame) -> DataFrame:
     """Number each customer's orders in time order, with what came before each one."""
     history = sequenced(
         orders.select(
-            "order_id", "customer_id", "ordered_at", "status", is_completed().cast("int").alias("done")
+            "order_id",
+            "customer_id",
+            "ordered_at",
+            "status",
+            is_completed().cast("int").alias("done"),
         ),
         keys=["customer_id"],
         order=["ordered_at", "order_id"],
@@ -100,7 +104,11 @@ def customer_profile(
 
 
 def winback_audience(
-    products: DataFrame, orders: DataFrame, items: DataFrame, as_of: date, min_days: int = LAPSE_DAYS
+    products: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    as_of: date,
+    min_days: int = LAPSE_DAYS,
 ) -> DataFrame:
     """Every lapsed buyer, offered the top seller they lack from their favourite category."""
     lapsed = (
@@ -108,44 +116,42 @@ def winback_audience(
         .where(F.col("recency_days") >= min_days)
         .select("customer_id", "segment", "recency_days", "monetary")
     )
-    lines = materialize(
-        sales_lines(orders, items).select("customer_id", "product_id", "quantity", "revenue")
-    )
+    lines = sales_lines(orders, items)
     chart = _category_charts(lines, products)
-    bought = materialize(
-        lines.join(lapsed, "customer_id", "left_semi")
-        .join(chart, "product_id")
+    # The best chart position that a customer lacks is 1, or directly follows one that they have.
+    # So each line marks its position as bought and the next as a possible gap, and the search
+    # never has to walk the chart.
+    shelves = (
+        lines.join(chart, "product_id")
+        .selectExpr(
+            "customer_id",
+            "category",
+            "stack(2, position, revenue, position + 1, NULL) AS (position, revenue)",
+        )
         .groupBy("customer_id", "category", "position")
         .agg(*sums("revenue"))
+        .groupBy("customer_id", "category")
+        .agg(
+            *sums("revenue"),
+            F.min("position").alias("best_bought"),
+            F.min(F.when(F.col("revenue").isNull(), F.col("position"))).alias("first_gap"),
+        )
     )
-    shelf = ["customer_id", "category"]
-    # The best place that a customer lacks is 1, or else directly follows a place that they have.
-    # Finding that gap takes one row per product bought, however long the category's chart is.
-    gaps = (
-        bought.select(*shelf, (F.col("position") + 1).alias("position"))
-        .join(bought, [*shelf, "position"], "left_anti")
-        .groupBy(*shelf)
-        .agg(F.min("position").alias("first_gap"))
+    best_lacking = F.when(F.col("best_bought") > 1, 1).otherwise(F.col("first_gap"))
+    wishes = shelves.groupBy("customer_id").agg(
+        _favourite_category(), F.min_by(best_lacking, _preference()).alias("position")
     )
-    offers = (
-        bought.groupBy(*shelf)
-        .agg(*sums("revenue"), F.min("position").alias("best_bought"))
-        .join(gaps, shelf)
-        .withColumn("position", F.expr("IF(best_bought > 1, 1, first_gap)"))
-        .groupBy("customer_id")
-        .agg(_favourite_category(), F.min_by("position", _preference()).alias("position"))
-        .join(
-            chart.toDF("offer_product_id", "favourite_category", "position"),
-            ["favourite_category", "position"],
-            "left",
-        )
+    offers = chart.toDF("offer_product_id", "favourite_category", "position")
+    return (
+        lapsed.join(wishes, "customer_id", "left")
+        .join(offers, ["favourite_category", "position"], "left")
+        .select(*lapsed.columns, "favourite_category", "offer_product_id")
     )
-    return lapsed.join(offers.drop("position"), "customer_id", "left")
 
 
 def _category_charts(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each sold product's ``position`` in its category, most units first."""
-    sold = (
+    sold = materialize(
         lines.groupBy("product_id")
         .agg((-F.sum("quantity")).alias("most_first"))
         .join(categories(products), "product_id")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_date
+from tillbook.functions.labels import city
 from tillbook.functions.money import CENTS
-from tillbook.functions.text import without_outer_spaces
 from tillbook.operators.sales import categories, completed, sums
 from tillbook.operators.series import (
     histogram_mean,
@@ -66,7 +66,7 @@ def delivery_performance(
         .select("order_id", F.lit(True).alias("came_back"))
         .distinct()
     )
-    cities = customers.select("customer_id", F.lower(without_outer_spaces("city")).alias("city"))
+    cities = customers.select("customer_id", city().alias("city"))
     histogram = (
         completed(orders, "delivery_days")
         .join(came_back, "order_id", "left")

@@ -1,24 +1,35 @@
-"""Meeting a large table with a list of keys without shuffling the table, if the list is short.
+"""Filtering a large table by a list of keys, without shuffling the table if the list is short.
 
 Adaptive execution also turns such joins into broadcasts, but only after it has begun to shuffle
-both sides. Here the keys are counted first, so they should be stored rather than still a plan.
+both sides. Here the keys are measured first, so they should be stored rather than still a plan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+# The session setting that says how many bytes of keys may be broadcast, and its default.
+LIMIT_SETTING = "spark.tillbook.maxBroadcastKeyBytes"
+DEFAULT_LIMIT = 64 * 2**20
 # What a row costs in a broadcast hash table besides its text.
 ROW_OVERHEAD_BYTES = 64
 
 
-def key_list(rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The ``keys`` of ``rows`` for a semi or anti join: broadcast up to ``max_bytes``, else shuffled."""
-    listed = rows.select(*keys)
+def with_keys(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` occur in ``listed``."""
+    return rows.join(_key_list(listed, keys), list(keys), "left_semi").select(rows.columns)
+
+
+def without_keys(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` do not occur in ``listed``."""
+    return rows.join(_key_list(listed, keys), list(keys), "left_anti").select(rows.columns)
+
+
+def _key_list(listed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Broadcast if it is small enough; otherwise shuffled, with a hot key listed only once."""
     row_bytes = f"octet_length(concat_ws('', {', '.join(keys)})) + {ROW_OVERHEAD_BYTES}"
     (size,) = listed.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(listed) if size <= max_bytes else listed
+    limit = int(listed.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+    values = listed.select(*keys)
+    return F.broadcast(values) if size <= limit else values.distinct()

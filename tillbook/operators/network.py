@@ -31,7 +31,9 @@ def product_families(
     )
     members = connected_components(links)
     families = materialize(
-        members.groupBy("component").agg(F.min("product_id").alias("first"), F.count("*").alias("size"))
+        members.groupBy("component").agg(
+            F.min("product_id").alias("first"), F.count("*").alias("size")
+        )
     )
     return (
         products.join(members.join(families, "component"), "product_id", "left")
@@ -83,18 +85,21 @@ def product_centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85)
     what the others paid in, which moves the same score as all of the basket's pairs would.
     """
     pairs = materialize(baskets.regular_pairs())
+    # Products are numbered once, because the steps shuffle and compare numbers faster than text.
     nodes = materialize(
-        _degrees(baskets, pairs).withColumn("salts", F.ceil(F.col("partners") / TIES_PER_GROUP))
+        _degrees(baskets, pairs)
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("salts", F.ceil(F.col("partners") / TIES_PER_GROUP))
+    )
+    directions = ", ".join(
+        f"node_{x}, pmod(hash(node_{y}), salts_{x}), pair_orders / total_weight_{x},"
+        f" node_{y}, salts_{y}"
+        for x, y in ("ab", "ba")
     )
     ties = materialize(
-        on_both_sides(pairs, nodes, "total_weight", "salts")
-        .selectExpr(
-            """stack(2, product_a, salts_a, product_b, salts_b, pair_orders / total_weight_a,
-                        product_b, salts_b, product_a, salts_a, pair_orders / total_weight_b)
-               AS (source, source_salts, product_id, salts, share)"""
+        on_both_sides(pairs, nodes, "node", "total_weight", "salts").selectExpr(
+            f"stack(2, {directions}) AS (source, salt, share, node, salts)"
         )
-        .withColumn("salt", F.expr("pmod(xxhash64(product_id), source_salts)"))
-        .drop("source_salts")
     )
     pooled = None if baskets.bulk is None else materialize(baskets.bulk.join(nodes, "product_id"))
 
@@ -102,34 +107,33 @@ def product_centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85)
     next_score = ((1 - damping) / size + damping * F.sum("inflow")).alias("score")
     scores = nodes.withColumn("score", F.lit(1 / size))
     for step in range(1, steps + 1):
-        scores = _inflows(scores, ties, pooled).groupBy("product_id", "salts").agg(next_score)
+        scores = _inflows(scores, ties, pooled).groupBy("node", "salts").agg(next_score)
         if pooled is not None or step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return nodes.join(scores.select("product_id", "score"), "product_id").drop("salts")
+    return nodes.join(scores.select("node", "score"), "node").drop("node", "salts")
 
 
 def _inflows(scores: DataFrame, ties: DataFrame, pooled: DataFrame | None) -> DataFrame:
     """The score that each product receives along each tie and from each bulk basket's pool."""
-    offers = scores.selectExpr(
-        "product_id AS source", "explode(sequence(0, salts - 1)) AS salt", "score"
-    )
+    offers = scores.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "score")
     # Hashing the scores, which are one row per product, saves sorting the ties in every step.
     direct = ties.join(offers.hint("shuffle_hash"), ["source", "salt"]).selectExpr(
-        "product_id", "salts", "score * share AS inflow"
+        "node", "salts", "score * share AS inflow"
     )
     if pooled is None:
         return direct
-    paid_in = pooled.join(scores.select("product_id", "score"), "product_id").selectExpr(
-        "order_id", "product_id", "salts", "score / total_weight AS paid"
+    paid_in = pooled.join(scores.select("node", "score"), "node").selectExpr(
+        "order_id", "node", "salts", "score / total_weight AS paid"
     )
     pools = materialize(paid_in.groupBy("order_id").agg(F.sum("paid").alias("pool")))
-    drawn = paid_in.join(pools, "order_id").selectExpr("product_id", "salts", "pool - paid")
-    return direct.union(drawn)
+    return direct.union(paid_in.join(pools, "order_id").selectExpr("node", "salts", "pool - paid"))
 
 
 def _degrees(baskets: Baskets, regular_pairs: DataFrame) -> DataFrame:
     """The distinct ``partners`` and the ``total_weight`` of each product that has any."""
-    parts = both_ways(regular_pairs, "1L AS partners", "pair_orders AS total_weight").drop("partner_id")
+    parts = both_ways(
+        regular_pairs, "1L AS partners", "pair_orders AS total_weight"
+    ).drop("partner_id")
     if baskets.bulk is not None:
         counted_twice = baskets.shared_bulk(regular_pairs, needed=F.lit(1))
         sized = baskets.bulk.join(baskets.bulk_sizes(), "order_id")

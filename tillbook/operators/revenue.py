@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_date, utc_month
+from tillbook.functions.labels import promo_code
 from tillbook.functions.money import CENTS, EXACT, fraction
-from tillbook.functions.text import without_outer_spaces
 from tillbook.operators.cohorts import buyer_type, first_purchases
 from tillbook.operators.ordering import ranked
 from tillbook.operators.sales import (
@@ -72,42 +72,61 @@ def revenue_cube(
 ) -> DataFrame:
     """Exact orders, buyers and revenue for every subset of month, category and channel.
 
-    A plain cube with two distinct counts copies each line 24 times. But an order has one month
-    and a customer has one channel, so each subtotal can be taken where it is cheapest: categories
-    per order, months per customer, channels last. The distinct counts become plain row counts.
+    A plain cube with two distinct counts shuffles 24 copies of each line. Instead, one row is
+    elected to stand for its order or buyer in each subtotal that would count them twice. Distinct
+    counts then add up like sums, and the cube only has to expand the finest cells.
     """
     money = ("gross_revenue", "net_revenue")
+    dimensions = ("month", "category", "acquisition_channel")
 
-    def with_subtotal(rows: DataFrame, keys: list[str], over: str, *measures: Column) -> DataFrame:
-        """Aggregate with and without ``over``, which is null in the subtotal rows."""
-        return rows.groupingSets([[*keys, over], keys], *keys, over).agg(*measures, *sums(*money))
+    def is_first(column: str, *within: str) -> Column:
+        return F.col(column) == F.min(column).over(Window.partitionBy(*within))
 
-    lines = (
+    buyer_cells = (
         net_lines(items, returns)
-        .withColumnRenamed("revenue", "gross_revenue")
         .join(categories(products), "product_id")
+        .groupBy("order_id", "category")
+        .agg(F.sum("revenue").alias("gross_revenue"), *sums("net_revenue"))
+        .join(completed(orders), "order_id")
+        .withColumn("stands_for_order", is_first("category", "order_id"))
+        .groupBy("customer_id", utc_month("ordered_at").alias("month"), "category")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if("stands_for_order").alias("whole_orders"),
+            *sums(*money),
+        )
+        .join(channels(customers), "customer_id")
+        .withColumns(
+            {
+                "leads_month": is_first("category", "customer_id", "month"),
+                "leads_category": is_first("month", "customer_id", "category"),
+                "in_first_month": is_first("month", "customer_id"),
+            }
+        )
     )
-    by_order = with_subtotal(lines, ["order_id"], "category").join(
-        completed(orders).withColumn("month", utc_month("ordered_at")), "order_id"
-    )
-    by_customer = with_subtotal(
-        by_order, ["customer_id", "category"], "month", F.count("*").alias("order_count")
-    ).join(channels(customers), "customer_id")
-    cells = with_subtotal(
-        by_customer,
-        ["month", "category"],
-        "acquisition_channel",
-        *sums("order_count"),
-        F.count("*").alias("buyers"),
+    cells = buyer_cells.groupBy(*dimensions).agg(
+        *sums("orders", "whole_orders", *money),
+        F.count("*").alias("cell_buyers"),
+        F.count_if("leads_month").alias("month_buyers"),
+        F.count_if("leads_category").alias("category_buyers"),
+        F.count_if(F.col("leads_month") & F.col("in_first_month")).alias("all_buyers"),
     )
-    return cells.selectExpr(
-        "nvl2(month, 0, 4) + nvl2(category, 0, 2) + nvl2(acquisition_channel, 0, 1) AS grain",
-        "coalesce(date_format(month, 'yyyy-MM'), 'ALL') AS month_label",
-        "coalesce(category, 'ALL') AS category",
-        "coalesce(acquisition_channel, 'ALL') AS acquisition_channel",
-        "order_count",
-        "buyers",
-        *money,
+    # An order has one month and a buyer one channel, so summing over those counts nobody twice.
+    return (
+        cells.cube(*dimensions)
+        .agg(F.grouping_id().cast("int").alias("grain"), *sums(*cells.columns[len(dimensions) :]))
+        .selectExpr(
+            "grain",
+            "coalesce(date_format(month, 'yyyy-MM'), 'ALL') AS month_label",
+            "coalesce(category, 'ALL') AS category",
+            "coalesce(acquisition_channel, 'ALL') AS acquisition_channel",
+            "IF(category IS NULL, whole_orders, orders) AS order_count",
+            """CASE WHEN month IS NULL AND category IS NULL THEN all_buyers
+                    WHEN month IS NULL THEN category_buyers
+                    WHEN category IS NULL THEN month_buyers
+                    ELSE cell_buyers END AS buyers""",
+            *money,
+        )
     )
 
 
@@ -143,7 +162,9 @@ def revenue_anomalies(category_days: DataFrame, weeks: int = 8, spreads: int = 5
     daily = materialize(category_days.select("category", "sales_date", "revenue"))
     first, last = (daily.agg(edge("sales_date")).scalar() for edge in (F.min, F.max))
     weekdays = Window.partitionBy("category", F.weekday("sales_date")).orderBy("sales_date")
-    twice_the_distances = F.transform("history", lambda past: F.abs(past * 2 - F.col("expected_x2")))
+    twice_the_distances = F.transform(
+        "history", lambda past: F.abs(past * 2 - F.col("expected_x2"))
+    )
     return (
         fill_calendar(daily, "sales_date", "day", ["category"], since=first, until=last)
         .withColumn("history", F.collect_list("revenue").over(weekdays.rowsBetween(-weeks, -1)))
@@ -207,11 +228,8 @@ def revenue_bridge(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 
 def revenue_concentration(order_revenue: DataFrame) -> DataFrame:
     """Each year's Gini coefficient of customer revenue, and the share of its top 1% and 10%."""
-    buyers = materialize(
-        order_revenue.groupBy(F.year(utc_date("ordered_at")).alias("sales_year"), "customer_id").agg(
-            *sums("revenue")
-        )
-    )
+    sales_year = F.year(utc_date("ordered_at")).alias("sales_year")
+    buyers = materialize(order_revenue.groupBy(sales_year, "customer_id").agg(*sums("revenue")))
     total = F.sum("revenue")
 
     def top_share(one_in: int) -> Column:
@@ -233,11 +251,6 @@ def revenue_concentration(order_revenue: DataFrame) -> DataFrame:
     )
 
 
-def promo_code() -> Column:
-    """An order's promo code whatever its case and outer spaces; empty if it has none."""
-    return F.coalesce(F.upper(without_outer_spaces("promo_code")), F.lit(""))
-
-
 def promo_performance(orders: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
     """Orders, first purchases won, discount given and revenue after refunds per promo code."""
     money = ("discount_given", "gross_revenue", "net_revenue")

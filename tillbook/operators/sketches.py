@@ -39,7 +39,9 @@ def monthly_buyer_sketches(orders: DataFrame, items: DataFrame, products: DataFr
 
 def buyers_rollup(monthly_sketches: DataFrame) -> DataFrame:
     """Estimated buyers per category by month, quarter and year, from monthly sketches alone."""
-    periods = ", ".join(f"'{kind}', trunc(month, '{kind}')" for kind in ("month", "quarter", "year"))
+    periods = ", ".join(
+        f"'{kind}', trunc(month, '{kind}')" for kind in ("month", "quarter", "year")
+    )
     return (
         monthly_sketches.selectExpr("*", f"stack(3, {periods}) AS (period_kind, period_start)")
         .groupBy("category", "period_kind", "period_start")

@@ -13,7 +13,9 @@ from tillbook.session import scratch_folder
 from tillbook.sources.parquet import read_shop
 
 
-def approx_buyers_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_buyers_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store monthly buyer sketches per category, and roll them up to quarters and years."""
     shop = read_shop(spark, data_dir)
     path = f"{output or scratch_folder(spark, 'sketches')}/monthly_buyers"

@@ -34,7 +34,9 @@ def sales_mart(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return mart.read()
 
 
-def restate_monthly_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def restate_monthly_kpis(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save the monthly sales, then rewrite the months that the delivery corrects."""
     shop = read_shop(spark, data_dir)
     saved = MonthlySales(spark, output or scratch_folder(spark, "monthly"))

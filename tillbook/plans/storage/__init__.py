@@ -32,7 +32,7 @@ def register_tables(
 def csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the six tables as CSV, and read the orders back as text."""
     output = output or scratch_folder(spark, "csv")
-    export_tables(spark, read_shop(spark, data_dir), output)
+    export_tables(read_shop(spark, data_dir), output)
     return read_csv(spark, f"{output}/orders", ORDERS.columns)
 
 

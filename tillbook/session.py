@@ -5,11 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -64,14 +64,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(
-    spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Run independent Spark jobs side by side, so that small tables do not idle the cluster."""
-    names = list(names)
-    with ThreadPoolExecutor(max(len(names), 1)) as pool:
-        runs = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
-        return {name: run.result() for name, run in runs.items()}
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return concurrently(lambda name: materialize(tables[name]), tables)
+
+
+def concurrently(work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Run independent Spark jobs side by side, so that small tables do not idle the cluster.
+
+    They inherit the caller's job group and scheduler pool. All of them end before this returns or
+    raises, so a failure leaves nothing writing in the background.
+    """
+    runs: dict[str, Future] = {name: Future() for name in names}
+
+    def run(name: str) -> None:
+        try:
+            runs[name].set_result(work(name))
+        except BaseException as error:
+            runs[name].set_exception(error)
+
+    for name in runs:
+        InheritableThread(target=run, args=(name,)).start()
+    wait(runs.values())
+    return {name: outcome.result() for name, outcome in runs.items()}
 
 
 @contextmanager

@@ -52,7 +52,7 @@ def register_tables(
         )
         rows.write.insertInto(qualified)
 
-    concurrently(spark, recreate, TABLES)
+    concurrently(recreate, TABLES)
     return read_registered(spark, namespace)
 
 

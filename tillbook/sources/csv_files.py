@@ -38,10 +38,10 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
 
 
-def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each of the six tables to ``<folder>/<table>``."""
     concurrently(
-        spark, lambda name: write_csv(TABLES[name].conform(tables[name]), f"{folder}/{name}"), TABLES
+        lambda name: write_csv(TABLES[name].conform(tables[name]), f"{folder}/{name}"), TABLES
     )
 
 
@@ -87,7 +87,7 @@ def read_csv(
 def read_csv_delivery(
     spark: SparkSession, folder: str, multiline: bool = True
 ) -> dict[str, DataFrame]:
-    """Open all six inputs, each ``<table>.csv`` or a folder ``<table>``, or fail if one is absent."""
+    """Open all six inputs, each ``<table>.csv`` or a folder ``<table>``. None may be absent."""
     files = Files(spark, folder)
 
     def locate(name: str) -> str:
@@ -95,5 +95,6 @@ def read_csv_delivery(
         return single if files.exists(single) else f"{folder}/{name}"
 
     return {
-        name: read_csv(spark, locate(name), table.columns, multiline) for name, table in TABLES.items()
+        name: read_csv(spark, locate(name), table.columns, multiline)
+        for name, table in TABLES.items()
     }

@@ -43,11 +43,11 @@ def write_sales_layout(spark: SparkSession, shop: Shop, folder: str) -> None:
         _write_sorted(rows, f"{folder}/{name}", SORT_ORDERS[name], list(folders))
 
     with using_settings(spark, SKIPPABLE_TIMES):
-        concurrently(spark, write, SORT_ORDERS)
+        concurrently(write, SORT_ORDERS)
 
 
 def read_sales_layout(spark: SparkSession, folder: str) -> Shop:
-    """The three tables as written. Orders also have the folder columns ``completed`` and ``month``."""
+    """The three tables as written. Orders also have the columns ``completed`` and ``month``."""
 
     def read(name: str) -> DataFrame:
         folders = ", completed boolean, month date" if name == "orders" else ""
@@ -70,7 +70,9 @@ def completed_orders_between(spark: SparkSession, folder: str, start: date, end:
 def write_orders_by_customer(orders: DataFrame, folder: str) -> None:
     """Write orders so that a filter on ``customer_id`` reads only that customer's row groups."""
     with using_settings(orders.sparkSession, SKIPPABLE_TIMES):
-        _write_sorted(orders, f"{folder}/orders_by_customer", ["customer_id", "ordered_at", "order_id"])
+        _write_sorted(
+            orders, f"{folder}/orders_by_customer", ["customer_id", "ordered_at", "order_id"]
+        )
 
 
 def read_orders_by_customer(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,9 @@ class Store:
         versions = self.files.names(f"{self.root}/versions")
         if not versions:
             return None
-        return Snapshot(self, json.loads(self.files.first_line(f"{self.root}/versions/{versions[-1]}")))
+        return Snapshot(
+            self, json.loads(self.files.first_line(f"{self.root}/versions/{versions[-1]}"))
+        )
 
     def read(self) -> Snapshot:
         """The current version."""
@@ -75,7 +77,9 @@ class Snapshot(Shop):
         self._store = store
         self.version: int = manifest["version"]
         self.notes: dict[str, Any] = manifest["notes"]
-        self.schemas = {name: StructType.fromJson(table["schema"]) for name, table in tables.items()}
+        self.schemas = {
+            name: StructType.fromJson(table["schema"]) for name, table in tables.items()
+        }
         self.paths: dict[str, list[str]] = {name: table["paths"] for name, table in tables.items()}
 
     def paths_without(self, name: str, file_names: set[str]) -> list[str]:
@@ -105,8 +109,10 @@ class Draft:
         self._tables[name] = {"schema": schema.jsonValue(), "paths": list(paths)}
 
     def keep(self, name: str, paths: Iterable[str] | None = None) -> None:
-        """Start a table from its files in the base version, or from some of them, without copying."""
-        self.declare(name, self.base.schemas[name], self.base.paths[name] if paths is None else paths)
+        """Start a table from all or some of its files in the base version, without copying."""
+        self.declare(
+            name, self.base.schemas[name], self.base.paths[name] if paths is None else paths
+        )
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored. A resumed load skips finished tables."""
@@ -120,7 +126,7 @@ class Draft:
         return self._store.scan(rows.schema, [path])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        concurrently(self._store.spark, lambda name: self.write(name, tables[name]), tables)
+        concurrently(lambda name: self.write(name, tables[name]), tables)
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make all tables visible at once. Raises FileExistsError if another load came first."""

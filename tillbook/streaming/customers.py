@@ -32,7 +32,9 @@ class CustomerRfm(StreamJob):
     )
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, items: DataFrame, as_of: date | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, items: DataFrame, as_of: date | None = None
+    ):
         super().__init__(spark, folder)
         self.items = items
         self.as_of = as_of
@@ -100,7 +102,9 @@ class BuyingSpells(StreamJob):
         in_order = Window.partitionBy("customer_id").orderBy("first_order_date")
         reached = F.max("last_order_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         spells = (
-            stretches.withColumn("after_lapse", F.datediff("first_order_date", reached) >= LAPSE_DAYS)
+            stretches.withColumn(
+                "after_lapse", F.datediff("first_order_date", reached) >= LAPSE_DAYS
+            )
             .withColumn("spell", F.count_if("after_lapse").over(in_order))
             .groupBy("customer_id", "spell")
             .agg(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.lookups import key_list
+from tillbook.operators.lookups import with_keys
 from tillbook.session import using_settings
 from tillbook.sources.store import Draft, Snapshot, Store
 
@@ -67,15 +67,16 @@ class Batch:
 
     def earlier(self, output: Output, keys: DataFrame) -> DataFrame:
         """What the table held for ``keys`` before this batch. Only those rows are folded."""
-        wanted = key_list(keys, output.keys)
-        return output.fold(self._base[output.name].join(wanted, list(output.keys), "left_semi"))
+        return output.fold(with_keys(self._base[output.name], keys, *output.keys))
 
     def append(self, output: Output, rows: DataFrame) -> DataFrame:
         """Add rows to a table, once per batch, and return them as stored."""
         schema = self._base.schemas[output.name]
 
         def write(part: DataFrame) -> DataFrame:
-            return self._draft.write(output.name, part.withColumn("batch_id", F.lit(self._id)).to(schema))
+            return self._draft.write(
+                output.name, part.withColumn("batch_id", F.lit(self._id)).to(schema)
+            )
 
         written = write(rows)
         if output.keys and len(self._base.paths[output.name]) >= output.max_parts:

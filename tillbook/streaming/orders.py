@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions import parsing
 from tillbook.model import ORDERS
-from tillbook.operators.cleaning import broken_rules, current_records, inspect
+from tillbook.operators.cleaning import current_records, inspect
 from tillbook.session import materialize
 from tillbook.streaming.job import BEFORE_ANY_BATCH, Batch, Output, StreamJob
 
@@ -25,7 +26,7 @@ class OrderIngest(StreamJob):
         return raw_orders.dropDuplicates(["record_no"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        checked = materialize(inspect(rows, ORDERS).withColumn("broken_rules", broken_rules(ORDERS)))
+        checked = materialize(inspect(rows, ORDERS))
         faulty = checked.where("broken_rules IS NOT NULL")
         batch.append(self.ACCEPTED, checked.where("broken_rules IS NULL"))
         batch.append(self.QUARANTINED, faulty.select("record_no", "original.*", "broken_rules"))
@@ -33,10 +34,15 @@ class OrderIngest(StreamJob):
     def result(self) -> DataFrame:
         """Where each record went, and why."""
         tables = self.store.read()
-        shown = ("record_no", "order_id", "ordered_at")
-        accepted = tables[self.ACCEPTED.name].selectExpr(*shown, "'accepted' AS destination")
-        quarantined = inspect(tables[self.QUARANTINED.name], ORDERS).selectExpr(
-            *shown, "'quarantined' AS destination", "broken_rules"
+        accepted = tables[self.ACCEPTED.name].selectExpr(
+            "record_no", "order_id", "ordered_at", "'accepted' AS destination"
+        )
+        quarantined = tables[self.QUARANTINED.name].selectExpr(
+            "record_no",
+            f"{parsing.as_text('order_id')} AS order_id",
+            f"{parsing.as_timestamp('ordered_at')} AS ordered_at",
+            "'quarantined' AS destination",
+            "broken_rules",
         )
         return accepted.unionByName(quarantined, allowMissingColumns=True)
 

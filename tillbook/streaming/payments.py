@@ -38,7 +38,9 @@ class HourlyPayments(StreamJob):
         known = materialize(batch.earlier(self.IN_FORCE, arrived))
         newer = batch.append(
             self.IN_FORCE,
-            arrived.join(known.selectExpr("payment_id", "record_no AS in_force"), "payment_id", "left")
+            arrived.join(
+                known.selectExpr("payment_id", "record_no AS in_force"), "payment_id", "left"
+            )
             .where("in_force IS NULL OR record_no > in_force"),
         )
         replaced = known.join(newer, "payment_id", "left_semi")
@@ -82,12 +84,17 @@ class PaymentMatching(StreamJob):
         waiting = due.selectExpr("*", f"{slot.format('ordered_at')} AS own").selectExpr(
             *due.columns, "explode(array(own, own + 1)) AS slot"
         )
-        paid = payments.selectExpr("order_id", "paid_at", "amount", f"{slot.format('paid_at')} AS slot")
+        paid = payments.selectExpr(
+            "order_id", "paid_at", "amount", f"{slot.format('paid_at')} AS slot"
+        )
         matches = (
             waiting.join(paid, ["order_id", "slot"])
             .where(microseconds_apart("paid_at", "ordered_at").between(0, self.grace_microseconds))
             .selectExpr(
-                *due.columns, "1 AS prompt_payments", "amount AS prompt_amount", "paid_at AS first_paid_at"
+                *due.columns,
+                "1 AS prompt_payments",
+                "amount AS prompt_amount",
+                "paid_at AS first_paid_at",
             )
         )
         return matches.union(due.selectExpr("*", "0", "0", "NULL"))
