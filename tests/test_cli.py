@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 
 import pytest
 
@@ -57,3 +58,22 @@ def test_export_check_and_load(spark, worked_dir, tmp_path):
 def test_an_unknown_query_is_a_usage_error(spark, worked_dir):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["query", "profit", worked_dir], spark)
+
+
+def test_salvage_then_merge(spark, awkward_dir, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    assert cli.main(["salvage", awkward_dir, store], spark) == 0
+    assert "superseded" in capsys.readouterr().out
+    salvaged = Store(spark, store).read()
+    assert cli.main(["merge", awkward_dir, store], spark) == 0
+    assert Store(spark, store).read().paths == salvaged.paths
+
+
+def test_a_stream_reads_its_inputs_from_the_inbox(spark, worked_dir, tmp_path, capsys):
+    for name in ("shop_orders", "shop_order_items"):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{worked_dir}/{name}.parquet", tmp_path / name)
+    assert cli.main(["stream", "monthly-kpis", str(tmp_path), str(tmp_path / "job")], spark) == 0
+    assert "833.33" in capsys.readouterr().out
+    without_lines = ["stream", "customer-rfm", str(tmp_path), str(tmp_path / "other")]
+    assert cli.main(without_lines, spark) == cli.MISSING_INPUT

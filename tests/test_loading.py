@@ -11,7 +11,7 @@ from tests import shops
 from tests.support import assert_same_rows, data_folder, rows_of, tuples_of
 from tillbook import TABLES, Store, read_delivery, read_shop
 from tillbook.jobs import loading
-from tillbook.operators.validation import CHECKS, count_violations, validate_dataset
+from tillbook.operators.validation import CHECKS, audit_tables, count_violations, validate_dataset
 from tillbook.plans import storage
 from tillbook.sources.csv_files import export_tables
 
@@ -139,11 +139,7 @@ def test_quarantine_accounts_for_every_record_and_leaves_a_valid_store(spark, st
         own = [row for row in set_aside if row["table_name"] == name]
         assert len(own) + loaded[name].count() == len(records)
         assert all(dict(row["original"]) == records[row["record_no"]] for row in own)
-    as_text = {
-        name: loaded[name].select(*(F.col(column).cast("string") for column in table.columns))
-        for name, table in TABLES.items()
-    }
-    loading.require_faultless(as_text)
+    assert audit_tables(loaded).first().loadable
 
 
 def test_a_merge_rewrites_only_files_with_updates_and_a_repeat_rewrites_none(

@@ -9,6 +9,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.shops import TRICKY_TEXT
@@ -51,6 +52,13 @@ def test_export_formats_values_and_replaces_earlier_files(spark, worked_dir, sho
     assert read_csv(spark, str(tmp_path / "returns"), TABLES["returns"].columns).isEmpty()
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     (tmp_path / "plain.csv").write_bytes(b"a,b\n1,2\n")
@@ -173,6 +181,23 @@ def test_an_export_respects_foreign_keys_and_a_failed_one_changes_nothing(
     assert_holds(database, shop)
 
 
+def test_rows_that_a_repeated_task_inserted_twice_arrive_once(
+    spark, database, worked_dir, monkeypatch
+):
+    write, repeated = DataFrameWriter.jdbc, set()
+
+    def twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if table.startswith('"orders_') and table not in repeated:
+            repeated.add(table)
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", twice_at_first)
+    database.replace_tables(read_shop(spark, worked_dir))
+    assert repeated
+    assert_holds(database, read_shop(spark, worked_dir))
+
+
 @pytest.mark.parametrize("url", [None, ""])
 def test_an_export_needs_an_address(spark, url):
     with pytest.raises(ValueError, match="address"):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 
@@ -11,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests import shops
 from tests.support import assert_same_rows, sql_rows, tuples_of
-from tillbook import TABLES, read_shop
+from tillbook import TABLES, read_delivery, read_shop
 from tillbook.sources.store import Draft
-from tillbook.streaming.customers import BuyingSpells, CustomerRfm
+from tillbook.streaming.customers import BuyingSpells
 from tillbook.streaming.feeds import read_feed, replay
 from tillbook.streaming.orders import OrderIngest, OrderUpsert
 from tillbook.streaming.payments import HourlyPayments, PaymentMatching
@@ -131,13 +130,11 @@ def test_a_late_payment_record_clears_an_overdue_order(feed):
     ]
 
 
-def test_compaction_bounds_the_parts_and_changes_no_row(spark, awkward_dir, tmp_path):
-    class Compacting(CustomerRfm):
-        outputs = (replace(CustomerRfm.outputs[0], max_parts=2),)
-
-    shop = read_shop(spark, awkward_dir)
-    job = Compacting(spark, str(tmp_path), shop.order_items, date(2026, 1, 1))
-    found = replay(job, shop.orders, deliveries=4)
-    assert_same_rows(found, sql_rows(awkward_dir, "{{stream_customer_rfm}}"))
+def test_folding_parts_together_changes_no_row(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.streaming.job.FAN_IN", 2)
+    job = HourlyPayments(spark, str(tmp_path))
+    found = replay(job, read_delivery(spark, awkward_dir).payments, deliveries=6)
+    assert_same_rows(found, sql_rows(awkward_dir, "{{stream_hourly_payments}}"))
     tables = job.store.read()
-    assert (tables.notes["batch_id"], len(tables.paths["customers"])) == (3, 2)
+    assert tables.notes["batch_id"] == 5
+    assert [len(paths) for paths in tables.paths.values()] == [2, 2]

@@ -23,10 +23,25 @@ from tillbook.sources.csv_files import MissingColumns, export_tables, read_csv_d
 from tillbook.sources.jdbc import Database
 from tillbook.sources.parquet import read_delivery, read_shop
 from tillbook.sources.store import Store
+from tillbook.streaming.customers import BuyingSpells, CustomerRfm
+from tillbook.streaming.feeds import read_feed
+from tillbook.streaming.orders import OrderIngest, OrderUpsert
+from tillbook.streaming.payments import HourlyPayments, PaymentMatching
+from tillbook.streaming.sales import MonthlyKpis, ReturnAlerts
 
 MISSING_INPUT = 3
 REFUSED = 4
 SHOWN_ROWS = 100
+STREAM_JOBS = {
+    "order-ingest": OrderIngest,
+    "order-upsert": OrderUpsert,
+    "monthly-kpis": MonthlyKpis,
+    "hourly-payments": HourlyPayments,
+    "payment-matching": PaymentMatching,
+    "customer-rfm": CustomerRfm,
+    "buying-spells": BuyingSpells,
+    "return-alerts": ReturnAlerts,
+}
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -79,14 +94,34 @@ def export_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query. Prints its first rows, or saves all of them."""
     named = QUERIES[args.name]
-    dated = {"as_of", "cutoff"} & set(inspect.signature(named).parameters)
-    result = named(spark, args.data, **dict.fromkeys(dated, args.as_of or utc_today()))
+    day = args.as_of or utc_today()
+    options = {"as_of": day, "cutoff": day, "output": args.output}
+    accepted = inspect.signature(named).parameters
+    result = named(spark, args.data, **{key: options[key] for key in options if key in accepted})
     if not args.save:
         return result
     result.write.parquet(args.save)
     return None
 
 
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run or resume a streaming job on the Parquet files that arrive in an inbox."""
+    kind = STREAM_JOBS[args.job]
+    if kind in (CustomerRfm, ReturnAlerts):
+        if not args.data:
+            raise FileNotFoundError(f"{args.job} needs --data for the order lines.")
+        job = kind(spark, args.output, read_shop(spark, args.data).order_items)
+    else:
+        job = kind(spark, args.output)
+    if kind is OrderUpsert and args.data:
+        job.begin_with(read_shop(spark, args.data).orders)
+    feeds = (
+        read_feed(spark, f"{args.inbox}/{name}", schema) for name, schema in job.inputs.items()
+    )
+    job.start(*feeds, every=args.every).awaitTermination()
+    return job.result()
+
+
 ARGUMENTS = {
     "csv": {"help": "folder with <table>.csv, or a folder <table>, for each of the six tables"},
     "delivery": {"help": "folder with raw_<table>.parquet"},
@@ -95,6 +130,11 @@ ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "url": {"help": "JDBC address"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "job": {"choices": list(STREAM_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
+    "inbox": {"help": "folder with a subfolder raw_<table> or shop_<table> for each input"},
+    "--data": {"help": "a store, or a folder with shop_<table>.parquet, for the fixed tables"},
+    "--every": {"help": "keep running with a batch at this interval, such as '1 minute'"},
+    "--output": {"help": "folder for the tables or files that the query itself writes"},
     "--as-of": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today's UTC date by default"},
     "--load-id": {"help": "a name for this delivery, under which a stopped load can resume"},
     "--save": {"help": "a new folder for the whole result, as Parquet"},
@@ -113,7 +153,8 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str,
     report: ("data", "output", "--as-of"),
     export_csv: ("data", "output"),
     export_jdbc: ("data", "url"),
-    query: ("name", "data", "--as-of", "--save"),
+    query: ("name", "data", "--as-of", "--save", "--output"),
+    stream: ("job", "inbox", "output", "--data", "--every"),
 }
 
 

@@ -18,6 +18,7 @@ from tillbook.operators.reports import monthly_sales
 from tillbook.operators.revenue import wide_sales
 from tillbook.operators.sales import order_revenue
 from tillbook.session import materialize, materialize_all
+from tillbook.sources.files import replacing
 
 
 class SalesMart:
@@ -33,13 +34,14 @@ class SalesMart:
 
     def build(self, shop: Shop) -> None:
         """Replace all months. Rebalancing splits a busy month over as many files as it needs."""
-        _write_months(self._rows(shop).hint("rebalance", "month"), self.path, "static")
+        rows = self._rows(shop).hint("rebalance", "month")
+        replacing(rows, self.path).partitionBy("month").save()
 
     def rebuild_month(self, shop: Shop, month: date) -> None:
         """Replace one month, also if it has no sales any more, and leave the others alone."""
         month = month_start(month)
         rows = self._rows(shop).where(F.col("month") == day_literal(month)).drop("month")
-        rows.write.parquet(f"{self.path}/month={month}", mode="overwrite")
+        replacing(rows, f"{self.path}/month={month}").save()
 
     def read(self) -> DataFrame:
         """The table. A filter on ``month`` opens only that month's folder."""
@@ -63,9 +65,8 @@ class MonthlySales:
         self.path = f"{output}/monthly_sales"
 
     def build(self, shop: Shop) -> None:
-        _write_months(
-            monthly_sales(order_revenue(shop.orders, shop.order_items)), self.path, "static"
-        )
+        figures = monthly_sales(order_revenue(shop.orders, shop.order_items))
+        replacing(figures, self.path).partitionBy("month").save()
 
     def restate(self, shop: Shop, delivery: Mapping[str, DataFrame]) -> DataFrame:
         """Recompute the months that a delivery's orders and lines touch, and only those.
@@ -89,7 +90,8 @@ class MonthlySales:
             items = upsert(shop.order_items, new_items, ORDER_ITEMS)
             # A month that lost all its sales is written as zeros, so that its old row is replaced.
             figures = months.join(monthly_sales(order_revenue(orders, items)), "month", "left")
-            _write_months(figures.fillna(0), self.path, "dynamic")
+            writer = replacing(figures.fillna(0), self.path, only_given_partitions=True)
+            writer.partitionBy("month").save()
 
         previous = before.selectExpr("month", *(f"{c} AS previous_{c}" for c in self.FIGURES))
         return (
@@ -109,11 +111,5 @@ class MonthlySales:
         return _read_months(self.spark, self.path, self.SCHEMA).where("completed_orders > 0")
 
 
-def _write_months(rows: DataFrame, path: str, overwrite: str) -> None:
-    """A ``static`` overwrite replaces all months, a ``dynamic`` one only those in ``rows``."""
-    writer = rows.write.partitionBy("month").option("partitionOverwriteMode", overwrite)
-    writer.parquet(path, mode="overwrite")
-
-
 def _read_months(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)

@@ -6,18 +6,27 @@ revenue reports add up exact lines instead, and the two can differ by cents.
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import microseconds_apart, utc_date
-from tillbook.functions.money import CENTS, line_revenue, to_cents
+from tillbook.functions.dates import (
+    day_literal,
+    microseconds_apart,
+    month_start,
+    months_apart,
+    utc_date,
+    utc_midnight,
+    utc_month,
+)
+from tillbook.functions.money import CENTS, fraction, line_revenue, to_cents
 from tillbook.model import PAYMENT_METHODS
 from tillbook.operators.ordering import sequenced
-from tillbook.operators.sales import completed, is_completed
+from tillbook.operators.sales import channels, completed, is_completed, order_totals, sums
 from tillbook.operators.series import fill_calendar
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_all
 
 
 def billed_lines(items: DataFrame) -> DataFrame:
@@ -160,5 +169,87 @@ def daily_cash_ledger(payments: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def payment_funnel(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """How many of each channel's monthly orders are completed, get a payment and are paid in full.
+
+    Every order counts once, however many payments it has. ``outstanding`` is what the completed
+    orders still owe; an overpaid order does not make up for another.
+    """
+    paid = payments.groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    owed = F.zeroifnull("amount") - F.zeroifnull("paid")
+    has_payment = is_completed() & F.col("paid").isNotNull()
+    steps = {
+        "placed": F.count("*"),
+        "completed": F.count_if(is_completed()),
+        "with_payment": F.count_if(has_payment),
+        "paid_in_full": F.count_if(has_payment & (owed <= 0)),
+        "outstanding": F.sum(F.when(is_completed() & (owed > 0), owed).otherwise(0)),
+    }
+    return (
+        orders.join(_invoices(items), "order_id", "left")
+        .join(paid, "order_id", "left")
+        .groupBy("customer_id", utc_month("ordered_at").alias("month"))
+        .agg(*(figure.alias(name) for name, figure in steps.items()))
+        .join(channels(customers), "customer_id")
+        .groupBy("month", "acquisition_channel")
+        .agg(*sums(*steps))
+    )
+
+
+def refund_reserve(
+    orders: DataFrame, items: DataFrame, returns: DataFrame, as_of: date
+) -> DataFrame:
+    """The refunds still to expect on each closed month's sales, for the books as of a date.
+
+    Recent months look better than they are, because their returns have not come in yet. Older
+    months show what share of revenue is refunded at each age in calendar months. A month's
+    ``reserve`` is its revenue times the shares of the ages that it has not reached.
+    """
+    open_month = month_start(as_of)
+    closed = utc_midnight(open_month)
+    sales = completed(orders).where(F.col("ordered_at") < closed)
+    sales = sales.select("order_id", utc_month("ordered_at").alias("month"))
+    age = F.greatest(months_apart("refund_month", "month"), F.lit(0))
+    summaries = {
+        "months": sales.join(order_totals(items), "order_id")
+        .groupBy("month")
+        .agg(*sums("revenue"))
+        .withColumn("age", months_apart(day_literal(open_month), "month") - 1),
+        "refunds": returns.where(F.col("returned_at") < closed)
+        .groupBy("order_item_id", utc_month("returned_at").alias("refund_month"))
+        .agg(F.sum("refunded_amount").alias("refunded"))
+        .join(items, "order_item_id")
+        .join(sales, "order_id")
+        .groupBy("month", age.alias("age"))
+        .agg(*sums("refunded")),
+    }
+    months, refunds = materialize_all(summaries).values()
+
+    # From the oldest age down, the running revenue is that of all months that have reached an age.
+    oldest_first = Window.orderBy(F.desc("age"))
+    share = fraction(F.col("refunded"), F.sum("revenue").over(oldest_first))
+    to_come = F.sum("share").over(oldest_first.rowsBetween(Window.unboundedPreceding, -1))
+    ages = (
+        months.unionByName(refunds, allowMissingColumns=True)
+        .groupBy("age")
+        .agg(*sums("revenue", "refunded"))
+        .withColumn("share", share)
+        .select("age", F.zeroifnull(to_come).alias("share_to_come"))
+    )
+    return (
+        months.join(ages, "age")
+        .join(refunds.groupBy("month").agg(*sums("refunded")), "month", "left")
+        .select(
+            "month",
+            "revenue",
+            F.zeroifnull("refunded").cast(CENTS).alias("refunded"),
+            "share_to_come",
+            (F.col("revenue") * F.col("share_to_come")).alias("reserve"),
+        )
+    )
+
+
 def _invoices(items: DataFrame) -> DataFrame:
     return billed_lines(items).groupBy("order_id").agg(F.sum("line_total").alias("amount"))

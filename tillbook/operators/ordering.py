@@ -10,9 +10,12 @@ per slice tells it what came before. The results equal those of the plain window
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillbook.session import materialize
@@ -59,10 +62,7 @@ def ranked(
     Adds the columns of :func:`sequenced`, and also ``group_size`` and ``total_<c>`` for each
     column in ``sums``.
     """
-    # Range bounds are sampled, so the slices are pinned down before they are read twice.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = _sliced(rows, [*keys, *order])
     piece = [*keys, "_slice"]
     summaries = sliced.groupBy(*piece).agg(
         F.count("*").alias("_rows"),
@@ -111,13 +111,7 @@ def with_tiles(
     measure is not ranked and has no tile. ``rows`` is read more than once.
     """
     values = rows.unpivot(tie_breaker, list(measures.values()), "measure", "value")
-    ranking = ranked(values.dropna(subset="value"), ["measure"], ["value", tie_breaker])
-    # Tile sizes differ by at most one, and the larger tiles come first.
-    openings = [
-        F.expr(f"{full} * (group_size div {tiles}) + least({full}, group_size % {tiles}) + 1")
-        for full in range(1, tiles)
-    ]
-    openers = ranking.where(F.col("position").isin(openings)).collect()
+    openers = _tile_openers(values.dropna(subset="value"), ["value", tie_breaker], tiles)
 
     def tile(measure: str) -> Column:
         value, number = F.col(measure), F.lit(1)
@@ -141,6 +135,32 @@ def top_per_group(
     return numbered.where(F.col(rank) <= limit)
 
 
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number consecutive ranges in ``_slice``. Their bounds are sampled, so they are stored."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def _tile_openers(values: DataFrame, order: Sequence[str], tiles: int) -> list[Row]:
+    """Each measure's first row in every tile but the first. Only their slices are ever sorted."""
+    piece = ["measure", "_slice"]
+    sliced = _sliced(values, ["measure", *order])
+    targets = []
+    for measure, slices in groupby(sorted(sliced.groupBy(*piece).count().collect()), itemgetter(0)):
+        _, numbers, sizes = zip(*slices)
+        rows_before = list(accumulate(sizes, initial=0))
+        # Tile sizes differ by at most one, and the larger tiles come first.
+        size, larger = divmod(rows_before[-1], tiles)
+        for tiles_before in range(1, min(tiles, rows_before[-1])):
+            skipped = tiles_before * size + min(tiles_before, larger)
+            index = bisect_right(rows_before, skipped) - 1
+            targets.append((measure, numbers[index], skipped - rows_before[index] + 1))
+    if not targets:
+        return []
+    needed = sliced.where(F.col("_slice").isin({number for _, number, _ in targets}))
+    is_target = (f"measure = '{m}' AND _slice = {n} AND position = {p}" for m, n, p in targets)
+    return _windowed(needed, piece, order, (), ()).where(" OR ".join(is_target)).collect()
+
+
 def _windowed(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,6 +10,7 @@ from tillbook.operators import sketches
 from tillbook.plans import YEAR_CLOSE
 from tillbook.plans.sales import order_revenue
 from tillbook.session import scratch_folder
+from tillbook.sources.files import replacing
 from tillbook.sources.parquet import read_shop
 
 
@@ -20,7 +21,7 @@ def approx_buyers_rollup(
     shop = read_shop(spark, data_dir)
     path = f"{output or scratch_folder(spark, 'sketches')}/monthly_buyers"
     monthly = sketches.monthly_buyer_sketches(shop.orders, shop.order_items, shop.products)
-    monthly.write.parquet(path, mode="overwrite")
+    replacing(monthly, path).save()
     return sketches.buyers_rollup(spark.read.schema(monthly.schema).parquet(path))
 
 

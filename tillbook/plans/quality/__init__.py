@@ -64,6 +64,11 @@ def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_dataset(read_delivery(spark, data_dir))
 
 
+def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 64 checks on the stored tables, whose files enforce none of them."""
+    return validation.audit_tables(read_shop(spark, data_dir))
+
+
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a delivery would add or change."""
     return changes.delivery_diff(read_shop(spark, data_dir), read_delivery(spark, data_dir))

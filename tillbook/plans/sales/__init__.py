@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.monthly_tables import MonthlySales, SalesMart
 from tillbook.operators import billing, revenue, sales
+from tillbook.plans import YEAR_CLOSE
 from tillbook.session import scratch_folder
 from tillbook.sources.parquet import read_delivery, read_shop
 
@@ -114,3 +117,15 @@ def daily_cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in, money out and the balance, day by day."""
     shop = read_shop(spark, data_dir)
     return billing.daily_cash_ledger(shop.payments, shop.returns)
+
+
+def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each channel's orders get towards being paid, month by month."""
+    shop = read_shop(spark, data_dir)
+    return billing.payment_funnel(shop.customers, shop.orders, shop.order_items, shop.payments)
+
+
+def refund_reserve(spark: SparkSession, data_dir: str, as_of: date = YEAR_CLOSE) -> DataFrame:
+    """How much to set aside for refunds that each month's sales will still bring."""
+    shop = read_shop(spark, data_dir)
+    return billing.refund_reserve(shop.orders, shop.order_items, shop.returns, as_of)

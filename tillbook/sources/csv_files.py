@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import TABLES
 from tillbook.session import concurrently
-from tillbook.sources.files import Files
+from tillbook.sources.files import Files, replacing
 
 DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
 # Left to its defaults, Spark would trim spaces and cut times to milliseconds.
@@ -34,8 +34,8 @@ class MissingColumns(ValueError):
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV files in ``folder``. Null is an empty field and times are ISO-8601 in UTC."""
-    writer = rows.write.options(**DIALECT, **LOSSLESS, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
+    writer = replacing(rows, folder).format("csv").options(**DIALECT, **LOSSLESS)
+    writer.partitionBy(*partition_by).save()
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -1,13 +1,13 @@
 """Listings and small metadata files, on whichever file system Spark is configured for.
 
-Table data never passes through here, and nothing here deletes.
+Table data never passes through here.
 """
 
 from __future__ import annotations
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Files:
@@ -16,7 +16,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(self._configuration)
 
     def exists(self, path: str) -> bool:
@@ -29,7 +29,12 @@ class Files:
         """The sorted entries of a folder, without hidden and bookkeeping files; none if absent."""
         if not self.exists(folder):
             return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        # The listing comes as one text, "{path,path}", rather than by several JVM calls per entry.
+        qualified = self._system.makeQualified(self._path(folder))
+        entries = self._system.listStatus(qualified)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *found = f",{listing[1:-1]}".split(f",{qualified.toString().rstrip('/')}/")
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
@@ -37,13 +42,13 @@ class Files:
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be compressed; empty for an empty file."""
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._configuration).getCodec(self._path(path))
         with closing(self._system.open(self._path(path))) as stream:
-            text = getattr(self._jvm, "java.io.InputStreamReader")(
+            text = self._java("java.io.InputStreamReader")(
                 codec.createInputStream(stream) if codec else stream, "UTF-8"
             )
-            return getattr(self._jvm, "java.io.BufferedReader")(text).readLine() or ""
+            return self._java("java.io.BufferedReader")(text).readLine() or ""
 
     def write_new(self, path: str, text: str) -> None:
         with closing(self._system.create(self._path(path), False)) as stream:
@@ -56,3 +61,24 @@ class Files:
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
+
+    def _java(self, name: str):
+        return getattr(self._jvm, name)
+
+
+def replacing(rows: DataFrame, folder: str, only_given_partitions: bool = False) -> DataFrameWriter:
+    """A writer with which Spark replaces a job's earlier output in ``folder``.
+
+    A folder that holds anything but Spark's own part files and partitions is refused, so that a
+    mistyped path cannot cost anyone their files.
+    """
+    files = Files(rows.sparkSession, folder)
+    if files.exists(folder) and not files.is_folder(folder):
+        raise FileExistsError(f"{folder} is a file, not an earlier output")
+    found = files.names(folder)
+    if foreign := [name for name in found if not name.startswith("part-") and "=" not in name]:
+        raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]}")
+    scope = "dynamic" if only_given_partitions else "static"
+    return rows.write.mode("overwrite").options(
+        path=folder, partitionOverwriteMode=scope
+    ).format("parquet")

@@ -17,6 +17,7 @@ from tillbook.functions.dates import day_literal, month_start, utc_midnight, utc
 from tillbook.model import ORDERS, TABLES, Shop
 from tillbook.operators.sales import is_completed
 from tillbook.session import concurrently, using_settings
+from tillbook.sources.files import replacing
 
 # Parquet keeps no statistics for Spark's default INT96 timestamps.
 SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -83,5 +84,4 @@ def _write_sorted(
     rows: DataFrame, path: str, order: Sequence[str], folders: Sequence[str] = ()
 ) -> None:
     arranged = rows.repartitionByRange(*folders, *order).sortWithinPartitions(*folders, *order)
-    writer = arranged.write.partitionBy(*folders).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    replacing(arranged, path).partitionBy(*folders).save()

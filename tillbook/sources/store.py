@@ -73,7 +73,7 @@ class Snapshot(Shop):
 
     def __init__(self, store: Store, manifest: Mapping[str, Any]):
         tables = manifest["tables"]
-        super().__init__(lambda name: store.scan(self.schemas[name], self.paths[name]), tables)
+        super().__init__(lambda name: self.part(name, self.paths[name]), tables)
         self._store = store
         self.version: int = manifest["version"]
         self.notes: dict[str, Any] = manifest["notes"]
@@ -82,16 +82,28 @@ class Snapshot(Shop):
         }
         self.paths: dict[str, list[str]] = {name: table["paths"] for name, table in tables.items()}
 
-    def paths_without(self, name: str, file_names: set[str]) -> list[str]:
-        """A table's paths less the named files. A folder that holds none of them stays one path."""
-        kept = []
+    def split(self, name: str, file_names: set[str]) -> tuple[list[str], list[str]]:
+        """A table's paths, as those of the named files and all others.
+
+        A folder that holds none of the files stays one path.
+        """
+        named, others = [], []
         for path in self.paths[name]:
-            inside = self._store.files.names(f"{self._store.root}/{path}")
-            if file_names.isdisjoint(inside):
-                kept.append(path)
+            if path.endswith(".parquet"):
+                inside = {path.rpartition("/")[2]: path}
             else:
-                kept += [f"{path}/{file}" for file in inside if file not in file_names]
-        return kept
+                listed = self._store.files.names(f"{self._store.root}/{path}")
+                inside = {file: f"{path}/{file}" for file in listed}
+            if file_names.isdisjoint(inside):
+                others.append(path)
+                continue
+            for file, file_path in inside.items():
+                (named if file in file_names else others).append(file_path)
+        return named, others
+
+    def part(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's paths."""
+        return self._store.scan(self.schemas[name], paths)
 
 
 class Draft:
@@ -104,15 +116,21 @@ class Draft:
         self._resumable = load_id is not None
         self._tables: dict[str, dict[str, Any]] = {}
 
+    @classmethod
+    def amending(cls, store: Store, base: Snapshot) -> Draft:
+        """A draft that starts out with all that ``base`` holds."""
+        draft = cls(store, base)
+        for name, paths in base.paths.items():
+            draft.keep(name, paths)
+        return draft
+
     def declare(self, name: str, schema: StructType, paths: Iterable[str] = ()) -> None:
         """Let a table consist of exactly ``paths``."""
         self._tables[name] = {"schema": schema.jsonValue(), "paths": list(paths)}
 
-    def keep(self, name: str, paths: Iterable[str] | None = None) -> None:
-        """Start a table from all or some of its files in the base version, without copying."""
-        self.declare(
-            name, self.base.schemas[name], self.base.paths[name] if paths is None else paths
-        )
+    def keep(self, name: str, paths: Iterable[str]) -> None:
+        """Let a table consist of these of its paths in the base version. Nothing is copied."""
+        self.declare(name, self.base.schemas[name], paths)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored. A resumed load skips finished tables."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_literal, days_until, utc_today
 from tillbook.functions.money import EXACT
+from tillbook.model import ORDERS
 from tillbook.operators.cohorts import LAPSE_DAYS, buying_days
 from tillbook.operators.sales import completed, order_totals, sums
 from tillbook.session import materialize
@@ -22,6 +23,7 @@ class CustomerRfm(StreamJob):
     Recency changes with the date and not with the stream, so it is worked out when read.
     """
 
+    inputs = {"shop_orders": ORDERS.schema}
     outputs = (
         Output(
             "customers",
@@ -85,6 +87,7 @@ class BuyingSpells(StreamJob):
         " spells array<struct<first_order_date date, last_order_date date, order_count bigint>>",
         keys=("customer_id",),
     )
+    inputs = {"shop_orders": ORDERS.schema}
     outputs = (SPELLS,)
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None):

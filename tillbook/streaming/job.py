@@ -2,13 +2,14 @@
 
 A micro-batch appends only the rows it changed, and publishes them for all of its tables as one
 version of a store, noting its batch number. A batch that Spark repeats after a stop finds that
-number and writes nothing. Reading a table folds the appended rows by key, and every so many batches
-the folded table replaces its parts.
+number and writes nothing. Reading a table folds the appended rows by key. Small parts are folded
+into larger ones as they pile up, so neither the number of parts nor the work of a batch runs away.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.lookups import with_keys
-from tillbook.session import using_settings
+from tillbook.session import runs_locally, using_settings
 from tillbook.sources.store import Draft, Snapshot, Store
 
 # State that never expires outgrows the heap, so it lives in RocksDB unless the session chose.
@@ -28,6 +29,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 BEFORE_ANY_BATCH = -1
+# This many parts of one size are folded into one part of the next size.
+FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -35,14 +38,13 @@ class Output:
     """A table that a job writes.
 
     Without ``keys`` it only grows. With them, a key's rows fold into one: by the SQL aggregates in
-    ``merge``, or else by taking the latest batch's row. It is rewritten at ``max_parts`` parts.
+    ``merge``, or else by taking the latest batch's row.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     merge: tuple[str, ...] = ()
-    max_parts: int = 32
 
     def fold(self, parts: DataFrame) -> DataFrame:
         rows = parts.drop("batch_id")
@@ -61,9 +63,7 @@ class Batch:
     def __init__(self, store: Store, base: Snapshot, batch_id: int):
         self._base = base
         self._id = batch_id
-        self._draft = Draft(store, base)
-        for name in base:
-            self._draft.keep(name)
+        self._draft = Draft.amending(store, base)
 
     def earlier(self, output: Output, keys: DataFrame) -> DataFrame:
         """What the table held for ``keys`` before this batch. Only those rows are folded."""
@@ -71,22 +71,28 @@ class Batch:
 
     def append(self, output: Output, rows: DataFrame) -> DataFrame:
         """Add rows to a table, once per batch, and return them as stored."""
-        schema = self._base.schemas[output.name]
-
-        def write(part: DataFrame) -> DataFrame:
-            return self._draft.write(
-                output.name, part.withColumn("batch_id", F.lit(self._id)).to(schema)
-            )
-
-        written = write(rows)
-        if output.keys and len(self._base.paths[output.name]) >= output.max_parts:
-            self._draft.keep(output.name, [])
-            write(output.fold(self._base[output.name].union(written)))
+        name, parts = output.name, self._base.paths[output.name]
+        written = self._write(name, rows)
+        if due := _parts_due(self._id):
+            self._draft.keep(name, parts[:-due])
+            self._write(name, output.fold(self._base.part(name, parts[-due:]).union(written)))
         return written.drop("batch_id")
 
     def publish(self) -> Snapshot:
         return self._draft.publish(batch_id=self._id)
 
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        stamped = rows.withColumn("batch_id", F.lit(self._id))
+        return self._draft.write(name, stamped.to(self._base.schemas[name]))
+
+
+def _parts_due(batch_id: int) -> int:
+    """How many of a table's latest parts a batch folds into its own, like a counter's carry."""
+    due, count = 0, batch_id + 1
+    while count > 0 and count % FAN_IN == 0:
+        due, count = due + FAN_IN - 1, count // FAN_IN
+    return due
+
 
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint live in ``folder``.
@@ -94,6 +100,8 @@ class StreamJob(ABC):
     A new instance on the same folder reads the same tables and resumes where the last run stopped.
     """
 
+    # The name and schema of each stream that the job takes, in order.
+    inputs: Mapping[str, str]
     outputs: tuple[Output, ...]
     output_mode = "append"
 
@@ -142,6 +150,16 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(write_once)
         )
-        unset = {k: v for k, v in STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with using_settings(self.spark, unset):
+        with using_settings(self.spark, self._unset_defaults()):
             return writer.start()
+
+    def _unset_defaults(self) -> dict[str, str]:
+        defaults = dict(STATE_DEFAULTS)
+        if runs_locally(self.spark):
+            # State partitions are never merged, and Spark's default of 200 swamps one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(
+                self.spark.sparkContext.defaultParallelism
+            )
+        return {
+            key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None
+        }

@@ -20,6 +20,7 @@ class OrderIngest(StreamJob):
 
     ACCEPTED = Output("accepted", f"record_no bigint, {ORDERS.schema}")
     QUARANTINED = Output("quarantined", f"{ORDERS.delivery_schema}, broken_rules string")
+    inputs = {"raw_orders": ORDERS.delivery_schema}
     outputs = (ACCEPTED, QUARANTINED)
 
     def changes(self, raw_orders: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ class OrderUpsert(StreamJob):
     """
 
     CURRENT = Output("orders", f"{ORDERS.schema}, record_no bigint", keys=("order_id",))
+    inputs = {"raw_orders": ORDERS.delivery_schema}
     outputs = (CURRENT,)
     output_mode = "update"
 

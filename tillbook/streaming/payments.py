@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import microseconds_apart, utc_hour
 from tillbook.functions.money import CENTS
-from tillbook.model import PAYMENTS
+from tillbook.model import ORDERS, PAYMENTS
 from tillbook.operators.cleaning import current_records
 from tillbook.operators.sales import completed
 from tillbook.session import materialize
@@ -28,6 +28,7 @@ class HourlyPayments(StreamJob):
         merge=("sum(payment_count) AS payment_count", "sum(amount) AS amount"),
     )
     IN_FORCE = Output("payments", f"{PAYMENTS.schema}, record_no bigint", keys=("payment_id",))
+    inputs = {"raw_payments": PAYMENTS.delivery_schema}
     outputs = (HOURS, IN_FORCE)
 
     def changes(self, raw_payments: DataFrame) -> DataFrame:
@@ -58,6 +59,7 @@ class PaymentMatching(StreamJob):
     of a stream wait for no watermark and a late payment still clears its order.
     """
 
+    inputs = {"shop_orders": ORDERS.schema, "shop_payments": PAYMENTS.schema}
     outputs = (
         Output(
             "matches",
