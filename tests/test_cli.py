@@ -51,13 +51,19 @@ def test_export_check_and_load(spark, worked_dir, tmp_path):
     exported, store = str(tmp_path / "csv"), str(tmp_path / "store")
     assert cli.main(["export-csv", worked_dir, exported], spark) == 0
     assert cli.main(["check", exported], spark) == 0
-    assert cli.main(["load", exported, store, "--single-line", "--load-id", "monday"], spark) == 0
+    assert cli.main(["load", exported, store, "--single-line", "--load-id", "1/2 9:00"], spark) == 0
     assert Store(spark, store).read().orders.count() == 14
 
 
-def test_an_unknown_query_is_a_usage_error(spark, worked_dir):
+@pytest.mark.parametrize("argv", [["query", "profit", "data"], ["export-jdbc", "data", ""]])
+def test_usage_errors(spark, argv):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(["query", "profit", worked_dir], spark)
+        cli.main(argv, spark)
+
+
+def test_a_missing_table_is_a_missing_input(spark, tmp_path, capsys):
+    assert cli.main(["query", "monthly_kpis", str(tmp_path)], spark) == cli.MISSING_INPUT
+    assert "shop_orders.parquet" in capsys.readouterr().err
 
 
 def test_salvage_then_merge(spark, awkward_dir, tmp_path, capsys):

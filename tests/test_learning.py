@@ -110,6 +110,18 @@ def test_customer_value_forecast(spark, folder):
     assert 0.6 <= rows.predicted_revenue.sum() / actual.sum() <= 1.4
 
 
+def test_a_reseller_with_a_third_of_all_orders_does_not_spoil_the_models(spark, tmp_path):
+    source = data_folder("sf0.01")
+    shop = {
+        name: [tuple(row.values()) for row in sql_rows(source, f"FROM shop_{name}")]
+        for name in ("products", "orders", "order_items", "returns")
+    }
+    shop["orders"][::3] = [(order, "reseller", *rest) for order, _, *rest in shop["orders"][::3]]
+    folder = shops.write_folder(tmp_path, shop)
+    for check in (test_lapse_prediction, test_customer_value_forecast, test_return_risk):
+        check(spark, folder)
+
+
 def test_return_risk(spark, folder):
     rows = backtest(spark, folder, "return_risk")
     returned = rows.was_returned

@@ -113,6 +113,7 @@ def test_a_failed_load_is_invisible_and_resumes_with_its_finished_tables(
     Store(spark, store.root).replace(failing("orders"), load_id="monday")
     assert_same_shop(store.read(), new)
     assert_same_shop(running_report, old)
+    assert_same_shop(store.replace(old, load_id="monday"), old)
 
 
 def test_the_later_of_two_overlapping_loads_fails(store):

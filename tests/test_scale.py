@@ -18,6 +18,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "40",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "50k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }

@@ -89,6 +89,14 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, monkeypatch, pub
     ]
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_batches(feed, tmp_path):
+    for record_no in (1, 2):
+        feed(OrderIngest, orders=[order(record_no, "completed")])
+    (tmp_path / "job" / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="do not match"):
+        feed(OrderIngest, orders=[order(3, "completed")])
+
+
 def test_neither_an_older_record_nor_a_second_start_undoes_an_upsert(
     spark, feed, worked_dir, tmp_path
 ):

@@ -122,13 +122,19 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+def jdbc_address(text: str) -> str:
+    if not text.startswith("jdbc:"):
+        raise ValueError(text)
+    return text
+
+
 ARGUMENTS = {
     "csv": {"help": "folder with <table>.csv, or a folder <table>, for each of the six tables"},
     "delivery": {"help": "folder with raw_<table>.parquet"},
     "data": {"help": "a store, or a folder with shop_<table>.parquet"},
     "store": {"help": "the store's folder"},
     "output": {"help": "folder to write to"},
-    "url": {"help": "JDBC address"},
+    "url": {"type": jdbc_address, "help": "such as jdbc:postgresql://host/shop"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": list(STREAM_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
     "inbox": {"help": "folder with a subfolder raw_<table> or shop_<table> for each input"},

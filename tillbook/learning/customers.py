@@ -24,13 +24,16 @@ PACE = "frequency / (tenure_days + 30)"
 HABIT_FEATURES = (
     "log1p(recency_days)",
     f"least(recency_days / {YEAR_DAYS}, 1)",
-    f"log1p(recency_days * {PACE})",
+    f"log1p((recency_days - 1) * {PACE})",
     f"log1p(least(tenure_days, 2 * {YEAR_DAYS}))",
     "1 / frequency",
     "recent_orders / frequency",
 )
 # A buyer's mean order value is blended with the shop's, as if they had this many average orders.
 PRIOR_ORDERS = 5
+# At this many recent orders, a buyer's own recent revenue counts as much as the model. The model
+# is learned on households and knows little about resellers, whose own history says a lot.
+CREDIBLE_ORDERS = 50
 
 
 def predict_lapses(orders: DataFrame, cutoff: date, days: int = LAPSE_DAYS) -> DataFrame:
@@ -64,11 +67,13 @@ def forecast_customer_value(order_revenue: DataFrame, cutoff: date, days: int =
     current = buyers.where("rewound = 0")
     shop_value = current.selectExpr("double(sum(monetary)) / sum(frequency)").scalar()
     value = (F.col("monetary") + shop_value * PRIOR_ORDERS) / (F.col("frequency") + PRIOR_ORDERS)
+    own_say = F.col("recent_orders") / (F.col("recent_orders") + CREDIBLE_ORDERS)
+    blended = own_say * F.col("previous_revenue") + (1 - own_say) * orders * value
     return current.select(
         "customer_id",
         "previous_revenue",
         "actual_revenue",
-        F.greatest(orders * value, F.lit(0.0)).alias("predicted_revenue"),
+        F.greatest(blended, F.lit(0.0)).alias("predicted_revenue"),
     )
 
 

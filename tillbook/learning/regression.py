@@ -23,9 +23,15 @@ MAX_EVENTS = 50
 GRID_STEPS = 20
 
 
-def fit_probability(examples: DataFrame, label: Column, features: Sequence[str]) -> Column:
-    """Logistic regression of a boolean ``label`` on SQL ``features``, which are logs or shares."""
-    return 1 / (1 + F.exp(-_fit(examples, label, features, "binomial", F.lit(0.0))))
+def fit_probability(
+    examples: DataFrame, label: Column, features: Sequence[str], odds: Column | None = None
+) -> Column:
+    """Logistic regression of a boolean ``label`` on SQL ``features``, which are logs or shares.
+
+    Given a first guess at the ``odds``, the features correct that by a factor.
+    """
+    offset = F.lit(0.0) if odds is None else F.log(odds)
+    return 1 / (1 + F.exp(-offset - _fit(examples, label, features, "binomial", offset)))
 
 
 def fit_count(examples: DataFrame, label: Column, features: Sequence[str], guess: Column) -> Column:

@@ -18,16 +18,13 @@ PADDING = {"product": 3, "customer": 6}
 # A category's rate is blended with the shop's, as if it had this many more average lines.
 PRIOR_LINES = 100
 
-# A training line is taken out of the track records that describe it, or its label would leak.
-FEATURES = (
-    "log(category_rate)",
-    *(
-        f"log(({who}_returned - returned + {pad}) / ({who}_expected - expected + {pad}))"
-        for who, pad in PADDING.items()
-    ),
-    "discount_pct",
-    "log1p(greatest(unit_price, 0))",
+# The first guess is the category's rate times both track records. A training line is taken out of
+# the records that describe it, or its label would leak into the guess.
+FIRST_GUESS = "category_rate" + "".join(
+    f" * ({who}_returned - returned + {pad}) / ({who}_expected - expected + {pad})"
+    for who, pad in PADDING.items()
 )
+FEATURES = ("discount_pct", "log1p(greatest(unit_price, 0))")
 
 
 def predict_returns(
@@ -59,7 +56,9 @@ def predict_returns(
         )
     )
     described = _with_track_records(lines, products)
-    probability = fit_probability(described.where("settled"), F.col("was_returned"), FEATURES)
+    probability = fit_probability(
+        described.where("settled"), F.col("was_returned"), FEATURES, odds=F.expr(FIRST_GUESS)
+    )
     return described.where("scored").select(
         "order_item_id", "was_returned", probability.alias("return_probability")
     )

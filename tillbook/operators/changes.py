@@ -109,10 +109,7 @@ def touched_months(
     so both the old and the new place of every record count.
     """
     changed = (new_orders, new_items, with_keys(items, new_items, "order_item_id"))
-    touched = materialize(
-        reduce(DataFrame.union, (r.select("order_id") for r in changed)).distinct()
-    )
-    times = with_keys(orders, touched, "order_id").select("ordered_at").union(
-        new_orders.select("ordered_at")
-    )
+    order_ids = reduce(DataFrame.union, (rows.select("order_id") for rows in changed))
+    old_orders = with_keys(orders, materialize(order_ids.distinct()), "order_id")
+    times = old_orders.select("ordered_at").union(new_orders.select("ordered_at"))
     return times.select(utc_month("ordered_at").alias("month")).distinct()

@@ -131,34 +131,46 @@ def _inflows(scores: DataFrame, ties: DataFrame, pooled: DataFrame | None) -> Da
 
 def _degrees(baskets: Baskets, regular_pairs: DataFrame) -> DataFrame:
     """The distinct ``partners`` and the ``total_weight`` of each product that has any."""
-    parts = both_ways(
-        regular_pairs, "1L AS partners", "pair_orders AS total_weight"
-    ).drop("partner_id")
+    parts = both_ways(regular_pairs, "pair_orders").selectExpr(
+        "product_id", "1 AS partners", "pair_orders AS total_weight"
+    )
     if baskets.bulk is not None:
+        members = baskets.bulk.join(baskets.bulk_sizes(), "order_id")
         counted_twice = baskets.shared_bulk(regular_pairs, needed=F.lit(1))
-        sized = baskets.bulk.join(baskets.bulk_sizes(), "order_id")
-        parts = (
-            parts.union(_bulk_partners(baskets.bulk).selectExpr("product_id", "partners", "0"))
-            .union(both_ways(counted_twice).selectExpr("product_id", "-1", "0"))
-            .union(sized.selectExpr("product_id", "0", "size - 1"))
-        )
+        for part in (
+            members.selectExpr("product_id", "size - 1 AS total_weight"),
+            _bulk_partners(baskets.bulk, members),
+            both_ways(counted_twice).selectExpr("product_id", "-1 AS partners"),
+        ):
+            parts = parts.unionByName(part, allowMissingColumns=True)
     return parts.groupBy("product_id").agg(*sums("partners", "total_weight")).where("partners > 0")
 
 
-def _bulk_partners(bulk: DataFrame) -> DataFrame:
+def _bulk_partners(bulk: DataFrame, sized: DataFrame) -> DataFrame:
     """How many distinct other products each product meets in bulk baskets.
 
-    Products that are in exactly the same bulk baskets have the same answer, so it is worked out
+    Its largest basket counts by ``size`` alone, and only the others are searched for more.
+    Products that are in exactly the same bulk baskets have the same answer, so the search runs
     for one of them. Such a circle is recognised by a 128-bit digest of its orders.
     """
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in (0, 1)))
-    circles = materialize(bulk.groupBy("product_id").agg(digest.alias("circle")))
-    reach = materialize(
-        circles.groupBy("circle")
+    products = materialize(
+        sized.groupBy("product_id").agg(
+            digest.alias("circle"),
+            F.max("size").alias("size"),
+            F.max_by("order_id", F.struct("size", "order_id")).alias("largest"),
+        )
+    )
+    beyond_largest = materialize(
+        products.groupBy("circle", "largest")
         .agg(F.min("product_id").alias("product_id"))
         .join(bulk, "product_id")
-        .join(bulk.withColumnRenamed("product_id", "partner_id"), "order_id")
+        .where("order_id != largest")
+        .join(bulk.toDF("order_id", "partner_id"), "order_id")
+        .join(bulk.toDF("largest", "partner_id"), ["largest", "partner_id"], "left_anti")
         .groupBy("circle")
-        .agg((F.count_distinct("partner_id") - 1).alias("partners"))
+        .agg(F.count_distinct("partner_id").alias("more"))
+    )
+    return products.join(beyond_largest, "circle", "left").selectExpr(
+        "product_id", "size - 1 + coalesce(more, 0) AS partners"
     )
-    return circles.join(reach, "circle")

@@ -67,7 +67,7 @@ class Files:
 
 
 def replacing(rows: DataFrame, folder: str, only_given_partitions: bool = False) -> DataFrameWriter:
-    """A writer with which Spark replaces a job's earlier output in ``folder``.
+    """A Parquet writer with which Spark replaces a job's earlier output in ``folder``.
 
     A folder that holds anything but Spark's own part files and partitions is refused, so that a
     mistyped path cannot cost anyone their files.
@@ -79,6 +79,5 @@ def replacing(rows: DataFrame, folder: str, only_given_partitions: bool = False)
     if foreign := [name for name in found if not name.startswith("part-") and "=" not in name]:
         raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]}")
     scope = "dynamic" if only_given_partitions else "static"
-    return rows.write.mode("overwrite").options(
-        path=folder, partitionOverwriteMode=scope
-    ).format("parquet")
+    writer = rows.write.format("parquet").mode("overwrite")
+    return writer.options(path=folder, partitionOverwriteMode=scope)

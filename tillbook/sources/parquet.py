@@ -5,7 +5,8 @@ Schemas are declared, so opening a table starts no Spark job.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import TABLES, Shop
 from tillbook.sources.store import Store
@@ -15,17 +16,20 @@ def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The shop's typed tables. If the folder is a store, they are its current version."""
     if (stored := Store(spark, data_dir).latest()) is not None:
         return stored
-    return Shop(
-        lambda name: spark.read.schema(TABLES[name].schema).parquet(
-            f"{data_dir}/shop_{name}.parquet"
-        )
-    )
+    return Shop(lambda name: _read(spark, f"{data_dir}/shop_{name}.parquet", TABLES[name].schema))
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> Shop:
     """The next delivery: numbered records of unchecked text."""
     return Shop(
-        lambda name: spark.read.schema(TABLES[name].delivery_schema).parquet(
-            f"{data_dir}/raw_{name}.parquet"
-        )
+        lambda name: _read(spark, f"{data_dir}/raw_{name}.parquet", TABLES[name].delivery_schema)
     )
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"No table at {path}") from error
+        raise

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -112,8 +113,9 @@ class Draft:
     def __init__(self, store: Store, base: Snapshot | None, load_id: str | None = None):
         self.base = base
         self._store = store
-        self._folder = f"data/{load_id or uuid.uuid4().hex}"
-        self._resumable = load_id is not None
+        self._version = 1 if base is None else base.version + 1
+        # The version is part of the name, so a load that was published is never resumed.
+        self._folder = f"data/{self._version}-{quote(load_id or uuid.uuid4().hex, safe='')}"
         self._tables: dict[str, dict[str, Any]] = {}
 
     @classmethod
@@ -133,33 +135,30 @@ class Draft:
         self.declare(name, self.base.schemas[name], paths)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as stored. A resumed load skips finished tables."""
-        path = self._finished_earlier(name)
-        if path is None:
-            path = f"{self._folder}/{name}/{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self._store.root}/{path}")
-        if name not in self._tables:
-            self.declare(name, rows.schema)
+        """Add rows to a table of this draft, and return them as stored."""
+        path = f"{self._folder}/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._store.root}/{path}")
         self._tables[name]["paths"].append(path)
         return self._store.scan(rows.schema, [path])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        concurrently(lambda name: self.write(name, tables[name]), tables)
+        """Write whole tables side by side, except those that this load finished before a stop."""
+        for name, rows in tables.items():
+            self.declare(name, rows.schema, self._finished_earlier(name))
+        missing = [name for name in tables if not self._tables[name]["paths"]]
+        concurrently(lambda name: self.write(name, tables[name]), missing)
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make all tables visible at once. Raises FileExistsError if another load came first."""
-        version = 1 if self.base is None else self.base.version + 1
-        manifest = {"version": version, "notes": notes, "tables": self._tables}
+        manifest = {"version": self._version, "notes": notes, "tables": self._tables}
         root, files = self._store.root, self._store.files
         pending = f"{root}/{self._folder}/{uuid.uuid4().hex}.json"
         files.write_new(pending, json.dumps(manifest))
-        files.move_to_new(pending, f"{root}/versions/{version:012d}.json")
+        files.move_to_new(pending, f"{root}/versions/{self._version:012d}.json")
         return Snapshot(self._store, manifest)
 
-    def _finished_earlier(self, name: str) -> str | None:
-        if not self._resumable or name in self._tables:
-            return None
+    def _finished_earlier(self, name: str) -> list[str]:
         root, files = self._store.root, self._store.files
         folder = f"{self._folder}/{name}"
         attempts = (f"{folder}/{attempt}" for attempt in files.names(f"{root}/{folder}"))
-        return next((path for path in attempts if files.exists(f"{root}/{path}/_SUCCESS")), None)
+        return [path for path in attempts if files.exists(f"{root}/{path}/_SUCCESS")][:1]

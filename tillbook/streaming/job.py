@@ -135,7 +135,10 @@ class StreamJob(ABC):
 
         def write_once(rows: DataFrame, batch_id: int) -> None:
             nonlocal published
-            if batch_id <= published.notes.get("batch_id", BEFORE_ANY_BATCH):
+            last_batch = published.notes.get("batch_id", BEFORE_ANY_BATCH)
+            if batch_id not in (last_batch, last_batch + 1):
+                raise RuntimeError(f"The checkpoint and the tables in {self.folder} do not match.")
+            if batch_id == last_batch:
                 # The batch still has to run, because that is what updates Spark's own state.
                 rows.write.format("noop").mode("append").save()
                 return
@@ -157,9 +160,6 @@ class StreamJob(ABC):
         defaults = dict(STATE_DEFAULTS)
         if runs_locally(self.spark):
             # State partitions are never merged, and Spark's default of 200 swamps one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(
-                self.spark.sparkContext.defaultParallelism
-            )
-        return {
-            key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None
-        }
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        return {key: defaults[key] for key in defaults if self.spark.conf.get(key, None) is None}

@@ -81,16 +81,15 @@ class PaymentMatching(StreamJob):
     def changes(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         # Time is cut into slots as long as the grace period, which an order's period straddles two
         # of. Joining on the slot too spreads the state of an order that is paid over and over.
-        slot = f"unix_micros({{}}) div {self.grace_microseconds}"
-        due = completed(orders).select("order_id", "ordered_at")
-        waiting = due.selectExpr("*", f"{slot.format('ordered_at')} AS own").selectExpr(
-            *due.columns, "explode(array(own, own + 1)) AS slot"
-        )
-        paid = payments.selectExpr(
-            "order_id", "paid_at", "amount", f"{slot.format('paid_at')} AS slot"
+        order_slot, payment_slot = (
+            F.expr(f"unix_micros({instant}) div {self.grace_microseconds}")
+            for instant in ("ordered_at", "paid_at")
         )
+        due = completed(orders).select("order_id", "ordered_at")
+        paid = payments.select("order_id", "paid_at", "amount", payment_slot.alias("slot"))
         matches = (
-            waiting.join(paid, ["order_id", "slot"])
+            due.withColumn("slot", F.explode(F.array(order_slot, order_slot + 1)))
+            .join(paid, ["order_id", "slot"])
             .where(microseconds_apart("paid_at", "ordered_at").between(0, self.grace_microseconds))
             .selectExpr(
                 *due.columns,
@@ -99,7 +98,8 @@ class PaymentMatching(StreamJob):
                 "paid_at AS first_paid_at",
             )
         )
-        return matches.union(due.selectExpr("*", "0", "0", "NULL"))
+        unmatched = due.selectExpr("*", "0 AS prompt_payments", "0 AS prompt_amount")
+        return matches.unionByName(unmatched, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         batch.append(self.outputs[0], self.outputs[0].fold(rows))
