@@ -8,7 +8,7 @@ import shutil
 import pytest
 
 from tests import shops
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples_of
 from tillbook import TABLES, Store, cli
 from tillbook.plans import reports
 
@@ -66,13 +66,23 @@ def test_a_missing_table_is_a_missing_input(spark, tmp_path, capsys):
     assert "shop_orders.parquet" in capsys.readouterr().err
 
 
-def test_salvage_then_merge(spark, awkward_dir, tmp_path, capsys):
-    store = str(tmp_path / "store")
-    assert cli.main(["salvage", awkward_dir, store], spark) == 0
+def test_salvage_diff_and_merge_from_csv(spark, tmp_path, capsys):
+    shop, store = shops.worked_example(), str(tmp_path / "store")
+    cancelled = (*shop["orders"][0][:3], "cancelled", None, None)
+    corrected = write_inputs(tmp_path / "first", shop | {"orders": [*shop["orders"], cancelled]})
+    assert cli.main(["salvage", corrected, store], spark) == 0
     assert "superseded" in capsys.readouterr().out
-    salvaged = Store(spark, store).read()
-    assert cli.main(["merge", awkward_dir, store], spark) == 0
-    assert Store(spark, store).read().paths == salvaged.paths
+
+    original, saved = write_inputs(tmp_path / "second", shop), str(tmp_path / "diff")
+    assert cli.main(["diff", original, store, "--save", saved], spark) == 0
+    assert tuples_of(spark.read.parquet(saved)) == [
+        ("orders", "O01", "changed", "status,delivery_days,promo_code")
+    ]
+
+    assert cli.main(["merge", original, store], spark) == 0
+    merged = Store(spark, store).read()
+    assert merged.orders.where("order_id = 'O01'").first().status == "completed"
+    assert merged["quarantine"].count() == 1
 
 
 def test_a_stream_reads_its_inputs_from_the_inbox(spark, worked_dir, tmp_path, capsys):

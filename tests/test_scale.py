@@ -34,7 +34,7 @@ def lopsided(spark):
         value = f"'{field.allowed[0]}'" if field.allowed else "0" if "pct" in field.name else "id"
         return f"{value} AS {field.name}"
 
-    # Spark judges skew by bytes, so there must be enough rows to outweigh block headers.
+    # Spark measures skew by bytes, so there must be enough rows to outweigh block headers.
     rows = spark.range(0, 200_000, 1, 8)
     with using_settings(spark, LIKE_A_CLUSTER):
         yield SimpleNamespace(

@@ -19,7 +19,13 @@ from tillbook.operators.sales import order_revenue
 from tillbook.session import using_settings
 from tillbook.sources import layout
 from tillbook.sources.catalog import register_tables
-from tillbook.sources.csv_files import MissingColumns, export_tables, read_csv, write_csv
+from tillbook.sources.csv_files import (
+    MissingColumns,
+    export_tables,
+    read_csv,
+    read_numbered_csv,
+    write_csv,
+)
 from tillbook.sources.jdbc import Database
 
 
@@ -68,6 +74,16 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     assert sorted(found) == [("1", "2"), ("3", "4"), ("5", "6")]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_records_are_numbered_in_file_order_however_files_are_split(spark, tmp_path, multiline):
+    for name, numbers in {"a": range(1, 4), "b": range(4, 900), "c": range(900, 950)}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(["n", *map(str, numbers)]))
+    small = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+    with using_settings(spark, small):
+        found = tuples_of(read_numbered_csv(spark, str(tmp_path), ["n"], multiline))
+    assert sorted(found) == [(n, str(n)) for n in range(1, 950)]
+
+
 def test_a_missing_input_column_or_field_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path), ["a"])

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import utc_today
 from tillbook.jobs import loading, reporting
+from tillbook.operators.changes import delivery_diff
 from tillbook.operators.summaries import table_totals
 from tillbook.plans.index import QUERIES
 from tillbook.session import build_session
 from tillbook.sources.csv_files import MissingColumns, export_tables, read_csv_delivery
+from tillbook.sources.folders import read_delivery, read_shop
 from tillbook.sources.jdbc import Database
-from tillbook.sources.parquet import read_delivery, read_shop
 from tillbook.sources.store import Store
 from tillbook.streaming.customers import BuyingSpells, CustomerRfm
 from tillbook.streaming.feeds import read_feed
@@ -63,13 +64,21 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def salvage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a store's contents with the usable part of a delivery, and quarantine the rest."""
-    loaded = loading.quarantine_load(Store(spark, args.store), read_delivery(spark, args.delivery))
+    delivery = read_delivery(spark, args.delivery, args.multiline)
+    loaded = loading.quarantine_load(Store(spark, args.store), delivery)
     return loaded[loading.QUARANTINE].groupBy("table_name", "outcome").count()
 
 
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a delivery's new and corrected rows to a store."""
-    return loading.merge_delivery(Store(spark, args.store), read_delivery(spark, args.delivery))
+    delivery = read_delivery(spark, args.delivery, args.multiline)
+    return loading.merge_delivery(Store(spark, args.store), delivery)
+
+
+def diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows that a delivery would add or change."""
+    delivery = read_delivery(spark, args.delivery, args.multiline)
+    return delivery_diff(read_shop(spark, args.data), delivery)
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,17 +100,13 @@ def export_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
     return database.summary()
 
 
-def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Run a named query. Prints its first rows, or saves all of them."""
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named query."""
     named = QUERIES[args.name]
     day = args.as_of or utc_today()
-    options = {"as_of": day, "cutoff": day, "output": args.output}
+    options = {"as_of": day, "cutoff": day, "month": args.month, "output": args.output}
     accepted = inspect.signature(named).parameters
-    result = named(spark, args.data, **{key: options[key] for key in options if key in accepted})
-    if not args.save:
-        return result
-    result.write.parquet(args.save)
-    return None
+    return named(spark, args.data, **{key: options[key] for key in options if key in accepted})
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,7 +135,7 @@ def jdbc_address(text: str) -> str:
 
 ARGUMENTS = {
     "csv": {"help": "folder with <table>.csv, or a folder <table>, for each of the six tables"},
-    "delivery": {"help": "folder with raw_<table>.parquet"},
+    "delivery": {"help": "folder with six CSV inputs, or with raw_<table>.parquet"},
     "data": {"help": "a store, or a folder with shop_<table>.parquet"},
     "store": {"help": "the store's folder"},
     "output": {"help": "folder to write to"},
@@ -142,8 +147,9 @@ ARGUMENTS = {
     "--every": {"help": "keep running with a batch at this interval, such as '1 minute'"},
     "--output": {"help": "folder for the tables or files that the query itself writes"},
     "--as-of": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today's UTC date by default"},
+    "--month": {"type": date.fromisoformat, "help": "any day of the one month to rebuild"},
     "--load-id": {"help": "a name for this delivery, under which a stopped load can resume"},
-    "--save": {"help": "a new folder for the whole result, as Parquet"},
+    "--save": {"help": "a new folder for all rows as Parquet, instead of printing the first"},
     "--single-line": {
         "dest": "multiline",
         "action": "store_false",
@@ -154,12 +160,13 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str,
     run: ("csv", "output", "--as-of", "--single-line"),
     check: ("csv", "--single-line"),
     load: ("csv", "store", "--load-id", "--single-line"),
-    salvage: ("delivery", "store"),
-    merge: ("delivery", "store"),
+    salvage: ("delivery", "store", "--single-line"),
+    merge: ("delivery", "store", "--single-line"),
+    diff: ("delivery", "data", "--single-line", "--save"),
     report: ("data", "output", "--as-of"),
     export_csv: ("data", "output"),
     export_jdbc: ("data", "url"),
-    query: ("name", "data", "--as-of", "--save", "--output"),
+    query: ("name", "data", "--as-of", "--save", "--output", "--month"),
     stream: ("job", "inbox", "output", "--data", "--every"),
 }
 
@@ -170,7 +177,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for command, arguments in COMMANDS.items():
         name = command.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, save=None)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
@@ -180,6 +187,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (FileNotFoundError, MissingColumns, loading.DeliveryRefused) as error:
         print(error, file=sys.stderr)
         return REFUSED if isinstance(error, loading.DeliveryRefused) else MISSING_INPUT
-    if result is not None:
+    if args.save:
+        result.write.parquet(args.save)
+    elif result is not None:
         result.show(SHOWN_ROWS, truncate=60)
     return 0

@@ -12,7 +12,7 @@ from tillbook.plans import YEAR_CLOSE
 from tillbook.plans.sales import order_revenue
 from tillbook.session import materialize, scratch_folder
 from tillbook.sources.csv_files import write_csv
-from tillbook.sources.parquet import read_shop
+from tillbook.sources.folders import read_shop
 
 
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillbook.plans import YEAR_CLOSE
 from tillbook.plans.sales import order_revenue
 from tillbook.session import scratch_folder
 from tillbook.sources.files import replacing
-from tillbook.sources.parquet import read_shop
+from tillbook.sources.folders import read_shop
 
 
 def approx_buyers_rollup(

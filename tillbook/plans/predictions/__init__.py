@@ -19,7 +19,7 @@ from tillbook.learning import (
 from tillbook.operators.sales import category_days
 from tillbook.plans import LAST_QUARTER, SECOND_HALF, YEAR_CLOSE
 from tillbook.plans.sales import order_revenue
-from tillbook.sources.parquet import read_shop
+from tillbook.sources.folders import read_shop
 
 
 def lapse_prediction(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER) -> DataFrame:

@@ -8,7 +8,7 @@ from tillbook.model import Shop
 from tillbook.operators import affinity, catalogue, fulfilment, network
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.sales import completed
-from tillbook.sources.parquet import read_shop
+from tillbook.sources.folders import read_shop
 
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:

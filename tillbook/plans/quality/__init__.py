@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import CUSTOMERS, TABLES
 from tillbook.operators import changes, cleaning, validation
-from tillbook.sources.parquet import read_delivery, read_shop
+from tillbook.sources.folders import read_delivery, read_shop
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillbook.jobs.reporting import control_totals, write_reports
 from tillbook.operators import cohorts, reports, rfm, sales
 from tillbook.plans import YEAR_CLOSE
 from tillbook.session import scratch_folder
-from tillbook.sources.parquet import read_shop
+from tillbook.sources.folders import read_shop
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

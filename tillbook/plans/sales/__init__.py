@@ -10,7 +10,7 @@ from tillbook.jobs.monthly_tables import MonthlySales, SalesMart
 from tillbook.operators import billing, revenue, sales
 from tillbook.plans import YEAR_CLOSE
 from tillbook.session import scratch_folder
-from tillbook.sources.parquet import read_delivery, read_shop
+from tillbook.sources.folders import read_delivery, read_shop
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +30,16 @@ def line_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.line_refunds(read_shop(spark, data_dir).returns)
 
 
-def sales_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the wide sales table for dashboards, one folder per month, and read it back."""
+def sales_mart(
+    spark: SparkSession, data_dir: str, output: str | None = None, month: date | None = None
+) -> DataFrame:
+    """Write the wide sales table for dashboards, or rebuild one month of it, and read it back."""
+    shop = read_shop(spark, data_dir)
     mart = SalesMart(spark, output or scratch_folder(spark, "mart"))
-    mart.build(read_shop(spark, data_dir))
+    if month is None:
+        mart.build(shop)
+    else:
+        mart.rebuild_month(shop, month)
     return mart.read()
 
 

@@ -21,8 +21,8 @@ histories AS (
 ),
 centred AS (SELECT *, (history[4] + history[5]) * 0.5 AS middle FROM histories),
 spaced AS (SELECT *, list_sort([abs(past - middle) FOR past IN history]) AS away FROM centred),
-judged AS (SELECT *, (away[4] + away[5]) * 0.5 AS usual FROM spaced)
+assessed AS (SELECT *, (away[4] + away[5]) * 0.5 AS usual FROM spaced)
 SELECT category, day AS sales_date, money AS revenue, middle::DOUBLE AS expected, usual::DOUBLE AS spread,
        if(money > middle, 'high', 'low') AS direction
-FROM judged
+FROM assessed
 WHERE usual > 0 AND abs(money - middle) > 5 * usual

@@ -14,8 +14,8 @@ from tillbook.operators.summaries import column_inventory, order_inventory, tabl
 from tillbook.session import scratch_folder
 from tillbook.sources import catalog, layout
 from tillbook.sources.csv_files import export_tables, read_csv
+from tillbook.sources.folders import read_delivery, read_shop
 from tillbook.sources.jdbc import Database
-from tillbook.sources.parquet import read_delivery, read_shop
 from tillbook.sources.store import Store
 
 

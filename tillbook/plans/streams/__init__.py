@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans import YEAR_CLOSE
 from tillbook.session import scratch_folder
-from tillbook.sources.parquet import read_delivery, read_shop
+from tillbook.sources.folders import read_delivery, read_shop
 from tillbook.streaming.customers import BuyingSpells, CustomerRfm
 from tillbook.streaming.feeds import replay
 from tillbook.streaming.orders import OrderIngest, OrderUpsert

@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillbook.model import TABLES
-from tillbook.session import concurrently
+from tillbook.session import concurrently, materialize
 from tillbook.sources.files import Files, replacing
 
 DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
@@ -46,7 +47,11 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    multiline: bool = True,
+    metadata: Sequence[str] = (),
 ) -> DataFrame:
     """Read ``columns`` as text from a CSV file or a folder of them, by header name.
 
@@ -54,47 +59,74 @@ def read_csv(
     their header line, and each group is read with its own layout.
 
     Quoted line breaks make a file unsplittable. If no field has any, ``multiline=False`` lets
-    many tasks share one large file.
+    many tasks share one large file. ``metadata`` names fields of Spark's file metadata to add.
     """
-    files = Files(spark, path)
-    if files.is_folder(path):
-        paths = [f"{path}/{name}" for name in files.names(path)]
-    else:
-        paths = [path] if files.exists(path) else []
-    if not paths:
-        raise FileNotFoundError(f"No CSV input at {path}")
-
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(HEADER_THREADS) as pool:
-        for file, line in zip(paths, pool.map(files.first_line, paths)):
-            header = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
-            if absent := [name for name in columns if name not in header]:
-                raise MissingColumns(f"{file} has no column {', '.join(absent)}")
-            layouts[tuple(header)].append(file)
+    layouts = _files_by_header(Files(spark, path), path)
 
     def read_layout(header: tuple[str, ...]) -> DataFrame:
+        if absent := [name for name in columns if name not in header]:
+            raise MissingColumns(f"{layouts[header][0]} has no column {', '.join(absent)}")
         inputs = layouts[header] if len(layouts) > 1 else [path]
         return (
             spark.read.schema(", ".join(f"field_{n} string" for n in range(len(header))))
             .options(**DIALECT, multiLine=multiline, mode="FAILFAST")
             .csv([GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in inputs])
-            .selectExpr(*(f"field_{header.index(name)} AS `{name}`" for name in columns))
+            .selectExpr(
+                *(f"field_{header.index(name)} AS `{name}`" for name in columns),
+                *(f"_metadata.{field}" for field in metadata),
+            )
         )
 
     return reduce(DataFrame.union, map(read_layout, layouts))
 
 
+def read_numbered_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
+) -> DataFrame:
+    """:func:`read_csv` with a ``record_no`` that counts from 1 through the files in name order.
+
+    Each task numbers the blocks that it reads. Only one row per block is then sorted, and
+    broadcast to say where that block starts; Spark itself lists as many to plan the scan.
+    """
+    block = ["file_name", "file_block_start"]
+    text = read_csv(spark, path, columns, multiline, metadata=block)
+    rows = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
+    last_number = F.sum("records").over(Window.orderBy(*block))
+    shifts = (
+        rows.groupBy(*block)
+        .agg(F.count("*").alias("records"), F.max("row_id").alias("last_id"))
+        .select(*block, (last_number - F.col("last_id")).alias("shift"))
+    )
+    record_no = (F.col("row_id") + F.col("shift")).alias("record_no")
+    return rows.join(F.broadcast(shifts), block).select(record_no, *columns)
+
+
 def read_csv_delivery(
     spark: SparkSession, folder: str, multiline: bool = True
 ) -> dict[str, DataFrame]:
-    """Open all six inputs, each ``<table>.csv`` or a folder ``<table>``. None may be absent."""
-    files = Files(spark, folder)
-
-    def locate(name: str) -> str:
-        single = f"{folder}/{name}.csv"
-        return single if files.exists(single) else f"{folder}/{name}"
-
+    """Open all six inputs at once, so that a missing one fails before any work is done."""
     return {
-        name: read_csv(spark, locate(name), table.columns, multiline)
+        name: read_csv(spark, locate_csv(spark, folder, name), table.columns, multiline)
         for name, table in TABLES.items()
     }
+
+
+def locate_csv(spark: SparkSession, folder: str, table: str) -> str:
+    """A table's input is ``<table>.csv``, or else the folder ``<table>``."""
+    single = f"{folder}/{table}.csv"
+    return single if Files(spark, folder).exists(single) else f"{folder}/{table}"
+
+
+def _files_by_header(files: Files, path: str) -> dict[tuple[str, ...], list[str]]:
+    if files.is_folder(path):
+        paths = [f"{path}/{name}" for name in files.names(path)]
+    else:
+        paths = [path] if files.exists(path) else []
+    if not paths:
+        raise FileNotFoundError(f"No CSV input at {path}")
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        for file, line in zip(paths, pool.map(files.first_line, paths)):
+            header = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+            layouts[tuple(header)].append(file)
+    return layouts
