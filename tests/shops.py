@@ -37,6 +37,7 @@ TRICKY_TEXT = [
     "carriage\rreturn",
     "both\r\nendings",
     "#hash",
+    "quoted, with \0",
     "ёлка \N{BASKET}",
     "long " * 8000,
 ]

@@ -116,9 +116,10 @@ def test_two_orders_of_the_whole_catalogue_are_never_paired(spark):
 
 
 def test_a_long_chain_and_a_star_are_one_component_each(spark):
-    chain = spark.range(300).selectExpr("'c' || id AS product_a", "'c' || (id + 1) AS product_b")
+    """The chain needs enough passes to stall a loop whose plans or size estimates grow."""
+    chain = spark.range(30_000).selectExpr("'c' || id AS product_a", "'c' || (id + 1) AS product_b")
     star = spark.range(50).selectExpr("'s'", "'s' || id")
     groups = defaultdict(list)
     for product, component in tuples_of(connected_components(chain.union(star))):
         groups[component].append(product[0])
-    assert sorted(groups.values()) == [["c"] * 301, ["s"] * 51]
+    assert sorted(groups.values()) == [["c"] * 30_001, ["s"] * 51]

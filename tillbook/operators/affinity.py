@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import PAIR, Baskets, on_both_sides
 from tillbook.operators.lookups import with_keys
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_as_table
 
 
 def basket_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
@@ -54,7 +54,7 @@ def frequent_baskets(
         stems = holders.select("order_id", F.expr("array_append(stem, product_id) AS stem"))
         holders = materialize(_holders(stems, candidates, members))
         counted = holders.groupBy("stem", "product_id").agg(F.count("*").alias("basket_count"))
-        levels.append(materialize(counted.where(F.col("basket_count") >= threshold)))
+        levels.append(materialize_as_table(counted.where(F.col("basket_count") >= threshold)))
 
     return reduce(DataFrame.unionByName, levels).selectExpr(
         "array_join(sort_array(array_append(stem, product_id)), ',') AS product_ids",

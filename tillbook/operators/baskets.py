@@ -57,20 +57,20 @@ class Baskets:
 
         Lines are grouped before they meet their order, so no join sees a huge order's lines.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return materialize(
-                rows if orders is None else rows.join(orders, "order_id", "left_semi")
-            )
-
         lines = lines.select("order_id", "product_id")
         oversized = materialize(lines.groupBy("order_id").count().where(F.col("count") > limit))
         bulk = None
         if not oversized.isEmpty():
-            bulk = materialize(with_keys(lines, wanted(oversized), "order_id").distinct())
+            wanted = oversized
+            if orders is not None:
+                wanted = materialize(with_keys(orders.select("order_id"), oversized, "order_id"))
+            bulk = materialize(with_keys(lines, wanted, "order_id").distinct())
             lines = without_keys(lines, oversized, "order_id")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        return cls(wanted(lines.groupBy("order_id").agg(products)), bulk, limit)
+        regular = lines.groupBy("order_id").agg(products)
+        if orders is not None:
+            regular = regular.join(orders, "order_id", "left_semi")
+        return cls(materialize(regular), bulk, limit)
 
     def count(self) -> int:
         bulk = 0 if self.bulk is None else self.bulk.select("order_id").distinct().count()

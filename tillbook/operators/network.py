@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import PAIR, Baskets, both_ways, on_both_sides
 from tillbook.operators.sales import sums
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_as_table
 
 # This many PageRank steps run as one query, which shuffles the ties once for all of them.
 STEPS_PER_CHECKPOINT = 5
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             for c in ("product_id", "partner_id")
         )
         winner = F.min(F.least(own, partner))["id"].alias("component")
-        merges.append(materialize(both_ways(links).groupBy("product_id").agg(winner)))
+        merges.append(materialize_as_table(both_ways(links).groupBy("product_id").agg(winner)))
         links = materialize(
             on_both_sides(links, merges[-1], "component")
             .where("component_a != component_b")
@@ -109,7 +109,7 @@ def product_centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85)
     for step in range(1, steps + 1):
         scores = _inflows(scores, ties, pooled).groupBy("node", "salts").agg(next_score)
         if pooled is not None or step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+            scores = materialize_as_table(scores)
     return nodes.join(scores.select("node", "score"), "node").drop("node", "salts")
 
 

@@ -66,6 +66,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for a result that a loop feeds back into joins.
+
+    A checkpoint inherits the size estimate of its plan, and each join multiplies its sides'
+    estimates. After a dozen passes that number has millions of digits and planning grinds to a
+    halt. A table has its real size.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return concurrently(lambda name: materialize(tables[name]), tables)
 

@@ -16,7 +16,8 @@ from tillbook.model import TABLES
 from tillbook.session import concurrently, materialize
 from tillbook.sources.files import Files, replacing
 
-DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
+# A quote is escaped by doubling it. Unless told so twice, Spark takes NUL for an escape as well.
+DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Left to its defaults, Spark would trim spaces and cut times to milliseconds.
 LOSSLESS = {
     "ignoreLeadingWhiteSpace": "false",
