@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 EPOCH = date(1970, 1, 1)
 
@@ -30,9 +31,14 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def hour_number(instant: Column | str) -> Column:
+    """Whole hours since the epoch."""
+    return F.floor(F.unix_seconds(instant) / HOUR_SECONDS)
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The instant at which the UTC hour starts."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+    return F.timestamp_seconds(hour_number(instant) * HOUR_SECONDS)
 
 
 def day_literal(day: date) -> Column:

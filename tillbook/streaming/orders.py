@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import parsing
 from tillbook.model import ORDERS
 from tillbook.operators.cleaning import current_records, inspect
+from tillbook.operators.sales import sums
 from tillbook.session import materialize
 from tillbook.streaming.job import BEFORE_ANY_BATCH, Batch, Output, StreamJob
 
@@ -15,19 +16,26 @@ from tillbook.streaming.job import BEFORE_ANY_BATCH, Batch, Output, StreamJob
 class OrderIngest(StreamJob):
     """Append each sound order record to a typed table, and each other one to a quarantine.
 
-    Copies of a record count once, however far apart they arrive.
+    Copies of a record count once, however far apart they arrive. A stream's ``dropDuplicates``
+    would send all copies of one record to one task. Counting them thins them out before the
+    shuffle instead: a record is new if this batch holds every copy that the stream has seen.
     """
 
     ACCEPTED = Output("accepted", f"record_no bigint, {ORDERS.schema}")
     QUARANTINED = Output("quarantined", f"{ORDERS.delivery_schema}, broken_rules string")
     inputs = {"raw_orders": ORDERS.delivery_schema}
     outputs = (ACCEPTED, QUARANTINED)
+    output_mode = "update"
 
     def changes(self, raw_orders: DataFrame) -> DataFrame:
-        return raw_orders.dropDuplicates(["record_no"])
+        so_far = raw_orders.groupBy("record_no").agg(F.count("*").alias("earlier_copies"))
+        less_this_batch = raw_orders.withColumn("earlier_copies", F.lit(-1))
+        return so_far.unionByName(less_this_batch, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        checked = materialize(inspect(rows, ORDERS))
+        text = (F.first(column, ignorenulls=True).alias(column) for column in ORDERS.columns)
+        records = rows.groupBy("record_no").agg(*sums("earlier_copies"), *text)
+        checked = materialize(inspect(records.where("earlier_copies = 0"), ORDERS))
         faulty = checked.where("broken_rules IS NOT NULL")
         batch.append(self.ACCEPTED, checked.where("broken_rules IS NULL"))
         batch.append(self.QUARANTINED, faulty.select("record_no", "original.*", "broken_rules"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import microseconds_apart, utc_hour
+from tillbook.functions.dates import hour_number, utc_hour
 from tillbook.functions.money import CENTS
 from tillbook.model import ORDERS, PAYMENTS
 from tillbook.operators.cleaning import current_records
@@ -76,21 +76,18 @@ class PaymentMatching(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 12):
         super().__init__(spark, folder)
-        self.grace_microseconds = minutes * 60 * 1_000_000
+        self.minutes = minutes
 
     def changes(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
-        # Time is cut into slots as long as the grace period, which an order's period straddles two
-        # of. Joining on the slot too spreads the state of an order that is paid over and over.
-        order_slot, payment_slot = (
-            F.expr(f"unix_micros({instant}) div {self.grace_microseconds}")
-            for instant in ("ordered_at", "paid_at")
-        )
+        deadline = F.col("ordered_at") + F.expr(f"INTERVAL {self.minutes} MINUTES")
+        # Joining on the hour as well spreads the state of an order that is paid over and over.
+        hours = F.sequence(hour_number("ordered_at"), hour_number(deadline))
         due = completed(orders).select("order_id", "ordered_at")
-        paid = payments.select("order_id", "paid_at", "amount", payment_slot.alias("slot"))
+        paid = payments.select("order_id", "paid_at", "amount")
         matches = (
-            due.withColumn("slot", F.explode(F.array(order_slot, order_slot + 1)))
-            .join(paid, ["order_id", "slot"])
-            .where(microseconds_apart("paid_at", "ordered_at").between(0, self.grace_microseconds))
+            due.withColumn("hour", F.explode(hours))
+            .join(paid.withColumn("hour", hour_number("paid_at")), ["order_id", "hour"])
+            .where(F.col("paid_at").between(F.col("ordered_at"), deadline))
             .selectExpr(
                 *due.columns,
                 "1 AS prompt_payments",
