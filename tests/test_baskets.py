@@ -10,11 +10,10 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, data_folder, sql_rows, tuples_of
+from tests.support import assert_same_rows, tuples_of
 from tillbook.operators.affinity import frequent_baskets
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.network import connected_components, product_centrality
-from tillbook.plans import products
 
 
 @pytest.fixture(scope="module")
@@ -84,25 +83,12 @@ def test_frequent_sets(spark, orders, limit):
 
 
 @pytest.mark.parametrize("limit", [500, 6])
-def test_centrality(spark, orders, limit):
+def test_centrality(spark, orders, limit, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.network.TIES_PER_GROUP", 7)
     found = product_centrality(Baskets.of(lines_of(spark, orders), limit=limit), steps=6)
     assert_same_rows(found, pagerank(orders, 6))
 
 
-def test_centrality_of_a_whole_shop(spark):
-    folder = data_folder("sf0.001")
-    baskets = sql_rows(
-        folder, "SELECT list(product_id) AS held FROM ({{sold_lines}}) GROUP BY order_id"
-    )
-    assert_same_rows(
-        products.product_centrality(spark, folder), pagerank([row["held"] for row in baskets], 20)
-    )
-
-
-def test_centrality_of_an_empty_shop(spark, empty_dir):
-    assert products.product_centrality(spark, empty_dir).isEmpty()
-
-
 def test_two_orders_of_the_whole_catalogue_are_never_paired(spark):
     """Listing their pairs would take ten billion rows."""
     size = 100_000

@@ -71,7 +71,8 @@ class MonthlySales:
     def restate(self, shop: Shop, delivery: Mapping[str, DataFrame]) -> DataFrame:
         """Recompute the months that a delivery's orders and lines touch, and only those.
 
-        Returns every month's figures with its ``previous_revenue`` and whether it was ``restated``.
+        ``shop`` is the state before this delivery is merged. Returns every month's figures with
+        its ``previous_revenue`` and whether it was ``restated``.
         """
         inputs = {
             "saved": self.read(),

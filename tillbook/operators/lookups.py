@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import materialize
+
 # The session setting that says how many bytes of keys may be broadcast, and its default.
 LIMIT_SETTING = "spark.tillbook.maxBroadcastKeyBytes"
 DEFAULT_LIMIT = 64 * 2**20
@@ -27,9 +29,11 @@ def without_keys(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
 
 
 def _key_list(listed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Broadcast if it is small enough; otherwise shuffled, with a hot key listed only once."""
     row_bytes = f"octet_length(concat_ws('', {', '.join(keys)})) + {ROW_OVERHEAD_BYTES}"
     (size,) = listed.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
     limit = int(listed.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
-    values = listed.select(*keys)
-    return F.broadcast(values) if size <= limit else values.distinct()
+    if size <= limit:
+        return F.broadcast(listed.select(*keys))
+    # A hot key is listed once. The list is stored so that adaptive execution can split the key's
+    # rows on the other side, which it does not do opposite an open aggregate.
+    return materialize(listed.select(*keys).distinct())

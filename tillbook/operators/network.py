@@ -91,14 +91,17 @@ def product_centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85)
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("salts", F.ceil(F.col("partners") / TIES_PER_GROUP))
     )
-    directions = ", ".join(
-        f"node_{x}, pmod(hash(node_{y}), salts_{x}), pair_orders / total_weight_{x},"
-        f" node_{y}, salts_{y}"
-        for x, y in ("ab", "ba")
-    )
+    sources = nodes.selectExpr("product_id", "node AS source", "salts AS own_salts", "total_weight")
     ties = materialize(
-        on_both_sides(pairs, nodes, "node", "total_weight", "salts").selectExpr(
-            f"stack(2, {directions}) AS (source, salt, share, node, salts)"
+        both_ways(pairs, "pair_orders")
+        .join(sources, "product_id")
+        .join(nodes.selectExpr("product_id AS partner_id", "node", "salts"), "partner_id")
+        .selectExpr(
+            "source",
+            "pmod(xxhash64(node), own_salts) AS salt",
+            "pair_orders / total_weight AS share",
+            "node",
+            "salts",
         )
     )
     pooled = None if baskets.bulk is None else materialize(baskets.bulk.join(nodes, "product_id"))

@@ -144,8 +144,10 @@ def _tile_openers(values: DataFrame, order: Sequence[str], tiles: int) -> list[R
     """Each measure's first row in every tile but the first. Only their slices are ever sorted."""
     piece = ["measure", "_slice"]
     sliced = _sliced(values, ["measure", *order])
+    # About one row per shuffle partition.
+    slice_sizes = sorted(sliced.groupBy(*piece).count().collect())
     targets = []
-    for measure, slices in groupby(sorted(sliced.groupBy(*piece).count().collect()), itemgetter(0)):
+    for measure, slices in groupby(slice_sizes, itemgetter("measure")):
         _, numbers, sizes = zip(*slices)
         rows_before = list(accumulate(sizes, initial=0))
         # Tile sizes differ by at most one, and the larger tiles come first.

@@ -35,9 +35,8 @@ class Store:
         versions = self.files.names(f"{self.root}/versions")
         if not versions:
             return None
-        return Snapshot(
-            self, json.loads(self.files.first_line(f"{self.root}/versions/{versions[-1]}"))
-        )
+        manifest = self.files.first_line(f"{self.root}/versions/{versions[-1]}")
+        return Snapshot(self, json.loads(manifest))
 
     def read(self) -> Snapshot:
         """The current version."""
