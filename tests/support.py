@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from contextlib import redirect_stdout
 from datetime import datetime, timezone
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,9 +53,8 @@ def tuples_of(frame: DataFrame) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action on the frame, the one that adaptive execution chose."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]
 
 
 def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:

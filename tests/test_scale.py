@@ -5,11 +5,12 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, plan_of
 from tillbook import TABLES, read_shop
-from tillbook.operators import billing, revenue
-from tillbook.operators.lookups import LIMIT_SETTING, with_keys, without_keys
+from tillbook.operators import billing, revenue, sales
+from tillbook.operators.lookups import LIMIT_SETTING, look_up, with_keys, without_keys
 from tillbook.plans.index import QUERIES
 from tillbook.session import concurrently, shared_folder, using_settings
 
@@ -21,6 +22,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "50k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    LIMIT_SETTING: "0",
 }
 
 
@@ -49,15 +51,24 @@ def split_joins(frame) -> list[str]:
     return sorted(line.partition("[")[2].partition("#")[0] for line in joins)
 
 
-def test_joins_that_keep_every_line_split_their_hot_keys(lopsided):
-    shop = lopsided
-    wide = revenue.wide_sales(
-        shop.customers, shop.products, shop.orders, shop.order_items, shop.returns
-    )
-    assert split_joins(wide) == ["customer_id", "order_id", "product_id"]
-    assert "order_item_id" in split_joins(
-        billing.refund_audit(shop.orders, shop.order_items, shop.returns)
-    )
+def test_joins_that_keep_every_row_split_a_hot_order_or_line(lopsided):
+    orders, items, returns = lopsided.orders, lopsided.order_items, lopsided.returns
+    wide = revenue.wide_sales(lopsided.customers, lopsided.products, orders, items, returns)
+    assert "order_id" in split_joins(wide)
+    assert "order_id" in split_joins(sales.product_totals(orders, items, returns))
+    assert "order_item_id" in split_joins(billing.refund_audit(orders, items, returns))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_spreads_a_bestseller_without_adaptive_execution(spark, lopsided, how):
+    items = lopsided.order_items.select("order_item_id", "product_id")
+    known = sales.categories(lopsided.products).where("NOT endswith(product_id, '7')")
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = look_up(items, known, "product_id", "order_item_id", how)
+        per_task = [n for _, n in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(per_task) < sum(per_task) / 5
+        expected = items.join(known, "product_id", how).toArrow().sort_by("order_item_id")
+        assert found.toArrow().sort_by("order_item_id") == expected
 
 
 def test_filters_and_columns_reach_the_scan(spark):

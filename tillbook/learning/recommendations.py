@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_midnight
 from tillbook.operators.baskets import Baskets, both_ways
+from tillbook.operators.lookups import look_up
 from tillbook.operators.ordering import ranked, top_per_group
 from tillbook.operators.sales import completed, sales_lines
 from tillbook.session import materialize
@@ -41,7 +42,7 @@ def recommend_products(
     rules = _rules(Baskets.of(items, completed(history))).join(
         chart.selectExpr("product_id AS partner_id", "popularity"), "partner_id"
     )
-    shelves = owned.join(owners, "customer_id")
+    shelves = look_up(owned, owners, "customer_id", "product_id")
     by_rule = shelves.join(rules, "product_id").selectExpr(
         "customer_id", "owned", "partner_id AS product_id", "popularity", "confidence"
     )

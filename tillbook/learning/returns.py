@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DAY_SECONDS, microseconds_apart, utc_date, utc_midnight
 from tillbook.learning.regression import fit_probability
+from tillbook.operators.lookups import look_up
 from tillbook.operators.sales import categories, completed, sums
 from tillbook.session import materialize
 
@@ -106,11 +107,11 @@ def _with_track_records(lines: DataFrame, products: DataFrame) -> DataFrame:
         "sold * category_rate AS product_expected",
     )
     lines = materialize(
-        lines.join(product_records, "product_id")
+        look_up(lines, materialize(product_records), "product_id", "order_item_id")
         .withColumn("expected", F.expr("IF(settled, category_rate, 0)"))
         .drop("product_id")
     )
     customer_records = lines.groupBy("customer_id").agg(
         F.sum("returned").alias("customer_returned"), F.sum("expected").alias("customer_expected")
     )
-    return lines.join(materialize(customer_records), "customer_id")
+    return look_up(lines, materialize(customer_records), "customer_id", "order_item_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import utc_date
 from tillbook.functions.money import CENTS
 from tillbook.operators.cohorts import LAPSE_DAYS
+from tillbook.operators.lookups import look_up
 from tillbook.operators.ordering import ranked, sequenced
 from tillbook.operators.rfm import segmented_buyers
 from tillbook.operators.sales import (
@@ -21,6 +22,7 @@ from tillbook.operators.sales import (
     order_revenue,
     sales_lines,
     sums,
+    with_category,
 )
 from tillbook.session import materialize
 
@@ -76,8 +78,7 @@ def customer_profile(
         )
     )
     buying = (
-        net_lines(items, returns)
-        .join(categories(products), "product_id", "left")
+        net_lines(with_category(items, products, "left"), returns)
         .join(completed(orders), "order_id")
         .groupBy("customer_id", "category")
         .agg(*sums("revenue", "refunds"))
@@ -116,13 +117,17 @@ def winback_audience(
         .where(F.col("recency_days") >= min_days)
         .select("customer_id", "segment", "recency_days", "monetary")
     )
-    lines = sales_lines(orders, items)
-    chart = _category_charts(lines, products)
+    bought = materialize(
+        sales_lines(orders, items).groupBy("customer_id", "product_id").agg(
+            *sums("quantity", "revenue")
+        )
+    )
+    chart = _category_charts(bought, products)
     # The best chart position that a customer lacks is 1, or directly follows one that they have.
-    # So each line marks its position as bought and the next as a possible gap, and the search
+    # So each purchase marks its position as taken and the next as a possible gap, and the search
     # never has to walk the chart.
     shelves = (
-        lines.join(chart, "product_id")
+        look_up(bought, chart, "product_id", "customer_id")
         .selectExpr(
             "customer_id",
             "category",
@@ -149,10 +154,10 @@ def winback_audience(
     )
 
 
-def _category_charts(lines: DataFrame, products: DataFrame) -> DataFrame:
+def _category_charts(bought: DataFrame, products: DataFrame) -> DataFrame:
     """Each sold product's ``position`` in its category, most units first."""
     sold = materialize(
-        lines.groupBy("product_id")
+        bought.groupBy("product_id")
         .agg((-F.sum("quantity")).alias("most_first"))
         .join(categories(products), "product_id")
     )

@@ -1,7 +1,7 @@
-"""Filtering a large table by a list of keys, without shuffling the table if the list is short.
+"""Joins of a large table with a smaller side, which is broadcast only once it has been measured.
 
 Adaptive execution also turns such joins into broadcasts, but only after it has begun to shuffle
-both sides. Here the keys are measured first, so they should be stored rather than still a plan.
+both sides. Measuring reads the smaller side once more, so it should be stored, not still a plan.
 """
 
 from __future__ import annotations
@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import bucket_of, crowded_buckets
 from tillbook.session import materialize
 
-# The session setting that says how many bytes of keys may be broadcast, and its default.
-LIMIT_SETTING = "spark.tillbook.maxBroadcastKeyBytes"
+# The session setting that says how many bytes may be broadcast, and its default.
+LIMIT_SETTING = "spark.tillbook.maxBroadcastBytes"
 DEFAULT_LIMIT = 64 * 2**20
-# What a row costs in a broadcast hash table besides its text.
-ROW_OVERHEAD_BYTES = 64
+# What a row and each of its fields cost in a broadcast hash table, besides their text.
+ROW_BYTES = 48
+FIELD_BYTES = 16
 
 
 def with_keys(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
@@ -28,12 +30,51 @@ def without_keys(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
     return rows.join(_key_list(listed, keys), list(keys), "left_anti").select(rows.columns)
 
 
+def look_up(
+    rows: DataFrame, parents: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Add its parent's columns to each row, also when one bestseller or reseller has most rows.
+
+    ``parents`` has one row per ``key``. If it is too large to broadcast, the rows of crowded keys
+    are salted by their column ``spread_by``, and only those keys' parents are repeated. Finding
+    them scans the key column of ``rows``. ``how`` is ``inner`` or ``left``.
+    """
+    if _fits_broadcast(parents):
+        return rows.join(F.broadcast(parents), key, how)
+    crowded = crowded_buckets(rows, [key])
+    if not crowded:
+        return rows.join(parents, key, how)
+
+    # There is a fixed number of buckets, so this table is always small.
+    listed = ", ".join(f"({bucket}, {parts})" for bucket, parts in crowded.items())
+    splits = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS splits(_bucket, _parts)"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return (
+            side.withColumn("_bucket", F.expr(bucket_of([key])))
+            .join(splits, "_bucket", "left")
+            .fillna({"_parts": 1})
+            .select(*side.columns, F.expr(salt).alias("_salt"))
+        )
+
+    return (
+        salted(rows, f"int(pmod(xxhash64({spread_by}), _parts))")
+        .join(salted(parents, "explode(sequence(0, _parts - 1))"), [key, "_salt"], how)
+        .drop("_salt")
+    )
+
+
 def _key_list(listed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    row_bytes = f"octet_length(concat_ws('', {', '.join(keys)})) + {ROW_OVERHEAD_BYTES}"
-    (size,) = listed.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    limit = int(listed.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
-    if size <= limit:
-        return F.broadcast(listed.select(*keys))
+    values = listed.select(*keys)
+    if _fits_broadcast(values):
+        return F.broadcast(values)
     # A hot key is listed once. The list is stored so that adaptive execution can split the key's
     # rows on the other side, which it does not do opposite an open aggregate.
-    return materialize(listed.select(*keys).distinct())
+    return materialize(values.distinct())
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    text = ", ".join(f"string({column})" for column in rows.columns)
+    overhead = ROW_BYTES + FIELD_BYTES * len(rows.columns)
+    (size,) = rows.selectExpr(f"sum(octet_length(concat_ws('', {text})) + {overhead})").first()
+    return (size or 0) <= int(rows.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))

@@ -18,14 +18,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import CROWDED_ROWS, bucket_of, crowded_buckets
 from tillbook.session import materialize
 
-# Keys are counted in this many hash buckets. A bucket is crowded if it holds several times its
-# fair share of the rows, and enough of them for slicing to pay off.
-BUCKETS = 65_536
-CROWDED_FACTOR = 4
-CROWDED_ROWS = 10_000
-
 
 def sequenced(
     rows: DataFrame,
@@ -41,9 +36,10 @@ def sequenced(
     Adds ``position`` (from 1), ``running_<c>`` for each column in ``sums`` (this row included)
     and ``previous_<c>`` for each column in ``previous``. Only crowded groups pay for slicing.
     """
-    crowded = _crowded(rows, keys, crowded_rows)
-    if crowded is None:
+    buckets = crowded_buckets(rows, keys, crowded_rows)
+    if not buckets:
         return _windowed(rows, keys, order, sums, previous)
+    crowded = F.expr(f"{bucket_of(keys)} IN ({', '.join(map(str, buckets))})")
     ordinary = _windowed(rows.where(~crowded), keys, order, sums, previous)
     sliced = ranked(rows.where(crowded), keys, order, sums=sums, previous=previous)
     return ordinary.unionByName(sliced.select(ordinary.columns))
@@ -178,19 +174,3 @@ def _windowed(
         *(F.sum(F.zeroifnull(c)).over(so_far).alias(f"running_{c}") for c in sums),
         *(F.lag(c).over(window).alias(f"previous_{c}") for c in previous),
     )
-
-
-def _crowded(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
-    """A filter for the rows in crowded buckets, or None if there are none. Reads only the keys."""
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {BUCKETS})"
-    # Buckets too small to matter are pooled under null, where they only add to the total.
-    sizes = dict(
-        rows.groupBy(F.expr(bucket).alias("bucket"))
-        .count()
-        .groupBy(F.when(F.col("count") > min_rows, F.col("bucket")))
-        .sum("count")
-        .collect()
-    )
-    room = CROWDED_FACTOR * sum(sizes.values()) / BUCKETS
-    crowded = [str(number) for number, size in sizes.items() if number is not None and size > room]
-    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None

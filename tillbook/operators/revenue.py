@@ -9,6 +9,7 @@ from tillbook.functions.dates import utc_date, utc_month
 from tillbook.functions.labels import promo_code
 from tillbook.functions.money import CENTS, EXACT, fraction
 from tillbook.operators.cohorts import buyer_type, first_purchases
+from tillbook.operators.lookups import look_up
 from tillbook.operators.ordering import ranked
 from tillbook.operators.sales import (
     categories,
@@ -18,6 +19,7 @@ from tillbook.operators.sales import (
     net_lines,
     sales_lines,
     sums,
+    with_category,
 )
 from tillbook.operators.series import fill_calendar
 from tillbook.session import materialize
@@ -34,18 +36,16 @@ def wide_sales(
 
     A line stays even if its product or customer is unknown.
     """
-    # Adaptive execution can split a hot customer only if the other side is not an open aggregate.
     buyers = materialize(first_purchases(orders).join(channels(customers), "customer_id", "left"))
     sales = (
-        completed(orders)
+        look_up(completed(orders), buyers, "customer_id", "order_id")
         .withColumn("month", utc_month("ordered_at"))
-        .join(buyers, "customer_id")
         .withColumn("buyer_type", buyer_type(F.col("month"), F.col("cohort_month")))
     )
+    catalogue = products.select("product_id", "category", "unit_cost")
     return (
-        net_lines(items, returns)
+        net_lines(look_up(items, catalogue, "product_id", "order_item_id", "left"), returns)
         .join(sales, "order_id")
-        .join(products.select("product_id", "category", "unit_cost"), "product_id", "left")
         .select(
             "order_item_id",
             "order_id",
@@ -83,8 +83,7 @@ def revenue_cube(
         return F.col(column) == F.min(column).over(Window.partitionBy(*within))
 
     buyer_cells = (
-        net_lines(items, returns)
-        .join(categories(products), "product_id")
+        net_lines(with_category(items, products), returns)
         .groupBy("order_id", "category")
         .agg(F.sum("revenue").alias("gross_revenue"), *sums("net_revenue"))
         .join(completed(orders), "order_id")

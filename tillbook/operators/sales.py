@@ -2,6 +2,8 @@
 
 Children are summed per parent before they meet the parent. Several returns or payments therefore
 never repeat a line, and an order with millions of lines shrinks to one row before the shuffle.
+Where every line must meet its order, both sides are plain shuffles, in which adaptive execution
+splits a huge order over many tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_date
 from tillbook.functions.money import CENTS, EXACT, line_revenue
+from tillbook.operators.lookups import look_up
 
 
 def is_completed() -> Column:
@@ -26,6 +29,11 @@ def categories(products: DataFrame) -> DataFrame:
     return products.select("product_id", "category")
 
 
+def with_category(items: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each line's ``category``, for analyses that cannot sum the lines per product first."""
+    return look_up(items, categories(products), "product_id", "order_item_id", how)
+
+
 def channels(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "acquisition_channel")
 

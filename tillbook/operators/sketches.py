@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import utc_month
 from tillbook.operators.ordering import ranked
 from tillbook.operators.rfm import recency_score, rfm_measures
-from tillbook.operators.sales import categories, sales_lines, sums
+from tillbook.operators.sales import completed, sums, with_category
 from tillbook.session import materialize
 
 # 2^14 registers or samples give a standard error of about 0.8%.
@@ -141,7 +141,7 @@ def heavy_products(items: DataFrame, min_share: float = 0.003, error: float = 0.
 
 def _category_buyers(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     return (
-        sales_lines(orders, items)
-        .select("product_id", "ordered_at", F.xxhash64("customer_id").alias("buyer"))
-        .join(categories(products), "product_id")
+        with_category(items, products)
+        .join(completed(orders), "order_id")
+        .select("category", "ordered_at", F.xxhash64("customer_id").alias("buyer"))
     )

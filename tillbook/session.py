@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 
 # No result depends on these settings; they only make the jobs faster.
 SETTINGS = {
+    # Above 2,000 shuffle partitions Spark reports only average block sizes, which hides a hot key
+    # from adaptive execution. This keeps the true size of blocks that stand out.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting once every partition of one join side is measured to be this small.
