@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date, datetime
 from itertools import count
 
@@ -32,6 +34,10 @@ def feed(spark, tmp_path):
         folder = tmp_path / "inbox" / str(next(numbers))
         folder.mkdir(parents=True)
         shops.write_folder(folder, typed, {n: rows for n, rows in tables.items() if n not in typed})
+        # Each delivery's files look a month older than the last one's, like ones found late.
+        written_at = time.time() - int(folder.name) * 30 * 86_400
+        for file in folder.iterdir():
+            os.utime(file, (written_at, written_at))
         streams = [
             read_feed(spark, f"{folder.parent}/*/shop_{name}.parquet", TABLES[name].schema)
             if name in typed
@@ -146,3 +152,5 @@ def test_folding_parts_together_changes_no_row(spark, awkward_dir, tmp_path, mon
     tables = job.store.read()
     assert tables.notes["batch_id"] == 5
     assert [len(paths) for paths in tables.paths.values()] == [2, 2]
+    with pytest.raises(FileExistsError, match="twice"):
+        replay(job, read_delivery(spark, awkward_dir).payments)

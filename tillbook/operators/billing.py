@@ -26,7 +26,7 @@ from tillbook.model import PAYMENT_METHODS
 from tillbook.operators.ordering import sequenced
 from tillbook.operators.sales import channels, completed, is_completed, order_totals, sums
 from tillbook.operators.series import fill_calendar
-from tillbook.session import materialize, materialize_all
+from tillbook.session import materialize
 
 
 def billed_lines(items: DataFrame) -> DataFrame:
@@ -207,26 +207,7 @@ def refund_reserve(
     months show what share of revenue is refunded at each age in calendar months. A month's
     ``reserve`` is its revenue times the shares of the ages that it has not reached.
     """
-    open_month = month_start(as_of)
-    closed = utc_midnight(open_month)
-    sales = completed(orders).where(F.col("ordered_at") < closed)
-    sales = sales.select("order_id", utc_month("ordered_at").alias("month"))
-    age = F.greatest(months_apart("refund_month", "month"), F.lit(0))
-    summaries = {
-        "months": sales.join(order_totals(items), "order_id")
-        .groupBy("month")
-        .agg(*sums("revenue"))
-        .withColumn("age", months_apart(day_literal(open_month), "month") - 1),
-        "refunds": returns.where(F.col("returned_at") < closed)
-        .groupBy("order_item_id", utc_month("returned_at").alias("refund_month"))
-        .agg(F.sum("refunded_amount").alias("refunded"))
-        .join(items, "order_item_id")
-        .join(sales, "order_id")
-        .groupBy("month", age.alias("age"))
-        .agg(*sums("refunded")),
-    }
-    months, refunds = materialize_all(summaries).values()
-
+    months, refunds = _closed_months(orders, items, returns, month_start(as_of))
     # From the oldest age down, the running revenue is that of all months that have reached an age.
     oldest_first = Window.orderBy(F.desc("age"))
     share = fraction(F.col("refunded"), F.sum("revenue").over(oldest_first))
@@ -251,5 +232,33 @@ def refund_reserve(
     )
 
 
+def _closed_months(
+    orders: DataFrame, items: DataFrame, returns: DataFrame, open_month: date
+) -> tuple[DataFrame, DataFrame]:
+    """Each month's ``revenue`` and the ``age`` it has reached; and what it ``refunded`` at each."""
+    closed = utc_midnight(open_month)
+    sales = (
+        completed(orders)
+        .where(F.col("ordered_at") < closed)
+        .select("order_id", utc_month("ordered_at").alias("month"))
+    )
+    months = (
+        sales.join(order_totals(items), "order_id")
+        .groupBy("month")
+        .agg(*sums("revenue"))
+        .withColumn("age", months_apart(day_literal(open_month), "month") - 1)
+    )
+    refunds = (
+        returns.where(F.col("returned_at") < closed)
+        .groupBy("order_item_id", utc_month("returned_at").alias("refund_month"))
+        .agg(F.sum("refunded_amount").alias("refunded"))
+        .join(items, "order_item_id")
+        .join(sales, "order_id")
+        .groupBy("month", F.greatest(months_apart("refund_month", "month"), F.lit(0)).alias("age"))
+        .agg(*sums("refunded"))
+    )
+    return materialize(months), materialize(refunds)
+
+
 def _invoices(items: DataFrame) -> DataFrame:
     return billed_lines(items).groupBy("order_id").agg(F.sum("line_total").alias("amount"))

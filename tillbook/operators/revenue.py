@@ -78,32 +78,8 @@ def revenue_cube(
     """
     money = ("gross_revenue", "net_revenue")
     dimensions = ("month", "category", "acquisition_channel")
-
-    def is_first(column: str, *within: str) -> Column:
-        return F.col(column) == F.min(column).over(Window.partitionBy(*within))
-
-    buyer_cells = (
-        net_lines(with_category(items, products), returns)
-        .groupBy("order_id", "category")
-        .agg(F.sum("revenue").alias("gross_revenue"), *sums("net_revenue"))
-        .join(completed(orders), "order_id")
-        .withColumn("stands_for_order", is_first("category", "order_id"))
-        .groupBy("customer_id", utc_month("ordered_at").alias("month"), "category")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if("stands_for_order").alias("whole_orders"),
-            *sums(*money),
-        )
-        .join(channels(customers), "customer_id")
-        .withColumns(
-            {
-                "leads_month": is_first("category", "customer_id", "month"),
-                "leads_category": is_first("month", "customer_id", "category"),
-                "in_first_month": is_first("month", "customer_id"),
-            }
-        )
-    )
-    cells = buyer_cells.groupBy(*dimensions).agg(
+    buyers = _buyer_cells(customers, orders, net_lines(with_category(items, products), returns))
+    cells = buyers.groupBy(*dimensions).agg(
         *sums("orders", "whole_orders", *money),
         F.count("*").alias("cell_buyers"),
         F.count_if("leads_month").alias("month_buyers"),
@@ -129,6 +105,34 @@ def revenue_cube(
     )
 
 
+def _buyer_cells(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per buyer, month and category, flagged where it stands for a wider subtotal."""
+
+    def is_first(column: str, *within: str) -> Column:
+        return F.col(column) == F.min(column).over(Window.partitionBy(*within))
+
+    return (
+        lines.groupBy("order_id", "category")
+        .agg(F.sum("revenue").alias("gross_revenue"), *sums("net_revenue"))
+        .join(completed(orders), "order_id")
+        .withColumn("stands_for_order", is_first("category", "order_id"))
+        .groupBy("customer_id", utc_month("ordered_at").alias("month"), "category")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if("stands_for_order").alias("whole_orders"),
+            *sums("gross_revenue", "net_revenue"),
+        )
+        .join(channels(customers), "customer_id")
+        .withColumns(
+            {
+                "leads_month": is_first("category", "customer_id", "month"),
+                "leads_category": is_first("month", "customer_id", "category"),
+                "in_first_month": is_first("month", "customer_id"),
+            }
+        )
+    )
+
+
 def daily_revenue_trend(order_revenue: DataFrame) -> DataFrame:
     """Revenue on an unbroken calendar, with trailing sums and the same weekday a year earlier."""
     daily = order_revenue.groupBy(utc_date("ordered_at").alias("sales_date")).agg(

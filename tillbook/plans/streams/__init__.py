@@ -16,54 +16,72 @@ from tillbook.streaming.payments import HourlyPayments, PaymentMatching
 from tillbook.streaming.sales import MonthlyKpis, ReturnAlerts
 
 
-def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort arriving order records into a typed table and a quarantine."""
-    job = OrderIngest(spark, scratch_folder(spark, "order-ingest"))
+    output = output or scratch_folder(spark, "order-ingest")
+    job = OrderIngest(spark, output)
     return replay(job, read_delivery(spark, data_dir).orders)
 
 
-def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply arriving order records to the stored orders."""
-    job = OrderUpsert(spark, scratch_folder(spark, "order-upsert"))
+    output = output or scratch_folder(spark, "order-upsert")
+    job = OrderUpsert(spark, output)
     job.begin_with(read_shop(spark, data_dir).orders)
     return replay(job, read_delivery(spark, data_dir).orders)
 
 
-def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the monthly figures current from separate order and line streams."""
     shop = read_shop(spark, data_dir)
-    job = MonthlyKpis(spark, scratch_folder(spark, "monthly-kpis"))
+    output = output or scratch_folder(spark, "monthly-kpis")
+    job = MonthlyKpis(spark, output)
     return replay(job, shop.orders, shop.order_items)
 
 
-def stream_hourly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_payments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep hourly takings current while payments are repeated and corrected."""
-    job = HourlyPayments(spark, scratch_folder(spark, "hourly-payments"))
+    output = output or scratch_folder(spark, "hourly-payments")
+    job = HourlyPayments(spark, output)
     return replay(job, read_delivery(spark, data_dir).payments)
 
 
-def stream_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_matching(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Flag completed orders that no payment follows within twelve minutes."""
     shop = read_shop(spark, data_dir)
-    job = PaymentMatching(spark, scratch_folder(spark, "payment-matching"))
+    output = output or scratch_folder(spark, "payment-matching")
+    job = PaymentMatching(spark, output)
     return replay(job, shop.orders, shop.payments)
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str, as_of: date = YEAR_CLOSE) -> DataFrame:
+def stream_customer_rfm(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = YEAR_CLOSE
+) -> DataFrame:
     """Keep each buyer's recency, frequency and monetary value current."""
     shop = read_shop(spark, data_dir)
-    job = CustomerRfm(spark, scratch_folder(spark, "customer-rfm"), shop.order_items, as_of)
+    output = output or scratch_folder(spark, "customer-rfm")
+    job = CustomerRfm(spark, output, shop.order_items, as_of)
     return replay(job, shop.orders)
 
 
-def stream_buying_spells(spark: SparkSession, data_dir: str, as_of: date = YEAR_CLOSE) -> DataFrame:
+def stream_buying_spells(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = YEAR_CLOSE
+) -> DataFrame:
     """Keep each customer's spells of buying current."""
-    job = BuyingSpells(spark, scratch_folder(spark, "buying-spells"), as_of)
+    output = output or scratch_folder(spark, "buying-spells")
+    job = BuyingSpells(spark, output, as_of)
     return replay(job, read_shop(spark, data_dir).orders)
 
 
-def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_return_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alert on products with three or more returns in a week."""
     shop = read_shop(spark, data_dir)
-    job = ReturnAlerts(spark, scratch_folder(spark, "return-alerts"), shop.order_items)
+    output = output or scratch_folder(spark, "return-alerts")
+    job = ReturnAlerts(spark, output, shop.order_items)
     return replay(job, shop.returns)

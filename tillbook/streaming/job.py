@@ -108,6 +108,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
         self.store = Store(spark, f"{folder}/tables")
 
     @abstractmethod
@@ -125,6 +126,9 @@ class StreamJob(ABC):
     def read(self, output: Output) -> DataFrame:
         return output.fold(self.store.read()[output.name])
 
+    def has_run(self) -> bool:
+        return self.store.files.exists(self.checkpoint)
+
     def create_tables(self) -> Snapshot:
         """The job's tables as they stand, created empty on the first run."""
         return self.store.create({o.name: f"{o.schema}, batch_id bigint" for o in self.outputs})
@@ -149,7 +153,7 @@ class StreamJob(ABC):
         writer = (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(write_once)
         )

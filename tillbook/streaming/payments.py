@@ -37,13 +37,11 @@ class HourlyPayments(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         arrived = materialize(current_records(rows, PAYMENTS))
         known = materialize(batch.earlier(self.IN_FORCE, arrived))
-        newer = batch.append(
-            self.IN_FORCE,
-            arrived.join(
-                known.selectExpr("payment_id", "record_no AS in_force"), "payment_id", "left"
-            )
-            .where("in_force IS NULL OR record_no > in_force"),
+        in_force = known.selectExpr("payment_id", "record_no AS in_force")
+        winners = arrived.join(in_force, "payment_id", "left").where(
+            "in_force IS NULL OR record_no > in_force"
         )
+        newer = batch.append(self.IN_FORCE, winners)
         replaced = known.join(newer, "payment_id", "left_semi")
         bookings = _bookings(newer, sign=1).union(_bookings(replaced, sign=-1))
         batch.append(self.HOURS, self.HOURS.fold(bookings))
