@@ -70,6 +70,15 @@ def test_a_crowded_group_is_spread_over_tasks(rows):
     assert len({row.task for row in tasks if row.key == "hot"}) > 4
 
 
+def test_a_ranking_survives_the_loss_of_all_shuffle_output(spark, rows):
+    """Losing an executor must not draw new slice bounds under a summary of the old ones."""
+    found = ranked(rows, ["key"], ["tick", "id"], sums=["amount"], previous=["amount"])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for _ in range(2):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(found, plain_window(rows, ["key"]))
+
+
 @pytest.mark.parametrize("size", [0, 1, 4, 5, 7, 503])
 def test_tiles_equal_ntile(spark, size):
     rows = spark.range(size).selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from tillbook import TABLES, read_shop
 from tillbook.operators import billing, revenue, sales
 from tillbook.operators.lookups import LIMIT_SETTING, look_up, with_keys, without_keys
 from tillbook.plans.index import QUERIES
-from tillbook.session import concurrently, shared_folder, using_settings
+from tillbook.session import concurrently, shared_folder, using_settings, warn_if_blind_to_skew
 
 # Nothing counts as small, and half a megabyte counts as a large partition.
 LIKE_A_CLUSTER = {
@@ -100,6 +101,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_session_that_cannot_see_hot_keys_is_warned_about(spark):
+    many = {"spark.sql.shuffle.partitions": "5000"}
+    with pytest.warns(UserWarning, match="hot keys"):
+        warn_if_blind_to_skew(SimpleNamespace(conf=many))
+    with using_settings(spark, many), warnings.catch_warnings(action="error"):
+        warn_if_blind_to_skew(spark)
+
+
 def test_side_by_side_jobs_stay_in_the_callers_scheduler_pool(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.scheduler.pool", "nightly")

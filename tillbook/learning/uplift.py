@@ -37,6 +37,17 @@ def promo_uplift(
         .agg(*map(F.expr, figures))
     )
 
+    return (
+        strata.withColumn("matched", F.expr("IF(other_n > 0, promo_n, 0)"))
+        .rollup("acquisition_channel")
+        .agg(*(F.expr(sql).alias(name) for name, sql in _estimates().items()))
+        .fillna({"acquisition_channel": "ALL"})
+    )
+
+
+def _estimates() -> dict[str, str]:
+    """The output columns, as SQL aggregates over strata of similar customers."""
+
     def per_matched(term: str) -> str:
         """The mean of a stratum's figure over the matched promo customers."""
         return f"try_divide(sum(IF(matched > 0, matched * ({term}), 0)), sum(matched))"
@@ -46,25 +57,21 @@ def promo_uplift(
         share = f"({side}_back + 0.5D) / ({side}_n + 1)"
         return f"{share} * (1 - {share}) / {side}_n"
 
+    def overall_rate(side: str) -> str:
+        return f"try_divide(sum({side}_back), sum({side}_n))"
+
     spread = per_matched(f"matched * ({variance('promo')} + {variance('other')})")
-    estimates = (
-        "sum(promo_n) AS promo_customers",
-        "sum(matched) AS matched_customers",
-        "sum(IF(matched > 0, other_n, 0)) AS comparison_customers",
-        f"{per_matched('promo_back / promo_n')} AS promo_repeat_rate",
-        f"{per_matched('other_back / other_n')} AS comparison_repeat_rate",
-        f"{per_matched('promo_back / promo_n - other_back / other_n')} AS uplift",
-        f"sqrt(try_divide({spread}, sum(matched))) AS standard_error",
-        f"{per_matched('promo_orders / promo_n - other_orders / other_n')} AS extra_orders",
-        "try_divide(sum(promo_back), sum(promo_n)) - try_divide(sum(other_back), sum(other_n))"
-        " AS naive_uplift",
-    )
-    return (
-        strata.withColumn("matched", F.expr("IF(other_n > 0, promo_n, 0)"))
-        .rollup("acquisition_channel")
-        .agg(*map(F.expr, estimates))
-        .fillna({"acquisition_channel": "ALL"})
-    )
+    return {
+        "promo_customers": "sum(promo_n)",
+        "matched_customers": "sum(matched)",
+        "comparison_customers": "sum(IF(matched > 0, other_n, 0))",
+        "promo_repeat_rate": per_matched("promo_back / promo_n"),
+        "comparison_repeat_rate": per_matched("other_back / other_n"),
+        "uplift": per_matched("promo_back / promo_n - other_back / other_n"),
+        "standard_error": f"sqrt(try_divide({spread}, sum(matched)))",
+        "extra_orders": per_matched("promo_orders / promo_n - other_orders / other_n"),
+        "naive_uplift": f"{overall_rate('promo')} - {overall_rate('other')}",
+    }
 
 
 def _first_time_buyers(

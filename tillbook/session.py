@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
@@ -14,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Above this many shuffle partitions Spark reports only average block sizes, which hides a hot key
+# from adaptive execution, unless this setting keeps the true size of blocks that stand out.
+ACCURATE_PARTITIONS = 2_000
+ACCURATE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 # No result depends on these settings; they only make the jobs faster.
 SETTINGS = {
-    # Above 2,000 shuffle partitions Spark reports only average block sizes, which hides a hot key
-    # from adaptive execution. This keeps the true size of blocks that stand out.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    ACCURATE_BLOCKS: "5",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting once every partition of one join side is measured to be this small.
@@ -39,7 +43,33 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in unset_among(spark, one_machine_settings(spark)).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def one_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One partition per core even for a few megabytes; nothing on a cluster."""
+    if not runs_locally(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` on which the session has made no choice."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+def warn_if_blind_to_skew(spark: SparkSession) -> None:
+    """For sessions built elsewhere, since the setting cannot be changed once they run."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > ACCURATE_PARTITIONS and float(spark.conf.get(ACCURATE_BLOCKS, "-1")) <= 0:
+        warnings.warn(f"Set {ACCURATE_BLOCKS}=5, or Spark will not split hot keys.", stacklevel=2)
 
 
 def runs_locally(spark: SparkSession) -> bool:

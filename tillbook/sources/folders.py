@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import TABLES, Shop
+from tillbook.session import warn_if_blind_to_skew
 from tillbook.sources.csv_files import locate_csv, read_numbered_csv
 from tillbook.sources.files import Files
 from tillbook.sources.store import Store
@@ -15,6 +16,7 @@ from tillbook.sources.store import Store
 
 def read_shop(spark: SparkSession, folder: str) -> Shop:
     """The typed tables: a store's current version, or else ``shop_<table>.parquet``."""
+    warn_if_blind_to_skew(spark)
     store = Store(spark, folder)
 
     def read(name: str) -> DataFrame:
@@ -28,6 +30,7 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
 
 def read_delivery(spark: SparkSession, folder: str, multiline: bool = True) -> Shop:
     """Numbered records of unchecked text: ``raw_<table>.parquet``, or else the CSV input."""
+    warn_if_blind_to_skew(spark)
     files = Files(spark, folder)
 
     def read(name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.lookups import with_keys
-from tillbook.session import runs_locally, using_settings
+from tillbook.session import one_machine_settings, unset_among, using_settings
 from tillbook.sources.store import Draft, Snapshot, Store
 
 # State that never expires outgrows the heap, so it lives in RocksDB unless the session chose.
@@ -157,13 +157,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(write_once)
         )
-        with using_settings(self.spark, self._unset_defaults()):
+        # State partitions are never merged, so Spark's default of 200 would swamp one machine.
+        defaults = STATE_DEFAULTS | one_machine_settings(self.spark)
+        with using_settings(self.spark, unset_among(self.spark, defaults)):
             return writer.start()
-
-    def _unset_defaults(self) -> dict[str, str]:
-        defaults = dict(STATE_DEFAULTS)
-        if runs_locally(self.spark):
-            # State partitions are never merged, and Spark's default of 200 swamps one machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
-        return {key: defaults[key] for key in defaults if self.spark.conf.get(key, None) is None}
