@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 
 import pytest
@@ -18,7 +19,7 @@ from tillbook.streaming.customers import BuyingSpells
 from tillbook.streaming.feeds import read_feed, replay
 from tillbook.streaming.orders import OrderIngest, OrderUpsert
 from tillbook.streaming.payments import HourlyPayments, PaymentMatching
-from tillbook.streaming.sales import MonthlyKpis
+from tillbook.streaming.sales import MonthlyKpis, ReturnAlerts
 
 
 @pytest.fixture
@@ -144,6 +145,14 @@ def test_a_late_payment_record_clears_an_overdue_order(feed):
     ]
 
 
+def test_an_alert_is_raised_by_the_third_return_and_updated_by_the_fourth(feed, shop_of):
+    items = shop_of(order_items="order_item_id,product_id\na,p\nb,p").order_items
+    job, heads = partial(ReturnAlerts, items=items), "order_item_id,returned_at\n"
+    assert feed(job, returns=heads + "a,2024-01-07T23:59:59\nb,2024-01-04\nx,2024-01-04") == []
+    assert feed(job, returns=heads + "a,2024-01-01") == [("p", date(2024, 1, 1), 3, 3, 3)]
+    assert ("p", date(2024, 1, 1), 4, 4, 4) == feed(job, returns=heads + "b,2024-01-01")[-1]
+
+
 def test_folding_parts_together_changes_no_row(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("tillbook.streaming.job.FAN_IN", 2)
     job = HourlyPayments(spark, str(tmp_path))

@@ -57,6 +57,11 @@ class Output:
         return latest.select(*self.keys, "latest.*")
 
 
+def summed(*columns: str) -> tuple[str, ...]:
+    """The ``merge`` of a table whose figures add up."""
+    return tuple(f"sum({column}) AS {column}" for column in columns)
+
+
 class Batch:
     """One micro-batch's access to its job's tables."""
 

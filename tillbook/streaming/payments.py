@@ -11,7 +11,7 @@ from tillbook.model import ORDERS, PAYMENTS
 from tillbook.operators.cleaning import current_records
 from tillbook.operators.sales import completed
 from tillbook.session import materialize
-from tillbook.streaming.job import Batch, Output, StreamJob
+from tillbook.streaming.job import Batch, Output, StreamJob, summed
 
 
 class HourlyPayments(StreamJob):
@@ -25,7 +25,7 @@ class HourlyPayments(StreamJob):
         "hours",
         f"hour_start timestamp, payment_method string, payment_count bigint, amount {CENTS}",
         keys=("hour_start", "payment_method"),
-        merge=("sum(payment_count) AS payment_count", "sum(amount) AS amount"),
+        merge=summed("payment_count", "amount"),
     )
     IN_FORCE = Output("payments", f"{PAYMENTS.schema}, record_no bigint", keys=("payment_id",))
     inputs = {"raw_payments": PAYMENTS.delivery_schema}
