@@ -13,7 +13,8 @@ import pytest
 from tests.support import assert_same_rows, tuples_of
 from tillbook.operators.affinity import frequent_baskets
 from tillbook.operators.baskets import Baskets
-from tillbook.operators.network import connected_components, product_centrality
+from tillbook.operators.components import connected_components
+from tillbook.operators.network import product_centrality
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import PAIR, Baskets, both_ways, on_both_sides
+from tillbook.operators.components import connected_components
+from tillbook.operators.lookups import look_up
 from tillbook.operators.sales import sums
 from tillbook.session import materialize, materialize_as_table
 
@@ -29,55 +31,20 @@ def product_families(
         .where(f"100 * pair_orders >= {min_overlap_pct} * (baskets_a + baskets_b - pair_orders)")
         .select(*PAIR)
     )
-    members = connected_components(links)
-    families = materialize(
-        members.groupBy("component").agg(
-            F.min("product_id").alias("first"), F.count("*").alias("size")
-        )
-    )
+    members = materialize(connected_components(links).toDF("product_id", "family"))
+    sizes = materialize(members.groupBy("family").agg(F.count("*").alias("size")))
     return (
-        products.join(members.join(families, "component"), "product_id", "left")
+        products.join(look_up(members, sizes, "family", "product_id"), "product_id", "left")
         .join(both_ways(links).groupBy("product_id").count(), "product_id", "left")
         .selectExpr(
             "product_id",
-            "coalesce(first, product_id) AS family_id",
+            "coalesce(family, product_id) AS family_id",
             "coalesce(size, 1) AS family_size",
             "coalesce(count, 0) AS link_count",
         )
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each linked ``product_id`` with a ``component`` that only its connections share.
-
-    The network is contracted until no link is left: each product merges into the neighbour with
-    the lowest hash, under a new hash each time. That removes a constant share of the products per
-    pass, so even one long chain takes logarithmically many passes (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
-    """
-    merges: list[DataFrame] = []
-    while not merges or not links.isEmpty():
-        own, partner = (
-            F.struct(F.xxhash64(F.lit(len(merges)), c).alias("priority"), F.col(c).alias("id"))
-            for c in ("product_id", "partner_id")
-        )
-        winner = F.min(F.least(own, partner))["id"].alias("component")
-        merges.append(materialize_as_table(both_ways(links).groupBy("product_id").agg(winner)))
-        links = materialize(
-            on_both_sides(links, merges[-1], "component")
-            .where("component_a != component_b")
-            .select(F.least("component_a", "component_b"), F.greatest("component_a", "component_b"))
-            .toDF(*PAIR)
-            .distinct()
-        )
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("component", "merged_into"), "component", "left").select(
-            "product_id", F.coalesce("merged_into", "component").alias("component")
-        )
-    return materialize(labels)
-
-
 def product_centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each networked product's partners, summed tie weight and weighted PageRank.
 

@@ -19,6 +19,10 @@ class Files:
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(self._configuration)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
