@@ -22,12 +22,12 @@ FIELD_BYTES = 16
 
 def with_keys(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
     """The rows whose ``keys`` occur in ``listed``."""
-    return rows.join(_key_list(listed, keys), list(keys), "left_semi").select(rows.columns)
+    return rows.join(_key_list(listed, keys), list(keys), "left_semi").select(_own_columns(rows))
 
 
 def without_keys(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``listed``."""
-    return rows.join(_key_list(listed, keys), list(keys), "left_anti").select(rows.columns)
+    return rows.join(_key_list(listed, keys), list(keys), "left_anti").select(_own_columns(rows))
 
 
 def look_up(
@@ -35,9 +35,9 @@ def look_up(
 ) -> DataFrame:
     """Add its parent's columns to each row, also when one bestseller or reseller has most rows.
 
-    ``parents`` has one row per ``key``. If it is too large to broadcast, the rows of crowded keys
-    are salted by their column ``spread_by``, and only those keys' parents are repeated. Finding
-    them scans the key column of ``rows``. ``how`` is ``inner`` or ``left``.
+    ``parents`` has one row per ``key``, or a few. If it is too large to broadcast, the rows of
+    crowded keys are salted by their column ``spread_by``, and only those keys' parents are repeated.
+    Finding them scans the key column of ``rows``. ``how`` is ``inner`` or ``left``.
     """
     if _fits_broadcast(parents):
         return rows.join(F.broadcast(parents), key, how)
@@ -64,6 +64,10 @@ def look_up(
     )
 
 
+def _own_columns(rows: DataFrame) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in rows.columns]
+
+
 def _key_list(listed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     values = listed.select(*keys)
     if _fits_broadcast(values):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import InheritableThread
@@ -77,6 +79,14 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package. A cluster needs ``--py-files``."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if runs_locally(spark) and root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
