@@ -32,7 +32,7 @@ from tillbook.llm.arrays import (
     run_starts,
     substituted,
 )
-from tillbook.llm.corpus import per_text
+from tillbook.llm.corpus import per_text, python_column
 from tillbook.llm.pretokens import distinct_pieces, read_tokenizer
 from tillbook.llm.text import Texts
 
@@ -159,14 +159,13 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Per row: ``doc_id`` and the ``text`` that its ``token_ids`` spell; empty if they are null."""
 
-    @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             lengths = batch.value_lengths().fill_null(0).to_pylist()
             for rows in gathered(range(len(batch)), BATCH_TOKENS, lengths.__getitem__):
                 yield codec.decode(batch.slice(rows[0], len(rows)))
 
-    return encoded.select("doc_id", decode("token_ids").alias("text"))
+    return encoded.select("doc_id", python_column(decode, pa.string(), "token_ids").alias("text"))
 
 
 def round_trip_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

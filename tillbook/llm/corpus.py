@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillbook.llm.text import SLICE_BYTES, Texts
-from tillbook.session import materialize_as_table
+from tillbook.session import materialize_as_table, share_package
 
 
 def clean_text() -> Column:
@@ -41,8 +41,14 @@ def per_text(
         for batch in batches:
             yield from map(work, Texts.slices(batch, slice_bytes))
 
+    return python_column(run, result, clean_text())
+
+
+def python_column(run: Callable, result: pa.DataType, *inputs: Column | str) -> Column:
+    """A column that ``run`` computes, from an iterator of Arrow batches of ``inputs``."""
+    share_package(SparkSession.active())
     # Marked nondeterministic only so that the optimiser never copies the call into a filter.
-    return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()(clean_text())
+    return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()(*inputs)
 
 
 def label_sample(labels: DataFrame, column: str, max_rows: int) -> DataFrame:

@@ -1,12 +1,10 @@
 """Finding benchmark items inside documents, also when they were slightly edited.
 
 For each length that an item has, windows of that many words slide over the text and get a 64-bit
-SimHash of their words. A fingerprint is eight blocks of a byte. One within ``radius`` bits of an
-item's differs from it by at most ``radius // 8`` bits in some block, so an index of the items' blocks
-and their neighbours finds every such pair (Norouzi, Punjani and Fleet, "Fast search in Hamming
-space with multi-index hashing", 2012). Each is then verified exactly: the similarity is the share
-of the item's shingle weight that the window holds. A shingle weighs less the more items have it, so
-an instruction that all questions share convicts no text.
+SimHash of their words. A multi-index (:mod:`tillbook.llm.simhash`) finds every item whose fingerprint
+is within ``radius`` bits. Each such pair is then verified exactly: the similarity is the share of the
+item's shingle weight that the window holds. A shingle weighs less the more items have it, so an
+instruction that all questions share convicts no text.
 
 A window is not fingerprinted if it has too few benchmark shingles to pass with any item. The
 benchmark is broadcast in blocks of bounded size, each one scan, so texts are never shuffled.
@@ -29,23 +27,22 @@ from tillbook.llm.arrays import (
     bounds_of,
     find_sorted,
     from_lists,
-    mix,
     owners_of,
     ranges,
     sums_within,
 )
 from tillbook.llm.corpus import clean_text, per_text, row_identity
+from tillbook.llm.simhash import HammingIndex, SimHasher
 from tillbook.llm.text import Texts, Words, texts_of
 from tillbook.operators.lookups import look_up
 from tillbook.session import materialize_as_table
 
-BLOCKS = 8
 # Benchmark text per broadcast block. Its index takes roughly ten times as much memory.
 BENCHMARK_BYTES = 1 << 23
 # Weights are whole numbers of this many per nat, so that sums and ties are exact.
 UNITS_PER_NAT = 1000
-# Candidates are compared about this many bytes or shingles at a time.
-WORK_PER_STEP = 1 << 20
+# Candidates are verified about this many shingles at a time.
+SHINGLES_PER_STEP = 1 << 20
 
 MATCH = pa.struct(
     {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()}
@@ -68,47 +65,6 @@ class Matching:
         return as_lists(hashes.view(np.int64), bounds).take(rows)
 
 
-class SimHasher:
-    """Fingerprints of any stretch of a sequence of words, from running counts of their hash bits."""
-
-    def __init__(self, hashes: np.ndarray, longest: int):
-        bits = np.unpackbits(mix(hashes).view(np.uint8)).reshape(-1, 64)
-        # The counts may wrap around, since only differences up to ``longest`` are read.
-        kind = np.min_scalar_type(longest)
-        self._ones = np.cumulative_sum(bits, axis=0, dtype=kind, include_initial=True)
-
-    def fingerprints(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        half = (lengths // 2).astype(self._ones.dtype)[:, None]
-        return np.packbits(self._ones[starts + lengths] - self._ones[starts] > half).view(np.uint64)
-
-
-class HammingIndex:
-    """Finds, without fail, all of its fingerprints within ``radius`` bits of a given one."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // BLOCKS)
-        keys = (self._keys(fingerprints)[:, :, None] ^ flips).reshape(-1)
-        self._entries = (np.argsort(keys, kind="stable") // (BLOCKS * len(flips))).astype(np.int32)
-        self._bounds = bounds_of(np.bincount(keys, minlength=256 * BLOCKS))
-
-    def search(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The close pairs, in steps, as positions in ``wanted`` and in the index."""
-        step = max(1, WORK_PER_STEP // (BLOCKS * max(np.diff(self._bounds).max(), 1)))
-        for first in range(0, len(wanted), step):
-            keys = self._keys(wanted[first : first + step]).reshape(-1)
-            sizes = self._bounds[keys + 1] - self._bounds[keys]
-            asked = first + np.repeat(np.arange(len(keys)) // BLOCKS, sizes)
-            found = self._entries[ranges(self._bounds[keys], sizes)]
-            close = np.bitwise_count(wanted[asked] ^ self.fingerprints[found]) <= self.radius
-            count = len(self.fingerprints)
-            yield np.divmod(np.unique(asked[close] * count + found[close]), count)
-
-    @staticmethod
-    def _keys(fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints.view(np.uint8).reshape(-1, BLOCKS) + 256 * np.arange(BLOCKS)
-
-
 class BenchmarkIndex:
     """One block of a benchmark: rows of ``item_ids``, ``text``, ``shingles`` and their ``weights``."""
 
@@ -184,7 +140,7 @@ class BenchmarkIndex:
             if not len(rows):
                 continue
             for asked, found in index.search(hasher.fingerprints(rows, ends[rows] - region[rows])):
-                step = max(1, WORK_PER_STEP // length)
+                step = max(1, SHINGLES_PER_STEP // length)
                 for first in range(0, len(asked), step):
                     close = rows[asked[first : first + step]]
                     yield items[found[first : first + step]], region[close], ends[close]

@@ -17,33 +17,27 @@ No candidate is capped or sampled. Shingles are compared by their 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import as_binaries, as_structs, gathered, mix, run_starts, sums_within
+from tillbook.llm.arrays import as_structs, mix, sums_within
+from tillbook.llm.block_join import neighbourhoods
 from tillbook.llm.corpus import clean_text, per_text, row_identity
-from tillbook.llm.parity import Similarity, block_keys, verified_links
-from tillbook.llm.text import Texts, sliced_rows, texts_of
+from tillbook.llm.parity import Similarity, verified_links
+from tillbook.llm.text import Texts, texts_of
 from tillbook.operators.components import connected_components
 from tillbook.operators.lookups import look_up, with_keys, without_keys
 from tillbook.session import materialize_as_table
 
-# Blocks travel packed, in a row per shard for about this many blocks of a task.
-BLOCKS_PER_SHIPMENT = 1 << 20
-# There are as many shards as give each the blocks of about this many shingles.
-SHINGLES_PER_SHARD = 1 << 19
-# A key that a shipment holds twice this often is spread over shards, in parts at least this large.
-CROWD = 16
 # A piece of a neighbourhood has about this many documents, or fewer of more than this many shingles.
 PIECE_DOCS, USUAL_SHINGLES = 1024, 512
 
 PROFILE = pa.struct({"n_shingles": pa.int64(), "high": pa.int64(), "low": pa.int64()})
-PACKED = {"key": np.int64, "doc_id": np.int64, "spare": np.int32}
 
 
 class JaccardJoin:
@@ -70,12 +64,10 @@ class JaccardJoin:
         )
         texts = without_keys(docs.select("*", row_identity()), needless, "identity")
         (shingles,) = distinct.agg(F.sum("n_shingles")).first()
-        blocks = _shared_blocks(texts, similarity, 1 + (shingles or 0) // SHINGLES_PER_SHARD)
+        housed = neighbourhoods(texts, similarity, shingles or 0)
         weight = F.greatest(F.col("n_shingles") / USUAL_SHINGLES, F.lit(1.0)).alias("weight")
         self._members = materialize_as_table(
-            _neighbourhoods(_rarest(blocks)).join(
-                distinct.select("doc_id", "identity", weight), "doc_id"
-            )
+            housed.join(distinct.select("doc_id", "identity", weight), "doc_id")
         )
         self._texts = materialize_as_table(
             with_keys(docs.select("*", row_identity()), self._members, "identity").select(
@@ -87,6 +79,10 @@ class JaccardJoin:
         """Per document: ``doc_id``, ``n_shingles`` and ``representative``, the first with its set."""
         return self._documents.select("doc_id", "n_shingles", "representative")
 
+    def candidates(self) -> DataFrame:
+        """The representatives that the sketches could not clear: ``doc_id`` and each ``home``."""
+        return self._members.select("doc_id", "home")
+
     def links(self) -> DataFrame:
         """Every linked pair of representatives once: ``doc_id``, a greater ``other_id``, ``jaccard``.
 
@@ -96,6 +92,21 @@ class JaccardJoin:
         columns = "doc_id long, other_id long, jaccard double"
         return self._per_tile(self._crossed_pieces(members), _all_links, columns).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id`` and ``n_links``, copies included. It costs what :meth:`links` does."""
+        members = self.membership()
+        sizes = materialize_as_table(members.groupBy("representative").agg(F.count("*").alias("size")))
+        ends = materialize_as_table(self.links()).selectExpr(
+            "stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)"
+        )
+        counts = materialize_as_table(
+            sizes.selectExpr("representative", "size - 1 AS n_links")
+            .union(look_up(ends, sizes, "representative", "own").select("own", "size"))
+            .groupBy("representative")
+            .agg(F.sum("n_links").alias("n_links"))
+        )
+        return look_up(members, counts, "representative", "doc_id").select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
         pieces = F.ceil(F.sum("weight") / self.piece_docs).alias("pieces")
@@ -193,100 +204,6 @@ def _with_representatives(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _shared_blocks(texts: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
-    """The blocks that occur more than once: ``key``, ``doc_id``, ``spare`` and ``frequency``."""
-    packed = texts.select("doc_id", clean_text()).mapInArrow(
-        partial(_pack_blocks, similarity, shards),
-        "shard long, key binary, doc_id binary, spare binary",
-    )
-    blocks = materialize_as_table(
-        packed.groupBy("shard").applyInArrow(
-            _unpack_shared, "key long, doc_id long, spare int, frequency long"
-        )
-    )
-    # Only a key this frequent within a shard can have further parts in other shards.
-    spread = blocks.where(F.col("frequency") >= CROWD).drop("frequency")
-    totals = materialize_as_table(spread.groupBy("key").agg(F.count("*").alias("frequency")))
-    whole = blocks.where(F.col("frequency") < CROWD)
-    return whole.unionByName(look_up(spread, totals, "key", "doc_id"))
-
-
-def _pack_blocks(
-    similarity: Similarity, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    blocks = (
-        (keys, rows["doc_id"].to_numpy()[owners], spare)
-        for rows, texts in sliced_rows(batches)
-        for keys, owners, spare in block_keys(similarity.sets(texts), similarity)
-    )
-    for shipment in gathered(blocks, BLOCKS_PER_SHIPMENT, lambda columns: len(columns[0])):
-        columns = [np.concatenate(parts) for parts in zip(*shipment)]
-        shard = _shards_of(columns[0], columns[1], shards)
-        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        starts = run_starts(shard[order])
-        bounds = np.append(starts, len(order))
-        packed = (as_binaries(column[order], bounds * column.itemsize) for column in columns)
-        yield pa.record_batch({"shard": shard[order[starts]], **dict(zip(PACKED, packed))})
-
-
-def _shards_of(keys: np.ndarray, doc_ids: np.ndarray, shards: int) -> np.ndarray:
-    """A block goes to its key's shard, but of a hot key only enough to mark it as frequent there."""
-    address = keys.view(np.uint64) >> 1
-    ordered = np.sort(keys)
-    reach = 2 * CROWD - 1
-    hot = np.flatnonzero(np.isin(keys, np.unique(ordered[reach:][ordered[reach:] == ordered[:-reach]])))
-    hot = hot[np.argsort(keys[hot], kind="stable")]
-    first = np.searchsorted(keys[hot], keys[hot])
-    surplus = np.arange(len(hot)) - first >= CROWD
-    address[hot[surplus]] += mix(doc_ids[hot[first[surplus]]].view(np.uint64))
-    return (address % np.uint64(shards)).view(np.int64)
-
-
-def _unpack_shared(shard: pa.Table) -> pa.Table:
-    columns = {
-        name: np.frombuffer(b"".join(shard[name].to_pylist()), kind) for name, kind in PACKED.items()
-    }
-    order = np.argsort(columns["key"])
-    counts = np.diff(run_starts(columns["key"][order]), append=len(order))
-    frequency = np.repeat(counts, counts)
-    shared = {name: column[order[frequency > 1]] for name, column in columns.items()}
-    return pa.table({**shared, "frequency": frequency[frequency > 1]})
-
-
-def _rarest(blocks: DataFrame) -> DataFrame:
-    """Drop each sketch's spare blocks, the most frequent first.
-
-    All sketches rank blocks in the same order. Before the rarest block that two linked sets share,
-    each has at most ``d`` others, so both keep that one.
-    """
-    sketch = Window.partitionBy("doc_id", F.col("key").bitwiseAND(1))
-    commonness = F.dense_rank().over(sketch.orderBy(F.desc("frequency"), "key"))
-    ranked = blocks.withColumn("commonness", commonness)
-    return materialize_as_table(ranked.where("commonness > spare").select("key", "doc_id"))
-
-
-def _neighbourhoods(blocks: DataFrame) -> DataFrame:
-    """Rows of ``home`` and ``doc_id``, such that all documents of a bucket share a home.
-
-    A bucket's home is the least id in any bucket that overlaps it. Of buckets with the same members,
-    known by a 128-bit digest, one is enough.
-    """
-    digest = (F.sum(F.xxhash64(F.lit(half), "doc_id").cast("decimal(20)")) for half in (0, 1))
-    buckets = materialize_as_table(
-        blocks.groupBy("key")
-        .agg(F.min("doc_id").alias("least"), F.max("doc_id"), F.struct(*digest).alias("digest"))
-        .where("least < `max(doc_id)`")
-        .groupBy("least", "digest")
-        .agg(F.min("key").alias("key"))
-        .drop("digest")
-    )
-    members = materialize_as_table(look_up(blocks, buckets, "key", "doc_id"))
-    nearest = members.groupBy("doc_id").agg(F.min("least").alias("nearest"))
-    homes = members.join(nearest, "doc_id").groupBy("key").agg(F.min("nearest").alias("home"))
-    housed = look_up(members, materialize_as_table(homes), "key", "doc_id")
-    return housed.select("home", "doc_id").distinct()
-
-
 def _merged_components(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """For each component of a tile that its links join to a smaller one, the smallest such."""
     before = tile["component"].to_numpy()

@@ -6,6 +6,8 @@ A data folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``sou
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ from tillbook.operators.lookups import with_keys
 from tillbook.session import scratch_folder
 
 
+def plain_sql(name: str) -> str:
+    """DuckDB SQL that states the result of a query, for those that SQL can express."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -58,7 +65,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that came earlier in the corpus."""
-    return dedup_lines(read_table(spark, data_dir, "documents"))
+    return dedup_lines(read_table(spark, data_dir, "documents")).drop("removed")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -76,9 +83,9 @@ def token_file_contents(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum."""
-    files = TokenFiles(spark, output or scratch_folder(spark, "tokens"))
-    files.write(read_table(spark, data_dir, "documents"), tokenizer)
-    return files.documents().selectExpr(
+    tokens = TokenFiles(spark, output or scratch_folder(spark, "tokens"))
+    tokens.write(read_table(spark, data_dir, "documents"), tokenizer)
+    return tokens.documents().selectExpr(
         "doc_id", "start", "n_tokens", "crc32(packed_ids) AS ids_crc32"
     )
 

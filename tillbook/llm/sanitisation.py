@@ -22,15 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from tillbook.llm.arrays import HashSet, as_lists, as_structs, distinct_within, gathered, ranges
-from tillbook.llm.corpus import clean_text, per_text, row_identity
+from tillbook.llm.corpus import clean_text, per_text, python_column, row_identity
 from tillbook.llm.identifiers import Span, entity_of, find_identifiers
 from tillbook.llm.text import Texts, Words, sliced_rows, texts_of
 from tillbook.operators.lookups import look_up, with_keys
-from tillbook.session import materialize_as_table
+from tillbook.session import materialize_as_table, share_package
 
 REMOVED = "[REMOVED]"
 # In the table of counts, this stands for "whichever entity" or "whichever term".
@@ -80,7 +79,6 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "stem_is_safe"))).alias("terms"))
     )
 
-    @F.arrow_udf(from_arrow_type(SANITISED))
     def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         named = (pa.record_batch(list(columns), ["text", "terms"]) for columns in batches)
         for rows, texts in sliced_rows(named):
@@ -89,13 +87,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     return (
         look_up(docs.select("*", row_identity()), by_document, "identity", "identity", "left")
-        .select("doc_id", rewrite(clean_text(), "terms").alias("result"))
+        .select("doc_id", python_column(rewrite, SANITISED, clean_text(), "terms").alias("result"))
         .select("doc_id", "result.*")
     )
 
 
 def risky_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each risky word's hash as ``term``, its greatest ``disclosure``, and ``stem_is_safe``."""
+    share_package(docs.sparkSession)
     counts = materialize_as_table(
         docs.select(clean_text())
         .mapInArrow(partial(_count, policy), "entity long, term long, stem long, n long")

@@ -40,7 +40,7 @@ from tillbook.llm.corpus import clean_text
 from tillbook.llm.pretokens import distinct_pieces, read_tokenizer
 from tillbook.llm.text import Texts, sliced_rows
 from tillbook.operators.ordering import ranked
-from tillbook.session import materialize_as_table
+from tillbook.session import materialize_as_table, share_package
 from tillbook.sources.files import Files
 
 SEGMENT_TOKENS = 1 << 20
@@ -77,6 +77,7 @@ class TokenFiles:
     """The token files in ``folder``, which both Spark and PyArrow must be able to reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        share_package(spark)
         self.spark, self._files = spark, Files(spark, folder)
         self.folder = self._files.qualified(folder)
 
