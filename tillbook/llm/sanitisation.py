@@ -8,6 +8,7 @@ that entity (Sánchez and Batet, "C-sanitized: a privacy model for document reda
 sanitization", 2016). It is generalised to its stem if the stem is safe, and removed otherwise.
 
 Probabilities are shares of all documents of the corpus, counted in each task before the shuffle.
+Near copies are one sighting of an entity, or a much-copied page would condemn its ordinary words.
 The risky terms stay a table. Only a bitmap of fixed size is broadcast, to choose the words that
 are looked up in it.
 """
@@ -34,6 +35,7 @@ from tillbook.session import materialize_as_table, share_package
 REMOVED = "[REMOVED]"
 # In the table of counts, this stands for "whichever entity" or "whichever term".
 ANY = 0
+COUNT_COLUMNS = ["family", "entity", "term", "stem", "n"]
 TERMS_PER_COUNT = 1 << 21
 BITMAP_BITS = 26
 
@@ -47,8 +49,9 @@ class Policy:
     """When a term is risky.
 
     A term occurs with an entity in a document if it stands within ``context_words`` of a mention.
-    It is risky if it does so in ``min_support`` documents and discloses ``max_disclosure`` or more
-    of the entity's information. Its stem is the whole characters in its first ``stem_bytes`` bytes.
+    It is risky if it discloses ``max_disclosure`` or more of the entity's information, and either has
+    ``min_support`` such sightings or occurs in no other document. Its stem is the whole characters
+    in its first ``stem_bytes`` bytes.
     """
 
     protected_words: tuple[str, ...] = ()
@@ -97,22 +100,25 @@ def risky_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     share_package(docs.sparkSession)
     counts = materialize_as_table(
         docs.select(clean_text())
-        .mapInArrow(partial(_count, policy), "entity long, term long, stem long, n long")
-        .groupBy("entity", "term", "stem")
+        .mapInArrow(partial(_count, policy), ", ".join(f"{name} long" for name in COUNT_COLUMNS))
+        .groupBy("entity", "term", "stem", "family")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= policy.min_support)
+        .groupBy("entity", "term", "stem")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("sightings"))
     )
     entity, term = F.col("entity"), F.col("term")
     (total,) = counts.where((entity == ANY) & (term == ANY)).agg(F.sum("n")).first()
     pairs = counts.where((entity != ANY) & (term != ANY))
-    entities = counts.where(term == ANY).selectExpr("entity", "n AS with_entity")
+    entities = counts.where(term == ANY).selectExpr("entity", "sightings AS with_entity")
     terms = counts.where(entity == ANY).selectExpr("term", "n AS with_term")
     pairs = look_up(pairs, materialize_as_table(with_keys(terms, pairs, "term")), "term", "entity")
 
     information = F.log((total or 1) / F.col("with_entity"))
-    mutual = F.log(F.col("n") / F.col("with_term")) + information
+    sightings, elsewhere = F.col("sightings"), F.col("with_term") - F.col("n")
+    mutual = F.log(sightings / (sightings + elsewhere)) + information
     revealing = materialize_as_table(
         look_up(pairs, entities, "entity", "term")
+        .where((sightings >= policy.min_support) | (elsewhere == 0) | (F.col("stem") == ANY))
         .groupBy("term", "stem")
         .agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
         .where(F.col("disclosure") >= policy.max_disclosure)
@@ -139,12 +145,13 @@ def _count(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield terms, _co_occurrences(words, stems, mentions, policy.context_words)
 
     def batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([*keys.view(np.int64), counts], ["entity", "term", "stem", "n"])
+        return pa.record_batch([*keys.view(np.int64), counts], COUNT_COLUMNS)
 
     for held in gathered(per_slice(), TERMS_PER_COUNT, lambda both: both[0].size + both[1].size):
         terms, pairs = map(np.concatenate, zip(*held))
         terms, counts = np.unique(terms, return_counts=True)
-        yield batch(np.stack(np.broadcast_arrays(np.uint64(ANY), terms, np.uint64(ANY))), counts)
+        anything = np.full(len(terms), ANY, np.uint64)
+        yield batch(np.stack([anything, anything, terms, anything]), counts)
         yield batch(pairs.T.copy(), np.ones(len(pairs), np.int64))
 
 
@@ -167,7 +174,7 @@ def _mentions(texts: Texts, words: Words, protected: HashSet) -> np.ndarray:
 
 
 def _co_occurrences(words: Words, stems: np.ndarray, mentions: np.ndarray, reach: int) -> np.ndarray:
-    """Rows of entity, term and its stem, once per text. Words inside any mention are no context."""
+    """Per text, rows of its family, entity, term and stem. Words in a mention are no context."""
     texts, first, end = (mentions[:, column].astype(np.int64) for column in (0, 2, 3))
     outside = np.ones(len(words), bool)
     outside[ranges(first, end - first)] = False
@@ -180,7 +187,9 @@ def _co_occurrences(words: Words, stems: np.ndarray, mentions: np.ndarray, reach
         np.column_stack([owners, words.hashes[near], stems[near]]),
         np.column_stack([owners, stems[near], np.full(len(near), ANY, np.uint64)]),
     ]
-    return np.unique(np.concatenate(rows), axis=0)[:, 1:]
+    distinct = np.unique(np.concatenate(rows), axis=0)
+    distinct[:, 0] = words.min_hashes()[distinct[:, 0]]
+    return distinct
 
 
 def _bitmap_of(risky: DataFrame) -> np.ndarray:

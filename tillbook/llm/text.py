@@ -155,10 +155,20 @@ class Words:
 
     def shingle_sets(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's sorted distinct shingles, with bounds. Fewer words make a single shingle."""
+        hashes, places = self._counted_shingles(size)
+        return distinct_within(hashes, np.searchsorted(places, self.bounds))
+
+    def min_hashes(self, size: int = 5) -> np.ndarray:
+        """Each text's lowest shingle hash, which its copies share, and its near copies mostly."""
+        hashes, places = self._counted_shingles(size)
+        lowest = np.full(len(self.counts), np.iinfo(np.uint64).max, np.uint64)
+        np.minimum.at(lowest, self.owners[places], hashes)
+        return lowest
+
+    def _counted_shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         hashes, counted = self.shingles(size)
         counted[self.bounds[:-1][self.counts > 0]] = True
-        kept = np.flatnonzero(counted)
-        return distinct_within(hashes[kept], np.searchsorted(kept, self.bounds))
+        return hashes[counted], np.flatnonzero(counted)
 
 
 def texts_of(strings: Iterable[str]) -> Texts:

@@ -197,11 +197,7 @@ def _terms(words: Words) -> list[np.ndarray]:
 
 
 def _min_hashes(texts: Texts) -> pa.Array:
-    """Each text's lowest shingle hash, which its near copies mostly share."""
-    words = texts.spaced_words()
-    lowest = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, words.owners, words.shingles(5)[0].view(np.int64))
-    return pa.array(lowest)
+    return pa.array(texts.spaced_words().min_hashes().view(np.int64))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
