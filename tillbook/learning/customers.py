@@ -23,12 +23,14 @@ YEAR_DAYS = 364
 PACE = "frequency / (tenure_days + 30)"
 HABIT_FEATURES = (
     "log1p(recency_days)",
-    f"least(recency_days / {YEAR_DAYS}, 1)",
+    f"recency_days / (recency_days + {YEAR_DAYS})",
     f"log1p((recency_days - 1) * {PACE})",
-    f"log1p(least(tenure_days, 2 * {YEAR_DAYS}))",
+    f"log(tenure_days / (tenure_days + {YEAR_DAYS}))",
     "1 / frequency",
     "recent_orders / frequency",
 )
+# Buyers' order counts scatter more widely than Poisson counts do, and a reseller's most of all.
+ORDER_VARIANCE_POWER = 1.5
 # A buyer's mean order value is blended with the shop's, as if they had this many average orders.
 PRIOR_ORDERS = 5
 # At this many recent orders, a buyer's own recent revenue counts as much as the model. The model
@@ -61,9 +63,8 @@ def forecast_customer_value(order_revenue: DataFrame, cutoff: date, days: int =
         "sum(IF(age <= 0, revenue, 0)) AS actual_revenue",
     )
     first_guess = F.expr(f"(recent_orders + {days} * {PACE}) / 2")
-    orders = fit_count(
-        buyers.where("rewound > 0"), F.col("future_orders"), HABIT_FEATURES, first_guess
-    )
+    examples, label = buyers.where("rewound > 0"), F.col("future_orders")
+    orders = fit_count(examples, label, HABIT_FEATURES, first_guess, ORDER_VARIANCE_POWER)
     current = buyers.where("rewound = 0")
     shop_value = current.selectExpr("double(sum(monetary)) / sum(frequency)").scalar()
     value = (F.col("monetary") + shop_value * PRIOR_ORDERS) / (F.col("frequency") + PRIOR_ORDERS)

@@ -15,21 +15,24 @@ from tillbook.session import materialize
 # weekdays out of the level, and give each weekday the same say in the pattern.
 LEVEL_DAYS = 4 * 7
 PATTERN_DAYS = 52 * 7
-# A day counts only up to this many times the median of its weekday in a stretch of five weeks.
-SALE_DAY_FACTOR = 1.25
 STRETCH_DAYS = 5 * 7
 
 
-def forecast_demand(category_days: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
+def forecast_demand(
+    category_days: DataFrame, cutoff: date, days: int = 28, sale_day_factor: float = 1.25
+) -> DataFrame:
     """Forecast each category's units on the ``days`` from ``cutoff`` on.
 
     A forecast is the category's recent level times the whole shop's pattern of weekdays, which is
-    far less noisy than a small category's own. Past sale days are damped first, so that they do
-    not inflate either. The level does not follow seasons, so this suits weeks rather than months.
+    far less noisy than a small category's own. The level does not follow seasons, so this suits
+    weeks rather than months.
+
+    So that past sale days inflate neither, a day counts only up to ``sale_day_factor`` times the
+    median of its weekday in a stretch of five weeks. With ``math.inf`` every day counts in full.
     """
     day = F.datediff("sales_date", day_literal(cutoff)).alias("day")
     daily = materialize(category_days.select("category", day, "units"))
-    history = _without_sale_peaks(daily.where("day < 0"))
+    history = _without_sale_peaks(daily.where("day < 0"), sale_day_factor)
 
     weekdays = history.where(F.col("day") >= -PATTERN_DAYS).agg(
         F.array(
@@ -55,11 +58,11 @@ def forecast_demand(category_days: DataFrame, cutoff: date, days: int = 28) -> D
     )
 
 
-def _without_sale_peaks(history: DataFrame) -> DataFrame:
+def _without_sale_peaks(history: DataFrame, factor: float) -> DataFrame:
     """Scale down the days on which the whole shop sold unusually much for the weekday."""
     units = F.greatest("units", F.lit(0))
     alike = Window.partitionBy(F.pmod("day", F.lit(7)), F.floor(F.col("day") / STRETCH_DAYS))
-    allowed = F.try_divide(F.median("sold").over(alike) * SALE_DAY_FACTOR, "sold")
+    allowed = F.try_divide(F.median("sold").over(alike) * factor, "sold")
     # The factor is a decimal, so that the sums that follow do not depend on row order.
     factors = (
         history.groupBy("day")

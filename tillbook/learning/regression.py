@@ -12,82 +12,72 @@ from pyspark.sql import functions as F
 
 from tillbook.session import materialize
 
-# With fewer events than this for each feature, only the intercept is fitted.
-EVENTS_PER_FEATURE = 5
-# Just enough ridge penalty to keep collinear features solvable.
+# Just enough penalty to keep collinear features solvable.
 RIDGE = 1e-4
-# No example of a count weighs more than this many events, or one reseller would decide the fit.
-MAX_EVENTS = 50
-# Examples are tallied on a grid with this many steps per unit of a feature. The passes of the fit
-# then run over the grid's cells, whose number stops growing long before the data does.
-GRID_STEPS = 20
 
 
 def fit_probability(
-    examples: DataFrame, label: Column, features: Sequence[str], odds: Column | None = None
+    examples: DataFrame,
+    label: Column,
+    features: Sequence[str],
+    odds: Column | None = None,
+    ridge: float = RIDGE,
 ) -> Column:
     """Logistic regression of a boolean ``label`` on SQL ``features``, which are logs or shares.
 
     Given a first guess at the ``odds``, the features correct that by a factor.
     """
     offset = F.lit(0.0) if odds is None else F.log(odds)
-    return 1 / (1 + F.exp(-offset - _fit(examples, label, features, "binomial", offset)))
+    model = GeneralizedLinearRegression(family="binomial", regParam=ridge)
+    return 1 / (1 + F.exp(-offset - _fit(model, examples, label, features, offset)))
 
 
-def fit_count(examples: DataFrame, label: Column, features: Sequence[str], guess: Column) -> Column:
-    """Poisson regression of a count, as a factor on a positive first ``guess``."""
-    return guess * F.exp(_fit(examples, label, features, "poisson", F.log(guess)))
-
-
-def _fit(
-    examples: DataFrame, label: Column, features: Sequence[str], family: str, offset: Column
+def fit_count(
+    examples: DataFrame,
+    label: Column,
+    features: Sequence[str],
+    guess: Column,
+    variance_power: float = 1.0,
+    ridge: float = RIDGE,
 ) -> Column:
-    """The fitted linear predictor, without the offset."""
-    inputs = [F.expr(f"double({feature})") for feature in features]
-    cells = materialize(_tally(examples, label, inputs, offset))
-    seen = cells.selectExpr(
-        "coalesce(sum(IF(label > 0, count, 0)), 0) AS events",
-        "coalesce(sum(IF(label = 0, count, 0)), 0) AS others",
-        "coalesce(sum(weight * label), 0) AS observed",
-        "coalesce(sum(weight * exp(offset)), 0) AS guessed",
-    ).first()
-    if min(seen.events, seen.others) < EVENTS_PER_FEATURE * len(features):
-        against = seen.others if family == "binomial" else seen.guessed
-        intercept, slopes = math.log((seen.observed + 1) / (against + 1)), []
-    else:
-        model = GeneralizedLinearRegression(
-            family=family,
-            offsetCol="offset",
-            weightCol="weight",
-            regParam=RIDGE,
-            tol=1e-3,
-            aggregationDepth=3,
-        ).fit(cells)
-        intercept, slopes = model.intercept, model.coefficients.tolist()
-    # Tasks finish in any order, which moves the last bits of a sum. Rounding makes reruns agree.
-    terms = (round(slope, 8) * value for slope, value in zip(slopes, inputs))
-    return sum(terms, F.lit(round(intercept, 8)))
+    """Log-linear regression of a count, as a factor on a positive first ``guess``.
 
+    A count's variance is taken to grow as its mean to the ``variance_power``. At 1 this is Poisson
+    regression. Towards 2, large counts are expected to stray further, and so sway the fit less.
+    """
+    model = GeneralizedLinearRegression(
+        family="tweedie", variancePower=variance_power, linkPower=0.0, regParam=ridge
+    )
+    return guess * F.exp(_fit(model, examples, label, features, F.log(guess)))
 
-def _tally(examples: DataFrame, label: Column, inputs: list[Column], offset: Column) -> DataFrame:
-    """One weighted row per label and occupied cell of the grid."""
 
-    def on_grid(value: Column) -> Column:
-        return F.rint(value * GRID_STEPS) / GRID_STEPS
+def _fit(
+    model: GeneralizedLinearRegression,
+    examples: DataFrame,
+    label: Column,
+    features: Sequence[str],
+    offset: Column,
+) -> Column:
+    """The linear predictor without the offset, fitted on all examples as they are.
 
-    return (
-        examples.groupBy(
+    Without examples, or if all have one label, there is nothing for features to explain. The result
+    is then the smoothed ratio of what was observed to what stands against it.
+    """
+    inputs = [F.expr(f"double({feature})") for feature in features]
+    rows = materialize(
+        examples.select(
             label.cast("double").alias("label"),
-            on_grid(offset).alias("offset"),
-            F.array(*map(on_grid, inputs)).alias("features"),
-        )
-        .count()
-        .withColumns(
-            {
-                "features": array_to_vector("features"),
-                "weight": F.expr(
-                    f"count * {MAX_EVENTS} / greatest(label, exp(offset), {MAX_EVENTS})"
-                ),
-            }
+            offset.alias("offset"),
+            array_to_vector(F.array(*inputs)).alias("features"),
         )
     )
+    against = "1 - label" if model.getFamily() == "binomial" else "exp(offset)"
+    varies, observed, expected = rows.selectExpr(
+        "min(label) < max(label)", "zeroifnull(sum(label))", f"zeroifnull(sum({against}))"
+    ).first()
+    if not varies:
+        return F.lit(round(math.log((observed + 1) / (expected + 1)), 8))
+    fitted = model.setParams(offsetCol="offset", tol=1e-3, aggregationDepth=3).fit(rows)
+    # Tasks finish in any order, which moves the last bits of a sum. Rounding makes reruns agree.
+    terms = (round(slope, 8) * value for slope, value in zip(fitted.coefficients.tolist(), inputs))
+    return sum(terms, F.lit(round(fitted.intercept, 8)))
