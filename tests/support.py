@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import TABLES
 from tillbook.plans import with_includes
@@ -20,7 +23,6 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -Xms1g -XX:MetaspaceSize=300m",
@@ -57,6 +59,20 @@ def plan_of(frame: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def calls_to(spark: SparkSession, method: str) -> Iterator[list[tuple[DataFrame, DataFrame]]]:
+    """Record the frame and the result of each call to a DataFrame method, to look inside a job."""
+    kind, calls = type(spark.range(0)), []
+    original = getattr(kind, method)
+
+    def recording(frame, *args, **options):
+        calls.append((frame, result := original(frame, *args, **options)))
+        return result
+
+    with patch.object(kind, method, recording):
+        yield calls
+
+
 def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Equal in any row order. Only floating-point values have a tolerance."""
     found, expected = (rows_of(r) if isinstance(r, DataFrame) else r for r in (found, expected))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shops
 from tests.support import assert_same_rows, data_folder, rows_of, sql_rows
+from tillbook.learning.recommendations import recommend_products
+from tillbook.learning.regression import fit_count, fit_probability
 from tillbook.plans import predictions
 from tillbook.plans.index import QUERIES
 
@@ -94,6 +97,20 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
 
 
+@pytest.mark.parametrize("rows", [6, 20_000])
+def test_a_count_without_zeros_is_fitted_on_its_features_at_any_size(spark, rows):
+    examples = spark.range(rows).selectExpr("id % 2 * 1.01 AS x", "IF(id % 2 = 0, 1, 300) AS y")
+    mean = fit_count(examples, F.col("y"), ["x"], guess=F.lit(1.0))
+    for label, predicted in examples.select("y", mean).distinct().collect():
+        assert predicted == pytest.approx(label, rel=0.2)
+
+
+def test_a_rare_outcome_is_fitted_on_its_features(spark):
+    examples = spark.range(20).selectExpr("id % 2 AS x", "id IN (0, 1, 3, 5) AS y")
+    chances = dict(examples.select("x", fit_probability(examples, F.col("y"), ["x"])).collect())
+    assert chances == pytest.approx({0: 0.1, 1: 0.3}, abs=0.01)
+
+
 def test_lapse_prediction(spark, folder):
     rows = backtest(spark, folder, "lapse_prediction")
     to_beat = area_under_curve(rows.lapsed, rows.simple)
@@ -187,6 +204,21 @@ def test_recommendations_when_customers_own_most_of_the_catalogue(spark, awkward
     check_recommendations(spark, awkward_dir)
 
 
+def test_two_orders_of_100_000_products_back_a_rule_without_being_paired(spark, shop_of):
+    shop = shop_of(
+        orders="order_id,customer_id\nbulk0,dealer0\nbulk1,dealer1\nboth,c\none,newcomer",
+        order_items="order_id,product_id\nboth,7\nboth,99999\none,7",
+    )
+    bulk = spark.range(200_000).selectExpr(
+        "'bulk' || id % 2 order_id", "string(id div 2) product_id"
+    )
+    items = shop.order_items.unionByName(bulk, allowMissingColumns=True)
+    picks = recommend_products(shop.orders, items, date(2025, 1, 1))
+    (best,) = rows_of(picks.where("customer_id = 'newcomer' AND pick_rank = 1"))
+    # Three shared baskets of the four with product 7, damped by five; and three of four buyers.
+    assert (best["product_id"], best["score"]) == ("99999", pytest.approx(3 / 9 + 0.3 * 3 / 4))
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_models_score_every_row_of_an_awkward_shop(spark, awkward_dir, name):
     backtest(spark, awkward_dir, name)

@@ -20,9 +20,6 @@ from tillbook.operators.ordering import ranked, top_per_group
 from tillbook.operators.sales import completed, sales_lines
 from tillbook.session import materialize
 
-# A rule needs this many shared baskets and this confidence to be more than coincidence.
-MIN_RULE_ORDERS = 2
-MIN_CONFIDENCE = 0.02
 # Confidence is damped as if a product had been in this many more baskets.
 DAMPING_BASKETS = 5
 POPULARITY_WEIGHT = 0.3
@@ -31,19 +28,30 @@ PAGE = 1_000
 
 
 def recommend_products(
-    orders: DataFrame, items: DataFrame, cutoff: date, picks: int = 10
+    orders: DataFrame,
+    items: DataFrame,
+    cutoff: date,
+    picks: int = 10,
+    min_rule_orders: int = 2,
+    min_confidence: float = 0.02,
 ) -> DataFrame:
-    """The ``picks`` best products that each buyer did not yet own at ``cutoff``, and others did."""
+    """The ``picks`` best products that each buyer did not yet own at ``cutoff``, and others did.
+
+    To be more than coincidence, a rule needs ``min_rule_orders`` shared baskets and
+    ``min_confidence``. Bulk orders count towards both, but a pair that only wholesalers ever bought
+    together makes no rule, since an order of half the catalogue says nothing about any two
+    products.
+    """
     history = orders.where(F.col("ordered_at") < utc_midnight(cutoff))
     owned = materialize(sales_lines(history, items).select("customer_id", "product_id").distinct())
     owners = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
     chart = _popularity_chart(owned, owners.count())
 
-    rules = _rules(Baskets.of(items, completed(history))).join(
-        chart.selectExpr("product_id AS partner_id", "popularity"), "partner_id"
-    )
-    shelves = look_up(owned, owners, "customer_id", "product_id")
-    by_rule = shelves.join(rules, "product_id").selectExpr(
+    rules = _rules(Baskets.of(items, completed(history)), min_rule_orders, min_confidence)
+    popularity = chart.selectExpr("product_id AS partner_id", "popularity")
+    rules = materialize(look_up(materialize(rules), popularity, "partner_id", "product_id"))
+    shelves = materialize(look_up(owned, owners, "customer_id", "product_id"))
+    by_rule = look_up(shelves, rules, "product_id", "customer_id").selectExpr(
         "customer_id", "owned", "partner_id AS product_id", "popularity", "confidence"
     )
     # A customer's candidates meet in one task per page of products owned. That spreads a reseller
@@ -81,25 +89,26 @@ def _popularity_chart(owned: DataFrame, customers: int) -> DataFrame:
 
 def _chart_toppers(owners: DataFrame, chart: DataFrame, picks: int) -> DataFrame:
     """For each customer, enough of the chart's top to leave ``picks`` that they do not own."""
-    return (
+    wanted = (
         owners.withColumn("last", F.col("owned") + picks)
         .withColumn("page", F.expr(f"explode(sequence(1, last, {PAGE}))"))
         .repartition("customer_id", "page")
         .withColumn("position", F.expr(f"explode(sequence(page, least(page + {PAGE - 1}, last)))"))
-        .join(chart, "position")
-        .select("customer_id", "owned", "product_id", "popularity")
+    )
+    return look_up(wanted, chart, "position", "customer_id").select(
+        "customer_id", "owned", "product_id", "popularity"
     )
 
 
-def _rules(baskets: Baskets) -> DataFrame:
+def _rules(baskets: Baskets, min_orders: int, min_confidence: float) -> DataFrame:
     """The ``confidence`` that a basket with a product also holds ``partner_id``.
 
     It is a decimal, so that sums of confidences and hence ties do not depend on row order.
     """
+    pairs = both_ways(materialize(baskets.pairs(min_orders, bulk_only=False)), "pair_orders")
     return (
-        both_ways(baskets.pairs(MIN_RULE_ORDERS), "pair_orders")
-        .join(materialize(baskets.per_product()), "product_id")
-        .where(f"pair_orders >= {MIN_CONFIDENCE} * baskets")
+        look_up(pairs, materialize(baskets.per_product()), "product_id", "partner_id")
+        .where(f"pair_orders >= {min_confidence} * baskets")
         .selectExpr(
             "product_id",
             "partner_id",

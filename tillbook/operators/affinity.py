@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import PAIR, Baskets, on_both_sides
-from tillbook.operators.lookups import with_keys
+from tillbook.operators.lookups import look_up, with_keys
 from tillbook.session import materialize, materialize_as_table
 
 
 def basket_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """Pairs bought together at least ``min_orders`` times, with confidence both ways and lift."""
     counts = materialize(baskets.per_product())
-    return on_both_sides(baskets.pairs(min_orders), counts, "baskets").selectExpr(
+    return on_both_sides(materialize(baskets.pairs(min_orders)), counts, "baskets").selectExpr(
         *PAIR,
         "pair_orders",
         "pair_orders / baskets_a AS confidence_ab",
@@ -40,7 +40,7 @@ def frequent_baskets(
     singles = materialize(baskets.per_product().where(F.col("baskets") >= threshold))
     members = materialize(with_keys(baskets.members(), singles, "product_id"))
     # A set lists its products rarest first, so a bestseller ends sets instead of starting many.
-    unordered = Baskets.of(members, limit=baskets.limit).pairs(threshold)
+    unordered = materialize(Baskets.of(members, limit=baskets.limit).pairs(threshold))
     pairs = materialize(
         on_both_sides(unordered, singles, "baskets").selectExpr(
             "array(IF(baskets_a <= baskets_b, product_a, product_b)) AS stem",
@@ -80,6 +80,5 @@ def _extensions(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _holders(stems: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
     """The baskets that hold each of ``sets``, given the baskets that hold each stem."""
-    return stems.join(sets.select("stem", "product_id"), "stem").join(
-        members, ["order_id", "product_id"], "left_semi"
-    )
+    extended = look_up(stems, sets.select("stem", "product_id"), "stem", spread_by="order_id")
+    return extended.join(members, ["order_id", "product_id"], "left_semi")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.lookups import with_keys, without_keys
+from tillbook.operators.lookups import look_up, with_keys, without_keys
 from tillbook.operators.ordering import top_per_group
 from tillbook.operators.sales import sums
 from tillbook.session import materialize
@@ -30,11 +30,14 @@ def both_ways(pairs: DataFrame, *extra: str) -> DataFrame:
 
 
 def on_both_sides(pairs: DataFrame, per_product: DataFrame, *columns: str) -> DataFrame:
-    """Look ``columns`` up for both products of a pair, as ``<column>_a`` and ``<column>_b``."""
-    for side in "ab":
+    """Look ``columns`` up for both products of a pair, as ``<column>_a`` and ``<column>_b``.
+
+    Both tables may be read more than once, to find the hub products that need salting.
+    """
+    for side, other in ("ab", "ba"):
         renamed = (f"{column} AS {column}_{side}" for column in columns)
         lookup = per_product.selectExpr(f"product_id AS product_{side}", *renamed)
-        pairs = pairs.join(lookup, f"product_{side}")
+        pairs = look_up(pairs, lookup, f"product_{side}", spread_by=f"product_{other}")
     return pairs
 
 
@@ -95,12 +98,17 @@ class Baskets:
             .agg(F.count("*").alias("pair_orders"))
         )
 
-    def pairs(self, min_orders: int) -> DataFrame:
-        """The pairs that share at least ``min_orders`` baskets of any size, with that number."""
+    def pairs(self, min_orders: int, bulk_only: bool = True) -> DataFrame:
+        """The pairs that share at least ``min_orders`` baskets of any size, with that number.
+
+        Without ``bulk_only``, pairs that share no regular basket are not looked for.
+        """
         pairs = self.regular_pairs()
         if self.bulk is not None:
-            unseen = self._bulk_candidates(min_orders).withColumn("pair_orders", F.lit(0))
-            candidates = materialize(pairs.union(unseen).groupBy(*PAIR).agg(*sums("pair_orders")))
+            if bulk_only:
+                unseen = self._bulk_candidates(min_orders).withColumn("pair_orders", F.lit(0))
+                pairs = pairs.union(unseen).groupBy(*PAIR).agg(*sums("pair_orders"))
+            candidates = materialize(pairs)
             in_bulk = self.shared_bulk(candidates, needed=min_orders - F.col("pair_orders"))
             pairs = candidates.union(in_bulk).groupBy(*PAIR).agg(*sums("pair_orders"))
         return pairs.where(F.col("pair_orders") >= min_orders)
@@ -125,8 +133,9 @@ class Baskets:
                 "IF(bulk_a <= bulk_b, product_b, product_a) AS product_id",
             )
         )
+        holders = self.bulk.withColumnRenamed("product_id", "rarer")
         return (
-            probes.join(self.bulk.withColumnRenamed("product_id", "rarer"), "rarer")
+            look_up(probes, holders, "rarer", spread_by="product_id")
             .join(self.bulk, ["order_id", "product_id"], "left_semi")
             .groupBy(*PAIR)
             .agg(F.count("*").alias("pair_orders"))
@@ -138,7 +147,7 @@ class Baskets:
         Such a pair still meets after each product has left its ``min_orders - 1`` largest baskets,
         which empties the very largest ones. What remains is matched in tiles of ``limit`` products.
         """
-        members = self.bulk.join(self.bulk_sizes(), "order_id")
+        members = look_up(self.bulk, self.bulk_sizes(), "order_id", "product_id")
         largest = top_per_group(
             members, ["product_id"], [F.desc("size"), "order_id"], min_orders - 1, "place"
         )
@@ -146,7 +155,7 @@ class Baskets:
         tiling = materialize(
             remaining.groupBy("order_id").agg(F.ceil(F.count("*") / self.limit).alias("tiles"))
         )
-        tiled = remaining.join(tiling, "order_id").selectExpr(
+        tiled = look_up(remaining, tiling, "order_id", "product_id").selectExpr(
             "order_id",
             "product_id",
             "pmod(xxhash64(product_id), tiles) AS own",

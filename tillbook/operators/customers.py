@@ -146,11 +146,16 @@ def winback_audience(
     wishes = shelves.groupBy("customer_id").agg(
         _favourite_category(), F.min_by(best_lacking, _preference()).alias("position")
     )
-    offers = chart.toDF("offer_product_id", "favourite_category", "position")
-    return (
-        lapsed.join(wishes, "customer_id", "left")
-        .join(offers, ["favourite_category", "position"], "left")
-        .select(*lapsed.columns, "favourite_category", "offer_product_id")
+    slot = "struct({} AS category, position) AS slot"
+    wanted = materialize(
+        lapsed.join(wishes, "customer_id", "left").selectExpr(
+            "*", slot.format("favourite_category")
+        )
+    )
+    # Most customers lack their category's bestseller, so a dozen slots hold nearly all rows.
+    offers = chart.selectExpr(slot.format("category"), "product_id AS offer_product_id")
+    return look_up(wanted, offers, "slot", "customer_id", "left").select(
+        *lapsed.columns, "favourite_category", "offer_product_id"
     )
 
 

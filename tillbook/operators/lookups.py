@@ -36,8 +36,8 @@ def look_up(
     """Add its parent's columns to each row, also when one bestseller or reseller has most rows.
 
     ``parents`` has one row per ``key``, or a few. If it is too large to broadcast, the rows of
-    crowded keys are salted by their column ``spread_by``, and only those keys' parents are repeated.
-    Finding them scans the key column of ``rows``. ``how`` is ``inner`` or ``left``.
+    crowded keys are salted by their column ``spread_by``, and only those keys' parents are
+    repeated. Finding them scans the key column of ``rows``. ``how`` is ``inner`` or ``left``.
     """
     if _fits_broadcast(parents):
         return rows.join(F.broadcast(parents), key, how)

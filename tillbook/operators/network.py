@@ -27,7 +27,7 @@ def product_families(
     """
     known = materialize(baskets.per_product().join(products, "product_id", "left_semi"))
     links = materialize(
-        on_both_sides(baskets.pairs(min_orders), known, "baskets")
+        on_both_sides(materialize(baskets.pairs(min_orders)), known, "baskets")
         .where(f"100 * pair_orders >= {min_overlap_pct} * (baskets_a + baskets_b - pair_orders)")
         .select(*PAIR)
     )
@@ -59,11 +59,10 @@ def product_centrality(baskets: Baskets, steps: int = 20, damping: float = 0.85)
         .withColumn("salts", F.ceil(F.col("partners") / TIES_PER_GROUP))
     )
     sources = nodes.selectExpr("product_id", "node AS source", "salts AS own_salts", "total_weight")
+    targets = nodes.selectExpr("product_id AS partner_id", "node", "salts")
+    outgoing = look_up(both_ways(pairs, "pair_orders"), sources, "product_id", "partner_id")
     ties = materialize(
-        both_ways(pairs, "pair_orders")
-        .join(sources, "product_id")
-        .join(nodes.selectExpr("product_id AS partner_id", "node", "salts"), "partner_id")
-        .selectExpr(
+        look_up(outgoing, targets, "partner_id", "product_id").selectExpr(
             "source",
             "pmod(xxhash64(node), own_salts) AS salt",
             "pair_orders / total_weight AS share",
@@ -105,7 +104,7 @@ def _degrees(baskets: Baskets, regular_pairs: DataFrame) -> DataFrame:
         "product_id", "1 AS partners", "pair_orders AS total_weight"
     )
     if baskets.bulk is not None:
-        members = baskets.bulk.join(baskets.bulk_sizes(), "order_id")
+        members = look_up(baskets.bulk, baskets.bulk_sizes(), "order_id", "product_id")
         counted_twice = baskets.shared_bulk(regular_pairs, needed=F.lit(1))
         for part in (
             members.selectExpr("product_id", "size - 1 AS total_weight"),
