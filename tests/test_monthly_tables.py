@@ -6,10 +6,11 @@ from datetime import date
 from pathlib import Path
 
 from tests import shops
-from tests.support import assert_same_rows, rows_of, tuples_of
-from tillbook import read_delivery, read_shop
+from tests.support import assert_same_rows, calls_to, plan_of, rows_of, tuples_of
+from tillbook import TABLES, read_delivery, read_shop
 from tillbook.jobs.monthly_tables import MonthlySales, SalesMart
 from tillbook.plans import customers
+from tillbook.session import using_settings
 
 
 def files_by_folder(path: str, pattern: str = "*.parquet") -> dict[str, set[str]]:
@@ -68,6 +69,42 @@ def test_restating_follows_moved_orders_and_lines_and_is_repeatable(spark, tmp_p
     assert_same_rows(saved.read(), once)
 
 
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "2000"}
+
+
+def test_rebuilding_a_month_reads_its_orders_by_time_and_joins_only_its_lines(
+    spark, worked_dir, tmp_path
+):
+    with using_settings(spark, WHOLE_PLANS), calls_to(spark, "checkpoint") as steps:
+        SalesMart(spark, str(tmp_path)).rebuild_month(
+            read_shop(spark, worked_dir), date(2024, 6, 1)
+        )
+        (orders, _), (_, lines), (_, buyers) = steps
+        pushed = plan_of(orders).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(ordered_at," in pushed and "LessThan(ordered_at," in pushed
+    assert sorted(row[0] for row in tuples_of(lines)) == ["I10", "I11"]
+    assert sorted(row[:2] for row in tuples_of(buyers)) == [
+        ("C3", date(2024, 2, 5)),
+        ("C4", date(2024, 6, 3)),
+    ]
+
+
+def test_restating_sums_only_the_lines_of_the_touched_months(spark, tmp_path):
+    records = {"orders": [(1, "O09", "C3", "2024-06-05", "completed", "", "")]}
+    folder = shops.write_folder(tmp_path, shops.worked_example(), records)
+    saved = MonthlySales(spark, folder)
+    saved.build(read_shop(spark, folder))
+    with (
+        using_settings(spark, WHOLE_PLANS),
+        calls_to(spark, "checkpoint") as steps,
+        calls_to(spark, "groupBy") as groupings,
+    ):
+        saved.restate(read_shop(spark, folder), read_delivery(spark, folder))
+        assert "LessThan(ordered_at," in plan_of(steps[-1][0]).partition("PushedFilters")[2]
+    (summed,) = (rows for rows, _ in groupings if rows.columns == TABLES["order_items"].columns)
+    assert sorted(row[0] for row in tuples_of(summed)) == ["I10", "I11"]
+
+
 def test_campaign_lists_are_foldered_by_segment_and_replaced(spark, worked_dir, tmp_path):
     lists = str(tmp_path / "winback_audience")
     customers.winback_audience(spark, worked_dir, str(tmp_path))

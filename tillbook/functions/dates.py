@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +53,16 @@ def utc_midnight(day: date) -> Column:
     return F.timestamp_seconds(F.lit((day - EPOCH).days * DAY_SECONDS))
 
 
+def in_months(instant: str, months: Iterable[date]) -> Column:
+    """Whether an instant lies in one of these UTC months, as ranges that scans can filter on."""
+    ranges = (
+        (F.col(instant) >= utc_midnight(month_start(month)))
+        & (F.col(instant) < utc_midnight(month_start(month, 1)))
+        for month in months
+    )
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
 def days_until(day: date, instant: Column | str) -> Column:
     """Calendar days from the instant's UTC date to ``day``; negative if the instant is later."""
     return F.datediff(day_literal(day), utc_date(instant))

@@ -6,17 +6,17 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.dates import day_literal, month_start, utc_midnight, utc_month
+from tillbook.functions.dates import in_months, month_start
 from tillbook.functions.money import CENTS, EXACT
 from tillbook.model import ORDER_ITEMS, ORDERS, Shop
 from tillbook.operators.changes import touched_months, upsert
 from tillbook.operators.cleaning import current_records
+from tillbook.operators.lookups import with_keys
 from tillbook.operators.reports import monthly_sales
 from tillbook.operators.revenue import wide_sales
-from tillbook.operators.sales import order_revenue
+from tillbook.operators.sales import is_completed, order_revenue
 from tillbook.session import materialize, materialize_all
 from tillbook.sources.files import replacing
 
@@ -40,17 +40,16 @@ class SalesMart:
     def rebuild_month(self, shop: Shop, month: date) -> None:
         """Replace one month, also if it has no sales any more, and leave the others alone."""
         month = month_start(month)
-        rows = self._rows(shop).where(F.col("month") == day_literal(month)).drop("month")
-        replacing(rows, f"{self.path}/month={month}").save()
+        replacing(self._rows(shop, month).drop("month"), f"{self.path}/month={month}").save()
 
     def read(self) -> DataFrame:
         """The table. A filter on ``month`` opens only that month's folder."""
         return _read_months(self.spark, self.path, self.SCHEMA)
 
     @staticmethod
-    def _rows(shop: Shop) -> DataFrame:
+    def _rows(shop: Shop, month: date | None = None) -> DataFrame:
         return wide_sales(
-            shop.customers, shop.products, shop.orders, shop.order_items, shop.returns
+            shop.customers, shop.products, shop.orders, shop.order_items, shop.returns, month
         )
 
 
@@ -81,14 +80,14 @@ class MonthlySales:
         }
         before, new_orders, new_items = materialize_all(inputs).values()
         months = materialize(touched_months(shop.orders, shop.order_items, new_orders, new_items))
-        if earliest := months.agg(F.min("month")).first()[0]:
-            orders = (
-                upsert(shop.orders, new_orders, ORDERS)
-                .where(F.col("ordered_at") >= utc_midnight(earliest))
-                # There are no more months than the calendar has, so they can be broadcast.
-                .join(F.broadcast(months), utc_month("ordered_at") == F.col("month"), "left_semi")
+        # There are no more months than the calendar has.
+        if touched := [month for (month,) in months.collect()]:
+            orders = materialize(
+                upsert(shop.orders, new_orders, ORDERS).where(
+                    is_completed() & in_months("ordered_at", touched)
+                )
             )
-            items = upsert(shop.order_items, new_items, ORDER_ITEMS)
+            items = with_keys(upsert(shop.order_items, new_items, ORDER_ITEMS), orders, "order_id")
             # A month that lost all its sales is written as zeros, so that its old row is replaced.
             figures = months.join(monthly_sales(order_revenue(orders, items)), "month", "left")
             writer = replacing(figures.fillna(0), self.path, only_given_partitions=True)

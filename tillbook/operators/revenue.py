@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import utc_date, utc_month
+from tillbook.functions.dates import in_months, utc_date, utc_month
 from tillbook.functions.labels import promo_code
 from tillbook.functions.money import CENTS, EXACT, fraction
 from tillbook.operators.cohorts import buyer_type, first_purchases
-from tillbook.operators.lookups import look_up
+from tillbook.operators.lookups import look_up, with_keys
 from tillbook.operators.ordering import ranked
 from tillbook.operators.sales import (
     categories,
@@ -31,14 +33,22 @@ def wide_sales(
     orders: DataFrame,
     items: DataFrame,
     returns: DataFrame,
+    month: date | None = None,
 ) -> DataFrame:
     """Every sold line with all that a dashboard groups by or sums, so that it needs no join.
 
-    A line stays even if its product or customer is unknown.
+    A line stays even if its product or customer is unknown. Given a ``month``, every table is first
+    cut down to what that month's orders need; first purchases still come from all of history.
     """
+    sold = completed(orders)
+    if month is not None:
+        sold = materialize(sold.where(in_months("ordered_at", [month])))
+        items = materialize(with_keys(items, sold, "order_id"))
+        returns = with_keys(returns, items, "order_item_id")
+        orders, customers = (with_keys(rows, sold, "customer_id") for rows in (orders, customers))
     buyers = materialize(first_purchases(orders).join(channels(customers), "customer_id", "left"))
     sales = (
-        look_up(completed(orders), buyers, "customer_id", "order_id")
+        look_up(sold, buyers, "customer_id", "order_id")
         .withColumn("month", utc_month("ordered_at"))
         .withColumn("buyer_type", buyer_type(F.col("month"), F.col("cohort_month")))
     )
