@@ -51,7 +51,7 @@ def test_export_check_and_load(spark, worked_dir, tmp_path):
     exported, store = str(tmp_path / "csv"), str(tmp_path / "store")
     assert cli.main(["export-csv", worked_dir, exported], spark) == 0
     assert cli.main(["check", exported], spark) == 0
-    assert cli.main(["load", exported, store, "--single-line", "--load-id", "1/2 9:00"], spark) == 0
+    assert cli.main(["load", exported, store, "--single-line"], spark) == 0
     assert Store(spark, store).read().orders.count() == 14
 
 
@@ -85,6 +85,23 @@ def test_salvage_diff_and_merge_from_csv(spark, tmp_path, capsys):
     assert merged["quarantine"].count() == 1
 
 
+def test_a_short_record_is_refused_by_a_check_and_quarantined_by_a_salvage(spark, tmp_path, capsys):
+    inputs, store = write_inputs(tmp_path / "csv", shops.worked_example()), str(tmp_path / "store")
+    # Cut short on purpose. Only optional fields are lost, so no other rule notices.
+    short = "O99,C1,2024-01-01,completed"
+    with open(f"{inputs}/orders.csv", "a", newline="") as file:
+        file.write(f"{short}\r\n")
+    for command in (["check", inputs], ["load", inputs, store]):
+        assert cli.main(command, spark) == cli.REFUSED
+        assert "orders.record field_count: 1" in capsys.readouterr().err
+    assert cli.main(["salvage", inputs, store], spark) == 0
+    loaded = Store(spark, store).read()
+    assert loaded.orders.count() == 14
+    assert tuples_of(loaded["quarantine"]) == [
+        ("orders", 15, "O99", "invalid", "record:field_count", [("record", short)])
+    ]
+
+
 def test_a_stream_reads_its_inputs_from_the_inbox(spark, worked_dir, tmp_path, capsys):
     for name in ("shop_orders", "shop_order_items"):
         (tmp_path / name).mkdir()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tests import shops
 from tests.support import assert_same_rows, data_folder, rows_of, tuples_of
 from tillbook import TABLES, Store, read_delivery, read_shop
 from tillbook.jobs import loading
+from tillbook.jobs.retention import purge_dormant_customers
 from tillbook.operators.validation import CHECKS, audit_tables, count_violations, validate_dataset
 from tillbook.plans import storage
 from tillbook.sources.csv_files import export_tables
@@ -95,25 +98,61 @@ def test_a_refusal_names_every_broken_rule_and_writes_nothing(spark, store, work
     assert set(Path(store.root).rglob("*")) == files
 
 
-def test_a_failed_load_is_invisible_and_resumes_with_its_finished_tables(
+def test_a_failed_load_is_invisible_and_running_reports_keep_their_version(
     spark, store, worked_dir, awkward_dir
 ):
     old, new = read_shop(spark, worked_dir), dict(read_shop(spark, awkward_dir))
-
-    def failing(name: str) -> dict:
-        return new | {
-            name: new[name].withColumn(TABLES[name].key, F.raise_error("lost").cast("string"))
-        }
+    unreadable = new["returns"].withColumn("return_id", F.raise_error("lost").cast("string"))
 
     running_report = store.replace(old)
     with pytest.raises(Exception, match="lost"):
-        store.replace(failing("returns"), load_id="monday")
+        store.replace(new | {"returns": unreadable})
     assert_same_shop(Store(spark, store.root).read(), old)
 
-    Store(spark, store.root).replace(failing("orders"), load_id="monday")
+    Store(spark, store.root).replace(new)
     assert_same_shop(store.read(), new)
     assert_same_shop(running_report, old)
-    assert_same_shop(store.replace(old, load_id="monday"), old)
+
+
+def test_a_load_restarted_on_changed_input_keeps_nothing_of_the_stopped_one(
+    spark, store, worked_dir, awkward_dir, deliver
+):
+    first = read_shop(spark, awkward_dir)
+    store.draft().write_all({name: first[name] for name in ("customers", "products", "orders")})
+    loading.full_refresh(
+        Store(spark, store.root), deliver(shops.as_delivery(shops.worked_example()))
+    )
+    assert_same_shop(store.read(), read_shop(spark, worked_dir))
+    assert audit_tables(store.read()).first().loadable
+
+
+def test_a_purge_takes_out_what_dormant_customers_own_and_lists_the_files_that_held_it(
+    store, shop_of
+):
+    old = "2023-12-31T23:59:59.999999"
+    names = ("gone", "idle", "paid", "returned")
+    shop = shop_of(
+        customers="customer_id,registered_at\n" + "\n".join(f"{name},{old}" for name in names),
+        orders="order_id,customer_id,ordered_at\n"
+        + "\n".join(f"{name},{name},{old}" for name in ("gone", "paid", "returned", "ownerless")),
+        order_items="order_item_id,order_id\ngone,gone\nreturned,returned",
+        payments=f"payment_id,order_id,paid_at\ngone,gone,{old}\npaid,paid,2024-01-01",
+        returns=f"""return_id,order_item_id,returned_at
+            gone,gone,{old}
+            returned,returned,2024-01-01""",
+    )
+    store.replace(shop)
+    erased = purge_dormant_customers(store, date(2024, 1, 1)).erased
+    keys = {name: sorted(row[0] for row in tuples_of(rows)) for name, rows in erased.items()}
+    assert keys == dict.fromkeys(TABLES, ["gone"]) | {"customers": ["gone", "idle"], "products": []}
+    assert_same_shop({name: store.read()[name].union(erased[name]) for name in TABLES}, shop)
+
+    obsolete = store.obsolete_paths()
+    for file in Path(store.root).rglob("*.parquet"):
+        holds_erased = "gone" in pq.read_table(file)[0].to_pylist()
+        assert holds_erased == any(file.is_relative_to(path) for path in obsolete)
+    again = purge_dormant_customers(store, date(2024, 1, 1)).erased
+    assert all(rows.isEmpty() for rows in again.values())
 
 
 def test_the_later_of_two_overlapping_loads_fails(store):

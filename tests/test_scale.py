@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import warnings
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, plan_of
+from tests.support import assert_same_rows, calls_to, data_folder, plan_of
 from tillbook import TABLES, read_shop
-from tillbook.operators import billing, revenue, sales
+from tillbook.learning.recommendations import recommend_products
+from tillbook.operators import affinity, billing, changes, customers, revenue, sales
+from tillbook.operators.baskets import Baskets
 from tillbook.operators.lookups import LIMIT_SETTING, look_up, with_keys, without_keys
 from tillbook.plans.index import QUERIES
 from tillbook.session import concurrently, shared_folder, using_settings, warn_if_blind_to_skew
@@ -25,6 +28,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     LIMIT_SETTING: "0",
 }
+BUYERS = 100_000
 
 
 @pytest.fixture
@@ -72,6 +76,61 @@ def test_a_lookup_spreads_a_bestseller_without_adaptive_execution(spark, lopside
         assert found.toArrow().sort_by("order_item_id") == expected
 
 
+def assert_spread(joins: list[tuple], key: str) -> None:
+    """Some join was on ``key``, and in none did one task get a third of a hot key's rows."""
+    joined = [result for _, result in joins if result.columns[0] == key]
+    assert joined
+    for rows in joined:
+        with using_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert max((n for _, n in per_task), default=0) < BUYERS / 3
+
+
+@pytest.fixture
+def one_hit(spark):
+    """A shop in which every buyer, long ago, bought the bestseller and one other product."""
+    buyers = spark.range(BUYERS).selectExpr("string(id) AS order_id", "string(id) AS customer_id")
+    with using_settings(spark, LIKE_A_CLUSTER):
+        yield SimpleNamespace(
+            products=spark.range(501).selectExpr("string(id) AS product_id", "'pans' AS category"),
+            orders=buyers.selectExpr("*", "timestamp'2020-01-01' ordered_at", "'completed' status"),
+            items=buyers.selectExpr(
+                "order_id",
+                "explode(array('0', string(1 + int(order_id) % 500))) AS product_id",
+                *("1 AS quantity", "1 AS unit_price", "0 AS discount_pct"),
+            ).withColumn("order_item_id", F.concat_ws("-", "order_id", "product_id")),
+        )
+
+
+def test_the_offer_that_most_lapsed_buyers_get_is_spread(spark, one_hit):
+    with calls_to(spark, "join") as joins:
+        customers.winback_audience(
+            one_hit.products, one_hit.orders, one_hit.items, date(2025, 1, 1)
+        )
+    assert_spread(joins, "slot")
+
+
+def test_the_bestsellers_owners_and_the_top_of_the_chart_are_spread(spark, one_hit):
+    with calls_to(spark, "join") as joins:
+        recommend_products(one_hit.orders, one_hit.items, date(2025, 1, 1), picks=1)
+    assert_spread(joins, "product_id")
+    assert_spread([(rows, joined.where("position = 1")) for rows, joined in joins[-1:]], "position")
+
+
+def test_the_orphan_check_spreads_the_bestseller(spark, one_hit):
+    parents = {"orders": one_hit.orders, "products": one_hit.products}
+    with calls_to(spark, "join") as joins:
+        changes.flag_orphans(one_hit.items, TABLES["order_items"], parents)
+    assert_spread(joins, "product_id")
+
+
+def test_the_baskets_of_a_common_pair_are_spread(spark, one_hit):
+    lines = one_hit.items.withColumn("product_id", F.expr("least(product_id, '1')"))
+    with calls_to(spark, "join") as joins:
+        affinity.frequent_baskets(Baskets.of(lines))
+    assert_spread(joins, "stem")
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["monthly_kpis"](spark, data_folder("sf0.001")))

@@ -9,12 +9,14 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.shops import TRICKY_TEXT
 from tests.support import assert_same_rows, plan_of, rows_of, tuples_of
 from tillbook import TABLES, read_shop
+from tillbook.jobs.loading import csv_to_database
 from tillbook.operators.sales import order_revenue
 from tillbook.session import using_settings
 from tillbook.sources import layout
@@ -44,6 +46,43 @@ def test_tricky_text_survives_csv_for_us_and_for_other_readers(spark, tmp_path):
     assert_same_rows(records_in(tmp_path / "out"), rows)
 
 
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1"}
+SPLITTINGS = pytest.mark.parametrize("settings", [{}, SMALL_TASKS], ids=["one task", "many tasks"])
+
+
+@SPLITTINGS
+@pytest.mark.parametrize("terminator", ["\r\n", "\n"])
+def test_another_writers_file_is_read_unchanged(spark, tmp_path, settings, terminator):
+    texts = [*TRICKY_TEXT, "\n", "\r\n\r\n", '"\n"', ',"\r\n",', "line\n" * 5_000]
+    rows = list(zip(texts, texts[1:])) + [(text, text) for text in texts]
+    with (tmp_path / "one.csv").open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=terminator).writerows([("a", "b"), *rows])
+    with using_settings(spark, settings):
+        found = read_numbered_csv(spark, str(tmp_path / "one.csv"), ["a", "b"])
+        assert [row[1:] for row in sorted(tuples_of(found))] == [(*row, None) for row in rows]
+        tasks = found.select(F.spark_partition_id()).distinct().count()
+    assert (tasks > 1) == bool(settings)
+
+
+@SPLITTINGS
+def test_garbled_records_and_stray_quotes_spoil_no_other_record(spark, tmp_path, settings):
+    # Damaged on purpose.
+    lines = [
+        "a,b,unused", "short,1", '5" nail,,x', 'nail 5","",x', '"two\nlines",2,x', "long,3,x,y"
+    ]
+    (tmp_path / "one.csv").write_text("\n".join([*lines, "last,4," + "x" * 9_000]))
+    with using_settings(spark, settings):
+        found = tuples_of(read_numbered_csv(spark, str(tmp_path), ["a", "b"]))
+    assert [row[1:] for row in sorted(found)] == [
+        ("short", "1", "short,1"),
+        ('5" nail', None, None),
+        ('nail 5"', "", None),
+        ("two\nlines", "2", None),
+        ("long", "3", "long,3,x,y"),
+        ("last", "4", None),
+    ]
+
+
 def test_export_formats_values_and_replaces_earlier_files(spark, worked_dir, shop_of, tmp_path):
     export_tables(read_shop(spark, worked_dir), str(tmp_path))
     shop = shop_of(
@@ -81,7 +120,7 @@ def test_records_are_numbered_in_file_order_however_files_are_split(spark, tmp_p
     small = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
     with using_settings(spark, small):
         found = tuples_of(read_numbered_csv(spark, str(tmp_path), ["n"], multiline))
-    assert sorted(found) == [(n, str(n)) for n in range(1, 950)]
+    assert sorted(found) == [(n, str(n), None) for n in range(1, 950)]
 
 
 def test_a_missing_input_column_or_field_fails(spark, tmp_path):
@@ -90,7 +129,7 @@ def test_a_missing_input_column_or_field_fails(spark, tmp_path):
     (tmp_path / "cut.csv").write_text("a,b\n1\n")
     with pytest.raises(MissingColumns, match="no column c"):
         read_csv(spark, str(tmp_path), ["a", "c"])
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+    with pytest.raises(SparkRuntimeException, match="MALFORMED"):
         read_csv(spark, str(tmp_path), ["a", "b"]).collect()
 
 
@@ -214,6 +253,41 @@ def test_rows_that_a_repeated_task_inserted_twice_arrive_once(
     assert_holds(database, read_shop(spark, worked_dir))
 
 
+def test_a_loaded_database_refuses_faulty_rows_by_itself(spark, database, worked_dir, tmp_path):
+    shop = read_shop(spark, worked_dir)
+    with pytest.raises(FileNotFoundError):
+        csv_to_database(database, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no table customers"):
+        database.read_shop()
+    export_tables(shop, str(tmp_path))
+    for _ in range(2):
+        csv_to_database(database, str(tmp_path))
+    for column, value, complaint in (
+        ("order_id", "'O01'", "duplicate key"),
+        ("customer_id", "'nobody'", "foreign key"),
+        ("status", "NULL", "NULL value"),
+        ("status", "'lost'", "check constraint"),
+        ("delivery_days", "61", "check constraint"),
+    ):
+        with pytest.raises(Py4JJavaError, match=complaint):
+            database.transact(
+                [f"""UPDATE "orders" SET "{column}" = {value} WHERE "order_id" = 'O14'"""]
+            )
+    assert_holds(database, shop)
+
+
+def test_a_database_is_read_in_even_parts_without_losing_or_repeating_a_row(
+    spark, database, awkward_dir
+):
+    shop = read_shop(spark, awkward_dir)
+    database.replace_tables(shop)
+    copied = database.read_shop(connections=3)
+    for name in TABLES:
+        assert_same_rows(copied[name], shop[name])
+    sizes = [n for _, n in copied.order_items.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) - min(sizes) <= 3
+
+
 @pytest.mark.parametrize("url", [None, ""])
 def test_an_export_needs_an_address(spark, url):
     with pytest.raises(ValueError, match="address"):

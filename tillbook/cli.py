@@ -15,9 +15,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import utc_today
-from tillbook.jobs import loading, reporting
+from tillbook.jobs import loading, reporting, retention
 from tillbook.operators.changes import delivery_diff
-from tillbook.operators.summaries import table_totals
+from tillbook.operators.summaries import money_totals, table_totals
 from tillbook.plans.index import QUERIES
 from tillbook.session import build_session
 from tillbook.sources.csv_files import MissingColumns, export_tables, read_csv_delivery
@@ -59,7 +59,7 @@ def check(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a store's contents with six CSV inputs, if they break no rule."""
     store = Store(spark, args.store)
-    return table_totals(loading.load_csv(store, args.csv, args.multiline, args.load_id))
+    return table_totals(loading.load_csv(store, args.csv, args.multiline))
 
 
 def salvage(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -93,13 +93,32 @@ def export_csv(spark: SparkSession, args: Namespace) -> None:
 
 
 def export_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the six tables of a SQL database. Set JDBC_USER and JDBC_PASSWORD to log in."""
-    login = {key: os.environ.get(f"JDBC_{key.upper()}") for key in ("user", "password")}
-    database = Database(spark, args.url, {key: value for key, value in login.items() if value})
+    """Replace the six tables of a SQL database."""
+    database = _database(spark, args.url)
     database.replace_tables(read_shop(spark, args.data))
     return database.summary()
 
 
+def load_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load six CSV inputs into a SQL database whose tables enforce the rules themselves."""
+    database = _database(spark, args.url)
+    loading.csv_to_database(database, args.csv, args.multiline)
+    return database.summary()
+
+
+def report_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the eight reports on a shop that a SQL database holds."""
+    return reporting.database_reports(_database(spark, args.url), args.output, args.as_of)
+
+
+def purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take customers who were inactive since a cutoff out of a store, with all that they own."""
+    store = Store(spark, args.store)
+    erased = retention.purge_dormant_customers(store, args.cutoff).erased
+    print("Delete these to erase the rows for good:", *store.obsolete_paths(), sep="\n  ")
+    return money_totals(erased)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query."""
     named = QUERIES[args.name]
@@ -127,6 +146,11 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+def _database(spark: SparkSession, url: str) -> Database:
+    login = {key: os.environ.get(f"JDBC_{key.upper()}") for key in ("user", "password")}
+    return Database(spark, url, {key: value for key, value in login.items() if value})
+
+
 def jdbc_address(text: str) -> str:
     if not text.startswith("jdbc:"):
         raise ValueError(text)
@@ -139,7 +163,11 @@ ARGUMENTS = {
     "data": {"help": "a store, or a folder with shop_<table>.parquet"},
     "store": {"help": "the store's folder"},
     "output": {"help": "folder to write to"},
-    "url": {"type": jdbc_address, "help": "such as jdbc:postgresql://host/shop"},
+    "url": {
+        "type": jdbc_address,
+        "help": "such as jdbc:postgresql://host/shop; JDBC_USER and JDBC_PASSWORD log in",
+    },
+    "cutoff": {"type": date.fromisoformat, "help": "YYYY-MM-DD, the first day that counts"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": list(STREAM_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
     "inbox": {"help": "folder with a subfolder raw_<table> or shop_<table> for each input"},
@@ -148,24 +176,26 @@ ARGUMENTS = {
     "--output": {"help": "folder for the tables or files that the query itself writes"},
     "--as-of": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today's UTC date by default"},
     "--month": {"type": date.fromisoformat, "help": "any day of the one month to rebuild"},
-    "--load-id": {"help": "a name for this delivery, under which a stopped load can resume"},
     "--save": {"help": "a new folder for all rows as Parquet, instead of printing the first"},
     "--single-line": {
         "dest": "multiline",
         "action": "store_false",
-        "help": "no field holds a line break, so large files can be read in parallel",
+        "help": "no field holds a line break, which saves a pass over large files",
     },
 }
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str, ...]] = {
     run: ("csv", "output", "--as-of", "--single-line"),
     check: ("csv", "--single-line"),
-    load: ("csv", "store", "--load-id", "--single-line"),
+    load: ("csv", "store", "--single-line"),
     salvage: ("delivery", "store", "--single-line"),
     merge: ("delivery", "store", "--single-line"),
     diff: ("delivery", "data", "--single-line", "--save"),
     report: ("data", "output", "--as-of"),
     export_csv: ("data", "output"),
     export_jdbc: ("data", "url"),
+    load_jdbc: ("csv", "url", "--single-line"),
+    report_jdbc: ("url", "output", "--as-of"),
+    purge: ("store", "cutoff"),
     query: ("name", "data", "--as-of", "--save", "--output", "--month"),
     stream: ("job", "inbox", "output", "--data", "--every"),
 }

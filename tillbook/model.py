@@ -17,6 +17,9 @@ RETURN_REASONS = ("damaged", "wrong_item", "quality", "changed_mind")
 # Row rules can be decided from one row; key rules need the other rows.
 ROW_RULES = ("type", "not_null", "allowed_values", "range")
 KEY_RULES = ("unique", "foreign_key")
+# A delivery read from CSV has this further column: the text of a record whose number of fields is
+# not its header's. Such a record breaks the rule ``field_count``, whatever its values are.
+GARBLED = "garbled"
 
 
 @dataclass(frozen=True)

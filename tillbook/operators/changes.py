@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_month
-from tillbook.model import TABLES, Table
+from tillbook.model import GARBLED, TABLES, Table
 from tillbook.operators.cleaning import current_records, inspect
-from tillbook.operators.lookups import with_keys, without_keys
+from tillbook.operators.lookups import look_up, with_keys, without_keys
 from tillbook.session import concurrently, materialize, materialize_all
 
 
@@ -65,7 +65,7 @@ def flag_orphans(records: DataFrame, table: Table, parents: Mapping[str, DataFra
     for link in table.links:
         present = parents[link.parent].select(link.name, F.lit(True).alias("present"))
         flagged = (
-            flagged.join(present, link.name, "left")
+            look_up(flagged, present, link.name, table.key, "left")
             .withColumn("orphan", F.expr("orphan OR present IS NULL"))
             .drop("present")
         )
@@ -84,13 +84,16 @@ def rejected_records(raw: DataFrame, current: DataFrame, table: Table) -> DataFr
         .distinct()
     )
     outcome = F.when(F.col("broken_rules").isNotNull(), "invalid").when(F.col("orphan"), "orphan")
+    original = F.map_from_arrays(F.lit(table.columns), F.array("original.*"))
+    if GARBLED in raw.columns:
+        original = F.nvl2(GARBLED, F.create_map(F.lit("record"), GARBLED), original)
     return inspect(left_out, table).select(
         F.lit(table.name).alias("table_name"),
         "record_no",
         F.col(table.key).alias("row_key"),
         outcome.otherwise("superseded").alias("outcome"),
         "broken_rules",
-        F.map_from_arrays(F.lit(table.columns), F.array("original.*")).alias("original"),
+        original.alias("original"),
     )
 
 

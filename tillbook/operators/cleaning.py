@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import parsing
-from tillbook.model import ROW_RULES, Field, Table
+from tillbook.model import GARBLED, ROW_RULES, Field, Table
 
 
 def inspect(raw: DataFrame, table: Table, rules: Collection[str] = ROW_RULES) -> DataFrame:
@@ -34,6 +34,8 @@ def inspect(raw: DataFrame, table: Table, rules: Collection[str] = ROW_RULES) ->
         for rule in ROW_RULES
         if rule in rules and rule in field.rules
     ]
+    if GARBLED in raw.columns:
+        faults.append(f"nvl2({GARBLED}, 'record:field_count', NULL)")
     listed = f"concat_ws(',', {', '.join(faults) or 'NULL'})"
     return typed.withColumn("broken_rules", F.expr(f"nullif({listed}, '')"))
 

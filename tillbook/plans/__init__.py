@@ -18,6 +18,8 @@ from pathlib import Path
 YEAR_CLOSE = date(2026, 1, 1)
 SECOND_HALF = date(2025, 7, 1)
 LAST_QUARTER = date(2025, 10, 1)
+# Customers are kept for two years after they were last active.
+RETENTION_START = date(2024, 1, 1)
 
 
 def plain_sql(name: str) -> str:

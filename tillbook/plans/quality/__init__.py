@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import CUSTOMERS, TABLES
-from tillbook.operators import changes, cleaning, validation
+from tillbook.operators import changes, cleaning, drift, validation
 from tillbook.sources.folders import read_delivery, read_shop
 
 
@@ -72,3 +72,8 @@ def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a delivery would add or change."""
     return changes.delivery_diff(read_shop(spark, data_dir), read_delivery(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each label's and number's distribution in a delivery lies from the store's."""
+    return drift.delivery_drift(read_shop(spark, data_dir), read_delivery(spark, data_dir))

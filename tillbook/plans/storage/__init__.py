@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import loading
+from tillbook.jobs import loading, retention
 from tillbook.model import ORDERS, TABLES
 from tillbook.operators.customers import order_history
-from tillbook.operators.summaries import column_inventory, order_inventory, table_totals
+from tillbook.operators.summaries import (
+    column_inventory,
+    money_totals,
+    order_inventory,
+    table_totals,
+)
+from tillbook.plans import RETENTION_START
 from tillbook.session import scratch_folder
 from tillbook.sources import catalog, layout
 from tillbook.sources.csv_files import export_tables, read_csv
@@ -100,6 +107,15 @@ def merge_delivery(spark: SparkSession, data_dir: str, output: str | None = None
     return outcomes.join(totals, "table_name")
 
 
+def purge_dormant_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = RETENTION_START
+) -> DataFrame:
+    """Store the shop, purge those inactive since ``cutoff``, and report what went and stays."""
+    purge = retention.purge_dormant_customers(_stored_shop(spark, data_dir, output), cutoff)
+    erased = money_totals(purge.erased).toDF("table_name", "erased_rows", "erased_money")
+    return erased.join(money_totals(purge.remaining), "table_name")
+
+
 def _stored_shop(spark: SparkSession, data_dir: str, output: str | None) -> Store:
     store = Store(spark, output or scratch_folder(spark, "store"))
     store.replace(read_shop(spark, data_dir))

@@ -1,4 +1,3 @@
-SELECT nullif(order_id, '') AS order_id, nullif(customer_id, '') AS customer_id,
-       strftime(timezone('UTC', ordered_at), '%Y-%m-%dT%H:%M:%S.%f+00:00') AS ordered_at,
-       nullif(status, '') AS status, delivery_days::VARCHAR AS delivery_days, nullif(promo_code, '') AS promo_code
+SELECT order_id, customer_id, strftime(timezone('UTC', ordered_at), '%Y-%m-%dT%H:%M:%S.%f+00:00') AS ordered_at,
+       status, delivery_days::VARCHAR AS delivery_days, promo_code
 FROM shop_orders

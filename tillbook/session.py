@@ -80,7 +80,7 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def share_package(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this package. A cluster needs ``--py-files``."""
+    """Let a local session's Python workers import this package. Clusters need ``--py-files``."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if runs_locally(spark) and root not in known:

@@ -41,21 +41,25 @@ def register_tables(
 
     def recreate(name: str) -> None:
         table, qualified, key = TABLES[name], f"{namespace}.{name}", JOIN_KEYS[name]
-        rows, clustering = table.conform(tables[name]), ""
-        if buckets:
-            rows = rows.repartition(buckets, key)
-            clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(
-            f"CREATE TABLE {qualified} ({table.schema}) USING parquet {clustering} "
-            f"LOCATION {_quoted(f'{folder}/{name}')}"
-        )
-        rows.write.insertInto(qualified)
+        rows = table.conform(tables[name])
+        declare_table(spark, qualified, table.schema, f"{folder}/{name}", key, buckets)
+        (rows.repartition(buckets, key) if buckets else rows).write.insertInto(qualified)
 
     concurrently(recreate, TABLES)
     return read_registered(spark, namespace)
 
 
+def declare_table(
+    spark: SparkSession, name: str, schema: str, location: str, key: str, buckets: int | None
+) -> None:
+    """Let ``name`` stand for the Parquet files at ``location``, in any ``buckets`` by ``key``."""
+    clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema}) USING parquet {clustering} LOCATION {_quoted(location)}"
+    )
+
+
 def read_registered(spark: SparkSession, namespace: str) -> Shop:
     return Shop(lambda name: spark.table(f"{namespace}.{name}"))
 

@@ -8,12 +8,14 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import TABLES
-from tillbook.session import concurrently, materialize
+from tillbook.model import GARBLED, TABLES
+from tillbook.session import concurrently, materialize_all
+from tillbook.sources.csv_records import PLACE, numbered, place_in_file, whole_records
 from tillbook.sources.files import Files, replacing
 
 # A quote is escaped by doubling it. Unless told so twice, Spark takes NUL for an escape as well.
@@ -25,6 +27,9 @@ LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "timeZone": "UTC",
 }
+# Spark also reads a quoted empty field as null, unless some other text is named as the null value.
+# These two code points are reserved by Unicode for such internal use.
+PARSING = DIALECT | {"nullValue": "\ufdd0\ufdd1", "columnNameOfCorruptRecord": GARBLED}
 HEADER_THREADS = 32
 # Spark reads a path as a pattern, so these need a backslash to stand for themselves.
 GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -34,8 +39,19 @@ class MissingColumns(ValueError):
     """A CSV file's header lacks columns that the reader was asked for."""
 
 
+class Layout(NamedTuple):
+    """What files must share to be read together. A ``large`` one is more than one task's share."""
+
+    header: tuple[str, ...]
+    terminator: str
+    large: bool
+
+
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the CSV files in ``folder``. Null is an empty field and times are ISO-8601 in UTC."""
+    """Replace the CSV files in ``folder``.
+
+    Null is an empty field, the empty string a quoted one, and times are ISO-8601 in UTC.
+    """
     writer = replacing(rows, folder).format("csv").options(**DIALECT, **LOSSLESS)
     writer.partitionBy(*partition_by).save()
 
@@ -48,69 +64,45 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    multiline: bool = True,
-    metadata: Sequence[str] = (),
+    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
 ) -> DataFrame:
     """Read ``columns`` as text from a CSV file or a folder of them, by header name.
 
-    Spark matches columns by position and trusts the first header it sees. So files are grouped by
-    their header line, and each group is read with its own layout.
-
-    Quoted line breaks make a file unsplittable. If no field has any, ``multiline=False`` lets
-    many tasks share one large file. ``metadata`` names fields of Spark's file metadata to add.
+    A record with more or fewer fields than its header fails the read. Large files are shared among
+    tasks. If no field holds a line break, ``multiline=False`` saves the pass that looks for them.
     """
-    layouts = _files_by_header(Files(spark, path), path)
-
-    def read_layout(header: tuple[str, ...]) -> DataFrame:
-        if absent := [name for name in columns if name not in header]:
-            raise MissingColumns(f"{layouts[header][0]} has no column {', '.join(absent)}")
-        inputs = layouts[header] if len(layouts) > 1 else [path]
-        return (
-            spark.read.schema(", ".join(f"field_{n} string" for n in range(len(header))))
-            .options(**DIALECT, multiLine=multiline, mode="FAILFAST")
-            .csv([GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in inputs])
-            .selectExpr(
-                *(f"field_{header.index(name)} AS `{name}`" for name in columns),
-                *(f"_metadata.{field}" for field in metadata),
-            )
-        )
-
-    return reduce(DataFrame.union, map(read_layout, layouts))
+    records = _parse(spark, _layouts(spark, path, columns), columns, multiline)
+    complaint = F.concat(F.lit(f"MALFORMED record in {path}: "), GARBLED)
+    return records.where(F.assert_true(F.isnull(GARBLED), complaint).isNull()).select(*columns)
 
 
 def read_numbered_csv(
     spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
 ) -> DataFrame:
-    """:func:`read_csv` with a ``record_no`` that counts from 1 through the files in name order.
+    """Like :func:`read_csv`, with a ``record_no`` that rises through the files in name order.
 
-    Each task numbers the blocks that it reads. Only one row per block is then sorted, and
-    broadcast to say where that block starts; Spark itself lists as many to plan the scan.
+    A record with the wrong number of fields is kept, with its whole text in the column ``garbled``.
     """
-    block = ["file_name", "file_block_start"]
-    text = read_csv(spark, path, columns, multiline, metadata=block)
-    rows = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
-    last_number = F.sum("records").over(Window.orderBy(*block))
-    shifts = (
-        rows.groupBy(*block)
-        .agg(F.count("*").alias("records"), F.max("row_id").alias("last_id"))
-        .select(*block, (last_number - F.col("last_id")).alias("shift"))
-    )
-    record_no = (F.col("row_id") + F.col("shift")).alias("record_no")
-    return rows.join(F.broadcast(shifts), block).select(record_no, *columns)
+    return numbered(_parse(spark, _layouts(spark, path, columns), columns, multiline), "record_no")
 
 
 def read_csv_delivery(
     spark: SparkSession, folder: str, multiline: bool = True
 ) -> dict[str, DataFrame]:
-    """Open all six inputs at once, so that a missing one fails before any work is done."""
-    return {
-        name: read_csv(spark, locate_csv(spark, folder, name), table.columns, multiline)
+    """Parse the six inputs, once, into the shared folder. Each table also has ``garbled``.
+
+    All headers are read first, so a missing input or column fails before any work is done.
+    """
+    layouts = {
+        name: _layouts(spark, locate_csv(spark, folder, name), table.columns)
         for name, table in TABLES.items()
     }
 
+    def parse(name: str) -> DataFrame:
+        return _parse(spark, layouts[name], TABLES[name].columns, multiline).drop(*PLACE)
+
+    return materialize_all(concurrently(parse, TABLES))
+
 
 def locate_csv(spark: SparkSession, folder: str, table: str) -> str:
     """A table's input is ``<table>.csv``, or else the folder ``<table>``."""
@@ -118,16 +110,54 @@ def locate_csv(spark: SparkSession, folder: str, table: str) -> str:
     return single if Files(spark, folder).exists(single) else f"{folder}/{table}"
 
 
-def _files_by_header(files: Files, path: str) -> dict[tuple[str, ...], list[str]]:
+def _parse(
+    spark: SparkSession,
+    layouts: Mapping[Layout, list[str]],
+    columns: Sequence[str],
+    multiline: bool,
+) -> DataFrame:
+    """Spark matches columns by position and trusts one header, so each layout is read by itself."""
+
+    def parse(layout: Layout) -> DataFrame:
+        paths = [GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in layouts[layout]]
+        fields = [f"field_{n}" for n in range(len(layout.header))]
+        schema = ", ".join(f"{name} string" for name in [*fields, GARBLED])
+        if multiline and layout.large:
+            parsed = F.from_csv("value", schema, PARSING).alias("parsed")
+            records = whole_records(spark, paths, layout.terminator).select(*PLACE, parsed)
+        else:
+            reader = spark.read.schema(schema).options(**PARSING, multiLine=multiline)
+            table = reader.csv(paths, lineSep=layout.terminator if multiline else None)
+            records = table.select(*place_in_file(), F.struct(*fields, GARBLED).alias("parsed"))
+        # Spark counts a record's fields only if all of them are asked for.
+        every_field = ", ".join(f"parsed.{name}" for name in [GARBLED, *fields])
+        return records.selectExpr(
+            *PLACE,
+            *(f"parsed.field_{layout.header.index(name)} AS `{name}`" for name in columns),
+            rf"nvl2(parsed.{GARBLED}, btrim(coalesce({every_field}), '\r\n'), NULL) AS {GARBLED}",
+        )
+
+    return reduce(DataFrame.union, map(parse, layouts))
+
+
+def _layouts(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[Layout, list[str]]:
+    files = Files(spark, path)
     if files.is_folder(path):
         paths = [f"{path}/{name}" for name in files.names(path)]
     else:
         paths = [path] if files.exists(path) else []
     if not paths:
         raise FileNotFoundError(f"No CSV input at {path}")
+
+    def layout_of(file: str) -> Layout:
+        line, terminator = files.first_line_and_end(file)
+        header = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+        if absent := [name for name in columns if name not in header]:
+            raise MissingColumns(f"{file} has no column {', '.join(absent)}")
+        return Layout(tuple(header), terminator or "\n", files.outgrows_a_task(file))
+
     layouts = defaultdict(list)
     with ThreadPoolExecutor(HEADER_THREADS) as pool:
-        for file, line in zip(paths, pool.map(files.first_line, paths)):
-            header = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
-            layouts[tuple(header)].append(file)
-    return layouts
+        for file, layout in zip(paths, pool.map(layout_of, paths)):
+            layouts[layout].append(file)
+    return layouts if len(layouts) > 1 else dict.fromkeys(layouts, [path])

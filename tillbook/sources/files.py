@@ -5,15 +5,20 @@ Table data never passes through here.
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+READ_BYTES = 8192
+LINE_END = re.compile(rb"\r\n|\n|\r(?=.)", re.DOTALL)
+
 
 class Files:
     """Hadoop's file system API, which covers local folders, HDFS and object stores alike."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._settings = spark.conf
         self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
         self._path = self._java("org.apache.hadoop.fs.Path")
@@ -44,15 +49,23 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, which may be compressed; empty for an empty file."""
+    def outgrows_a_task(self, path: str) -> bool:
+        """Whether a file is larger than the share of input that Spark gives one task."""
+        share = self._settings.get("spark.sql.files.maxPartitionBytes")
+        limit = self._java("org.apache.spark.network.util.JavaUtils").byteStringAsBytes(share)
+        return self._system.getFileStatus(self._path(path)).getLen() > limit
+
+    def first_line_and_end(self, path: str) -> tuple[str, str]:
+        """The first line of a UTF-8 file, which may be compressed, and its terminator if any."""
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._configuration).getCodec(self._path(path))
         with closing(self._system.open(self._path(path))) as stream:
-            text = self._java("java.io.InputStreamReader")(
-                codec.createInputStream(stream) if codec else stream, "UTF-8"
-            )
-            return self._java("java.io.BufferedReader")(text).readLine() or ""
+            source, head = codec.createInputStream(stream) if codec else stream, b""
+            while more := source.readNBytes(max(READ_BYTES, len(head))):
+                head += more
+                if end := LINE_END.search(head):
+                    return head[: end.start()].decode(errors="replace"), end[0].decode()
+        return head.removesuffix(b"\r").decode(errors="replace"), ""
 
     def write_new(self, path: str, text: str) -> None:
         with closing(self._system.create(self._path(path), False)) as stream:

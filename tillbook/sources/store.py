@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from pathlib import PurePosixPath
 from typing import Any
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,7 +35,7 @@ class Store:
         versions = self.files.names(f"{self.root}/versions")
         if not versions:
             return None
-        manifest = self.files.first_line(f"{self.root}/versions/{versions[-1]}")
+        manifest, _ = self.files.first_line_and_end(f"{self.root}/versions/{versions[-1]}")
         return Snapshot(self, json.loads(manifest))
 
     def read(self) -> Snapshot:
@@ -54,16 +54,31 @@ class Store:
             draft.declare(name, StructType.fromDDL(schema))
         return draft.publish()
 
-    def draft(self, load_id: str | None = None) -> Draft:
-        """Start the next version. Passing a stopped load's ``load_id`` again resumes that load."""
-        return Draft(self, self.latest(), load_id)
+    def draft(self) -> Draft:
+        """Start the next version in a new folder. Nothing of a stopped load is ever reused."""
+        return Draft(self, self.latest())
 
-    def replace(self, tables: Mapping[str, DataFrame], load_id: str | None = None) -> Snapshot:
+    def replace(self, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Publish ``tables`` in place of everything that the store holds."""
-        draft = self.draft(load_id)
+        draft = self.draft()
         draft.write_all(tables)
         return draft.publish()
 
+    def obsolete_paths(self) -> list[str]:
+        """The files and folders that only earlier versions or stopped loads use.
+
+        They are safe to delete once no load is running and no reader is on an earlier version.
+        """
+        live = {path for paths in self.read().paths.values() for path in paths}
+        needed = {str(parent) for path in live for parent in PurePosixPath(path).parents}
+
+        def unused(folder: str) -> Iterator[str]:
+            for name in self.files.names(f"{self.root}/{folder}"):
+                if (path := f"{folder}/{name}") not in live:
+                    yield from unused(path) if path in needed else [f"{self.root}/{path}"]
+
+        return list(unused("data"))
+
     def scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
 
@@ -109,12 +124,11 @@ class Snapshot(Shop):
 class Draft:
     """A version in the making. It holds what is written to it or kept from ``base``."""
 
-    def __init__(self, store: Store, base: Snapshot | None, load_id: str | None = None):
+    def __init__(self, store: Store, base: Snapshot | None):
         self.base = base
         self._store = store
         self._version = 1 if base is None else base.version + 1
-        # The version is part of the name, so a load that was published is never resumed.
-        self._folder = f"data/{self._version}-{quote(load_id or uuid.uuid4().hex, safe='')}"
+        self._folder = f"data/{self._version}-{uuid.uuid4().hex}"
         self._tables: dict[str, dict[str, Any]] = {}
 
     @classmethod
@@ -141,11 +155,10 @@ class Draft:
         return self._store.scan(rows.schema, [path])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write whole tables side by side, except those that this load finished before a stop."""
+        """Write whole tables side by side."""
         for name, rows in tables.items():
-            self.declare(name, rows.schema, self._finished_earlier(name))
-        missing = [name for name in tables if not self._tables[name]["paths"]]
-        concurrently(lambda name: self.write(name, tables[name]), missing)
+            self.declare(name, rows.schema)
+        concurrently(lambda name: self.write(name, tables[name]), tables)
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make all tables visible at once. Raises FileExistsError if another load came first."""
@@ -156,8 +169,7 @@ class Draft:
         files.move_to_new(pending, f"{root}/versions/{self._version:012d}.json")
         return Snapshot(self._store, manifest)
 
-    def _finished_earlier(self, name: str) -> list[str]:
-        root, files = self._store.root, self._store.files
-        folder = f"{self._folder}/{name}"
-        attempts = (f"{folder}/{attempt}" for attempt in files.names(f"{root}/{folder}"))
-        return [path for path in attempts if files.exists(f"{root}/{path}/_SUCCESS")][:1]
+
+def version_of(path: str) -> int:
+    """The version for which one of a table's paths was written."""
+    return int(path.removeprefix("data/").partition("-")[0])
