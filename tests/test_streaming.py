@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import os
 import time
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import shops
-from tests.support import assert_same_rows, sql_rows, tuples_of
+from tests.support import assert_same_rows, plan_of, sql_rows, tuples_of
 from tillbook import TABLES, read_delivery, read_shop
+from tillbook.session import using_settings
 from tillbook.sources.store import Draft
-from tillbook.streaming.customers import BuyingSpells
+from tillbook.streaming.customers import BuyingSpells, CustomerRfm
 from tillbook.streaming.feeds import read_feed, replay
+from tillbook.streaming.inputs import fixed_table, presummed, without_superseded
 from tillbook.streaming.orders import OrderIngest, OrderUpsert
 from tillbook.streaming.payments import HourlyPayments, PaymentMatching
 from tillbook.streaming.sales import MonthlyKpis, ReturnAlerts
@@ -71,18 +75,28 @@ def test_a_correction_moves_a_payment_and_stale_or_faulty_records_do_not(feed):
     assert feed(HourlyPayments, payments=[payment(1, 8, "1"), payment(4, 8, "-1")]) == moved
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, monkeypatch, published):
-    feed(OrderIngest, orders=[order(1, "completed")])
+@pytest.fixture(params=[False, True], ids=["before publishing", "after publishing"])
+def crashing(request, monkeypatch):
+    """A block in which the running batch dies just before or just after it publishes."""
     publish = Draft.publish
 
     def crash(draft, **notes):
-        if published:
+        if request.param:
             publish(draft, **notes)
         raise OSError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Draft, "publish", crash)
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
+            patch.setattr(Draft, "publish", crash)
+            yield
+
+    return block
+
+
+def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, crashing):
+    feed(OrderIngest, orders=[order(1, "completed")])
+    with crashing():
         feed(OrderIngest, orders=[order(2, "completed"), order(3, "lost")])
 
     found = feed(
@@ -96,6 +110,45 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, monkeypatch, pub
     ]
 
 
+def test_a_crash_doubles_no_takings(feed, crashing):
+    feed(HourlyPayments, payments=[payment(1, 9, "5")])
+    with crashing():
+        feed(HourlyPayments, payments=[payment(2, 9, "7")])
+    assert feed(HourlyPayments, payments=[]) == [(datetime(2025, 1, 1, 9), "card", 1, 7)]
+
+
+def test_a_crash_doubles_no_revenue_and_no_buyer(feed, crashing):
+    heads, lines = "order_id,customer_id\n", "order_id,unit_price\n"
+    feed(MonthlyKpis, orders=heads + "a,c", order_items=lines + "a,1")
+    with crashing():
+        feed(MonthlyKpis, orders=heads + "b,d", order_items=lines + "a,2\nb,5")
+    assert feed(MonthlyKpis, orders=heads, order_items=lines) == [(date(2024, 1, 1), 2, 2, 8, 4)]
+
+
+@pytest.mark.parametrize("crashing", [True], indirect=True)
+@pytest.mark.parametrize(
+    ("job", "tables", "figures"),
+    [
+        (PaymentMatching, {"orders": "order_id\no", "payments": "order_id,amount\no,7"}, (1, 7)),
+        (CustomerRfm, {"orders": "order_id\no"}, (1, 7)),
+        (BuyingSpells, {"orders": "customer_id\nc\nc"}, (2, True)),
+        (ReturnAlerts, {"returns": "order_item_id,refunded_amount" + "\nl,7" * 3}, (3, 21)),
+    ],
+)
+def test_a_repeated_batch_adds_nothing(
+    spark, feed, crashing, shop_of, tmp_path, job, tables, figures
+):
+    if job in (CustomerRfm, ReturnAlerts):
+        lines = shop_of(order_items="order_item_id,order_id,unit_price\nl,o,7").order_items
+        job = partial(job, items=lines)
+    job(spark, str(tmp_path / "job")).create_tables()
+    with crashing():
+        feed(job, **tables)
+    before = sorted(tuples_of(job(spark, str(tmp_path / "job")).result()))
+    assert feed(job, **dict.fromkeys(tables, "")) == before
+    assert before and all(figures in zip(row, row[1:]) for row in before)
+
+
 def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_batches(feed, tmp_path):
     for record_no in (1, 2):
         feed(OrderIngest, orders=[order(record_no, "completed")])
@@ -113,6 +166,7 @@ def test_neither_an_older_record_nor_a_second_start_undoes_an_upsert(
         found = feed(OrderUpsert, orders=[record])
         assert len(found) == 14
         assert found[0] == ("O01", "C1", datetime(2025, 1, 1), "cancelled", None, None, 7)
+        assert sorted(tuples_of(read_shop(spark, str(tmp_path / "job/tables")).orders)) == found
 
 
 def test_lines_count_whether_they_come_before_or_after_their_order(feed):
@@ -145,21 +199,63 @@ def test_a_late_payment_record_clears_an_overdue_order(feed):
     ]
 
 
-def test_an_alert_is_raised_by_the_third_return_and_updated_by_the_fourth(feed, shop_of):
+def test_an_alert_is_raised_by_the_third_return_and_updated_by_the_fourth(
+    spark, feed, shop_of, tmp_path
+):
     items = shop_of(order_items="order_item_id,product_id\na,p\nb,p").order_items
     job, heads = partial(ReturnAlerts, items=items), "order_item_id,returned_at\n"
     assert feed(job, returns=heads + "a,2024-01-07T23:59:59\nb,2024-01-04\nx,2024-01-04") == []
     assert feed(job, returns=heads + "a,2024-01-01") == [("p", date(2024, 1, 1), 3, 3, 3)]
-    assert ("p", date(2024, 1, 1), 4, 4, 4) == feed(job, returns=heads + "b,2024-01-01")[-1]
+    found = feed(job, returns=heads + "b,2024-01-01")
+    assert found[-1] == ("p", date(2024, 1, 1), 4, 4, 4)
+    assert sorted(tuples_of(job(spark, str(tmp_path / "job")).store.read()["alerts"])) == found
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_files_of_other_keys(spark, feed, tmp_path):
+    job = HourlyPayments(spark, str(tmp_path / "job"))
+    feed(HourlyPayments, payments=[payment(1, 9, "5")])
+    (history,) = (Path(file.removeprefix("file:")) for file in job.result().inputFiles())
+    # The file's rows are made unreadable on purpose; only its footer, with the statistics, stays.
+    intact = history.read_bytes()
+    footer = int.from_bytes(intact[-8:-4], "little") + 8
+    history.with_name(f".{history.name}.crc").unlink()
+    history.write_bytes(intact[:4].ljust(len(intact) - footer, b"\xff") + intact[-footer:])
+
+    class Unread(HourlyPayments):
+        def result(self):
+            return self.spark.range(0)
+
+    around = [(n, f"y{n}", "o", f"2025-01-01 {n:02d}:00:00", "card", "1") for n in (8, 10)]
+    feed(Unread, payments=around)
+    history.write_bytes(intact)
+    assert job.result().count() == 3
+    assert any(file.endswith(history.name) for file in job.result().inputFiles())
+
+
+def test_a_fixed_table_is_stored_once_and_never_shuffled(spark, tmp_path):
+    fixed_table(spark.range(100), "id", str(tmp_path))
+    fixed = fixed_table(spark.range(0), "id", str(tmp_path))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(0, 500, 50).join(fixed, "id")
+        assert sorted(tuples_of(joined)) == [(0,), (50,)]
+        assert plan_of(joined).count("Exchange") == 1
+
+
+def test_a_hot_key_is_thinned_out_before_it_is_shuffled(spark):
+    rows = spark.range(0, 8_000, 1, 2).selectExpr("'hot' AS key", "id")
+    assert sorted(tuples_of(presummed(rows, ["key"]))) == [("hot", 7_998_000), ("hot", 23_998_000)]
+    assert sorted(tuples_of(without_superseded(rows, "key", "id"))) == [
+        ("hot", 3_999), ("hot", 7_999)
+    ]
 
 
-def test_folding_parts_together_changes_no_row(spark, awkward_dir, tmp_path, monkeypatch):
+def test_merging_small_files_changes_no_row(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("tillbook.streaming.job.FAN_IN", 2)
-    job = HourlyPayments(spark, str(tmp_path))
-    found = replay(job, read_delivery(spark, awkward_dir).payments, deliveries=6)
-    assert_same_rows(found, sql_rows(awkward_dir, "{{stream_hourly_payments}}"))
+    job = OrderIngest(spark, str(tmp_path))
+    found = replay(job, read_delivery(spark, awkward_dir).orders, deliveries=6)
+    assert_same_rows(found, sql_rows(awkward_dir, "{{stream_order_ingest}}"))
     tables = job.store.read()
     assert tables.notes["batch_id"] == 5
     assert [len(paths) for paths in tables.paths.values()] == [2, 2]
     with pytest.raises(FileExistsError, match="twice"):
-        replay(job, read_delivery(spark, awkward_dir).payments)
+        replay(job, read_delivery(spark, awkward_dir).orders)

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillbook.functions.dates import day_literal, days_until, utc_today
+from tillbook.functions.dates import day_literal, days_until, utc_date, utc_today
 from tillbook.functions.money import EXACT
 from tillbook.model import ORDERS
-from tillbook.operators.cohorts import LAPSE_DAYS, buying_days
-from tillbook.operators.sales import completed, order_totals, sums
-from tillbook.session import materialize
-from tillbook.streaming.job import Batch, Output, StreamJob
+from tillbook.operators.cohorts import LAPSE_DAYS
+from tillbook.operators.sales import completed, order_totals
+from tillbook.session import share_package
+from tillbook.streaming.inputs import fixed_table, presummed
+from tillbook.streaming.job import Output, StreamJob
 
 
 class CustomerRfm(StreamJob):
     """Each buyer's recency, frequency and monetary value, from an order stream and fixed lines.
 
-    Recency changes with the date and not with the stream, so it is worked out when read.
+    Recency changes with the date and not with the stream, so it is worked out when read. The lines
+    are those that ``items`` held when the job first ran.
     """
 
     inputs = {"shop_orders": ORDERS.schema}
@@ -32,7 +36,6 @@ class CustomerRfm(StreamJob):
             keys=("customer_id",),
         ),
     )
-    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, folder: str, items: DataFrame, as_of: date | None = None
@@ -41,15 +44,11 @@ class CustomerRfm(StreamJob):
         self.items = items
         self.as_of = as_of
 
-    @cached_property
-    def _order_totals(self) -> DataFrame:
-        """Summed once, since Spark would run a static side's plan again in every batch."""
-        return materialize(order_totals(self.items))
-
     def changes(self, orders: DataFrame) -> DataFrame:
+        totals = fixed_table(order_totals(self.items), "order_id", f"{self.folder}/order_totals")
         return (
             completed(orders)
-            .join(self._order_totals, "order_id")
+            .join(totals, "order_id")
             .groupBy("customer_id")
             .agg(
                 F.min("ordered_at").alias("first_ordered_at"),
@@ -76,54 +75,66 @@ class BuyingSpells(StreamJob):
     """Each customer's spells of buying, which end after ``LAPSE_DAYS`` days without a purchase.
 
     A late order can join two spells that ended long ago, which Spark's session windows allow only
-    by rewriting every session in every batch. Here a batch rewrites just its own customers' spells.
-    They share a row, since a customer has about four spells a year at most.
+    by rewriting every session in every batch. Here a customer's state is their list of spells, of
+    which there are about four a year at most, and a batch emits it for just its own customers.
     """
 
-    SPELL = ("first_order_date", "last_order_date", "order_count")
-    SPELLS = Output(
-        "spells",
-        "customer_id string,"
-        " spells array<struct<first_order_date date, last_order_date date, order_count bigint>>",
-        keys=("customer_id",),
-    )
     inputs = {"shop_orders": ORDERS.schema}
-    outputs = (SPELLS,)
+    outputs = (
+        Output(
+            "spells",
+            "customer_id string, first_order_date date, last_order_date date, order_count bigint",
+            keys=("customer_id",),
+        ),
+    )
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
 
     def changes(self, orders: DataFrame) -> DataFrame:
-        return orders.select("order_id", "customer_id", "ordered_at", "status")
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        days = materialize(buying_days(rows))
-        known = batch.earlier(self.SPELLS, days).selectExpr("customer_id", "inline(spells)")
-        stretches = known.union(days.select("customer_id", "day", "day", "order_count"))
-
-        in_order = Window.partitionBy("customer_id").orderBy("first_order_date")
-        reached = F.max("last_order_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        share_package(self.spark)
+        days = completed(orders).select(
+            "customer_id",
+            F.unix_date(utc_date("ordered_at")).alias("day"),
+            F.lit(1).cast("long").alias("orders"),
+        )
         spells = (
-            stretches.withColumn(
-                "after_lapse", F.datediff("first_order_date", reached) >= LAPSE_DAYS
-            )
-            .withColumn("spell", F.count_if("after_lapse").over(in_order))
-            .groupBy("customer_id", "spell")
-            .agg(
-                F.min("first_order_date").alias("first_order_date"),
-                F.max("last_order_date").alias("last_order_date"),
-                *sums("order_count"),
-            )
+            presummed(days, ["customer_id", "day"])
             .groupBy("customer_id")
-            .agg(F.collect_list(F.struct(*self.SPELL)).alias("spells"))
+            .applyInPandasWithState(
+                _extend_spells,
+                outputStructType="customer_id string, first int, last int, order_count bigint",
+                stateStructType="spells array<array<bigint>>",
+                outputMode="update",
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
+        )
+        return spells.selectExpr(
+            "customer_id",
+            "date_from_unix_date(first) AS first_order_date",
+            "date_from_unix_date(last) AS last_order_date",
+            "order_count",
         )
-        batch.append(self.SPELLS, spells)
 
     def result(self) -> DataFrame:
         silent_days = F.datediff(day_literal(self.as_of or utc_today()), "last_order_date")
-        return (
-            self.read(self.SPELLS)
-            .selectExpr("customer_id", "inline(spells)")
-            .withColumn("lapsed", silent_days >= LAPSE_DAYS)
-        )
+        return super().result().withColumn("lapsed", silent_days >= LAPSE_DAYS)
+
+
+def _extend_spells(
+    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge new buying days into a customer's spells: lists of first day, last day and orders."""
+    (spells,) = state.get if state.exists else ([],)
+    for days in arrivals:
+        stretches = spells + [[day, day, orders] for _, day, orders in days.to_numpy().tolist()]
+        spells = []
+        for first, last, orders in sorted(stretches):
+            if spells and first - spells[-1][1] < LAPSE_DAYS:
+                first, reached, earlier = spells.pop()
+                last, orders = max(last, reached), orders + earlier
+            spells.append([first, last, orders])
+    state.update((spells,))
+    columns = ["customer_id", "first", "last", "order_count"]
+    yield pd.DataFrame([(*key, *spell) for spell in spells], columns=columns)

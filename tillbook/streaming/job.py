@@ -1,24 +1,26 @@
 """What all streaming jobs share: exactly-once writes to Parquet tables.
 
-A micro-batch appends only the rows it changed, and publishes them for all of its tables as one
-version of a store, noting its batch number. A batch that Spark repeats after a stop finds that
-number and writes nothing. Reading a table folds the appended rows by key. Small parts are folded
-into larger ones as they pile up, so neither the number of parts nor the work of a batch runs away.
+What a job must remember is in Spark's state store. A micro-batch emits the rows that it changed and
+publishes them, for all of its tables, as one version of a store, noting its batch number. A batch
+that Spark repeats after a stop finds that number and writes nothing. The stored tables are always
+plain results, which any reader of the store can use.
 """
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.lookups import with_keys
-from tillbook.session import one_machine_settings, unset_among, using_settings
-from tillbook.sources.store import Draft, Snapshot, Store
+from tillbook.operators.lookups import with_keys, without_keys
+from tillbook.session import materialize, one_machine_settings, unset_among, using_settings
+from tillbook.sources.store import Draft, Snapshot, Store, version_of
 
 # State that never expires outgrows the heap, so it lives in RocksDB unless the session chose.
 STATE_DEFAULTS = {
@@ -27,34 +29,33 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark refuses chained aggregates lest a watermark drop rows between them. No job has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 BEFORE_ANY_BATCH = -1
-# This many parts of one size are folded into one part of the next size.
+# The files of this many batches are merged, then this many such merges, and so on.
 FAN_IN = 8
+# A batch's keys are summed up in this many ranges, by which the scan of a table skips its files.
+KEY_RANGES = 16
 
 
 @dataclass(frozen=True)
 class Output:
     """A table that a job writes.
 
-    Without ``keys`` it only grows. With them, a key's rows fold into one: by the SQL aggregates in
-    ``merge``, or else by taking the latest batch's row.
+    Without ``keys`` it only grows. With them its files are sorted by them, and a batch's rows
+    replace the stored ones of their key, or are combined with them by the SQL aggregates in
+    ``merge``. A row that then fails the condition ``keep`` is dropped.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     merge: tuple[str, ...] = ()
+    keep: str = "true"
 
-    def fold(self, parts: DataFrame) -> DataFrame:
-        rows = parts.drop("batch_id")
-        if not self.keys:
-            return rows
-        if self.merge:
-            return rows.groupBy(*self.keys).agg(*map(F.expr, self.merge)).select(rows.columns)
-        values = F.struct(*(column for column in rows.columns if column not in self.keys))
-        latest = parts.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("latest"))
-        return latest.select(*self.keys, "latest.*")
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self.merge)) if self.merge else rows
 
 
 def summed(*columns: str) -> tuple[str, ...]:
@@ -63,40 +64,62 @@ def summed(*columns: str) -> tuple[str, ...]:
 
 
 class Batch:
-    """One micro-batch's access to its job's tables."""
+    """One micro-batch's changes to its job's tables."""
 
     def __init__(self, store: Store, base: Snapshot, batch_id: int):
         self._base = base
         self._id = batch_id
         self._draft = Draft.amending(store, base)
 
-    def earlier(self, output: Output, keys: DataFrame) -> DataFrame:
-        """What the table held for ``keys`` before this batch. Only those rows are folded."""
-        return output.fold(with_keys(self._base[output.name], keys, *output.keys))
-
-    def append(self, output: Output, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, once per batch, and return them as stored."""
-        name, parts = output.name, self._base.paths[output.name]
-        written = self._write(name, rows)
-        if due := _parts_due(self._id):
-            self._draft.keep(name, parts[:-due])
-            self._write(name, output.fold(self._base.part(name, parts[-due:]).union(written)))
-        return written.drop("batch_id")
+    def write(self, output: Output, rows: DataFrame) -> None:
+        """Apply rows to a table, once per batch. Only files that hold their keys are rewritten."""
+        name, schema = output.name, self._base.schemas[output.name]
+        rows = materialize(output.combined(rows).to(schema))
+        stale, others = self._base.split(name, self._files_holding(output, rows))
+        oldest_due = self._base.version + 1 - _batches_due(self._id)
+        stale += [path for path in others if version_of(path) >= oldest_due]
+        self._draft.keep(name, (path for path in others if version_of(path) < oldest_due))
+
+        earlier = self._base.part(name, stale)
+        if output.keys and not output.merge:
+            earlier = without_keys(earlier, rows, *output.keys)
+        merged = output.combined(earlier.union(rows)).where(output.keep).to(schema)
+        if output.keys:
+            merged = merged.repartitionByRange(*output.keys).sortWithinPartitions(*output.keys)
+        self._draft.write(name, merged)
 
     def publish(self) -> Snapshot:
         return self._draft.publish(batch_id=self._id)
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        stamped = rows.withColumn("batch_id", F.lit(self._id))
-        return self._draft.write(name, stamped.to(self._base.schemas[name]))
-
-
-def _parts_due(batch_id: int) -> int:
-    """How many of a table's latest parts a batch folds into its own, like a counter's carry."""
-    due, count = 0, batch_id + 1
-    while count > 0 and count % FAN_IN == 0:
-        due, count = due + FAN_IN - 1, count // FAN_IN
-    return due
+    def _files_holding(self, output: Output, rows: DataFrame) -> set[str]:
+        if not output.keys or not self._base.paths[output.name]:
+            return set()
+        stored = self._base[output.name].select(*output.keys, "_metadata.file_name")
+        nearby = stored.where(within_ranges_of(rows, output.keys[0]))
+        # One row per stored file at most, like the listing that Spark keeps for every scan.
+        files = with_keys(nearby, rows, *output.keys).select("file_name").distinct().collect()
+        return {file for (file,) in files}
+
+
+def within_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A filter that all the rows' keys pass, and that Parquet can check against statistics."""
+    ranges = (
+        rows.select(key)
+        .repartitionByRange(KEY_RANGES, key)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key), F.max(key))
+        .toArrow()
+    )
+    edges = zip(ranges[1].to_pylist(), ranges[2].to_pylist())
+    return reduce(operator.or_, (F.col(key).between(*edge) for edge in edges), F.lit(False))
+
+
+def _batches_due(batch_id: int) -> int:
+    """How many earlier batches' files a batch merges with its own, like a counter's carry."""
+    span = 1
+    while batch_id >= 0 and (batch_id + 1) % (span * FAN_IN) == 0:
+        span *= FAN_IN
+    return span - 1
 
 
 class StreamJob(ABC):
@@ -108,7 +131,7 @@ class StreamJob(ABC):
     # The name and schema of each stream that the job takes, in order.
     inputs: Mapping[str, str]
     outputs: tuple[Output, ...]
-    output_mode = "append"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -122,21 +145,18 @@ class StreamJob(ABC):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Write one micro-batch of :meth:`changes`."""
-        batch.append(self.outputs[0], rows)
+        batch.write(self.outputs[0], rows)
 
     def result(self) -> DataFrame:
         """The job's answer as of the last finished batch."""
-        return self.read(self.outputs[0])
-
-    def read(self, output: Output) -> DataFrame:
-        return output.fold(self.store.read()[output.name])
+        return self.store.read()[self.outputs[0].name]
 
     def has_run(self) -> bool:
         return self.store.files.exists(self.checkpoint)
 
     def create_tables(self) -> Snapshot:
         """The job's tables as they stand, created empty on the first run."""
-        return self.store.create({o.name: f"{o.schema}, batch_id bigint" for o in self.outputs})
+        return self.store.create({output.name: output.schema for output in self.outputs})
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch ``every`` interval."""

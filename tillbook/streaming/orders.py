@@ -25,7 +25,6 @@ class OrderIngest(StreamJob):
     QUARANTINED = Output("quarantined", f"{ORDERS.delivery_schema}, broken_rules string")
     inputs = {"raw_orders": ORDERS.delivery_schema}
     outputs = (ACCEPTED, QUARANTINED)
-    output_mode = "update"
 
     def changes(self, raw_orders: DataFrame) -> DataFrame:
         so_far = raw_orders.groupBy("record_no").agg(F.count("*").alias("earlier_copies"))
@@ -37,8 +36,8 @@ class OrderIngest(StreamJob):
         records = rows.groupBy("record_no").agg(*sums("earlier_copies"), *text)
         checked = materialize(inspect(records.where("earlier_copies = 0"), ORDERS))
         faulty = checked.where("broken_rules IS NOT NULL")
-        batch.append(self.ACCEPTED, checked.where("broken_rules IS NULL"))
-        batch.append(self.QUARANTINED, faulty.select("record_no", "original.*", "broken_rules"))
+        batch.write(self.ACCEPTED, checked.where("broken_rules IS NULL"))
+        batch.write(self.QUARANTINED, faulty.select("record_no", "original.*", "broken_rules"))
 
     def result(self) -> DataFrame:
         """Where each record went, and why."""
@@ -65,14 +64,13 @@ class OrderUpsert(StreamJob):
     CURRENT = Output("orders", f"{ORDERS.schema}, record_no bigint", keys=("order_id",))
     inputs = {"raw_orders": ORDERS.delivery_schema}
     outputs = (CURRENT,)
-    output_mode = "update"
 
     def begin_with(self, orders: DataFrame) -> None:
         """Fill the table with stored orders, which any sound record beats. Has effect only once."""
         tables = self.create_tables()
         if "batch_id" not in tables.notes:
             batch = Batch(self.store, tables, BEFORE_ANY_BATCH)
-            batch.append(self.CURRENT, orders.withColumn("record_no", F.lit(None)))
+            batch.write(self.CURRENT, orders.withColumn("record_no", F.lit(None)))
             batch.publish()
 
     def changes(self, raw_orders: DataFrame) -> DataFrame:

@@ -2,52 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillbook.functions.dates import hour_number, utc_hour
 from tillbook.functions.money import CENTS
 from tillbook.model import ORDERS, PAYMENTS
-from tillbook.operators.cleaning import current_records
+from tillbook.operators.cleaning import inspect
 from tillbook.operators.sales import completed
-from tillbook.session import materialize
-from tillbook.streaming.job import Batch, Output, StreamJob, summed
+from tillbook.session import share_package
+from tillbook.streaming.inputs import without_superseded
+from tillbook.streaming.job import Output, StreamJob, summed
 
 
 class HourlyPayments(StreamJob):
     """Takings per UTC hour and method from delivered records that repeat and correct each other.
 
-    A correction has to take back what the record before it added, perhaps from another hour.
-    Spark's streaming aggregates do not tell what they replace, so the records in force are a table.
+    Each payment's state is its record in force. A later record books itself and takes back what
+    that one added, perhaps from another hour.
     """
 
-    HOURS = Output(
-        "hours",
-        f"hour_start timestamp, payment_method string, payment_count bigint, amount {CENTS}",
-        keys=("hour_start", "payment_method"),
-        merge=summed("payment_count", "amount"),
-    )
-    IN_FORCE = Output("payments", f"{PAYMENTS.schema}, record_no bigint", keys=("payment_id",))
+    BOOKING = "hour bigint, payment_method string, cents bigint"
     inputs = {"raw_payments": PAYMENTS.delivery_schema}
-    outputs = (HOURS, IN_FORCE)
+    outputs = (
+        Output(
+            "hours",
+            f"hour_start timestamp, payment_method string, payment_count bigint, amount {CENTS}",
+            keys=("hour_start", "payment_method"),
+            merge=summed("payment_count", "amount"),
+            keep="payment_count > 0",
+        ),
+    )
 
     def changes(self, raw_payments: DataFrame) -> DataFrame:
-        return raw_payments
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = materialize(current_records(rows, PAYMENTS))
-        known = materialize(batch.earlier(self.IN_FORCE, arrived))
-        in_force = known.selectExpr("payment_id", "record_no AS in_force")
-        winners = arrived.join(in_force, "payment_id", "left").where(
-            "in_force IS NULL OR record_no > in_force"
+        share_package(self.spark)
+        records = (
+            inspect(raw_payments, PAYMENTS)
+            .where("broken_rules IS NULL")
+            .select(
+                "payment_id",
+                "record_no",
+                F.unix_seconds(utc_hour("paid_at")).alias("hour"),
+                "payment_method",
+                (F.col("amount") * 100).cast("long").alias("cents"),
+            )
+        )
+        bookings = (
+            without_superseded(records, "payment_id", "record_no")
+            .groupBy("payment_id")
+            .applyInPandasWithState(
+                _book_latest,
+                outputStructType=f"sign int, {self.BOOKING}",
+                stateStructType=f"record_no bigint, {self.BOOKING}",
+                outputMode="update",
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
+        )
+        return bookings.selectExpr(
+            "timestamp_seconds(hour) AS hour_start",
+            "payment_method",
+            "sign AS payment_count",
+            "sign * cents * 0.01 AS amount",
         )
-        newer = batch.append(self.IN_FORCE, winners)
-        replaced = known.join(newer, "payment_id", "left_semi")
-        bookings = _bookings(newer, sign=1).union(_bookings(replaced, sign=-1))
-        batch.append(self.HOURS, self.HOURS.fold(bookings))
-
-    def result(self) -> DataFrame:
-        return self.read(self.HOURS).where("payment_count > 0")
 
 
 class PaymentMatching(StreamJob):
@@ -71,6 +91,7 @@ class PaymentMatching(StreamJob):
             ),
         ),
     )
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 12):
         super().__init__(spark, folder)
@@ -96,18 +117,17 @@ class PaymentMatching(StreamJob):
         unmatched = due.selectExpr("*", "0 AS prompt_payments", "0 AS prompt_amount")
         return matches.unionByName(unmatched, allowMissingColumns=True)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append(self.outputs[0], self.outputs[0].fold(rows))
-
     def result(self) -> DataFrame:
         return super().result().withColumn("overdue", F.col("prompt_payments") == 0)
 
 
-def _bookings(payments: DataFrame, sign: int) -> DataFrame:
-    """What payments contribute to their hour, to be added or taken back."""
-    return payments.select(
-        utc_hour("paid_at").alias("hour_start"),
-        "payment_method",
-        F.lit(sign).alias("payment_count"),
-        (F.col("amount") * sign).alias("amount"),
-    )
+def _book_latest(
+    _: tuple, arrivals: Iterator[pd.DataFrame], in_force: GroupState
+) -> Iterator[pd.DataFrame]:
+    latest = max(tuple(row[1:]) for records in arrivals for row in records.to_numpy().tolist())
+    if in_force.exists and latest[0] <= in_force.get[0]:
+        return
+    taken_back = [(-1, *in_force.get[1:])] if in_force.exists else []
+    in_force.update(latest)
+    columns = ["sign", "hour", "payment_method", "cents"]
+    yield pd.DataFrame([*taken_back, (1, *latest[1:])], columns=columns)
