@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that came earlier. A document of nothing else goes; ``n_chars`` is updated."""
+    """Cut runs of lines seen earlier, and update ``n_chars``. A document of nothing else goes."""
     shortened = without_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return shortened
