@@ -104,7 +104,7 @@ class AddressableCode:
         return self.levels[0].count
 
     def at(self, positions: np.ndarray) -> np.ndarray:
-        """The values at ``positions``, reading a few words per level for each and decoding no other."""
+        """The values at ``positions``, from a few words per level and without decoding others."""
         if len(positions) and not 0 <= positions.min() <= positions.max() < len(self):
             raise IndexError(f"A position lies outside the {len(self)} values")
         values, unfinished = np.zeros(len(positions), WORD), np.arange(len(positions))

@@ -1,10 +1,10 @@
 """Finding benchmark items inside documents, also when they were slightly edited.
 
 For each length that an item has, windows of that many words slide over the text and get a 64-bit
-SimHash of their words. A multi-index (:mod:`tillbook.llm.simhash`) finds every item whose fingerprint
-is within ``radius`` bits. Each such pair is then verified exactly: the similarity is the share of the
-item's shingle weight that the window holds. A shingle weighs less the more items have it, so an
-instruction that all questions share convicts no text.
+SimHash of their words. A multi-index (:mod:`tillbook.llm.simhash`) finds every item whose
+fingerprint is within ``radius`` bits. Each such pair is then verified exactly: the similarity is
+the share of the item's shingle weight that the window holds. A shingle weighs less the more items
+have it, so an instruction that all questions share convicts no text.
 
 A window is not fingerprinted if it has too few benchmark shingles to pass with any item. The
 benchmark is broadcast in blocks of bounded size, each one scan, so texts are never shuffled.
@@ -66,7 +66,7 @@ class Matching:
 
 
 class BenchmarkIndex:
-    """One block of a benchmark: rows of ``item_ids``, ``text``, ``shingles`` and their ``weights``."""
+    """One block of a benchmark: rows of ``item_ids``, ``text``, ``shingles`` and ``weights``."""
 
     def __init__(self, items: pa.Table, matching: Matching):
         self.matching, self.item_ids = matching, items["item_ids"].to_pylist()
@@ -154,12 +154,13 @@ def find_contamination(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, the greatest ``similarity`` and the ``matches``.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. Words are runs of letters and digits, in
-    any case. ``matches`` has the best window for each item found, by ``item_id``, in code points with
-    exclusive ends. Items with equal texts are all reported. Null texts, and texts or items with
-    fewer words than a shingle, match nothing; without a match the similarity is 0.
+    ``benchmark`` has an integer ``item_id`` and a ``text``. Words are runs of letters and digits,
+    in any case. ``matches`` has the best window for each item found, by ``item_id``, in code points
+    with exclusive ends. Items with equal texts are all reported. Null texts, and texts or items
+    with fewer words than a shingle, match nothing; without a match the similarity is 0.
     """
-    return _with_matches(docs.select("doc_id", "text"), benchmark, matching, block_bytes).selectExpr(
+    judged = _with_matches(docs.select("doc_id", "text"), benchmark, matching, block_bytes)
+    return judged.selectExpr(
         "original.doc_id",
         "matches IS NOT NULL AS contaminated",
         "coalesce(array_max(matches.similarity), 0) AS similarity",
@@ -191,8 +192,10 @@ def _with_matches(
     return look_up(rows, found, "identity", "identity", "left")
 
 
-def _indexes(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Iterator[BenchmarkIndex]:
-    """The benchmark in blocks, with weights from all of it: ``log(1 + items / items that have it)``."""
+def _indexes(
+    benchmark: DataFrame, matching: Matching, block_bytes: int
+) -> Iterator[BenchmarkIndex]:
+    """The benchmark in blocks. A shingle weighs ``log(1 + all items / items that have it)``."""
     items = materialize_as_table(
         benchmark.groupBy(clean_text())
         .agg(F.collect_set(F.struct(F.col("item_id").cast("long").alias("id"))).alias("ids"))
@@ -207,12 +210,15 @@ def _indexes(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Iter
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     holdings = items.select("item", F.explode("shingles").alias("shingle"))
     weight = F.round(F.log1p(count / F.count("*")) * UNITS_PER_NAT).cast("long").alias("weight")
+    weights = materialize_as_table(holdings.groupBy("shingle").agg(weight))
     weighted = materialize_as_table(
-        look_up(holdings, materialize_as_table(holdings.groupBy("shingle").agg(weight)), "shingle", "item")
+        look_up(holdings, weights, "shingle", "item")
         .groupBy("item")
         .agg(F.collect_list(F.struct("shingle", "weight")).alias("held"))
         .join(items.drop("shingles"), "item")
-        .selectExpr("item", "item_ids", "text", "held.shingle AS shingles", "held.weight AS weights")
+        .selectExpr(
+            "item", "item_ids", "text", "held.shingle AS shingles", "held.weight AS weights"
+        )
     )
     blocks = 1 + (size or 0) // block_bytes
     for block in range(blocks):

@@ -16,7 +16,7 @@ class Span(NamedTuple):
 
 
 class Kind(NamedTuple):
-    """``pattern`` has the candidate as group 1, and cannot match a text that lacks all ``signs``."""
+    """``pattern`` has the candidate as group 1, which needs one of ``signs`` in the text."""
 
     pattern: re.Pattern[str]
     signs: str
@@ -42,7 +42,7 @@ def _is_phone(found: str) -> bool:
     return 8 <= len(_digits(found)) <= 15
 
 
-# A second alternative swallows a run in which no candidate can start, which keeps the search linear.
+# A second alternative swallows a run in which no candidate starts, which keeps the search linear.
 _EMAIL = r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]++"
 _IP = r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)|[0-9]++"
 _CARD = r"([0-9](?:[ -]?[0-9])++)"

@@ -46,7 +46,8 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 {one_of("NONINFRINGEMENT", "NON-INFRINGEMENT")}. IN NO EVENT SHALL {replaceable("holder")} BE LIABLE
 FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
-ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
 """
 
 ISC = f"""
@@ -73,9 +74,9 @@ contributors may be used to endorse or promote products derived from this softwa
 prior written permission.
 """
 _BSD_DISCLAIMER = f"""
-THIS SOFTWARE IS PROVIDED BY {replaceable("holder")} "AS IS" AND ANY {one_of("EXPRESS", "EXPRESSED")}
-OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
-FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+THIS SOFTWARE IS PROVIDED BY {replaceable("holder")} "AS IS" AND ANY
+{one_of("EXPRESS", "EXPRESSED")} OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
 """
 
 APACHE_NOTICE = f"""
@@ -125,7 +126,7 @@ def _gnu_notice(name: str, version: str) -> str:
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of label and markup. A licence can have several: its text, and notices that grant it."""
+    """Pairs of label and markup. A licence can have its text, and notices that grant it."""
     templates = [
         ("mit", MIT),
         ("mit", f"{GRANT} MIT {LICENSE}"),
@@ -147,7 +148,7 @@ def standard_templates() -> list[tuple[str, str]]:
         templates.append((label, f"{GRANT} {name}, {VERSION} {version}"))
     for short, name in CREATIVE_COMMONS.items():
         for version in CREATIVE_COMMONS_VERSIONS:
-            templates.append((f"cc-{short}-{version}", f"{GRANT} CC {short} {version}"))
-            templates.append((f"cc-{short}-{version}", f"{GRANT} Creative Commons {name} {version}"))
+            for wording in (f"CC {short}", f"Creative Commons {name}"):
+                templates.append((f"cc-{short}-{version}", f"{GRANT} {wording} {version}"))
     tags = [(label, f"SPDX-License-Identifier: {label}") for label in dict(templates)]
     return [*templates, *tags, ("all-rights-reserved", "All rights reserved.")]

@@ -23,7 +23,9 @@ MENTION = pa.struct({"label": pa.string(), "word": pa.int64()})
 MATCH = pa.struct(
     {"label": pa.string(), "first_word": pa.int64(), "end_word": pa.int64(), "score": pa.float64()}
 )
-FINDINGS = pa.struct({"n_words": pa.int64(), "mentions": pa.list_(MENTION), "matches": pa.list_(MATCH)})
+FINDINGS = pa.struct(
+    {"n_words": pa.int64(), "mentions": pa.list_(MENTION), "matches": pa.list_(MATCH)}
+)
 
 
 class LicenseScanner:
@@ -57,7 +59,7 @@ class LicenseScanner:
                     score = worded / (end - first)
                     matches[text].append((template.label, offset + first, offset + end, score))
         counts = enumerate(words.counts.tolist())
-        return pa.array([(count, mentions[text], matches[text]) for text, count in counts], FINDINGS)
+        return pa.array([(n, mentions[text], matches[text]) for text, n in counts], FINDINGS)
 
 
 def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ LINES = r"split(coalesce(string(text), ''), '\n')"
 
 
 def dedup_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
-    """Per row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed_lines`` and ``removed``.
+    """Per row: ``doc_id``, the new ``text``, ``n_lines``, ``n_removed_lines`` and ``removed``.
 
     ``removed`` lists the merged ranges of line numbers, from 0 and with exclusive ends. Lines end
     at a line feed and compare without outer spaces, tabs and carriage returns. Blank lines are
@@ -106,15 +106,15 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
 
 
 def _merged_ranges(windows: DataFrame) -> DataFrame:
-    """Join each document's windows where they overlap or touch. Their ends rise with their starts."""
+    """Join each document's windows where they overlap or touch. Ends rise with starts."""
     return (
         windows.groupBy("identity")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         .selectExpr(
             "identity",
             """zip_with(
-                filter(spans, (span, i) -> i = 0 OR span.start > get(spans, i - 1).end),
-                filter(spans, (span, i) -> i = size(spans) - 1 OR span.end < get(spans, i + 1).start),
+                filter(spans, (s, i) -> i = 0 OR s.start > get(spans, i - 1).end),
+                filter(spans, (s, i) -> i = size(spans) - 1 OR s.end < get(spans, i + 1).start),
                 (opening, closing) -> struct(opening.start AS start, closing.end AS end)
             ) AS removed""",
         )

@@ -30,7 +30,7 @@ FOLD_BITS_PER_BLOCK = 16
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of word shingles have a Jaccard similarity of ``percent`` or more."""
+    """Texts link if their sets of word shingles reach a Jaccard similarity of ``percent``."""
 
     shingle_words: int = 5
     percent: int = 75

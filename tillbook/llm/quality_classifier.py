@@ -49,8 +49,8 @@ def classify_quality(
 ) -> DataFrame:
     """Score every row, learning from at most ``max_training_docs`` of ``labels``.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 is good). ``host`` and ``path`` are expressions over
-    ``docs``, such as those of :func:`site_of`. Site statistics cover all rows.
+    ``labels`` has ``doc_id`` and ``quality`` (1 is good). ``host`` and ``path`` are expressions
+    over ``docs``, such as those of :func:`site_of`. Site statistics cover all rows.
 
     Returns ``doc_id``, ``host``, ``path``, ``text_score`` (the classifier alone), ``host_rate`` and
     ``path_rate`` (posterior shares of good documents among the others), ``score`` (the posterior
@@ -103,7 +103,9 @@ def with_site_rates(scored: DataFrame) -> DataFrame:
     host_strength = _prior_strength(
         hosts.select("host_size", "host_good", F.lit(size), F.lit(good)), variance
     )
-    path_strength = _prior_strength(sites.select("size", "good", "host_size", "host_good"), variance)
+    path_strength = _prior_strength(
+        sites.select("size", "good", "host_size", "host_good"), variance
+    )
 
     def posterior(good: str, size: str, parent: Column, strength: float) -> Column:
         others = F.col(good) - F.col("text_score")
@@ -160,7 +162,8 @@ def _fit_classifier(described: DataFrame, labels: DataFrame, max_rows: int) -> t
     design = np.column_stack([(values - centre) / scale, np.ones(len(label))])
     *slopes, intercept = fit_binary(design, label, logistic, np.zeros(design.shape[1])).tolist()
     terms = zip(FEATURES.names, slopes, centre.tolist(), scale.tolist())
-    log_odds = sum((F.col("features")[name] - mid) * (slope / unit) for name, slope, mid, unit in terms)
+    given = F.col("features")
+    log_odds = sum((given[name] - mid) * (slope / unit) for name, slope, mid, unit in terms)
     return log_odds + intercept, (label.sum() + 1) / (len(label) + 2)
 
 
@@ -182,7 +185,7 @@ def _character_kind(char: str) -> int:
 
 
 def _features(texts: Texts) -> pa.StructArray:
-    """Each kind of character's share of the bytes, and how long and how repetitive the words are."""
+    """Each kind of character's share of the bytes, and how long and repetitive words are."""
     kinds = len(CHARACTER_KINDS)
     cells = owners_of(texts.bounds) * kinds + texts.classes(_character_kind)
     by_kind = np.bincount(cells, minlength=len(texts) * kinds).reshape(-1, kinds)

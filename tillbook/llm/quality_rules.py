@@ -120,7 +120,7 @@ def _words() -> Column:
 
 
 def _hashed_ngrams(rows: DataFrame, buckets: int) -> DataFrame:
-    """A row per word in place of ``words``: its ``unigram`` bucket and that of the ``bigram`` it opens.
+    """A row for each of ``words``, with its ``unigram`` bucket and the ``bigram`` it opens.
 
     Exactly one row of each text has no bigram, also if the text has no word.
     """
@@ -144,7 +144,7 @@ def _bucket_counts(docs: DataFrame, buckets: int, name: str) -> DataFrame:
 
 
 def _scored(docs: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
-    """The measures and ``log_ratio`` of each distinct row, and how many ``copies`` of it there are."""
+    """The measures and ``log_ratio`` of each distinct row, and its number of ``copies``."""
     measured = _measured(docs)
     ngrams = _hashed_ngrams(measured, buckets)
     for kind in ("unigram", "bigram"):

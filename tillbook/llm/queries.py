@@ -1,7 +1,8 @@
 """The named corpus queries. Each applies one operator to the whole ``documents`` table.
 
 A data folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
-``labels.parquet`` (``doc_id``, ``quality``, ``toxic``) and ``benchmark.parquet`` (``item_id``, ``text``).
+``labels.parquet`` (``doc_id``, ``quality``, ``toxic``) and ``benchmark.parquet`` (``item_id``,
+``text``).
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of the ids and of the decoded text."""
     docs = read_table(spark, data_dir, "documents")
     return round_trip_documents(docs, BytePairCodec.load(tokenizer)).selectExpr(
         "doc_id",

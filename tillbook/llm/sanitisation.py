@@ -49,9 +49,9 @@ class Policy:
     """When a term is risky.
 
     A term occurs with an entity in a document if it stands within ``context_words`` of a mention.
-    It is risky if it discloses ``max_disclosure`` or more of the entity's information, and either has
-    ``min_support`` such sightings or occurs in no other document. Its stem is the whole characters
-    in its first ``stem_bytes`` bytes.
+    It is risky if it discloses ``max_disclosure`` or more of the entity's information, and either
+    has ``min_support`` such sightings or occurs in no other document. Its stem is the whole
+    characters in its first ``stem_bytes`` bytes.
     """
 
     protected_words: tuple[str, ...] = ()
@@ -68,9 +68,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per row: ``doc_id``, the sanitised ``text``, and the ``spans`` of the original that changed.
 
     Spans count code points and have exclusive ends. They are ordered by kind (``email``, ``ip``,
-    ``card``, ``phone``, ``term``) and then position. An identifier becomes its kind, as ``[EMAIL]``;
-    a risky term becomes its stem and ``*``, or ``[REMOVED]``. Overlapping spans go as one. A null
-    text becomes an empty one. Repeated rows each count in the statistics and each get their row.
+    ``card``, ``phone``, ``term``) and then position. An identifier becomes its kind, as
+    ``[EMAIL]``; a risky term becomes its stem and ``*``, or ``[REMOVED]``. Overlapping spans go as
+    one. A null text becomes an empty one. Repeated rows each count in the statistics and each get
+    their row.
     """
     docs = docs.select("doc_id", "text")
     risky = materialize_as_table(risky_terms(docs, policy))
@@ -169,11 +170,13 @@ def _mentions(texts: Texts, words: Words, protected: HashSet) -> np.ndarray:
         mentions[:, 2] = np.searchsorted(words.ends, starts, "right")
         mentions[:, 3] = np.searchsorted(words.starts, ends)
     at, _ = protected.find(words.hashes)
-    named = [column.astype(np.uint64) for column in (words.owners[at], words.hashes[at], at, at + 1)]
+    named = [c.astype(np.uint64) for c in (words.owners[at], words.hashes[at], at, at + 1)]
     return np.concatenate([mentions, np.column_stack(named)])
 
 
-def _co_occurrences(words: Words, stems: np.ndarray, mentions: np.ndarray, reach: int) -> np.ndarray:
+def _co_occurrences(
+    words: Words, stems: np.ndarray, mentions: np.ndarray, reach: int
+) -> np.ndarray:
     """Per text, rows of its family, entity, term and stem. Words in a mention are no context."""
     texts, first, end = (mentions[:, column].astype(np.int64) for column in (0, 2, 3))
     outside = np.ones(len(words), bool)

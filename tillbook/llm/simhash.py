@@ -18,7 +18,7 @@ CANDIDATES_PER_STEP = 1 << 20
 
 
 class SimHasher:
-    """Fingerprints of any stretch of a sequence of words, from running counts of their hash bits."""
+    """Fingerprints of any stretch of some words, from running counts of their hash bits."""
 
     def __init__(self, hashes: np.ndarray, longest: int):
         bits = np.unpackbits(mix(hashes).view(np.uint8)).reshape(-1, 64)

@@ -35,7 +35,7 @@ class Match(NamedTuple):
 
 
 class Template:
-    """A nondeterministic automaton without cycles. State 0 starts, and ``accepting`` is the last."""
+    """A nondeterministic automaton without cycles. It runs from state 0 to ``accepting``."""
 
     def __init__(self, label: str, markup: str):
         self.label, self.accepting = label, 0
@@ -69,7 +69,7 @@ class Template:
         return chosen
 
     def _accepted(self, words: Sequence[str]) -> Iterator[Match]:
-        """Run all threads in step. Each state keeps the one with the most wording, then the shortest."""
+        """Run all threads in step. A state keeps the one with most wording, then the shortest."""
         threads: dict[int, tuple[int, int]] = {}
         for position, word in enumerate(words):
             for state in self._closures[0]:

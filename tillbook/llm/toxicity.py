@@ -108,9 +108,10 @@ def fit_toxicity(
 
     A term counts once per document, and near copies count as one document. The Dirichlet prior adds
     ``prior_count`` occurrences to each term, shared between the classes by their size. A term is
-    toxic if it has ``min_log_odds``, and a rate of its own for each class explains its counts better
-    than a common rate by ``min_log_likelihood`` nats. The model holds the ``max_terms`` surest ones;
-    all other words are pooled into one harmless term. Without both classes it finds nothing toxic.
+    toxic if it has ``min_log_odds``, and a rate of its own for each class explains its counts
+    better than a common rate by ``min_log_likelihood`` nats. The model holds the ``max_terms``
+    surest ones; all other words are pooled into one harmless term. Without both classes it finds
+    nothing toxic.
     """
     sample = F.broadcast(label_sample(labels, "toxic", max_training_docs))
     texts = docs.select("doc_id", "text")
@@ -160,7 +161,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 def maximal_segments(
     places: Sequence[int], gains: Sequence[float], background: float
 ) -> list[Segment]:
-    """All maximal segments, where ``places`` score ``gains`` and each word between ``background``."""
+    """All maximal segments, where ``places`` score ``gains`` and other words ``background``."""
     segments: list[Segment] = []
     # For each segment, the nearest earlier one that starts lower. These links make the scan linear.
     lower: list[int] = []
