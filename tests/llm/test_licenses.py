@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import as_docs, by_id
-from tillbook.llm import queries
+from tillbook.llm.__main__ import main
 from tillbook.llm.license_texts import FAMILY_PHRASES
 from tillbook.llm.licenses import LicenseScanner, scan_licenses
 from tillbook.llm.templates import Template
@@ -100,8 +100,9 @@ def test_templates_of_ones_own_use_the_spdx_markup(spark):
     ]
 
 
-def test_the_query_counts_every_mention(spark, mixed_dir, mixed_texts):
-    found = by_id(queries.license_findings(spark, mixed_dir))
+def test_the_query_counts_every_mention(spark, mixed_dir, mixed_texts, tmp_path):
+    main(["license_findings", mixed_dir, f"{tmp_path}/found"], spark)
+    found = by_id(spark.read.parquet(f"{tmp_path}/found"))
     assert any(row["labels"] != row["base_labels"] for row in found)
     for row, text in zip(found, mixed_texts, strict=True):
         words = re.findall(

@@ -53,7 +53,7 @@ def fit_ratio_model(
     rules: BaseRules = BaseRules(),
     buckets: int = 2**17,
     prior_count: float = 2.0,
-    tolerance: float = 4.0,
+    tolerance: float = 5.0,
 ) -> RatioModel:
     """Count both multinomials over all their texts, and set the threshold.
 
