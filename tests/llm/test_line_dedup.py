@@ -46,3 +46,9 @@ def test_repeated_rows_agree_null_ids_come_first_and_only_emptied_documents_go(s
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "d\ne\nf\ng"), (None, "d\ne\nf")]
     kept = tuples_of(without_repeated_lines(rows_as_docs(spark, [*rows, (4, ""), (5, None)])))
     assert sorted(kept, key=str) == [*rows[:2], (3, "g"), (4, ""), (5, None), rows[4]]
+
+
+def test_a_long_text_with_many_cuts_is_split_only_once(spark):
+    text = "".join(f"{n}\na\nb\nc\n" for n in range(50_000))
+    (row,) = by_id(without_repeated_lines(as_docs(spark, [text])))
+    assert row["text"].split() == ["0", *"abc", *map(str, range(1, 50_000))]

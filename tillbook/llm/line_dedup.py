@@ -52,7 +52,7 @@ def _deduplicated(docs: DataFrame, window_lines: int) -> DataFrame:
     return (
         look_up(rows, removals, "identity", spread_by="identity", how="left")
         .selectExpr("original", "original.text", "coalesce(removed, array()) AS removed")
-        .selectExpr("original", "removed", f"{LINES} AS lines")
+        .select("original", "removed", computed_once(F.expr(LINES)).alias("lines"))
         .selectExpr(
             "original",
             "removed",
