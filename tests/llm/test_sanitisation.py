@@ -17,8 +17,9 @@ from hypothesis import strategies as st
 from tests.llm.corpora import as_docs, by_id, prose
 from tests.support import tuples_of
 from tillbook.llm import queries
+from tillbook.llm.disclosure import Policy, risky_terms
 from tillbook.llm.identifiers import find_identifiers
-from tillbook.llm.sanitisation import Policy, risky_terms, sanitise
+from tillbook.llm.sanitisation import sanitise
 from tillbook.operators.lookups import LIMIT_SETTING
 from tillbook.session import using_settings
 

@@ -1,14 +1,9 @@
 """Removing personal data, and also the words that would give it away.
 
-The protected entities are the identifiers that :mod:`tillbook.llm.identifiers` finds, and any words
-that the caller names. Knowing an entity is worth its information content, ``-log p(entity)``. A
-term discloses their pointwise mutual information, ``log p(entity | term) - log p(entity)``. A term
-that discloses too large a share of any entity is risky wherever it stands, also in a text without
-that entity (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
-sanitization", 2016). It is generalised to its stem if the stem is safe, and removed otherwise.
-
-Probabilities are shares of all documents of the corpus, counted in each task before the shuffle.
-Near copies are one sighting of an entity, or a much-copied page would condemn its ordinary words.
+A term that discloses too much about a protected entity (see :mod:`tillbook.llm.disclosure`) is
+risky wherever it stands, also in a text without that entity. It is generalised to its stem if the
+stem is safe, and removed otherwise.
+
 The risky terms stay a table. Only a bitmap of fixed size is broadcast, to choose the words that
 are looked up in it.
 """
@@ -16,27 +11,23 @@ are looked up in it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from tillbook.llm.arrays import HashSet, as_lists, as_structs, distinct_within, gathered, ranges
+from tillbook.llm.arrays import as_lists, as_structs
 from tillbook.llm.corpus import clean_text, per_text, python_column, row_identity
-from tillbook.llm.identifiers import Span, entity_of, find_identifiers
-from tillbook.llm.text import Texts, Words, sliced_rows, texts_of
-from tillbook.operators.lookups import look_up, with_keys
-from tillbook.session import materialize_as_table, share_package
+from tillbook.llm.disclosure import Policy, risky_terms
+from tillbook.llm.identifiers import Span, find_identifiers
+from tillbook.llm.text import Texts, sliced_rows
+from tillbook.operators.lookups import look_up
+from tillbook.session import materialize_as_table
 
 REMOVED = "[REMOVED]"
-# In the table of counts, this stands for "whichever entity" or "whichever term".
-ANY = 0
-COUNT_COLUMNS = ["family", "entity", "term", "stem", "n"]
-TERMS_PER_COUNT = 1 << 21
+# The bitmap of risky terms has at most 2 to this power bits, or 8 MB.
 BITMAP_BITS = 26
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -44,34 +35,13 @@ SUSPECT = pa.struct({"term": pa.int64(), "start": pa.int64(), "end": pa.int64()}
 SANITISED = pa.struct({"text": pa.string(), "spans": pa.list_(SPAN)})
 
 
-@dataclass(frozen=True)
-class Policy:
-    """When a term is risky.
-
-    A term occurs with an entity in a document if it stands within ``context_words`` of a mention.
-    It is risky if it discloses ``max_disclosure`` or more of the entity's information, and either
-    has ``min_support`` such sightings or occurs in no other document. Its stem is the whole
-    characters in its first ``stem_bytes`` bytes.
-    """
-
-    protected_words: tuple[str, ...] = ()
-    max_disclosure: float = 0.9
-    min_support: int = 3
-    context_words: int = 10
-    stem_bytes: int = 3
-
-    def protected_hashes(self) -> np.ndarray:
-        return np.unique(texts_of(self.protected_words).plain_words().hashes)
-
-
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per row: ``doc_id``, the sanitised ``text``, and the ``spans`` of the original that changed.
 
     Spans count code points and have exclusive ends. They are ordered by kind (``email``, ``ip``,
     ``card``, ``phone``, ``term``) and then position. An identifier becomes its kind, as
     ``[EMAIL]``; a risky term becomes its stem and ``*``, or ``[REMOVED]``. Overlapping spans go as
-    one. A null text becomes an empty one. Repeated rows each count in the statistics and each get
-    their row.
+    one. A null text becomes an empty one. Repeated rows each get their row.
     """
     docs = docs.select("doc_id", "text")
     risky = materialize_as_table(risky_terms(docs, policy))
@@ -96,105 +66,6 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def risky_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each risky word's hash as ``term``, its greatest ``disclosure``, and ``stem_is_safe``."""
-    share_package(docs.sparkSession)
-    counts = materialize_as_table(
-        docs.select(clean_text())
-        .mapInArrow(partial(_count, policy), ", ".join(f"{name} long" for name in COUNT_COLUMNS))
-        .groupBy("entity", "term", "stem", "family")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("entity", "term", "stem")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("sightings"))
-    )
-    entity, term = F.col("entity"), F.col("term")
-    (total,) = counts.where((entity == ANY) & (term == ANY)).agg(F.sum("n")).first()
-    pairs = counts.where((entity != ANY) & (term != ANY))
-    entities = counts.where(term == ANY).selectExpr("entity", "sightings AS with_entity")
-    terms = counts.where(entity == ANY).selectExpr("term", "n AS with_term")
-    pairs = look_up(pairs, materialize_as_table(with_keys(terms, pairs, "term")), "term", "entity")
-
-    information = F.log((total or 1) / F.col("with_entity"))
-    sightings, elsewhere = F.col("sightings"), F.col("with_term") - F.col("n")
-    mutual = F.log(sightings / (sightings + elsewhere)) + information
-    revealing = materialize_as_table(
-        look_up(pairs, entities, "entity", "term")
-        .where((sightings >= policy.min_support) | (elsewhere == 0) | (F.col("stem") == ANY))
-        .groupBy("term", "stem")
-        .agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.max_disclosure)
-    )
-    stems = revealing.where(f"stem = {ANY}").selectExpr("term AS stem", "disclosure AS by_stem")
-    words = look_up(revealing.where(f"stem != {ANY}"), stems, "stem", "term", "left")
-    named = pa.table({"term": policy.protected_hashes().view(np.int64)})
-    return words.selectExpr("term", "disclosure", "by_stem IS NULL AS stem_is_safe").union(
-        docs.sparkSession.createDataFrame(named).selectExpr("term", "double(1)", "false")
-    )
-
-
-def _count(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of documents in all, with each term or stem, with each entity, and with both."""
-    protected = HashSet(policy.protected_hashes())
-
-    def per_slice() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, texts in sliced_rows(batches):
-            words = texts.plain_words()
-            stems = words.stems(policy.stem_bytes)
-            present = [distinct_within(hashes, words.bounds)[0] for hashes in (words.hashes, stems)]
-            terms = np.concatenate([np.full(len(texts), ANY, np.uint64), *present])
-            mentions = _mentions(texts, words, protected)
-            yield terms, _co_occurrences(words, stems, mentions, policy.context_words)
-
-    def batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([*keys.view(np.int64), counts], COUNT_COLUMNS)
-
-    for held in gathered(per_slice(), TERMS_PER_COUNT, lambda both: both[0].size + both[1].size):
-        terms, pairs = map(np.concatenate, zip(*held))
-        terms, counts = np.unique(terms, return_counts=True)
-        anything = np.full(len(terms), ANY, np.uint64)
-        yield batch(np.stack([anything, anything, terms, anything]), counts)
-        yield batch(pairs.T.copy(), np.ones(len(pairs), np.int64))
-
-
-def _mentions(texts: Texts, words: Words, protected: HashSet) -> np.ndarray:
-    """A row per mention of an entity: its text, its entity, and its first and end word."""
-    found = [
-        (number, xxh3_64_intdigest(entity_of(text, span).encode()), span.start, span.end)
-        for number, text in enumerate(map(texts.__getitem__, range(len(texts))))
-        for span in find_identifiers(text)
-    ]
-    mentions = np.array(found, np.uint64).reshape(-1, 4)
-    if found:
-        numbers = mentions[:, 0].astype(np.int64)
-        starts, ends = (texts.byte_places(numbers, mentions[:, c].astype(np.int64)) for c in (2, 3))
-        mentions[:, 2] = np.searchsorted(words.ends, starts, "right")
-        mentions[:, 3] = np.searchsorted(words.starts, ends)
-    at, _ = protected.find(words.hashes)
-    named = [c.astype(np.uint64) for c in (words.owners[at], words.hashes[at], at, at + 1)]
-    return np.concatenate([mentions, np.column_stack(named)])
-
-
-def _co_occurrences(
-    words: Words, stems: np.ndarray, mentions: np.ndarray, reach: int
-) -> np.ndarray:
-    """Per text, rows of its family, entity, term and stem. Words in a mention are no context."""
-    texts, first, end = (mentions[:, column].astype(np.int64) for column in (0, 2, 3))
-    outside = np.ones(len(words), bool)
-    outside[ranges(first, end - first)] = False
-    low = np.maximum(first - reach, words.bounds[texts])
-    widths = np.minimum(end + reach, words.bounds[texts + 1]) - low
-    near, owners = ranges(low, widths), np.repeat(mentions[:, :2], widths, axis=0)
-    near, owners = near[outside[near]], owners[outside[near]]
-    rows = [
-        np.pad(mentions[:, :2], ((0, 0), (0, 2)), constant_values=ANY),
-        np.column_stack([owners, words.hashes[near], stems[near]]),
-        np.column_stack([owners, stems[near], np.full(len(near), ANY, np.uint64)]),
-    ]
-    distinct = np.unique(np.concatenate(rows), axis=0)
-    distinct[:, 0] = words.min_hashes()[distinct[:, 0]]
-    return distinct
-
-
 def _bitmap_of(risky: DataFrame) -> np.ndarray:
     """A bit for the low bits of each risky hash. A crowded bitmap costs lookups, never results."""
     bits = min(max(risky.count().bit_length() + 10, 16), BITMAP_BITS)
@@ -203,7 +74,7 @@ def _bitmap_of(risky: DataFrame) -> np.ndarray:
         .agg(F.expr("bit_or(shiftleft(1L, int(pmod(term, 64))))"))
         .toArrow()
     )
-    bitmap = np.zeros(1 << bits - 6, np.int64)
+    bitmap = np.zeros((1 << bits) // 64, np.int64)
     bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
     return bitmap
 
@@ -211,7 +82,7 @@ def _bitmap_of(risky: DataFrame) -> np.ndarray:
 def _suspects(bitmap: np.ndarray, texts: Texts) -> pa.ListArray:
     words = texts.plain_words()
     terms = words.hashes.view(np.int64)
-    at = np.flatnonzero(bitmap[terms >> 6 & len(bitmap) - 1] >> (terms & 63) & 1)
+    at = np.flatnonzero((bitmap[(terms >> 6) & (len(bitmap) - 1)] >> (terms & 63)) & 1)
     edges = (texts.code_points(words.owners[at], side[at]) for side in (words.starts, words.ends))
     return as_lists(as_structs(SUSPECT, terms[at], *edges), np.searchsorted(at, words.bounds))
 
