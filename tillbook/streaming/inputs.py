@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -21,12 +21,14 @@ def fixed_table(rows: DataFrame, key: str, folder: str) -> DataFrame:
     spark = rows.sparkSession
     files = Files(spark, folder)
     finished = [name for name in files.names(folder) if files.exists(f"{folder}/{name}/_SUCCESS")]
-    buckets = int(finished[0] if finished else spark.conf.get("spark.sql.shuffle.partitions"))
-    location = files.qualified(f"{folder}/{buckets}")
-    name = f"tillbook_fixed_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-    declare_table(spark, name, rows.schema.toDDL(), location, key, buckets)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    name = finished[0] if finished else f"fixed_{uuid.uuid4().hex}_{partitions}"
+    buckets = int(name.rpartition("_")[2])
+    declare_table(
+        spark, name, rows.schema.toDDL(), files.qualified(f"{folder}/{name}"), key, buckets
+    )
     if not finished:
-        rows.repartition(buckets, key).write.insertInto(name, overwrite=True)
+        rows.repartition(buckets, key).write.insertInto(name)
     return spark.table(name)
 
 
