@@ -53,14 +53,16 @@ def fit_ratio_model(
     rules: BaseRules = BaseRules(),
     buckets: int = 2**17,
     prior_count: float = 2.0,
-    tolerance: float = 5.0,
+    tolerance: float = 4.0,
+    min_margin: float = 0.15,
 ) -> RatioModel:
     """Count both multinomials over all their texts, and set the threshold.
 
     The target is smoothed towards the raw corpus by ``prior_count`` per bucket, so that a bucket
-    seen too rarely says nothing. The threshold lies ``tolerance`` standard deviations below the
-    mean score of the held-out trusted texts that pass ``rules``, copies counted once. With fewer
-    than two such texts nothing can be calibrated, and the threshold lets everything pass.
+    seen too rarely says nothing. The threshold lies below the mean score of the held-out trusted
+    texts that pass ``rules``, copies counted once: by ``tolerance`` standard deviations, and at
+    least by ``min_margin`` nats, lest very uniform trusted texts make it strict. With fewer than
+    two such texts nothing can be calibrated, and the threshold lets everything pass.
     """
     held_out = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0
     counts = materialize_as_table(
@@ -76,8 +78,9 @@ def fit_ratio_model(
     calibration = trusted.where(held_out).select(F.lit(0).alias("doc_id"), "text")
     scores = _scored(calibration, weights, buckets).where(~rules.failed())
     mean, spread = scores.agg(F.avg("log_ratio"), F.stddev("log_ratio")).first()
-    threshold = float("-inf") if spread is None else round(mean - tolerance * spread, 6)
-    return RatioModel(weights, buckets, threshold)
+    if spread is None:
+        return RatioModel(weights, buckets, float("-inf"))
+    return RatioModel(weights, buckets, round(mean - max(tolerance * spread, min_margin), 6))
 
 
 def apply_quality_rules(
