@@ -24,6 +24,7 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -Xms1g -XX:MetaspaceSize=300m",
 }
