@@ -21,6 +21,7 @@ from tillbook.sources.store import Draft
 from tillbook.streaming.customers import BuyingSpells, CustomerRfm
 from tillbook.streaming.feeds import read_feed, replay
 from tillbook.streaming.inputs import fixed_table, presummed, without_superseded
+from tillbook.streaming.job import STREAM_DEFAULTS
 from tillbook.streaming.orders import OrderIngest, OrderUpsert
 from tillbook.streaming.payments import HourlyPayments, PaymentMatching
 from tillbook.streaming.sales import MonthlyKpis, ReturnAlerts
@@ -110,6 +111,15 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(feed, crashing):
     ]
 
 
+def test_a_crash_leaves_one_stored_row_per_order(spark, feed, crashing, tmp_path):
+    feed(OrderUpsert, orders=[order(1, "completed")])
+    with crashing():
+        feed(OrderUpsert, orders=[order(3, "cancelled")])
+    found = feed(OrderUpsert, orders=[order(2, "completed")])
+    assert found == [("O01", "C1", datetime(2025, 1, 1), "cancelled", None, None, 3)]
+    assert tuples_of(read_shop(spark, str(tmp_path / "job/tables")).orders) == found
+
+
 def test_a_crash_doubles_no_takings(feed, crashing):
     feed(HourlyPayments, payments=[payment(1, 9, "5")])
     with crashing():
@@ -232,13 +242,13 @@ def test_a_batch_neither_reads_nor_rewrites_the_files_of_other_keys(spark, feed,
     assert any(file.endswith(history.name) for file in job.result().inputFiles())
 
 
-def test_a_fixed_table_is_stored_once_and_never_shuffled(spark, tmp_path):
+def test_a_fixed_table_is_stored_once_and_never_shuffled_or_sorted(spark, tmp_path):
     fixed_table(spark.range(100), "id", str(tmp_path))
     fixed = fixed_table(spark.range(0), "id", str(tmp_path))
-    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, STREAM_DEFAULTS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = spark.range(0, 500, 50).join(fixed, "id")
         assert sorted(tuples_of(joined)) == [(0,), (50,)]
-        assert plan_of(joined).count("Exchange") == 1
+        assert plan_of(joined).count("Exchange") == plan_of(joined).count("Sort [") == 1
 
 
 def test_a_hot_key_is_thinned_out_before_it_is_shuffled(spark):

@@ -23,10 +23,8 @@ def fixed_table(rows: DataFrame, key: str, folder: str) -> DataFrame:
     finished = [name for name in files.names(folder) if files.exists(f"{folder}/{name}/_SUCCESS")]
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     name = finished[0] if finished else f"fixed_{uuid.uuid4().hex}_{partitions}"
-    buckets = int(name.rpartition("_")[2])
-    declare_table(
-        spark, name, rows.schema.toDDL(), files.qualified(f"{folder}/{name}"), key, buckets
-    )
+    buckets, location = int(name.rpartition("_")[2]), files.qualified(f"{folder}/{name}")
+    declare_table(spark, name, rows.schema.toDDL(), location, key, buckets)
     if not finished:
         rows.repartition(buckets, key).write.insertInto(name)
     return spark.table(name)

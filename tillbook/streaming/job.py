@@ -22,8 +22,9 @@ from tillbook.operators.lookups import with_keys, without_keys
 from tillbook.session import materialize, one_machine_settings, unset_among, using_settings
 from tillbook.sources.store import Draft, Snapshot, Store, version_of
 
-# State that never expires outgrows the heap, so it lives in RocksDB unless the session chose.
-STATE_DEFAULTS = {
+# These apply to a job unless the session has made a choice of its own.
+STREAM_DEFAULTS = {
+    # State that never expires outgrows the heap, so it lives in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,6 +32,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Spark refuses chained aggregates lest a watermark drop rows between them. No job has one.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # Trust that a fixed table's buckets are sorted, rather than sorting them again in every batch.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 BEFORE_ANY_BATCH = -1
 # The files of this many batches are merged, then this many such merges, and so on.
@@ -183,6 +186,6 @@ class StreamJob(ABC):
             .foreachBatch(write_once)
         )
         # State partitions are never merged, so Spark's default of 200 would swamp one machine.
-        defaults = STATE_DEFAULTS | one_machine_settings(self.spark)
+        defaults = STREAM_DEFAULTS | one_machine_settings(self.spark)
         with using_settings(self.spark, unset_among(self.spark, defaults)):
             return writer.start()
