@@ -35,9 +35,8 @@ def by_every_window(texts: list[str], items: list[str]) -> dict[tuple[int, int],
         for item_id, item in enumerate(sequences):
             if not set(item).isdisjoint(sequence):
                 windows = (sequence[n : n + len(item)] for n in range(len(sequence)))
-                best[doc_id, item_id] = max(
-                    weight(set(w) & set(item)) for w in windows
-                ) / weight(set(item))
+                held = max(weight(set(window) & set(item)) for window in windows)
+                best[doc_id, item_id] = held / weight(set(item))
     return {pair: similarity for pair, similarity in best.items() if similarity >= 0.75}
 
 

@@ -75,16 +75,13 @@ def test_mandatory_wording_must_match_exactly(spark):
         "This work is licensed under the GNU General Public License, version 3.": ["gpl-3.0"],
         "Licensed under CC BY-NC 4.0. All rights reserved": ["all-rights-reserved", "cc-by-nc-4.0"],
         "filler " * 50_000 + "released under the terms of the MIT licence": ["mit"],
-        "SPDX-License-Identifier: Apache-2.0\nLicensed under the Apache License 2.0": [
-            "apache-2.0"
-        ] * 2,
+        "SPDX-License-Identifier: MIT\nLicensed under Apache License 2.0": ["apache-2.0", "mit"],
         "We compared the MIT license with others, and ours is released under": [],
         "the MIT License": [],
     }
     found = by_id(scan_licenses(as_docs(spark, cases)))
-    assert [
-        sorted(match["label"] for match in row["matches"]) for row in found
-    ] == list(cases.values())
+    labels = [sorted(match["label"] for match in row["matches"]) for row in found]
+    assert labels == list(cases.values())
     assert 0.9 < found[0]["matches"][0]["score"] < 1
     assert found[6]["matches"] == [
         {"label": "mit", "first_word": 50_000, "end_word": 50_008, "score": 1}

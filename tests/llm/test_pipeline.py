@@ -10,6 +10,8 @@ import corpus_pipeline
 from tests.llm.corpora import by_id, edited, prose, write_documents
 from tillbook.llm.bpe import BytePairCodec, decode_documents
 from tillbook.llm.queries import read_table
+from tillbook.operators.lookups import LIMIT_SETTING
+from tillbook.session import using_settings
 
 
 def test_planted_documents_go_and_the_rest_are_encoded(spark, tmp_path):
@@ -38,7 +40,10 @@ def test_planted_documents_go_and_the_rest_are_encoded(spark, tmp_path):
         benchmark=pa.table({"item_id": [0], "text": [item]}),
     )
 
-    decoded = by_id(decode_documents(corpus_pipeline.run(spark, folder), BytePairCodec.load()))
+    # With nothing small enough to broadcast, the stages take the paths that a large corpus takes.
+    with using_settings(spark, {LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        encoded = corpus_pipeline.run(spark, folder)
+    decoded = by_id(decode_documents(encoded, BytePairCodec.load()))
     assert [tuple(row.values()) for row in decoded] == [
         *((n, text or "") for n, text in enumerate(clean)),
         (len(texts) - 1, own),

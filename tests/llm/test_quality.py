@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,12 +62,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     raw = Counter(gram for text in texts for gram in ngrams(text))
     target = Counter(gram for row in by_id(trusted) for gram in ngrams(row["text"]))
     share = target.total() / raw.total()
-    expected = [
-        sum(
-            math.log((target[g] + 2) / (raw[g] * share + 2)) for g in ngrams(text)
-        ) / len(ngrams(text))
-        for text in texts
-    ]
+    ratios = {gram: math.log((target[gram] + 2) / (raw[gram] * share + 2)) for gram in raw}
+    expected = [fmean(map(ratios.get, ngrams(text))) for text in texts]
     found = by_id(apply_quality_rules(docs, fit_ratio_model(docs, trusted, prior_count=2)))
     assert [row["log_ratio"] for row in found] == pytest.approx(expected, abs=1e-6)
     assert min(expected) == expected[2] < 0
@@ -113,10 +110,12 @@ def site_rates(spark, rows: list[tuple[str, str, float]]) -> dict[tuple, tuple[f
 
 
 def test_sparse_sites_shrink_towards_their_parent_and_large_ones_do_not(spark):
-    rng = random.Random(6)
-    rates = {(f"h{h}", f"p{p}"): rng.betavariate(8 * host, 8 * (1 - host))
-             for h in range(40) for host in [rng.betavariate(7, 3)] for p in range(4)}
-    rows = [(*site, float(rng.random() < rate)) for site, rate in rates.items() for _ in range(25)]
+    rng, rows = random.Random(6), []
+    for host in range(40):
+        usual = rng.betavariate(7, 3)
+        for path in range(4):
+            rate = rng.betavariate(8 * usual, 8 * (1 - usual))
+            rows += [(f"h{host}", f"p{path}", float(rng.random() < rate)) for _ in range(25)]
     rows += [("large", "p", 0.0)] * 100 + [("large", "new", 1.0)]
     found = site_rates(spark, rows + [("sparse", "p", 0.0)] * 2 + [("single", "p", 0.0)])
     overall = sum(score for *_, score in rows) / len(rows)
