@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import utc_date, utc_month
 from tillbook.functions.money import fraction
 from tillbook.operators.ordering import ranked, top_per_group
-from tillbook.operators.sales import categories, completed, net_lines, sales_lines, sums
+from tillbook.operators.sales import categories, completed, sales_and_refunds, sales_lines, sums
 from tillbook.session import materialize
 
 
@@ -51,7 +51,7 @@ def category_bestsellers(
 ) -> DataFrame:
     """The products with the highest revenue after refunds in each category and month."""
     product_months = (
-        net_lines(items, returns)
+        sales_and_refunds(items, returns, "product_id")
         .join(completed(orders), "order_id")
         .groupBy("product_id", utc_month("ordered_at").alias("month"))
         .agg(F.sum("quantity").alias("units"), *sums("net_revenue"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import months_apart, utc_date, utc_month
 from tillbook.functions.money import fraction, percentage
-from tillbook.operators.sales import channels, completed, is_completed, net_lines, sums
+from tillbook.operators.sales import channels, completed, is_completed, sales_and_refunds, sums
 from tillbook.operators.series import (
     fill_calendar,
     histogram_mean,
@@ -82,7 +82,7 @@ def cohort_lifetime_value(
     Every cohort is followed up to the shop's latest month, quiet months included.
     """
     cohort = ["cohort_month", "acquisition_channel"]
-    order_values = net_lines(items, returns).groupBy("order_id").agg(*sums("net_revenue"))
+    order_values = sales_and_refunds(items, returns).groupBy("order_id").agg(*sums("net_revenue"))
     months = materialize(
         completed(orders)
         .join(order_values, "order_id", "left")

@@ -18,8 +18,8 @@ from tillbook.operators.sales import (
     channels,
     completed,
     is_completed,
-    net_lines,
     order_revenue,
+    sales_and_refunds,
     sales_lines,
     sums,
     with_category,
@@ -78,7 +78,7 @@ def customer_profile(
         )
     )
     buying = (
-        net_lines(with_category(items, products, "left"), returns)
+        sales_and_refunds(with_category(items, products, "left"), returns, "category")
         .join(completed(orders), "order_id")
         .groupBy("customer_id", "category")
         .agg(*sums("revenue", "refunds"))

@@ -19,6 +19,7 @@ from tillbook.operators.sales import (
     completed,
     is_completed,
     net_lines,
+    sales_and_refunds,
     sales_lines,
     sums,
     with_category,
@@ -88,7 +89,8 @@ def revenue_cube(
     """
     money = ("gross_revenue", "net_revenue")
     dimensions = ("month", "category", "acquisition_channel")
-    buyers = _buyer_cells(customers, orders, net_lines(with_category(items, products), returns))
+    lines = sales_and_refunds(with_category(items, products), returns, "category")
+    buyers = _buyer_cells(customers, orders, lines)
     cells = buyers.groupBy(*dimensions).agg(
         *sums("orders", "whole_orders", *money),
         F.count("*").alias("cell_buyers"),
@@ -269,7 +271,7 @@ def promo_performance(orders: DataFrame, items: DataFrame, returns: DataFrame) -
     money = ("discount_given", "gross_revenue", "net_revenue")
     coded = orders.withColumn("code", promo_code())
     order_values = (
-        net_lines(items, returns)
+        sales_and_refunds(items, returns)
         .groupBy("order_id")
         .agg(
             F.expr("sum(quantity * unit_price * discount_pct) AS discount_given"),

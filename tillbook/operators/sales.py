@@ -92,8 +92,26 @@ def net_lines(items: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def sales_and_refunds(items: DataFrame, returns: DataFrame, *keys: str) -> DataFrame:
+    """The figures of :func:`net_lines`, for summing by ``order_id`` or by the lines' ``keys``.
+
+    A line's refunds come as a row of their own. So only the keys of the lines are shuffled to meet
+    the few returns, and their figures can be summed before they move at all.
+    """
+    revenue, nothing = line_revenue(), F.lit(0)
+    sold = items.withColumns(
+        {"revenue": revenue, "return_count": nothing, "refunds": nothing, "net_revenue": revenue}
+    )
+    refunded = (
+        items.select("order_item_id", "order_id", *keys)
+        .join(line_returns(returns), "order_item_id")
+        .withColumn("net_revenue", -F.col("refunds"))
+    )
+    return sold.unionByName(refunded, allowMissingColumns=True)
+
+
 def product_totals(orders: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
-    """Sales and returns per product, in one pass over the lines.
+    """Sales and returns per product.
 
     ``units``, ``revenue`` and ``refunds`` cover completed orders and are null without any.
     ``all_returns`` and ``all_refunds`` cover every line, whatever became of its order.
@@ -104,7 +122,7 @@ def product_totals(orders: DataFrame, items: DataFrame, returns: DataFrame) -> D
         return F.sum(F.when(F.col("sold"), F.col(column)))
 
     return (
-        net_lines(items, returns)
+        sales_and_refunds(items, returns, "product_id")
         .join(sold, "order_id", "left")
         .groupBy("product_id")
         .agg(
