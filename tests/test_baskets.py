@@ -107,6 +107,6 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
     chain = spark.range(30_000).selectExpr("'c' || id AS product_a", "'c' || (id + 1) AS product_b")
     star = spark.range(50).selectExpr("'s'", "'s' || id")
     groups = defaultdict(list)
-    for product, component in tuples_of(connected_components(chain.union(star))):
+    for product, component in tuples_of(connected_components(chain.union(star), 4_000)):
         groups[component].append(product[0])
     assert sorted(groups.values()) == [["c"] * 30_001, ["s"] * 51]

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookups import look_up
-from tillbook.session import materialize_as_table
+from tillbook.session import materialize_as_table, share_package
+
+LINKS_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label each linked ``node`` with ``component``, the smallest node that it can reach.
 
     ``links`` has two columns of nodes without nulls, and is read more than once. The graph is
-    contracted until no link is left: each node merges into the neighbour with the lowest hash,
-    under a new hash each time. That removes a constant share of the nodes per pass, so even one
-    long chain takes logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). Hubs and giant components are salted.
+    contracted until no link is left. In each pass the links are dealt evenly to tasks, and each
+    node merges into the node of lowest hash that some task connects it with, under a new hash each
+    time. That removes at least a constant share of the nodes, so even one long chain takes
+    logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
-    links = links.toDF("a", "b")
+    share_package(links.sparkSession)
+    links, remaining = links.toDF("a", "b"), links.count()
     merges: list[DataFrame] = []
-    while not merges or not links.isEmpty():
-        merges.append(materialize_as_table(_merge_targets(links, seed=len(merges))))
+    while remaining or not merges:
+        dealt = links.repartition(1 + remaining // links_per_task)
+        merges.append(materialize_as_table(_merge_targets(dealt, seed=len(merges))))
         links = materialize_as_table(_contracted(links, merges[-1]))
+        remaining = links.count()
 
     groups = merges.pop()
     for earlier in reversed(merges):
@@ -35,9 +45,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({seed}, {end}) AS priority, {end} AS id)" for end in "ab")
-    offers = links.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
+    kind = links.schema["a"].dataType.simpleString()
+    return (
+        links.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"))
+        .mapInArrow(_offers, f"node {kind}, priority long, target {kind}")
+        .groupBy("node")
+        .agg(F.min(F.struct("priority", "target"))["target"].alias("target"))
+    )
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a task's links, the node of lowest hash that those links connect it with."""
+    if not (held := list(batches)):
+        return
+    a, b, hash_a, hash_b = pa.Table.from_batches(held).columns
+    ends = pa.concat_arrays([*a.chunks, *b.chunks]).dictionary_encode()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[ends.indices.to_numpy()] = np.concatenate([hash_a, hash_b])
+    order = np.argsort(hashes)
+    pairs, roots = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1), np.arange(len(order))
+    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+        pairs = roots[pairs]
+    nodes = ends.dictionary.take(order)
+    yield pa.record_batch(
+        {"node": nodes, "priority": hashes[order][roots], "target": nodes.take(roots)}
+    )
 
 
 def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:
