@@ -34,8 +34,9 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.lookups import look_up, with_keys, without_keys
 from tillbook.session import materialize_as_table
 
-# A piece of a neighbourhood has about this many documents, or fewer of more than this many shingles.
-PIECE_DOCS, USUAL_SHINGLES = 1024, 512
+# A piece of a neighbourhood has about this many documents. Longer ones than usual count as several.
+PIECE_DOCS = 1024
+USUAL_SHINGLES = 512
 
 PROFILE = pa.struct({"n_shingles": pa.int64(), "high": pa.int64(), "low": pa.int64()})
 
@@ -44,9 +45,9 @@ class JaccardJoin:
     """The links between the documents of one corpus. Creating it runs the candidate search.
 
     Words stand between ASCII white space, and A to Z count as lower case. A text with fewer words
-    than a shingle has them as its one shingle. A null text, or one without words, has no shingle and
-    links with nothing. Rows without a ``doc_id`` are left out. Rows that share one are one document,
-    whose text is the one with the lowest hash.
+    than a shingle has them as its one shingle. A null text, or one without words, has no shingle
+    and links with nothing. Rows without a ``doc_id`` are left out. Rows that share one are one
+    document, whose text is the one with the lowest hash.
     """
 
     def __init__(
@@ -62,7 +63,8 @@ class JaccardJoin:
         needless = materialize_as_table(
             profiles.select("identity").join(distinct, "identity", "left_anti")
         )
-        texts = without_keys(docs.select("*", row_identity()), needless, "identity")
+        # If the texts must be shuffled, a merge join gives a retry its rows in the same order.
+        texts = without_keys(docs.select("*", row_identity()).hint("merge"), needless, "identity")
         (shingles,) = distinct.agg(F.sum("n_shingles")).first()
         housed = neighbourhoods(texts, similarity, shingles or 0)
         weight = F.greatest(F.col("n_shingles") / USUAL_SHINGLES, F.lit(1.0)).alias("weight")
@@ -76,7 +78,7 @@ class JaccardJoin:
         )
 
     def membership(self) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles`` and ``representative``, the first with its set."""
+        """Per document: ``doc_id``, ``n_shingles`` and ``representative``, its set's first id."""
         return self._documents.select("doc_id", "n_shingles", "representative")
 
     def candidates(self) -> DataFrame:
@@ -84,7 +86,7 @@ class JaccardJoin:
         return self._members.select("doc_id", "home")
 
     def links(self) -> DataFrame:
-        """Every linked pair of representatives once: ``doc_id``, a greater ``other_id``, ``jaccard``.
+        """Each linked pair of representatives: ``doc_id``, a greater ``other_id``, ``jaccard``.
 
         A group of near copies has a quadratic number of these; :meth:`components` avoids them.
         """
@@ -93,9 +95,11 @@ class JaccardJoin:
         return self._per_tile(self._crossed_pieces(members), _all_links, columns).distinct()
 
     def link_counts(self) -> DataFrame:
-        """Per document: ``doc_id`` and ``n_links``, copies included. It costs what :meth:`links` does."""
+        """Per document: ``doc_id`` and ``n_links``, copies included, from :meth:`links`."""
         members = self.membership()
-        sizes = materialize_as_table(members.groupBy("representative").agg(F.count("*").alias("size")))
+        sizes = materialize_as_table(
+            members.groupBy("representative").agg(F.count("*").alias("size"))
+        )
         ends = materialize_as_table(self.links()).selectExpr(
             "stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)"
         )
@@ -108,12 +112,14 @@ class JaccardJoin:
         return look_up(members, counts, "representative", "doc_id").select("doc_id", "n_links")
 
     def components(self) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
+        """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id reached."""
         pieces = F.ceil(F.sum("weight") / self.piece_docs).alias("pieces")
         sizes = materialize_as_table(self._members.groupBy("home").agg(pieces))
         members = look_up(self._members, sizes, "home", "doc_id")
-        own_piece = F.pmod(F.xxhash64("home", "doc_id"), F.col("pieces"))
-        links = self._connect(members.withColumns({"tile": own_piece, "component": F.col("doc_id")}))
+        # Dealt out twice, the pieces of a neighbourhood interlock and join most of its near copies.
+        dealt = members.withColumn("deal", F.expr("explode(sequence(1, least(pieces, 2)))"))
+        tile = F.expr("struct(deal, pmod(xxhash64(deal, home, doc_id), pieces))")
+        links = self._connect(dealt.withColumns({"tile": tile, "component": F.col("doc_id")}))
         if not sizes.where("pieces > 1").isEmpty():
             links = self._connect_pieces(members.where("pieces > 1"), links)
 
@@ -125,11 +131,7 @@ class JaccardJoin:
 
     def _connect_pieces(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """Complete ``links`` for the neighbourhoods that were cut into several pieces."""
-        # Dealt out a second way, the pieces interlock, which joins most of a group of near copies.
-        other_piece = F.pmod(F.xxhash64("doc_id", "home", F.lit(1)), F.col("pieces"))
-        redealt = members.withColumns({"tile": other_piece, "component": F.col("doc_id")})
-        known = materialize_as_table(connected_components(links.union(self._connect(redealt))))
-
+        known = materialize_as_table(connected_components(links))
         members = materialize_as_table(
             members.join(known.toDF("doc_id", "component"), "doc_id", "left").selectExpr(
                 "home", "doc_id", "weight", "coalesce(component, doc_id) AS component"
