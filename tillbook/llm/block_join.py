@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import as_binaries, gathered, mix, run_starts
+from tillbook.llm.arrays import HashSet, as_binaries, gathered, mix, run_starts
 from tillbook.llm.corpus import clean_text
 from tillbook.llm.parity import Similarity, block_keys
 from tillbook.llm.text import sliced_rows
@@ -34,7 +34,8 @@ PACKED = {"key": np.int64, "doc_id": np.int64, "spare": np.int32}
 def neighbourhoods(docs: DataFrame, similarity: Similarity, shingles: int) -> DataFrame:
     """Rows of ``home`` and ``doc_id``, such that any two linked documents share a home.
 
-    ``docs`` are texts with words under distinct ids, and have ``shingles`` shingles in all.
+    ``docs`` are texts with words under distinct ids, and have ``shingles`` shingles in all. Where
+    a hot block goes depends on the rows around it, so their order must be the same on a retry.
     """
     return _pooled(_rarest(_shared_blocks(docs, similarity, 1 + shingles // SHINGLES_PER_SHARD)))
 
@@ -43,12 +44,14 @@ def _shared_blocks(texts: DataFrame, similarity: Similarity, shards: int) -> Dat
     """The blocks that occur more than once: ``key``, ``doc_id``, ``spare`` and ``frequency``."""
     packed = texts.select("doc_id", clean_text()).mapInArrow(
         partial(_pack_blocks, similarity, shards),
-        "shard long, key binary, doc_id binary, spare binary",
+        "shard int, key binary, doc_id binary, spare binary",
     )
+    # Shards are equally large, so dealing them in turn loads tasks more evenly than hashing does.
+    tasks = min(shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     blocks = materialize_as_table(
-        packed.groupBy("shard").applyInArrow(
-            _unpack_shared, "key long, doc_id long, spare int, frequency long"
-        )
+        packed.repartitionById(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(_unpack_shared, "key long, doc_id long, spare int, frequency long")
     )
     # Only a key this frequent within a shard can have further parts in other shards.
     spread = blocks.where(F.col("frequency") >= CROWD).drop("frequency")
@@ -76,21 +79,23 @@ def _pack_blocks(
 
 
 def shards_of(keys: np.ndarray, doc_ids: np.ndarray, shards: int) -> np.ndarray:
-    """A block goes to its key's shard, but of a hot key only enough to mark it as frequent there."""
+    """Blocks go to their key's shard, but of a hot key only enough to mark it as frequent."""
     address = keys.view(np.uint64) >> 1
-    ordered = np.sort(keys)
+    ordered = np.sort(keys.view(np.uint64))
     reach = 2 * CROWD - 1
-    hot = np.flatnonzero(np.isin(keys, np.unique(ordered[reach:][ordered[reach:] == ordered[:-reach]])))
+    hot_keys = np.unique(ordered[reach:][ordered[reach:] == ordered[:-reach]])
+    hot, _ = HashSet(hot_keys).find(keys.view(np.uint64))
     hot = hot[np.argsort(keys[hot], kind="stable")]
     first = np.searchsorted(keys[hot], keys[hot])
     surplus = np.arange(len(hot)) - first >= CROWD
     address[hot[surplus]] += mix(doc_ids[hot[first[surplus]]].view(np.uint64))
-    return (address % np.uint64(shards)).view(np.int64)
+    return (address % np.uint64(shards)).astype(np.int32)
 
 
 def _unpack_shared(shard: pa.Table) -> pa.Table:
     columns = {
-        name: np.frombuffer(b"".join(shard[name].to_pylist()), kind) for name, kind in PACKED.items()
+        name: np.frombuffer(b"".join(shard[name].to_pylist()), kind)
+        for name, kind in PACKED.items()
     }
     order = np.argsort(columns["key"])
     counts = np.diff(run_starts(columns["key"][order]), append=len(order))
@@ -114,14 +119,18 @@ def _rarest(blocks: DataFrame) -> DataFrame:
 def _pooled(blocks: DataFrame) -> DataFrame:
     """Pool overlapping buckets, so that a text travels a few times and not once per block.
 
-    A bucket's home is the least id in any bucket that overlaps it. Of buckets with the same members,
-    known by a 128-bit digest, one is enough.
+    A bucket's home is the least id in any bucket that overlaps it. Of buckets with the same
+    members, known by a 128-bit digest, one is enough.
     """
     digest = (F.sum(F.xxhash64(F.lit(half), "doc_id").cast("decimal(20)")) for half in (0, 1))
     buckets = materialize_as_table(
         blocks.groupBy("key")
-        .agg(F.min("doc_id").alias("least"), F.max("doc_id"), F.struct(*digest).alias("digest"))
-        .where("least < `max(doc_id)`")
+        .agg(
+            F.min("doc_id").alias("least"),
+            F.max("doc_id").alias("greatest"),
+            F.struct(*digest).alias("digest"),
+        )
+        .where("least < greatest")
         .groupBy("least", "digest")
         .agg(F.min("key").alias("key"))
         .drop("digest")
