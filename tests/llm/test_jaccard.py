@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, as_docs, by_id, documents_sql, edited, prose, rows_as_docs
-from tests.support import assert_same_rows, data_folder, tuples_of
+from tests.support import assert_same_rows, calls_to, data_folder, tuples_of
 from tillbook.llm import queries
 from tillbook.llm.block_join import CROWD, shards_of
 from tillbook.llm.jaccard import JaccardJoin
@@ -90,11 +90,22 @@ def test_the_query_matches_its_sql(spark):
 
 def test_a_passage_that_every_document_has_makes_no_candidates(spark):
     rng = random.Random(2)
-    footer = prose(rng, 200)
+    footer = prose(rng, 120)
     join = JaccardJoin(as_docs(spark, (" ".join(prose(rng, 250) + footer) for _ in range(300))))
     assert join.candidates().isEmpty()
 
 
+def test_pages_that_are_mostly_boilerplate_are_not_held_against_each_other(spark):
+    rng = random.Random(2)
+    footer = prose(rng, 200)
+    pages = [" ".join(prose(rng, rng.randint(40, 250)) + footer) for _ in range(300)]
+    join = JaccardJoin(as_docs(spark, pages), piece_docs=8)
+    with calls_to(spark, "groupBy") as groupings:
+        assert join.components().where("doc_id != component_id").isEmpty()
+    shipped = sum(rows.count() for rows, _ in groupings if "tile" in rows.columns)
+    assert len(pages) < shipped <= 2 * len(pages)
+
+
 def test_rows_of_one_id_are_one_document_and_rows_without_one_are_left_out(spark):
     rows = [(5, "a b c"), (5, "a b c"), (None, "a b c"), (-1, "A B C"), (7, None), (8, None)]
     found = tuples_of(JaccardJoin(rows_as_docs(spark, rows)).components())

@@ -10,7 +10,8 @@
 
 For components, a task skips pairs that it has already connected and emits a row per document, not
 per pair. A neighbourhood too large for one tile is first connected piecewise, and then only the
-documents outside its largest component are held against the others.
+documents outside its largest component are held against the others. Pages that are mostly one
+boilerplate make such neighbourhoods too; counting the shingles that each has to itself spares them.
 
 No candidate is capped or sampled. Shingles are compared by their 64-bit hashes.
 """
@@ -22,10 +23,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import as_structs, mix, sums_within
+from tillbook.llm.arrays import as_lists, as_structs, mix, sums_within
 from tillbook.llm.block_join import neighbourhoods
 from tillbook.llm.corpus import clean_text, per_text, row_identity
 from tillbook.llm.parity import Similarity, verified_links
@@ -37,6 +38,8 @@ from tillbook.session import materialize_as_table
 # A piece of a neighbourhood has about this many documents. Longer ones than usual count as several.
 PIECE_DOCS = 1024
 USUAL_SHINGLES = 512
+# Which members of a neighbourhood must meet: all but two of the same camp, unless that is OPEN.
+OPEN, DISTINCTIVE, CONNECTED = CAMPS = range(3)
 
 PROFILE = pa.struct({"n_shingles": pa.int64(), "high": pa.int64(), "low": pa.int64()})
 
@@ -69,7 +72,7 @@ class JaccardJoin:
         housed = neighbourhoods(texts, similarity, shingles or 0)
         weight = F.greatest(F.col("n_shingles") / USUAL_SHINGLES, F.lit(1.0)).alias("weight")
         self._members = materialize_as_table(
-            housed.join(distinct.select("doc_id", "identity", weight), "doc_id")
+            housed.join(distinct.select("doc_id", "identity", "n_shingles", weight), "doc_id")
         )
         self._texts = materialize_as_table(
             with_keys(docs.select("*", row_identity()), self._members, "identity").select(
@@ -90,7 +93,7 @@ class JaccardJoin:
 
         A group of near copies has a quadratic number of these; :meth:`components` avoids them.
         """
-        members = self._members.withColumns({"component": F.col("doc_id"), "settled": F.lit(False)})
+        members = self._with_camps(self._members.withColumn("component", F.col("doc_id")))
         columns = "doc_id long, other_id long, jaccard double"
         return self._per_tile(self._crossed_pieces(members), _all_links, columns).distinct()
 
@@ -132,9 +135,9 @@ class JaccardJoin:
     def _connect_pieces(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """Complete ``links`` for the neighbourhoods that were cut into several pieces."""
         known = materialize_as_table(connected_components(links))
-        members = materialize_as_table(
-            members.join(known.toDF("doc_id", "component"), "doc_id", "left").selectExpr(
-                "home", "doc_id", "weight", "coalesce(component, doc_id) AS component"
+        members = self._with_camps(
+            members.join(known.toDF("doc_id", "known"), "doc_id", "left").withColumn(
+                "component", F.coalesce("known", "doc_id")
             )
         )
         largest = materialize_as_table(
@@ -143,25 +146,51 @@ class JaccardJoin:
             .groupBy("home")
             .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
         )
-        members = look_up(members, largest, "home", "doc_id")
-        rest = self._crossed_pieces(members.withColumn("settled", F.expr("component = largest")))
-        return known.union(self._connect(rest))
+        camp = F.expr(f"IF(component = largest, {CONNECTED}, camp)")
+        members = look_up(members, largest, "home", "doc_id").withColumn("camp", camp)
+        return known.union(self._connect(self._crossed_pieces(members)))
 
-    def _crossed_pieces(self, members: DataFrame) -> DataFrame:
-        """Deal members to tiles, so that any two meet unless both are ``settled``."""
+    def _with_camps(self, members: DataFrame) -> DataFrame:
+        """Judge members by their private shingles, which add to their difference from any other.
 
-        def pieces(chosen: str) -> Column:
-            return F.expr(f"ceil(sum(if({chosen}, weight, 0)) / {self.piece_docs})")
+        One that has too many for any link is left out. One that has more than its half of the
+        allowed difference is ``DISTINCTIVE``, since two of those cannot link with each other.
+        """
+        percent = self.similarity.percent
+        shingles = per_text(partial(_shingles, self.similarity), pa.list_(pa.int64()))
+        private = (
+            with_keys(self._texts, members, "doc_id")
+            .select("doc_id", F.explode(shingles).alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+            .where("doc_id = last")
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("private"))
+        )
+        distinctive = f"private * {100 + percent} > n_shingles * {100 - percent}"
+        return materialize_as_table(
+            members.join(private, "doc_id", "left")
+            .where(f"zeroifnull(private) * 100 <= n_shingles * {100 - percent}")
+            .withColumn("camp", F.expr(f"IF({distinctive}, {DISTINCTIVE}, {OPEN})"))
+            .select("home", "doc_id", "weight", "component", "camp")
+        )
 
-        counts = members.groupBy("home").agg(
-            pieces("NOT settled").alias("open"), pieces("settled").alias("closed")
+    def _crossed_pieces(self, members: DataFrame) -> DataFrame:
+        """Cut each camp into pieces, and make a tile of each two pieces that must meet."""
+        per_camp = (
+            F.expr(f"ceil(sum(IF(camp = {camp}, weight, 0)) / {self.piece_docs})") for camp in CAMPS
         )
-        piece = "if(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open))"
+        counts = materialize_as_table(
+            members.groupBy("home").agg(F.array(*per_camp).alias("sizes"))
+        )
+        piece = "struct(camp, pmod(xxhash64(doc_id), sizes[camp]) AS number)"
+        other = "struct(other_camp AS camp, number)"
         return (
-            look_up(members, materialize_as_table(counts.where("open > 0")), "home", "doc_id")
-            .withColumn("piece", F.expr(piece))
-            .withColumn("other", F.expr("explode(sequence(0, open + if(settled, 0, closed) - 1))"))
-            .withColumn("tile", F.expr("struct(least(piece, other), greatest(piece, other))"))
+            look_up(members, counts, "home", "doc_id")
+            .selectExpr("*", "posexplode(sizes) AS (other_camp, others)")
+            .where(f"others > 0 AND (other_camp != camp OR camp = {OPEN})")
+            .selectExpr("*", "explode(sequence(0, others - 1)) AS number")
+            .selectExpr("*", f"sort_array(array({piece}, {other})) AS tile")
         )
 
     def _connect(self, tiled: DataFrame) -> DataFrame:
@@ -189,6 +218,11 @@ def _profiles(similarity: Similarity, texts: Texts) -> pa.StructArray:
     return as_structs(PROFILE, sets.sizes, *halves)
 
 
+def _shingles(similarity: Similarity, texts: Texts) -> pa.ListArray:
+    sets = similarity.sets(texts)
+    return as_lists(sets.hashes.view(np.int64), sets.bounds)
+
+
 def _with_representatives(profiles: DataFrame) -> DataFrame:
     documents = materialize_as_table(
         profiles.groupBy("identity.doc_id")
