@@ -33,15 +33,13 @@ from tillbook.llm.arrays import (
     substituted,
 )
 from tillbook.llm.corpus import per_text, python_column
-from tillbook.llm.pretokens import distinct_pieces, read_tokenizer
+from tillbook.llm.pretokens import byte_alphabet, distinct_pieces, read_tokenizer
 from tillbook.llm.text import Texts
 
 # Larger than other operators' slices, because a larger batch repeats more of its words.
 BATCH_BYTES = 1 << 21
 BATCH_TOKENS = 1 << 19
 NO_MERGE = np.iinfo(np.int32).max
-# The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
-VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 TOKEN_IDS = pa.list_(pa.int32())
 ROUND_TRIP = pa.struct({"n_tokens": pa.int64(), "packed_ids": pa.binary(), "decoded": pa.string()})
@@ -62,20 +60,18 @@ class BytePairCodec:
     def load(cls, path: str | None = None) -> BytePairCodec:
         spec = read_tokenizer(path)
         vocabulary = spec["model"]["vocab"]
-        hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
-        byte_of = {chr(byte): byte for byte in VISIBLE_BYTES}
-        byte_of |= {chr(0x100 + number): byte for number, byte in enumerate(hidden)}
+        byte_of = {char: byte for byte, char in enumerate(byte_alphabet())}
         specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        spelled = {number: [byte_of[char] for char in token] for token, number in vocabulary.items()}
+        spelled = {number: [byte_of[c] for c in token] for token, number in vocabulary.items()}
         spelled |= {number: list(token) for token, number in specials.items()}
         spellings = [spelled.get(number, []) for number in range(max(spelled) + 1)]
 
-        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        keys = np.array([vocabulary[a] * len(spellings) + vocabulary[b] for a, b in merges], np.int64)
+        merges = spec["model"]["merges"]
+        keys = np.int64([vocabulary[a] * len(spellings) + vocabulary[b] for a, b in merges])
         ranks = np.argsort(keys)
         return cls(
             spellings=pa.array(spellings, pa.list_(pa.uint8())),
-            byte_ids=np.array([vocabulary[c] for c in sorted(byte_of, key=byte_of.get)], np.int32),
+            byte_ids=np.array([vocabulary[char] for char in byte_of], np.int32),
             pair_keys=keys[ranks],
             # A failed search gives -1, and so finds the last entry.
             pair_ranks=np.append(ranks, NO_MERGE).astype(np.int32),
@@ -119,7 +115,7 @@ class BytePairCodec:
     def _merge(
         self, symbols: np.ndarray, present: np.ndarray, places: np.ndarray, owners: np.ndarray
     ) -> None:
-        """Merge in place: a pair's left symbol becomes the new token, and its right is not ``present``.
+        """Merge in place: a pair's left symbol becomes the token, its right is not ``present``.
 
         ``places`` lists the symbols of unfinished words, and ``owners`` their words.
         """
@@ -171,7 +167,8 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 def round_trip_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Encode and decode in one pass, to audit a tokenizer on a corpus.
 
-    Per row: ``doc_id``, ``n_tokens``, ``packed_ids`` (little-endian unsigned 32-bit) and ``decoded``.
+    Per row: ``doc_id``, ``n_tokens``, ``packed_ids`` (little-endian unsigned 32-bit) and
+    ``decoded``.
     """
     both_ways = per_text(codec.round_trip, ROUND_TRIP, BATCH_BYTES).alias("both_ways")
     return docs.select("doc_id", both_ways).select("doc_id", "both_ways.*")

@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Collection
 from functools import cache
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,14 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 LETTER, NUMBER, OTHER, SPACE = range(4)
 # The English endings that the pattern splits off together with their apostrophe.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+# The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
+VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+
+def byte_alphabet() -> str:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    stand_ins = count(0x100)
+    return "".join(chr(byte if byte in VISIBLE_BYTES else next(stand_ins)) for byte in range(256))
 
 
 def read_tokenizer(path: str | None = None) -> dict:
@@ -47,10 +55,13 @@ def read_tokenizer(path: str | None = None) -> dict:
         or any(token[option] for token in spec["added_tokens"] for option in token_options)
     ):
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
-    return spec | {"truncation": None, "padding": None}
+    model["merges"] = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    return spec
 
 
-def distinct_pieces(texts: Texts, specials: Collection[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def distinct_pieces(
+    texts: Texts, specials: Collection[bytes]
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct pieces, the texts as a sequence of their numbers, and that sequence's bounds.
 
     Each occurrence of one of the ``specials`` is a piece, and the text around it is cut separately.

@@ -1,7 +1,7 @@
 """A tokenized corpus as binary files in which any token can be read without decoding others.
 
-Documents are range-partitioned by ``doc_id``, and each task writes one file of *segments*. A segment
-is a sequence of little-endian 64-bit words:
+Documents are range-partitioned by ``doc_id``, and each task writes one file of *segments*. A
+segment is a sequence of little-endian 64-bit words:
 
     number of documents, how many of the first have no id
     each document's id
@@ -16,12 +16,13 @@ repeated task cannot damage the result.
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -31,13 +32,13 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tillbook.llm import addressable_codes
 from tillbook.llm.addressable_codes import WORD, AddressableCode
 from tillbook.llm.arrays import as_binaries, as_lists, bounds_of, gathered, substituted
 from tillbook.llm.corpus import clean_text
-from tillbook.llm.pretokens import distinct_pieces, read_tokenizer
+from tillbook.llm.pretokens import byte_alphabet, distinct_pieces, read_tokenizer
 from tillbook.llm.text import Texts, sliced_rows
 from tillbook.operators.ordering import ranked
 from tillbook.session import materialize_as_table, share_package
@@ -45,16 +46,15 @@ from tillbook.sources.files import Files
 
 SEGMENT_TOKENS = 1 << 20
 BATCH_BYTES = 1 << 21
-# A task forgets the pieces that it has encoded once they take this many bytes.
+# A worker forgets the pieces that it has encoded once they take this many bytes.
 MEMORY_BYTES = 1 << 24
-PIECES_PER_CALL = 4096
 
 SEGMENT_COLUMNS = "file string, offset long, size long, n_docs long, n_tokens long"
 
 
 @dataclass(frozen=True)
 class Segment:
-    """Document ``i`` has the id ``doc_ids[i]`` and the tokens from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The document ``doc_ids[i]`` has the tokens from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     doc_ids: pa.Int64Array
     bounds: np.ndarray
@@ -88,7 +88,7 @@ class TokenFiles:
         end_id: int = 0,
         segment_tokens: int = SEGMENT_TOKENS,
     ) -> None:
-        """Encode every row with the tokenizers library, append ``end_id``, and store them by ``doc_id``.
+        """Encode each row with the tokenizers library, append ``end_id``, and store all by id.
 
         A null or empty text is just ``end_id``. Rows without an id come first, and rows that share
         one follow each other in the order of their texts' hashes. The folder must be empty or new.
@@ -112,10 +112,11 @@ class TokenFiles:
         ).write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
-        return self.spark.read.schema(f"{SEGMENT_COLUMNS}, start long").parquet(f"{self.folder}/index")
+        reader = self.spark.read.schema(f"{SEGMENT_COLUMNS}, start long")
+        return reader.parquet(f"{self.folder}/index")
 
     def documents(self) -> DataFrame:
-        """Per document: ``doc_id``, ``start``, ``n_tokens`` and ``packed_ids`` (little-endian uint32)."""
+        """Per document: ``doc_id``, ``start``, ``n_tokens`` and ``packed_ids`` (as ``<u4``)."""
         # The index is tiny beside what it stands for, so Spark must be told how many tasks to use.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
@@ -128,9 +129,10 @@ class TokenFiles:
         )
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """Each distinct ``position`` that lies in the corpus, with its ``token_id`` and ``doc_id``."""
+        """Each distinct ``position`` within the corpus, with its ``token_id`` and ``doc_id``."""
         folder, columns = self.folder, "position long, token_id long, doc_id long"
-        stretches = f"sequence(start div {SEGMENT_TOKENS}, (start + n_tokens - 1) div {SEGMENT_TOKENS})"
+        first, last = (f"({end}) div {SEGMENT_TOKENS}" for end in ("start", "start + n_tokens - 1"))
+        stretches = f"sequence({first}, {last})"
         return (
             positions.selectExpr("bigint(position) AS position")
             .distinct()
@@ -143,12 +145,14 @@ class TokenFiles:
 
 
 class _PieceEncoder:
-    """The tokenizers library, asked once for each distinct piece rather than each occurrence."""
+    """The tokenizers library's model, asked once per distinct piece and not per occurrence."""
 
     def __init__(self, spec: str):
-        self._tokenizer = Tokenizer.from_str(spec)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._specials = [token.content.encode() for token in added]
+        parsed = json.loads(spec)
+        merges = list(map(tuple, parsed["model"]["merges"]))
+        self._model = BPE(parsed["model"]["vocab"], merges, cache_capacity=0)
+        self._alphabet = byte_alphabet()
+        self._specials = {t["content"].encode(): [t["id"]] for t in parsed["added_tokens"]}
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -165,16 +169,23 @@ class _PieceEncoder:
         return substituted(sequence, bounds, self._ids.take(rows))
 
     def _learn(self, pieces: pa.BinaryArray) -> None:
-        learnt = [self._ids]
-        for first in range(0, len(pieces), PIECES_PER_CALL):
-            words = pieces.slice(first, PIECES_PER_CALL).cast(pa.string()).to_numpy(False).tolist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            learnt.append(as_lists(np.array(encoding.ids, np.uint32), bounds))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays(learnt)
+        ids, bounds = [], [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            spelled, _ = codecs.charmap_decode(piece, "strict", self._alphabet)
+            ids += [token.id for token in self._model.tokenize(spelled)]
+            bounds.append(len(ids))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids = pa.concat_arrays([self._ids, as_lists(np.array(ids, np.uint32), bounds)])
 
     def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._pieces = pa.array(list(self._specials), pa.binary())
+        self._ids = pa.array(list(self._specials.values()), pa.list_(pa.uint32()))
+
+
+@lru_cache(maxsize=1)
+def _encoder_for(spec: str) -> _PieceEncoder:
+    """One per Python worker, so that its later tasks profit from the pieces of the earlier ones."""
+    return _PieceEncoder(spec)
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -189,10 +200,11 @@ def _write_file(
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    encoder, part = _PieceEncoder(spec), TaskContext.get().partitionId()
+    encoder, part = _encoder_for(spec), TaskContext.get().partitionId()
 
     def encoded() -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        for rows, texts in sliced_rows(chain([first], batches), min(BATCH_BYTES, 2 * segment_tokens)):
+        slice_bytes = min(BATCH_BYTES, 2 * segment_tokens)
+        for rows, texts in sliced_rows(chain([first], batches), slice_bytes):
             tokens, bounds = encoder.encode(texts)
             yield rows["doc_id"], np.diff(bounds) + 1, np.insert(tokens, bounds[1:], end_id)
 
@@ -219,7 +231,9 @@ def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 "doc_id": segment.doc_ids,
                 "start": entry["start"] + segment.bounds[:-1],
                 "n_tokens": np.diff(segment.bounds),
-                "packed_ids": as_binaries(segment.tokens.decode().astype("<u4"), 4 * segment.bounds),
+                "packed_ids": as_binaries(
+                    segment.tokens.decode().astype("<u4"), 4 * segment.bounds
+                ),
             }
         )
 
