@@ -245,7 +245,9 @@ def test_a_batch_neither_reads_nor_rewrites_the_files_of_other_keys(spark, feed,
 def test_a_fixed_table_is_stored_once_and_never_shuffled_or_sorted(spark, tmp_path):
     fixed_table(spark.range(100), "id", str(tmp_path))
     fixed = fixed_table(spark.range(0), "id", str(tmp_path))
-    with using_settings(spark, STREAM_DEFAULTS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    # A stateful stream runs without adaptive execution.
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with using_settings(spark, STREAM_DEFAULTS | large):
         joined = spark.range(0, 500, 50).join(fixed, "id")
         assert sorted(tuples_of(joined)) == [(0,), (50,)]
         assert plan_of(joined).count("Exchange") == plan_of(joined).count("Sort [") == 1
