@@ -6,7 +6,7 @@ both sides. Measuring reads the smaller side once more, so it should be stored,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import bucket_of, crowded_buckets
@@ -20,6 +20,11 @@ ROW_BYTES = 48
 FIELD_BYTES = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes this session lets a job send to every executor."""
+    return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+
+
 def with_keys(rows: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
     """The rows whose ``keys`` occur in ``listed``."""
     return rows.join(_key_list(listed, keys), list(keys), "left_semi").select(_own_columns(rows))
@@ -81,4 +86,4 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     text = ", ".join(f"string({column})" for column in rows.columns)
     overhead = ROW_BYTES + FIELD_BYTES * len(rows.columns)
     (size,) = rows.selectExpr(f"sum(octet_length(concat_ws('', {text})) + {overhead})").first()
-    return (size or 0) <= int(rows.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+    return (size or 0) <= broadcast_limit(rows.sparkSession)
