@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import as_docs, by_id, prose
-from tests.support import tuples_of
+from tests.support import plan_of, tuples_of
 from tillbook.llm import queries
 from tillbook.llm.disclosure import Policy, risky_terms
 from tillbook.llm.identifiers import find_identifiers
@@ -104,6 +104,19 @@ def test_revealing_words_are_generalised_or_removed_even_without_the_identifier(
     assert spans == [("email", 28, 42), ("term", 2, 8), ("term", 13, 22)]
 
 
+def test_a_protected_word_keeps_no_stem_even_if_it_also_reveals_an_identifier(spark, village):
+    found = by_id(sanitise(as_docs(spark, village), Policy(protected_words=("beekeeper",))))
+    assert not any("bee*" in row["text"] for row in found)
+    assert found[0]["text"] == "Ask [REMOVED], the [REMOVED]: [EMAIL]"
+
+
+def test_texts_are_not_shuffled_while_the_terms_fit_however_often_they_occur(spark, village):
+    with using_settings(spark, {LIMIT_SETTING: "100"}):
+        result = sanitise(as_docs(spark, village))
+    assert "Exchange" not in plan_of(result)
+    assert by_id(result)[0]["text"] == "Ask [REMOVED], the bee*: [EMAIL]"
+
+
 def test_disclosure_is_mutual_information_over_information_content(spark, village):
     found = tuples_of(risky_terms(as_docs(spark, village)).select("stem_is_safe", "disclosure"))
     expected = pytest.approx(math.log((3 / 4) / (3 / 200)) / math.log(200 / 3))

@@ -4,8 +4,10 @@ A term that discloses too much about a protected entity (see :mod:`tillbook.llm.
 risky wherever it stands, also in a text without that entity. It is generalised to its stem if the
 stem is safe, and removed otherwise.
 
-The risky terms stay a table. Only a bitmap of fixed size is broadcast, to choose the words that
-are looked up in it.
+The risky terms are counted, and broadcast if they fit the session's limit, by default seven million
+of them. Texts are then rewritten as they are read, and never shuffled. More terms than that stay a
+table, and only a bitmap of fixed size is broadcast, to choose the words that are looked up in it.
+Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -18,20 +20,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import as_lists, as_structs
+from tillbook.llm.arrays import HashSet, as_lists, as_structs
 from tillbook.llm.corpus import clean_text, per_text, python_column, row_identity
 from tillbook.llm.disclosure import Policy, risky_terms
 from tillbook.llm.identifiers import Span, find_identifiers
-from tillbook.llm.text import Texts, sliced_rows
-from tillbook.operators.lookups import look_up
+from tillbook.llm.text import Texts, Words, sliced_rows
+from tillbook.operators.lookups import broadcast_limit, look_up
 from tillbook.session import materialize_as_table
 
 REMOVED = "[REMOVED]"
+# A broadcast term is its hash, and whether its stem is safe.
+TERM_BYTES = 9
 # The bitmap of risky terms has at most 2 to this power bits, or 8 MB.
 BITMAP_BITS = 26
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 SUSPECT = pa.struct({"term": pa.int64(), "start": pa.int64(), "end": pa.int64()})
+RISKY_WORD = pa.struct({"start": pa.int64(), "end": pa.int64(), "stem_is_safe": pa.bool_()})
 SANITISED = pa.struct({"text": pa.string(), "spans": pa.list_(SPAN)})
 
 
@@ -40,35 +45,60 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Spans count code points and have exclusive ends. They are ordered by kind (``email``, ``ip``,
     ``card``, ``phone``, ``term``) and then position. An identifier becomes its kind, as
-    ``[EMAIL]``; a risky term becomes its stem and ``*``, or ``[REMOVED]``. Overlapping spans go as
-    one. A null text becomes an empty one. Repeated rows each get their row.
+    ``[EMAIL]``; a risky term becomes its stem and ``*``, or ``[REMOVED]``, as a protected word
+    always does. Overlapping spans go as one. A null text becomes an empty one. Repeated rows each
+    get their row.
     """
     docs = docs.select("doc_id", "text")
-    risky = materialize_as_table(risky_terms(docs, policy))
-    suspects = per_text(partial(_suspects, _bitmap_of(risky)), pa.list_(SUSPECT))
+    risky = materialize_as_table(
+        risky_terms(docs, policy).groupBy("term").agg(F.every("stem_is_safe").alias("stem_is_safe"))
+    )
+    count = risky.count()
+    if count * TERM_BYTES <= broadcast_limit(docs.sparkSession):
+        results = _rewrite_in_one_pass(docs, risky, policy)
+    else:
+        results = _rewrite_after_lookup(docs, risky, _bitmap_of(risky, count), policy)
+    return results.select("doc_id", "result.*")
+
+
+def _rewrite_in_one_pass(docs: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
+    hashes, stem_is_safe = (column.to_numpy() for column in risky.toArrow().columns)
+    order = np.argsort(hashes.view(np.uint64))
+    known, stem_is_safe = HashSet(hashes.view(np.uint64)[order]), stem_is_safe[order]
+
+    def rewrite(texts: Texts) -> pa.StructArray:
+        words = texts.plain_words()
+        at, entries = known.find(words.hashes)
+        terms = as_structs(RISKY_WORD, *_edges(texts, words, at), stem_is_safe[entries])
+        return _all_rewritten(texts, as_lists(terms, np.searchsorted(at, words.bounds)), policy)
+
+    return docs.select("doc_id", per_text(rewrite, SANITISED).alias("result"))
+
+
+def _rewrite_after_lookup(
+    docs: DataFrame, risky: DataFrame, bitmap: np.ndarray, policy: Policy
+) -> DataFrame:
+    suspects = per_text(partial(_suspects, bitmap), pa.list_(SUSPECT))
     occurrences = materialize_as_table(docs.select(row_identity(), F.inline(suspects)))
     by_document = materialize_as_table(
-        look_up(occurrences, risky.select("term", "stem_is_safe"), "term", "identity")
+        look_up(occurrences, risky, "term", "identity")
         .groupBy("identity")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "stem_is_safe"))).alias("terms"))
+        .agg(F.sort_array(F.collect_set(F.struct(*RISKY_WORD.names))).alias("terms"))
     )
 
     def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         named = (pa.record_batch(list(columns), ["text", "terms"]) for columns in batches)
         for rows, texts in sliced_rows(named):
-            terms = enumerate(rows["terms"].to_pylist())
-            yield pa.array([_rewritten(texts[i], own or [], policy) for i, own in terms], SANITISED)
+            yield _all_rewritten(texts, rows["terms"], policy)
 
-    return (
-        look_up(docs.select("*", row_identity()), by_document, "identity", "identity", "left")
-        .select("doc_id", python_column(rewrite, SANITISED, clean_text(), "terms").alias("result"))
-        .select("doc_id", "result.*")
-    )
+    rows = look_up(docs.select("*", row_identity()), by_document, "identity", "identity", "left")
+    result = python_column(rewrite, SANITISED, clean_text(), "terms")
+    return rows.select("doc_id", result.alias("result"))
 
 
-def _bitmap_of(risky: DataFrame) -> np.ndarray:
+def _bitmap_of(risky: DataFrame, count: int) -> np.ndarray:
     """A bit for the low bits of each risky hash. A crowded bitmap costs lookups, never results."""
-    bits = min(max(risky.count().bit_length() + 10, 16), BITMAP_BITS)
+    bits = min(max(count.bit_length() + 10, 16), BITMAP_BITS)
     filled = (
         risky.groupBy(F.expr(f"pmod(term, {1 << bits}) div 64"))
         .agg(F.expr("bit_or(shiftleft(1L, int(pmod(term, 64))))"))
@@ -83,8 +113,18 @@ def _suspects(bitmap: np.ndarray, texts: Texts) -> pa.ListArray:
     words = texts.plain_words()
     terms = words.hashes.view(np.int64)
     at = np.flatnonzero((bitmap[(terms >> 6) & (len(bitmap) - 1)] >> (terms & 63)) & 1)
-    edges = (texts.code_points(words.owners[at], side[at]) for side in (words.starts, words.ends))
-    return as_lists(as_structs(SUSPECT, terms[at], *edges), np.searchsorted(at, words.bounds))
+    suspects = as_structs(SUSPECT, terms[at], *_edges(texts, words, at))
+    return as_lists(suspects, np.searchsorted(at, words.bounds))
+
+
+def _edges(texts: Texts, words: Words, at: np.ndarray) -> list[np.ndarray]:
+    """Where some words start and end, in code points of their texts."""
+    return [texts.code_points(words.owners[at], side[at]) for side in (words.starts, words.ends)]
+
+
+def _all_rewritten(texts: Texts, terms: pa.ListArray, policy: Policy) -> pa.StructArray:
+    listed = enumerate(terms.to_pylist())
+    return pa.array([_rewritten(texts[i], own or [], policy) for i, own in listed], SANITISED)
 
 
 def _rewritten(text: str, terms: list[dict], policy: Policy) -> tuple[str, list[Span]]:
