@@ -11,10 +11,12 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import as_docs, by_id, edited, prose, stored
-from tests.support import data_folder
+from tests.support import data_folder, plan_of
 from tillbook.llm import queries
-from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.decontamination import find_contamination, without_contaminated
 from tillbook.llm.simhash import HammingIndex, SimHasher
+from tillbook.operators.lookups import LIMIT_SETTING
+from tillbook.session import using_settings
 
 
 def shingles(text: str) -> list[tuple]:
@@ -83,6 +85,16 @@ def test_edited_items_are_found_and_their_shared_instruction_is_not(spark, block
     assert similarities(found) == pytest.approx(by_every_window(texts, items), abs=1e-3)
     assert [row["doc_id"] for row in found if not row["contaminated"]] == [12, 13, 14, 16]
     assert [texts[0][m["start"] : m["end"]] for m in found[0]["matches"]] == [items[0]] * 2
+    kept = by_id(without_contaminated(as_docs(spark, texts), benchmark, block_bytes=block_bytes))
+    assert kept == [{"doc_id": n, "text": texts[n]} for n in (12, 13, 14, 16)]
+
+
+@pytest.mark.parametrize("operator", [find_contamination, without_contaminated])
+def test_a_benchmark_of_one_block_takes_one_pass_and_no_shuffle(spark, operator):
+    docs = as_docs(spark, ["one two three four five six", "something else"])
+    with using_settings(spark, {LIMIT_SETTING: "0"}):
+        plan = plan_of(operator(docs, docs.toDF("item_id", "text")))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_the_query_finds_what_a_search_of_every_window_does(spark):

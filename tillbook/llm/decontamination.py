@@ -7,7 +7,9 @@ the share of the item's shingle weight that the window holds. A shingle weighs l
 have it, so an instruction that all questions share convicts no text.
 
 A window is not fingerprinted if it has too few benchmark shingles to pass with any item. The
-benchmark is broadcast in blocks of bounded size, each one scan, so texts are never shuffled.
+benchmark is broadcast in blocks of bounded size, each one scan. The first block is matched as the
+rows pass, so a benchmark of one block shuffles nothing, however large the corpus. The matches of
+further blocks are stored and looked up.
 """
 
 from __future__ import annotations
@@ -159,37 +161,43 @@ def find_contamination(
     with exclusive ends. Items with equal texts are all reported. Null texts, and texts or items
     with fewer words than a shingle, match nothing; without a match the similarity is 0.
     """
-    judged = _with_matches(docs.select("doc_id", "text"), benchmark, matching, block_bytes)
-    return judged.selectExpr(
+    return _with_matches(docs, "doc_id", _indexes(benchmark, matching, block_bytes)).selectExpr(
         "original.doc_id",
-        "matches IS NOT NULL AS contaminated",
+        "size(matches) > 0 AS contaminated",
         "coalesce(array_max(matches.similarity), 0) AS similarity",
-        "coalesce(matches, array()) AS matches",
+        "sort_array(array_distinct(matches)) AS matches",
     )
 
 
 def without_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_bytes: int = BENCHMARK_BYTES,
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no item."""
-    judged = _with_matches(docs, benchmark, matching, BENCHMARK_BYTES)
-    return judged.where("matches IS NULL").select("original.*")
+    judged = _with_matches(docs, "*", _indexes(benchmark, matching, block_bytes))
+    return judged.where("size(matches) = 0").select("original.*")
 
 
-def _with_matches(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int
-) -> DataFrame:
-    def scan(index: BenchmarkIndex) -> DataFrame:
-        match = F.explode(per_text(index.matches, pa.list_(MATCH))).alias("match")
-        return materialize_as_table(docs.select(row_identity(), match))
-
-    found = materialize_as_table(
-        reduce(DataFrame.union, map(scan, _indexes(benchmark, matching, block_bytes)))
-        .groupBy("identity")
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
+def _with_matches(docs: DataFrame, kept: str, indexes: Iterator[BenchmarkIndex]) -> DataFrame:
+    """Per row, its ``kept`` columns as the struct ``original``, and its ``matches`` in any block."""
+    searches = (per_text(index.matches, pa.list_(MATCH)) for index in indexes)
+    rows = docs.select(
+        row_identity(), F.struct(kept).alias("original"), next(searches).alias("matches")
+    )
+    scans = [
+        materialize_as_table(docs.select(row_identity(), F.explode(search).alias("match")))
+        for search in searches
+    ]
+    if not scans:
+        return rows
+    further = materialize_as_table(
+        reduce(DataFrame.union, scans).groupBy("identity").agg(F.collect_set("match").alias("more"))
+    )
+    return look_up(rows, further, "identity", "identity", "left").selectExpr(
+        "original", "concat(matches, coalesce(more, array())) AS matches"
     )
-    rows = docs.select(row_identity(), F.struct("*").alias("original"))
-    return look_up(rows, found, "identity", "identity", "left")
 
 
 def _indexes(
