@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import string
 import zlib
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, as_docs, by_id, rows_as_docs
 from tests.support import plan_of, tuples_of
-from tillbook.llm import addressable_codes, queries
+from tillbook.llm import addressable_codes, bpe, queries
 from tillbook.llm.addressable_codes import AddressableCode
 from tillbook.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from tillbook.llm.pretokens import read_tokenizer
 from tillbook.llm.text import texts_of
 from tillbook.llm.token_files import TokenFiles
 from tillbook.session import using_settings
@@ -67,6 +70,32 @@ def test_very_long_words_equal_the_library(codec, library):
     assert codec.encode(texts_of(texts)).to_pylist() == ids_of(library, texts)
 
 
+def test_long_runs_inside_a_long_word_equal_the_library(codec, library):
+    rng = random.Random(5)
+    lengths = [1, 1, 1, 2, 3, 127, 400, 901]
+    texts = [
+        "".join(rng.choice(parts) * rng.choice(lengths) for _ in range(200))
+        for parts in ("-=*_.#/", "aeloszt", "019", ["ÃÂ", "Ã", "the", "ha", "e"])
+    ]
+    assert codec.encode(texts_of(texts)).to_pylist() == ids_of(library, texts)
+
+
+def test_a_text_without_spaces_does_not_take_a_round_for_each_rank(codec, library):
+    words = sorted(word for word in library.get_vocab() if word.isascii() and word.isalpha())
+    text = "".join(random.Random(6).choices(words, k=10_000))
+    with patch.object(bpe, "find_sorted", wraps=bpe.find_sorted) as searches:
+        assert codec.encode(texts_of([text])).to_pylist() == ids_of(library, [text])
+    assert searches.call_count < 1_000
+
+
+def test_merges_that_use_a_token_before_it_is_made_are_refused(tmp_path):
+    spec = read_tokenizer(tokenizer_file())
+    spec["model"]["merges"].reverse()
+    (tmp_path / "reversed.json").write_text(json.dumps(spec))
+    with pytest.raises(ValueError, match="made before"):
+        BytePairCodec.load(str(tmp_path / "reversed.json"))
+
+
 @settings(deadline=None)
 @given(ids=st.lists(st.integers(94, 260) | st.integers(50_250, 50_260), max_size=12))
 def test_decoding_broken_characters_and_unknown_ids_equals_the_library(codec, library, ids):

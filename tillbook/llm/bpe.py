@@ -5,6 +5,10 @@ is found by binary search in the sorted pair keys, and in each round every word
 lowest rank. Words that are finished leave the array. The ids equal those of the tokenizers library
 without special tokens added, truncation or padding.
 
+Only a token that would cover a pair can keep it from merging. So a pair is also due once no lower
+rank stands within the longest token's length of it, and a text without spaces takes about as many
+rounds as a stretch of a few hundred bytes, rather than one for each rank of the vocabulary.
+
 Nothing is shuffled. The vocabulary is the only thing broadcast.
 """
 
@@ -55,6 +59,7 @@ class BytePairCodec:
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
     specials: dict[bytes, int]
+    longest_token: int
 
     @classmethod
     def load(cls, path: str | None = None) -> BytePairCodec:
@@ -67,6 +72,9 @@ class BytePairCodec:
         spellings = [spelled.get(number, []) for number in range(max(spelled) + 1)]
 
         merges = spec["model"]["merges"]
+        made_by = {a + b: rank for rank, (a, b) in enumerate(merges)}
+        if any(made_by.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair):
+            raise ValueError("Merging in rounds needs each token to be made before it is used.")
         keys = np.int64([vocabulary[a] * len(spellings) + vocabulary[b] for a, b in merges])
         ranks = np.argsort(keys)
         return cls(
@@ -77,6 +85,7 @@ class BytePairCodec:
             pair_ranks=np.append(ranks, NO_MERGE).astype(np.int32),
             merged_ids=np.array([vocabulary[a + b] for a, b in merges], np.int32),
             specials=specials,
+            longest_token=max(map(len, spellings)),
         )
 
     def encode(self, texts: Texts) -> pa.ListArray:
@@ -135,7 +144,8 @@ class BytePairCodec:
             lengths = np.diff(starts, append=len(places))
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             staying = lowest != NO_MERGE
-            left = _without_overlaps(np.flatnonzero(staying & (ranks == lowest)))
+            due = (ranks == lowest) | (ranks == _lowest_nearby(ranks, self.longest_token))
+            left = _without_overlaps(np.flatnonzero(due & (ranks != NO_MERGE)), ranks)
             symbols[places[left]] = self.merged_ids[ranks[left]]
             present[places[left + 1]] = staying[left + 1] = False
 
@@ -174,8 +184,18 @@ def round_trip_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return docs.select("doc_id", both_ways).select("doc_id", "both_ways.*")
 
 
-def _without_overlaps(left: np.ndarray) -> np.ndarray:
-    """Of adjacent equal pairs, as in ``aaaa``, every other one merges, beginning with the first."""
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """For each pair, the lowest rank in its block of ``reach`` pairs and the two beside that."""
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    lowest = np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]])
+    return np.repeat(lowest, reach)[: len(ranks)]
+
+
+def _without_overlaps(left: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of adjacent equal pairs, as in ``aaaa``, every other one merges, beginning with the first.
+
+    While the first is not due, the rest of its run must wait, since it may yet lose a symbol.
+    """
     starts = run_starts(left - np.arange(len(left)))
     first = np.repeat(left[starts], np.diff(starts, append=len(left)))
-    return left[(left - first) % 2 == 0]
+    return left[((left - first) % 2 == 0) & (ranks[first - 1] != ranks[first])]
