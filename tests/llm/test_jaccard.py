@@ -106,6 +106,17 @@ def test_pages_that_are_mostly_boilerplate_are_not_held_against_each_other(spark
     assert len(pages) < shipped <= 2 * len(pages)
 
 
+def test_small_neighbourhoods_share_tiles_and_keep_their_own_components(spark):
+    rng = random.Random(3)
+    pairs = [(words, edited(rng, words, 1)) for words in (prose(rng, 120) for _ in range(100))]
+    join = JaccardJoin(as_docs(spark, (" ".join(words) for pair in pairs for words in pair)))
+    with calls_to(spark, "groupBy") as groupings:
+        found = by_id(join.components())
+    assert [row["component_id"] for row in found] == [n - n % 2 for n in range(200)]
+    (tiled,) = (rows for rows, _ in groupings if "tile" in rows.columns)
+    assert tiled.select("home", "tile").distinct().count() <= 4
+
+
 def test_rows_of_one_id_are_one_document_and_rows_without_one_are_left_out(spark):
     rows = [(5, "a b c"), (5, "a b c"), (None, "a b c"), (-1, "A B C"), (7, None), (8, None)]
     found = tuples_of(JaccardJoin(rows_as_docs(spark, rows)).components())

@@ -38,6 +38,8 @@ from tillbook.session import materialize_as_table
 # A piece of a neighbourhood has about this many documents. Longer ones than usual count as several.
 PIECE_DOCS = 1024
 USUAL_SHINGLES = 512
+# About this many small neighbourhoods share a tile, since each tile costs a call into Python.
+HOMES_PER_TILE = 32
 # Which members of a neighbourhood must meet: all but two of the same camp, unless that is OPEN.
 OPEN, DISTINCTIVE, CONNECTED = CAMPS = range(3)
 
@@ -117,12 +119,17 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id reached."""
         pieces = F.ceil(F.sum("weight") / self.piece_docs).alias("pieces")
-        sizes = materialize_as_table(self._members.groupBy("home").agg(pieces))
+        small = (F.sum("weight") * HOMES_PER_TILE <= self.piece_docs).alias("small")
+        sizes = materialize_as_table(self._members.groupBy("home").agg(pieces, small))
         members = look_up(self._members, sizes, "home", "doc_id")
         # Dealt out twice, the pieces of a neighbourhood interlock and join most of its near copies.
         dealt = members.withColumn("deal", F.expr("explode(sequence(1, least(pieces, 2)))"))
-        tile = F.expr("struct(deal, pmod(xxhash64(deal, home, doc_id), pieces))")
-        links = self._connect(dealt.withColumns({"tile": tile, "component": F.col("doc_id")}))
+        tile = F.expr("struct(small, deal, pmod(xxhash64(deal, home, doc_id), pieces))")
+        shared_tiles = 1 + sizes.where("small").count() // HOMES_PER_TILE
+        home = F.expr(f"IF(small, pmod(xxhash64(home), {shared_tiles}), home)")
+        links = self._connect(
+            dealt.withColumns({"home": home, "tile": tile, "component": F.col("doc_id")})
+        )
         if not sizes.where("pieces > 1").isEmpty():
             links = self._connect_pieces(members.where("pieces > 1"), links)
 
