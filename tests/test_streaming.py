@@ -6,6 +6,7 @@ import os
 import time
 from contextlib import contextmanager
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -76,6 +77,32 @@ def test_a_correction_moves_a_payment_and_stale_or_faulty_records_do_not(feed):
     assert feed(HourlyPayments, payments=[payment(1, 8, "1"), payment(4, 8, "-1")]) == moved
 
 
+def test_a_correction_takes_back_its_own_payment_and_no_other(feed):
+    other = (1, "z", "o", "2025-01-01 09:00:00", "card", "0.01")
+    nine = (datetime(2025, 1, 1, 9), "card")
+    assert feed(HourlyPayments, payments=[other, payment(2, 9, "5")]) == [
+        (*nine, 2, Decimal("5.01"))
+    ]
+    assert feed(HourlyPayments, payments=[other, payment(4, 9, "6"), payment(3, 7, "9")]) == [
+        (*nine, 2, Decimal("6.01"))
+    ]
+
+
+def python_steps_per_key(job, folder: str) -> list[str]:
+    """Run a job on a folder's table, and name the steps that call Python once for every key."""
+    ((name, schema),) = job.inputs.items()
+    query = job.start(read_feed(job.spark, f"{folder}/{name}*", schema))
+    query.awaitTermination()
+    assert not job.result().isEmpty()
+    steps = [step.operatorName for step in query.lastProgress.stateOperators]
+    return [step for step in steps if "Pandas" in step or "PySpark" in step]
+
+
+def test_takings_cost_no_python_call_per_payment(spark, tmp_path):
+    folder = shops.write_folder(tmp_path, {}, {"payments": [payment(1, 9, "5")]})
+    assert python_steps_per_key(HourlyPayments(spark, f"{folder}/job"), folder) == []
+
+
 @pytest.fixture(params=[False, True], ids=["before publishing", "after publishing"])
 def crashing(request, monkeypatch):
     """A block in which the running batch dies just before or just after it publishes."""

@@ -74,6 +74,11 @@ class Batch:
         self._id = batch_id
         self._draft = Draft.amending(store, base)
 
+    def stored(self, output: Output, rows: DataFrame) -> DataFrame:
+        """What a table held under the keys of ``rows`` before this batch."""
+        nearby = self._base[output.name].where(within_ranges_of(rows, output.keys[0]))
+        return with_keys(nearby, rows, *output.keys)
+
     def write(self, output: Output, rows: DataFrame) -> None:
         """Apply rows to a table, once per batch. Only files that hold their keys are rewritten."""
         name, schema = output.name, self._base.schemas[output.name]

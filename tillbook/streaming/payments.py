@@ -2,41 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillbook.functions.dates import hour_number, utc_hour
 from tillbook.functions.money import CENTS
 from tillbook.model import ORDERS, PAYMENTS
 from tillbook.operators.cleaning import inspect
 from tillbook.operators.sales import completed
-from tillbook.session import share_package
+from tillbook.session import materialize_as_table, share_package
 from tillbook.streaming.inputs import without_superseded
-from tillbook.streaming.job import Output, StreamJob, summed
+from tillbook.streaming.job import Batch, Output, StreamJob, summed
 
 
 class HourlyPayments(StreamJob):
     """Takings per UTC hour and method from delivered records that repeat and correct each other.
 
     Each payment's state is its record in force. A later record books itself and takes back what
-    that one added, perhaps from another hour.
+    that one added, perhaps from another hour. The table ``bookings`` says what that was.
     """
 
-    BOOKING = "hour bigint, payment_method string, cents bigint"
-    inputs = {"raw_payments": PAYMENTS.delivery_schema}
-    outputs = (
-        Output(
-            "hours",
-            f"hour_start timestamp, payment_method string, payment_count bigint, amount {CENTS}",
-            keys=("hour_start", "payment_method"),
-            merge=summed("payment_count", "amount"),
-            keep="payment_count > 0",
-        ),
+    HOURS = Output(
+        "hours",
+        f"hour_start timestamp, payment_method string, payment_count bigint, amount {CENTS}",
+        keys=("hour_start", "payment_method"),
+        merge=summed("payment_count", "amount"),
+        keep="payment_count > 0",
+    )
+    BOOKINGS = Output(
+        "bookings",
+        "payment_id string, hour bigint, payment_method string, cents bigint",
+        keys=("payment_id",),
     )
+    inputs = {"raw_payments": PAYMENTS.delivery_schema}
+    outputs = (HOURS, BOOKINGS)
 
     def changes(self, raw_payments: DataFrame) -> DataFrame:
         share_package(self.spark)
@@ -51,24 +50,28 @@ class HourlyPayments(StreamJob):
                 (F.col("amount") * 100).cast("long").alias("cents"),
             )
         )
-        bookings = (
+        return (
             without_superseded(records, "payment_id", "record_no")
             .groupBy("payment_id")
-            .applyInPandasWithState(
-                _book_latest,
-                outputStructType=f"sign int, {self.BOOKING}",
-                stateStructType=f"record_no bigint, {self.BOOKING}",
-                outputMode="update",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-        )
-        return bookings.selectExpr(
-            "timestamp_seconds(hour) AS hour_start",
-            "payment_method",
-            "sign AS payment_count",
-            "sign * cents * 0.01 AS amount",
+            .agg(F.max(F.struct("record_no", "hour", "payment_method", "cents")).alias("latest"))
+            .select("payment_id", "latest.hour", "latest.payment_method", "latest.cents")
         )
 
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        def entries(bookings: DataFrame, sign: int) -> DataFrame:
+            return bookings.selectExpr(
+                "timestamp_seconds(hour) AS hour_start",
+                "payment_method",
+                f"{sign} AS payment_count",
+                f"{sign} * cents * 0.01 AS amount",
+            )
+
+        rows = materialize_as_table(rows)
+        taken_back = entries(batch.stored(self.BOOKINGS, rows), -1)
+        gains = self.HOURS.combined(taken_back.union(entries(rows, 1)))
+        batch.write(self.HOURS, gains.where("payment_count != 0 OR amount != 0"))
+        batch.write(self.BOOKINGS, rows)
+
 
 class PaymentMatching(StreamJob):
     """Match completed orders with the payments made in the ``minutes`` after them.
@@ -119,15 +122,3 @@ class PaymentMatching(StreamJob):
 
     def result(self) -> DataFrame:
         return super().result().withColumn("overdue", F.col("prompt_payments") == 0)
-
-
-def _book_latest(
-    _: tuple, arrivals: Iterator[pd.DataFrame], in_force: GroupState
-) -> Iterator[pd.DataFrame]:
-    latest = max(tuple(row[1:]) for records in arrivals for row in records.to_numpy().tolist())
-    if in_force.exists and latest[0] <= in_force.get[0]:
-        return
-    taken_back = [(-1, *in_force.get[1:])] if in_force.exists else []
-    in_force.update(latest)
-    columns = ["sign", "hour", "payment_method", "cents"]
-    yield pd.DataFrame([*taken_back, (1, *latest[1:])], columns=columns)
