@@ -225,6 +225,21 @@ def test_a_late_order_joins_two_spells(feed):
     ]
 
 
+def test_orders_inside_a_stored_spell_do_not_split_it(feed):
+    def orders(*days: str) -> str:
+        return "customer_id,ordered_at\n" + "\n".join(f"c,2024-{day}" for day in days)
+
+    feed(BuyingSpells, orders=orders("01-01", "03-01", "05-01", "07-01"))
+    assert feed(BuyingSpells, orders=orders("01-01", "01-02", "09-28", "12-27", "12-27")) == [
+        ("c", date(2024, 1, 1), date(2024, 9, 28), 7, True),
+        ("c", date(2024, 12, 27), date(2024, 12, 27), 2, True),
+    ]
+
+
+def test_spells_cost_no_python_call_per_customer(spark, worked_dir, tmp_path):
+    assert python_steps_per_key(BuyingSpells(spark, str(tmp_path)), worked_dir) == []
+
+
 def test_a_late_payment_record_clears_an_overdue_order(feed):
     placed, charges = datetime(2024, 1, 1), "order_id,paid_at\n"
     too_late = charges + "o,2024-01-01T00:12:00.000001"

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillbook.functions.dates import day_literal, days_until, utc_date, utc_today
 from tillbook.functions.money import EXACT
@@ -17,7 +14,7 @@ from tillbook.operators.cohorts import LAPSE_DAYS
 from tillbook.operators.sales import completed, order_totals
 from tillbook.session import share_package
 from tillbook.streaming.inputs import fixed_table, presummed
-from tillbook.streaming.job import Output, StreamJob
+from tillbook.streaming.job import Batch, Output, StreamJob
 
 
 class CustomerRfm(StreamJob):
@@ -71,12 +68,29 @@ class CustomerRfm(StreamJob):
         )
 
 
+def _joined_spells(spells: DataFrame) -> DataFrame:
+    """Join each customer's spells that overlap or lie less than ``LAPSE_DAYS`` days apart."""
+    in_order = Window.partitionBy("customer_id").orderBy("first_order_date")
+    reached = F.max("last_order_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("after_lapse", F.datediff("first_order_date", reached) >= LAPSE_DAYS)
+        .withColumn("spell", F.count_if("after_lapse").over(in_order))
+        .groupBy("customer_id", "spell")
+        .agg(
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
+            F.sum("order_count").alias("order_count"),
+        )
+        .drop("spell")
+    )
+
+
 class BuyingSpells(StreamJob):
     """Each customer's spells of buying, which end after ``LAPSE_DAYS`` days without a purchase.
 
     A late order can join two spells that ended long ago, which Spark's session windows allow only
-    by rewriting every session in every batch. Here a customer's state is their list of spells, of
-    which there are about four a year at most, and a batch emits it for just its own customers.
+    by rewriting every session in every batch. Here a batch makes spells of its own orders, about
+    four a year per customer at most, and joins them with the stored ones.
     """
 
     inputs = {"shop_orders": ORDERS.schema}
@@ -85,6 +99,7 @@ class BuyingSpells(StreamJob):
             "spells",
             "customer_id string, first_order_date date, last_order_date date, order_count bigint",
             keys=("customer_id",),
+            merge=_joined_spells,
         ),
     )
 
@@ -99,42 +114,18 @@ class BuyingSpells(StreamJob):
             F.unix_date(utc_date("ordered_at")).alias("day"),
             F.lit(1).cast("long").alias("orders"),
         )
-        spells = (
-            presummed(days, ["customer_id", "day"])
-            .groupBy("customer_id")
-            .applyInPandasWithState(
-                _extend_spells,
-                outputStructType="customer_id string, first int, last int, order_count bigint",
-                stateStructType="spells array<array<bigint>>",
-                outputMode="update",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-        )
-        return spells.selectExpr(
-            "customer_id",
-            "date_from_unix_date(first) AS first_order_date",
-            "date_from_unix_date(last) AS last_order_date",
-            "order_count",
+        return presummed(days, ["customer_id", "day"])
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        # No lapse fits into one period, so a reseller's orders shrink to a few rows in every task.
+        period = F.floor(F.col("day") / LAPSE_DAYS).alias("period")
+        spells = rows.groupBy("customer_id", period).agg(
+            F.date_from_unix_date(F.min("day")).alias("first_order_date"),
+            F.date_from_unix_date(F.max("day")).alias("last_order_date"),
+            F.sum("orders").alias("order_count"),
         )
+        batch.write(self.outputs[0], spells.drop("period"))
 
     def result(self) -> DataFrame:
         silent_days = F.datediff(day_literal(self.as_of or utc_today()), "last_order_date")
         return super().result().withColumn("lapsed", silent_days >= LAPSE_DAYS)
-
-
-def _extend_spells(
-    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Merge new buying days into a customer's spells: lists of first day, last day and orders."""
-    (spells,) = state.get if state.exists else ([],)
-    for days in arrivals:
-        stretches = spells + [[day, day, orders] for _, day, orders in days.to_numpy().tolist()]
-        spells = []
-        for first, last, orders in sorted(stretches):
-            if spells and first - spells[-1][1] < LAPSE_DAYS:
-                first, reached, earlier = spells.pop()
-                last, orders = max(last, reached), orders + earlier
-            spells.append([first, last, orders])
-    state.update((spells,))
-    columns = ["customer_id", "first", "last", "order_count"]
-    yield pd.DataFrame([(*key, *spell) for spell in spells], columns=columns)

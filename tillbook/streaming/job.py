@@ -1,16 +1,16 @@
 """What all streaming jobs share: exactly-once writes to Parquet tables.
 
-What a job must remember is in Spark's state store. A micro-batch emits the rows that it changed and
-publishes them, for all of its tables, as one version of a store, noting its batch number. A batch
-that Spark repeats after a stop finds that number and writes nothing. The stored tables are always
-plain results, which any reader of the store can use.
+What a job must remember is in Spark's state store or in its own tables. A micro-batch emits the
+rows that it changed and publishes them, for all of its tables, as one version of a store, noting
+its batch number. A batch that Spark repeats after a stop finds that number and writes nothing. The
+stored tables are always plain results, which any reader of the store can use.
 """
 
 from __future__ import annotations
 
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -47,17 +47,19 @@ class Output:
     """A table that a job writes.
 
     Without ``keys`` it only grows. With them its files are sorted by them, and a batch's rows
-    replace the stored ones of their key, or are combined with them by the SQL aggregates in
-    ``merge``. A row that then fails the condition ``keep`` is dropped.
+    replace the stored ones of their key, or are combined with them by ``merge``: SQL aggregates, or
+    a function of both sets of rows. A row that then fails the condition ``keep`` is dropped.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
-    merge: tuple[str, ...] = ()
+    merge: tuple[str, ...] | Callable[[DataFrame], DataFrame] = ()
     keep: str = "true"
 
     def combined(self, rows: DataFrame) -> DataFrame:
+        if callable(self.merge):
+            return self.merge(rows)
         return rows.groupBy(*self.keys).agg(*map(F.expr, self.merge)) if self.merge else rows
 
 
