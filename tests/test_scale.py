@@ -76,6 +76,24 @@ def test_a_lookup_spreads_a_bestseller_without_adaptive_execution(spark, lopside
         assert found.toArrow().sort_by("order_item_id") == expected
 
 
+@pytest.mark.parametrize(("select", "how"), [(with_keys, "left_semi"), (without_keys, "left_anti")])
+def test_a_long_key_list_shuffles_only_the_rows_that_may_match(spark, select, how):
+    rows = spark.range(60_000).selectExpr("id", "string(nullif(id div 2, 0)) AS key")
+    listed = spark.range(0, 40_000, 10).selectExpr("string(nullif(id - id % 20, 0)) AS key")
+    with using_settings(spark, LIKE_A_CLUSTER | {LIMIT_SETTING: "10000"}):
+        with calls_to(spark, "join") as joins:
+            found = select(rows, listed, "key")
+        assert_same_rows(found, rows.join(listed, "key", how).select(rows.columns))
+        shuffled, _ = joins[-1]
+        assert shuffled.count() < 5_000
+
+
+def test_a_long_key_list_of_another_type_still_matches(spark):
+    rows = spark.range(3_000).selectExpr("int(id) AS id")
+    with using_settings(spark, {LIMIT_SETTING: "10000"}):
+        assert with_keys(rows, spark.range(2_000), "id").count() == 2_000
+
+
 def assert_spread(joins: list[tuple], key: str) -> None:
     """Some join was on ``key``, and in none did one task get a third of a hot key's rows."""
     joined = [result for _, result in joins if result.columns[0] == key]

@@ -12,12 +12,12 @@ from tillbook.functions.dates import utc_month
 from tillbook.model import GARBLED, TABLES, Table
 from tillbook.operators.cleaning import current_records, inspect
 from tillbook.operators.lookups import look_up, with_keys, without_keys
-from tillbook.session import concurrently, materialize, materialize_all
+from tillbook.session import concurrently, materialize, materialize_as_tables
 
 
 def all_current_records(delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The current records of each delivered table, computed once."""
-    return materialize_all(
+    return materialize_as_tables(
         {name: current_records(delivery[name], TABLES[name]) for name in delivery}
     )
 
