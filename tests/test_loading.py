@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shops
-from tests.support import assert_same_rows, data_folder, rows_of, tuples_of
+from tests.support import assert_same_rows, calls_to, data_folder, rows_of, tuples_of
 from tillbook import TABLES, Store, read_delivery, read_shop
 from tillbook.jobs import loading
 from tillbook.jobs.retention import purge_dormant_customers
@@ -155,6 +155,23 @@ def test_a_purge_takes_out_what_dormant_customers_own_and_lists_the_files_that_h
     assert all(rows.isEmpty() for rows in again.values())
 
 
+def test_a_purge_lists_no_orders_of_customers_who_ordered_recently(spark, store, shop_of):
+    recent = "\n".join(f"{n},{n},2024-06-01" for n in range(20))
+    accounts = "\n".join(f"{name},2023-01-01" for name in ("idle", *range(20)))
+    store.replace(
+        shop_of(
+            customers=f"customer_id,registered_at\n{accounts}",
+            orders=f"order_id,customer_id,ordered_at\n{recent}",
+            payments=f"payment_id,order_id,paid_at\n{recent}",
+        )
+    )
+    with calls_to(spark, "first") as measured:
+        erased = purge_dormant_customers(store, date(2024, 1, 1)).erased
+    assert [row[0] for row in tuples_of(erased["customers"])] == ["idle"]
+    # Every key list is measured in bytes before its join, and one key takes fewer than a hundred.
+    assert 0 < max(size or 0 for _, (size,) in measured) < 100
+
+
 def test_the_later_of_two_overlapping_loads_fails(store):
     store.create()
     first, second = store.draft(), store.draft()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import utc_midnight
 from tillbook.model import TABLES, Shop
 from tillbook.operators.lookups import with_keys, without_keys
-from tillbook.session import concurrently, materialize
+from tillbook.session import concurrently, materialize_as_table
 from tillbook.sources.store import Draft, Snapshot, Store
 
 # Each table that a customer can own rows of, after its owner: the table that its rows belong to.
@@ -42,10 +41,10 @@ def purge_dormant_customers(store: Store, cutoff: date) -> Purge:
     """
     before = store.read()
     located = Shop(lambda name: before[name].select("*", "_metadata.file_name"))
-    dormant = without_keys(located.customers, _active(before, cutoff), "customer_id")
-    erased = {"customers": materialize(dormant), "products": located.products.limit(0)}
+    erased = {"customers": _dormant(located, cutoff), "products": located.products.limit(0)}
     for name, owner in OWNERS.items():
-        erased[name] = materialize(with_keys(located[name], erased[owner], TABLES[owner].key))
+        owned = with_keys(located[name], erased[owner], TABLES[owner].key)
+        erased[name] = materialize_as_table(owned)
 
     draft = Draft.amending(store, before)
 
@@ -62,16 +61,24 @@ def purge_dormant_customers(store: Store, cutoff: date) -> Purge:
     return Purge({name: erased[name].drop("file_name") for name in TABLES}, draft.publish())
 
 
-def _active(shop: Shop, cutoff: date) -> DataFrame:
-    """The ``customer_id`` of everyone who owns a row dated ``cutoff`` or later."""
+def _dormant(shop: Shop, cutoff: date) -> DataFrame:
+    """The customers who own no row dated ``cutoff`` or later.
 
-    def recent(name: str) -> DataFrame:
-        return shop[name].where(F.col(TABLES[name].time) >= utc_midnight(cutoff))
-
-    def keys(key: str, *tables: DataFrame) -> DataFrame:
-        listed = reduce(DataFrame.union, (rows.select(key) for rows in tables))
-        return materialize(listed.distinct())
+    Accounts and orders settle most of them, so payments and returns are traced only for the rest.
+    """
 
-    returned = with_keys(shop.order_items, recent("returns"), "order_item_id")
-    touched = with_keys(shop.orders, keys("order_id", returned, recent("payments")), "order_id")
-    return keys("customer_id", recent("customers"), recent("orders"), touched)
+    def recent(name: str, key: str) -> DataFrame:
+        return shop[name].where(F.col(TABLES[name].time) >= utc_midnight(cutoff)).select(key)
+
+    def among(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+        return materialize_as_table(with_keys(rows, listed, key))
+
+    seen = recent("customers", "customer_id").union(recent("orders", "customer_id")).distinct()
+    quiet = materialize_as_table(shop.customers.join(seen, "customer_id", "left_anti"))
+    orders = among(shop.orders.select("order_id", "customer_id"), quiet, "customer_id")
+    lines = among(shop.order_items.select("order_item_id", "order_id"), orders, "order_id")
+    returns = among(recent("returns", "order_item_id"), lines, "order_item_id")
+    returned = among(lines, returns, "order_item_id").select("order_id")
+    paid = among(recent("payments", "order_id"), orders, "order_id")
+    touched = among(orders, returned.union(paid), "order_id")
+    return materialize_as_table(without_keys(quiet, touched, "customer_id"))
